@@ -1,7 +1,7 @@
 """Reading dirty text as numbers, and recognising missing numbers.
 
-Expressions that span many columns are written as SQL text: it reaches the JVM in one call, where every operator of
-the Column API takes several.
+Functions that are applied to many columns take column names and build SQL text. That reaches the JVM in one call,
+where every operator of the Column API takes several.
 """
 
 import math
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PADDING = r"[\x00-\x20]*+"
+
+# Padded decimal text with at least one digit. The groups are its sign and the digits before the point.
+_INT_TEXT = r"\A[\x00-\x20]*+([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.[0-9]*+)?[\x00-\x20]*+\z"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -20,25 +22,25 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def _matches_padded(text: Column, pattern: str) -> Column:
-    return matches(text, f"{_PADDING}(?:{pattern}){_PADDING}")
-
-
-def to_float(text: Column) -> Column:
-    """Read text as a 32-bit float. Padding, an exponent, a type suffix, ``nan`` and ``inf`` are accepted.
+def to_float(name: str) -> Column:
+    """Read a text column as a 32-bit float. Padding, an exponent, a type suffix, ``nan`` and ``inf`` are accepted.
 
-    Anything else, such as ``28_`` or ``1,250.00``, is null. Testing the text first also spares the cast an
-    exception for every dirty cell.
+    Anything else, such as ``28_`` or ``1,250.00``, is null. The cast alone would also accept hexadecimal numbers and
+    a signed NaN; looking for their marks is four times as fast as matching every cell against a pattern.
     """
-    readable = _matches_padded(text, rf"{DECIMAL_NUMBER}[fFdD]?|(?i:nan|[+-]?inf(?:inity)?)")
-    return F.when(readable, text.try_cast("float"))
+    unwanted = " OR ".join(f"contains(`{name}`, '{mark}')" for mark in ("x", "X", "+N", "-N"))
+    return F.expr(f"IF({unwanted}, NULL, try_cast(`{name}` AS float))")
 
 
-def to_int(text: Column) -> Column:
-    """Read text as an int, cutting a fraction toward zero. Exponents, junk and values beyond 32 bits are null."""
-    has_whole_part = _matches_padded(text, rf"{WHOLE_NUMBER}(?:\.[0-9]*+)?")
-    only_fraction = _matches_padded(text, r"[+-]?\.[0-9]++")
-    return F.when(has_whole_part, F.substring_index(text, ".", 1).try_cast("int")).when(only_fraction, 0)
+def to_int(name: str) -> Column:
+    """Read a text column as an int, cutting a fraction toward zero. Exponents, junk and overflow give null.
+
+    Whole numbers take a plain cast, which would however also trim the DEL character. Only the rest meet a pattern.
+    """
+    text = f"`{name}`"
+    whole = f"IF(contains({text}, char(127)), NULL, try_cast({text} AS int))"
+    cut = f"try_cast(regexp_replace({text}, r'{_INT_TEXT}', r'$1\\0$2') AS int)"
+    return F.expr(f"coalesce({whole}, IF({text} RLIKE r'{_INT_TEXT}', {cut}, NULL))")
 
 
 def to_whole_number(text: Column, kind: str = "bigint") -> Column:
@@ -51,9 +53,14 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def doubles_sql(values: Iterable[float]) -> str:
+    """SQL text for an array of doubles. It is a single string to the parser, and is folded into one constant."""
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal array of doubles."""
-    return F.expr(f"array({', '.join(map(double_sql, values))})")
+    return F.expr(doubles_sql(values))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -68,12 +75,12 @@ def present_value(name: str) -> Column:
 
 def null_count(names: Sequence[str]) -> Column:
     """How many of the columns are null."""
-    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in names))
+    return F.expr(sum_sql([f"int(`{name}` IS NULL)" for name in names]))
 
 
 def missing_count(names: Sequence[str]) -> Column:
     """How many of the columns are null or NaN."""
-    return F.expr(" + ".join(f"int({_is_missing(name)})" for name in names))
+    return F.expr(sum_sql([f"int({_is_missing(name)})" for name in names]))
 
 
 def first_missing(names: Sequence[str]) -> Column:
@@ -84,8 +91,12 @@ def first_missing(names: Sequence[str]) -> Column:
 
 def all_finite(names: Sequence[str]) -> Column:
     """Whether none of the columns is null, NaN or infinite. Never null."""
-    tests = " AND ".join(f"abs(double(`{name}`)) < double('Infinity')" for name in names)
-    return F.expr(f"coalesce({tests}, false)")
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND abs(double(`{name}`)) < double('inf')" for name in names))
+
+
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL text for the sum of the terms, added from left to right, or 0 if there are none."""
+    return " + ".join(terms) or "0"
 
 
 def _is_missing(name: str) -> str:

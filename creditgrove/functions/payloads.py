@@ -39,8 +39,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """
     item = StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("fault", StringType())])
-    quoted = F.regexp_replace(text, _BARE_DECIMAL, '"$1"$2"')
-    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"items":['), _quote_decimals(text), F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
     def only_object(parsed: Column) -> Column:
         items = parsed["items"]
@@ -49,3 +48,9 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
 
     # Binding the result to a lambda variable has the text parsed once, however often the result is inspected.
     return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), only_object)[0]
+
+
+def _quote_decimals(text: Column) -> Column:
+    # The pattern costs as much as parsing, so it is skipped for the usual payload, in which every colon opens a string.
+    other_colons = F.replace(F.replace(text, F.lit(': "')), F.lit(':"')).contains(":")
+    return F.when(other_colons, F.regexp_replace(text, _BARE_DECIMAL, '"$1"$2"')).otherwise(text)

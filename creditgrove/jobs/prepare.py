@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgrove.execution import cached, run_concurrently
-from creditgrove.operators.cleaning import DEFAULT, CleaningOptions, learn_rules
+from creditgrove.operators.cleaning import DEFAULT, CleaningOptions, clean_records
 from creditgrove.operators.columns import drop_columns, nan_as_null
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook, read_measures
 from creditgrove.operators.modes import impute_mode
@@ -30,12 +30,9 @@ def prepare_training_file(
 
     With a ``rules_path``, the learned rules are saved there for cleaning later deliveries.
     """
-    # Cleaning reads the records three times, so the text is parsed once into a columnar copy of the needed columns.
-    records = materialize(read_csv(spark, source, RECORD_TYPES, reading).select("record_id", *MODEL_COLUMNS), "records")
-    rules = learn_rules(records, options, codes)
+    prepared, rules = clean_records(read_csv(spark, source, RECORD_TYPES, reading), options, codes)
     if rules_path:
         rules.save(spark, rules_path)
-    prepared = rules.apply(records)
     write_csv(prepared, target)
     return read_csv(spark, target, dict(prepared.dtypes))
 
@@ -64,5 +61,5 @@ def quarantine_outliers(records: DataFrame, quarantine: str) -> DataFrame:
     measured = read_measures(impute_mode(records.withColumn("raw", F.struct("*")), MEASURES))
     with cached(measured.select(*MEASURES)) as values:
         fences = sequential_fences(values, MEASURES)
-    rejects = rejected_rows(measured, fences).select("raw.*", "column_name", "measure_value", "reason")
-    return write_table(rejects, quarantine)
+    rejects = rejected_rows(measured, fences)
+    return write_table(rejects.select("raw.*", "column_name", "measure_value", "reason"), quarantine)

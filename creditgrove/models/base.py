@@ -46,19 +46,11 @@ class Forest(ABC):
         (each class's share in the leaves reached, summed over the trees), ``probability_0`` to ``probability_3``,
         the ``prediction`` (the most probable class, the lowest on ties) and ``model_name``.
         """
-        voted = self._with_votes(self._with_features(rows.drop("votes", *SCORE_COLUMNS, "model_name")))
+        require_columns(rows, self.features, f"the input of model {self.name}")
+        unscored = rows.drop("votes", *SCORE_COLUMNS, "model_name")
+        voted = self._with_votes(unscored.withColumn("features", feature_vector(self.features)))
         probabilities = {name: F.col("votes")[code] / self._vote_total() for code, name in zip(CLASSES, PROBABILITIES)}
         prediction = F.array_position(F.array(*PROBABILITIES), F.greatest(*PROBABILITIES)) - 1
         return voted.withColumns(probabilities).withColumns(
             {"prediction": prediction.cast("int"), "model_name": F.lit(self.name)}
         )
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, self.features, f"the input of model {self.name}")
-        return rows.withColumn("features", feature_vector(self.features))
-
-
-def if_complete(result: Column) -> Column:
-    """The result for rows whose ``features`` have no gap, and an error for any other row."""
-    has_gap = F.exists("features", lambda value: F.isnan(F.coalesce(value, F.lit(float("nan")))))
-    return F.when(has_gap, F.raise_error("cannot score a row with a missing feature")).otherwise(result)

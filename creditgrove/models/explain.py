@@ -1,7 +1,6 @@
 """Looking inside a forest: why it scores a row as it does, which features it needs, and where rows end up."""
 
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
 
@@ -13,7 +12,7 @@ from creditgrove.execution import local_frame
 from creditgrove.models.base import Forest
 from creditgrove.models.features import feature_vector
 from creditgrove.models.metrics import COMPARED_DECIMALS, accuracy_by
-from creditgrove.models.node_forest import Node, NodeForest, sum_over_leaves
+from creditgrove.models.node_forest import NodeForest, Path
 from creditgrove.schema import CLASSES, FEATURES, LABEL, POOR
 from creditgrove.session import shuffle_width
 
@@ -27,9 +26,8 @@ def top_reasons(requests: DataFrame, forest: NodeForest, target: int = POOR, cou
     Every step down a tree credits its change in the class's share to the feature that was split on. The credits of
     a path depend only on its leaf, so they are added up once per leaf, not once per row.
     """
-    credits = [_path_credits(path, target) for path in forest.paths]
     reasons = F.transform(
-        sum_over_leaves(credits),
+        "credits",
         lambda credit, slot: F.struct(
             (-F.round(credit / forest.num_trees, COMPARED_DECIMALS)).alias("weakness"),
             slot.alias("slot"),
@@ -37,10 +35,10 @@ def top_reasons(requests: DataFrame, forest: NodeForest, target: int = POOR, cou
         ),
     )
     flagged = forest.score(requests).where(F.col("prediction") == target)
-    strongest = F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("place", "reason")
     return (
         forest.with_leaves(flagged)
-        .select(*flagged.columns, strongest)
+        .withColumn("credits", forest.sum_over_trees(lambda path: _path_credits(path, target)))
+        .select("*", F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("place", "reason"))
         .select(
             *flagged.columns,
             (F.col("place") + 1).alias("reason_rank"),
@@ -50,7 +48,7 @@ def top_reasons(requests: DataFrame, forest: NodeForest, target: int = POOR, cou
     )
 
 
-def _path_credits(path: Sequence[Node], target: int) -> list[float]:
+def _path_credits(path: Path, target: int) -> list[float]:
     credits = [0.0] * len(FEATURES)
     for parent, child in pairwise(path):
         credits[parent.feature_slot] += child.shares[target] - parent.shares[target]
@@ -92,10 +90,10 @@ def recount(rows: DataFrame, forest: NodeForest, name: str) -> tuple[NodeForest,
     Splits stay as they are, and a node that no row reaches keeps its counts. Spark counts per leaf and class, which
     the size of the forest bounds; inner nodes are the sums of their leaves.
     """
-    arrivals = forest.with_leaves(rows).select(F.explode_outer("leaves").alias("leaf"), LABEL)
+    arrivals = forest.with_leaves(rows).select(F.posexplode_outer("leaves").alias("tree", "leaf"), LABEL)
     counts = defaultdict(lambda: np.zeros(len(CLASSES), dtype=np.int64))
-    for leaf, label, count in arrivals.groupBy("leaf", LABEL).count().collect():
-        for node in forest.paths[leaf]:
+    for tree, leaf, label, count in arrivals.groupBy("tree", "leaf", LABEL).count().collect():
+        for node in forest.paths[tree][leaf]:
             counts[node.node_id][label] += count
 
     nodes, report = [], []

@@ -12,8 +12,15 @@ from creditgrove.schema import CLASSES, FEATURES, LABEL
 HOLDOUT_EVERY = 5
 
 
-def feature_vector(names: Sequence[str] = FEATURES) -> Column:
-    """The columns, in order, as an array of doubles."""
+def required_value(name: str) -> Column:
+    """The column as a double. A null or NaN in it fails the job with an error that names the column."""
+    return F.expr(f"coalesce(nanvl(double(`{name}`), NULL), raise_error('feature {name} is missing'))")
+
+
+def feature_vector(names: Sequence[str] = FEATURES, strict: bool = False) -> Column:
+    """The columns, in order, as an array of doubles. If ``strict``, none of them may be missing."""
+    if strict:
+        return F.array(*map(required_value, names))
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
 
 
@@ -24,9 +31,8 @@ def assemble(df: DataFrame, names: Sequence[str] = FEATURES, strict: bool = Fals
     """
     require_columns(df, names)
     checked = df.withColumns({"missing_count": missing_count(names), "first_missing": first_missing(names)})
-    gap = F.col("first_missing")
-    refusal = F.raise_error(F.format_string("feature %s is missing", gap)) if strict else None
-    return checked.withColumn("features", F.when(gap.isNull(), feature_vector(names)).otherwise(refusal))
+    vector = feature_vector(names, strict)
+    return checked.withColumn("features", vector if strict else F.when(F.col("first_missing").isNull(), vector))
 
 
 def is_usable(classes: Sequence[int] = CLASSES) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgrove.execution import cached
-from creditgrove.models.base import Forest, if_complete
-from creditgrove.operators.columns import with_computed_once
+from creditgrove.models.base import Forest
+from creditgrove.models.features import feature_vector
+from creditgrove.operators.columns import computed_once
 from creditgrove.schema import CLASSES, FEATURES, LABEL
 
 
@@ -58,10 +59,11 @@ class FittedForest(Forest):
     def _with_votes(self, rows: DataFrame) -> DataFrame:
         voter = self.classifier.copy().setFeaturesCol("_vector").setRawPredictionCol("_votes")
         voter.setProbabilityCol("").setPredictionCol("")
-        voted = voter.transform(rows.withColumn("_vector", array_to_vector(if_complete(F.col("features")))))
+        vector = array_to_vector(feature_vector(self.features, strict=True))
+        voted = voter.transform(rows.withColumn("_vector", vector))
         unseen_classes = F.array_repeat(F.lit(0.0), len(CLASSES) - self.num_classes)
         votes = F.concat(vector_to_array(F.col("_votes")), unseen_classes)
-        return with_computed_once(voted, "votes", votes).drop("_vector", "_votes")
+        return computed_once(voted.withColumn("votes", votes).drop("_vector", "_votes"), ["votes"])
 
     def _vote_total(self) -> Column:
         # On very little data a tree can draw an empty bootstrap sample, and then it casts no vote.

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditgrove.functions.numbers import double_sql, doubles, missing_count, present_value
+from creditgrove.functions.numbers import double_sql, doubles, missing_count, present_value, sum_sql
 from creditgrove.models.base import Forest
+from creditgrove.operators.columns import computed_once
 from creditgrove.operators.modes import fill_gaps
 from creditgrove.operators.quantiles import quantiles
 from creditgrove.operators.requests import zero_fill
@@ -45,7 +46,7 @@ def stability_index(training: DataFrame, served: DataFrame, by: Sequence[str] =
 def _bin_numbers(cut_points: Mapping[str, Sequence[float] | None]) -> Column:
     """For each column, how many of its distinct cut points lie below its value."""
     numbers = (
-        " + ".join(["0", *(f"int(`{name}` > {double_sql(cut)})" for cut in sorted(set(cuts or ())))])
+        sum_sql([f"int(`{name}` > {double_sql(cut)})" for cut in sorted(set(cuts or ()))])
         for name, cuts in cut_points.items()
     )
     return F.expr(f"array({', '.join(numbers)})")
@@ -72,11 +73,12 @@ def outside_training_range(training: DataFrame, requests: DataFrame) -> DataFram
 def zero_against_median(training: DataFrame, requests: DataFrame, forest: Forest) -> DataFrame:
     """Score each request that has gaps twice: with zeros in them, and with the exact training medians."""
     medians = {name: found[0] if found else 0.0 for name, found in quantiles(training, FEATURES, [0.5]).items()}
-    incomplete = requests.select(
+    counted = requests.select(
         "request_id",
         missing_count(FEATURES).alias("missing_count"),
         F.struct(*(present_value(name).alias(name) for name in FEATURES)).alias("as_read"),
-    ).where("missing_count > 0")
+    )
+    incomplete = computed_once(counted, ["missing_count"]).where("missing_count > 0")
 
     def scores(filled: DataFrame, prefix: str) -> DataFrame:
         renamed = {name: f"{prefix}_{name}" for name in ("prediction", "probability_3")}

@@ -1,7 +1,7 @@
 """Forests stored as a plain table with one row per tree node, scored with generated SQL expressions."""
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import cached_property
 
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgrove.execution import collect_at_most, local_frame
-from creditgrove.functions.numbers import double_sql
-from creditgrove.models.base import Forest, if_complete
-from creditgrove.operators.columns import with_computed_once
+from creditgrove.functions.numbers import double_sql, doubles_sql, sum_sql
+from creditgrove.models.base import Forest
+from creditgrove.models.features import required_value
+from creditgrove.operators.columns import computed_once
 from creditgrove.schema import FEATURES, ddl
 
 NODE_TYPES = {
@@ -53,6 +54,9 @@ class Node:
         return [count / total for count in self.class_counts]
 
 
+Path = tuple[Node, ...]
+
+
 class NodeForest(Forest):
     """A forest over the 20 features whose nodes are at hand, so that it can also be explained and recounted."""
 
@@ -82,9 +86,9 @@ class NodeForest(Forest):
         return len(self.roots)
 
     @cached_property
-    def paths(self) -> list[tuple[Node, ...]]:
-        """The way from the root to each leaf of each tree. A leaf's number is its place in this list."""
-        return [path for root in self.roots for path in self._paths_below((root,))]
+    def paths(self) -> list[list[Path]]:
+        """For each tree, the way from its root to each leaf. A leaf's number is its place in its tree's list."""
+        return [list(self._paths_below((root,))) for root in self.roots]
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The node table of this forest."""
@@ -95,28 +99,38 @@ class NodeForest(Forest):
         self.to_table(spark).coalesce(1).write.parquet(path, mode="overwrite")
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaves``: the number of the leaf that the row reaches in each tree."""
-        return self._with_features(rows).withColumn("leaves", self._leaves)
+        """Add ``leaves``: the number of the leaf that the row reaches in each tree. A missing feature fails the job."""
+        slots = {f"_{slot}": required_value(name) for slot, name in enumerate(self.features)}
+        return rows.withColumns(slots).withColumn("leaves", self._leaves).drop(*slots)
+
+    def sum_over_trees(self, vector_of: Callable[[Path], Sequence[float]]) -> Column:
+        """Given a vector for each path, the sum of the vectors of the paths that end in a row's ``leaves``."""
+        terms = defaultdict(list)
+        for tree, paths in enumerate(self.paths):
+            for place, by_leaf in enumerate(zip(*map(vector_of, paths))):
+                terms[place] += [f"get({doubles_sql(by_leaf)}, get(leaves, {tree}))"] if any(by_leaf) else []
+        return _large_array(map(sum_sql, terms.values())).cast("array<double>")
 
     def _with_votes(self, rows: DataFrame) -> DataFrame:
-        votes = sum_over_leaves([path[-1].shares for path in self.paths])
-        return with_computed_once(rows.withColumn("leaves", self._leaves), "votes", votes).drop("leaves")
+        return computed_once(self.with_leaves(rows).withColumn("votes", self._votes).drop("leaves"), ["votes"])
+
+    @cached_property
+    def _votes(self) -> Column:
+        return self.sum_over_trees(lambda path: path[-1].shares)
 
     @cached_property
     def _leaves(self) -> Column:
-        # Each tree is a nest of comparisons. The lambda in the completeness check keeps them out of whole-stage
-        # code generation, which would fuse all trees into one method, too large for the JVM to compile.
-        numbers = {path[-1].node_id: number for number, path in enumerate(self.paths)}
+        numbers = {path[-1].node_id: number for paths in self.paths for number, path in enumerate(paths)}
 
         def decide(node: Node) -> str:
             if node.is_leaf:
                 return str(numbers[node.node_id])
-            goes_left = f"`{self.features[node.feature_slot]}` <= {double_sql(node.threshold)}"
+            goes_left = f"_{node.feature_slot} <= {double_sql(node.threshold)}"
             return f"IF({goes_left}, {decide(self.nodes[node.left_id])}, {decide(self.nodes[node.right_id])})"
 
-        return if_complete(F.expr(f"array({', '.join(map(decide, self.roots))})"))
+        return _large_array(map(decide, self.roots))
 
-    def _paths_below(self, path: tuple[Node, ...]) -> Iterator[tuple[Node, ...]]:
+    def _paths_below(self, path: Path) -> Iterator[Path]:
         if path[-1].is_leaf:
             yield path
             return
@@ -124,8 +138,10 @@ class NodeForest(Forest):
             yield from self._paths_below((*path, self.nodes[child]))
 
 
-def sum_over_leaves(vectors: Sequence[Sequence[float]]) -> Column:
-    """Given a vector for each leaf number, the sum of the vectors of a row's ``leaves``."""
-    table = F.from_json(F.lit(json.dumps(vectors)), "array<array<double>>")
-    zeros = F.array_repeat(F.lit(0.0), len(vectors[0]))
-    return F.aggregate("leaves", zeros, lambda total, leaf: F.zip_with(total, F.get(table, leaf), lambda a, b: a + b))
+def _large_array(items: Iterable[str]) -> Column:
+    """An array of large SQL expressions that Spark compiles into many small methods.
+
+    Whole-stage code generation would fuse them into one method, too large for the JVM to compile to machine code
+    and therefore many times slower. A projection with a lambda is not fused, so one that adds nothing is appended.
+    """
+    return F.expr(f"concat(array({', '.join(items)}), filter(array(), item -> true))")

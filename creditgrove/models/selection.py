@@ -15,7 +15,7 @@ from creditgrove.functions.categories import lookup
 from creditgrove.models.features import feature_vector, hold_out, usable_rows
 from creditgrove.models.fitted_forest import STANDARD_FOREST, FittedForest, ForestSettings, fit_forest
 from creditgrove.models.metrics import accuracy_by, evaluate
-from creditgrove.operators.cleaning import DEFAULT, CleaningOptions, prepare
+from creditgrove.operators.cleaning import DEFAULT, CleaningOptions, clean_records
 from creditgrove.operators.encoding import CodeBook, serving_features
 from creditgrove.schema import FEATURES, GOOD, KNOWN_CLASSES, LABEL
 
@@ -95,7 +95,8 @@ def score_unseen_records(
 
     Returns the number of fitted rows and the scored test records.
     """
-    with cached(usable_rows(prepare(train, options, codes)).select(*FEATURES, LABEL)) as examples:
+    prepared, _ = clean_records(train, options, codes)
+    with cached(usable_rows(prepared).select(*FEATURES, LABEL)) as examples:
         fitted_rows, forest = examples.count(), fit_forest(examples)
     labelled = test.where(codes.is_listed("credit_score"))
     served = serving_features(labelled, codes, ["record_id", "report_month"], not options.full_history_months)

@@ -1,7 +1,7 @@
 """Cleaning raw credit records for training: fill gaps, read numbers, drop outliers, repair and encode categories.
 
-Cleaning has two halves. ``learn_rules`` scans the records for the few values that depend on the whole table.
-``CleaningRules.apply`` then works row by row, without a shuffle, on those records or on any that arrive later.
+Only a few values depend on the whole table: the modes, the fences and the donors. ``clean_records`` finds them and
+returns them as ``CleaningRules``, which can then clean later records row by row, without a shuffle.
 """
 
 import json
@@ -10,14 +10,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditgrove.execution import cached
-from creditgrove.operators.columns import require_columns
+from creditgrove.operators.columns import computed_once, require_columns
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook, encode_records, read_measures
 from creditgrove.operators.modes import Mode, fill_gaps, find_modes
 from creditgrove.operators.outliers import Fence, independent_fences, keep_within, sequential_fences
-from creditgrove.operators.repair import REPAIRED_COLUMNS, find_donors, repaired_categories
-from creditgrove.schema import MEASURES, MODEL_COLUMNS
+from creditgrove.operators.repair import find_donors, repaired_categories
+from creditgrove.schema import MEASURES, MODEL_COLUMNS, TEXT_MEASURES
 from creditgrove.sources import files
+from creditgrove.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,8 @@ class CleaningRules:
     donors: Mapping[str, str | None]
 
     def apply(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-        """The records that pass the fences, as the columns to keep, the 20 features and the label."""
-        survivors = keep_within(fill_and_read(records, self.modes, self.options), self.fences)
-        repaired = survivors.withColumns(repaired_categories(self.codes, self.donors))
-        return encode_records(repaired, self.codes, keep, positional=not self.options.full_history_months)
+        """The raw records that pass the fences, as the columns to keep, the 20 features and the label."""
+        return self.filter_and_encode(computed_once(_fill_and_read(records, self.modes, self.options), TEXT_MEASURES), keep)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the rules to a JSON file."""
@@ -68,36 +66,41 @@ class CleaningRules:
     def load(cls, spark: SparkSession, path: str) -> "CleaningRules":
         """Read rules that ``save`` wrote."""
         saved = json.loads(files.read_text(spark, path))
-        fences = [Fence(**fence) for fence in saved["fences"]]
-        return cls(CleaningOptions(**saved["options"]), CodeBook(**saved["codes"]), saved["modes"], fences, saved["donors"])
+        options, codes = CleaningOptions(**saved["options"]), CodeBook(**saved["codes"])
+        return cls(options, codes, saved["modes"], [Fence(**fence) for fence in saved["fences"]], saved["donors"])
+
+    def filter_and_encode(self, measured: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The part of ``apply`` that remains for records which are filled and whose measures are numbers."""
+        repaired = keep_within(measured, self.fences).withColumns(repaired_categories(self.codes, self.donors))
+        return encode_records(repaired, self.codes, keep, positional=not self.options.full_history_months)
 
 
-def learn_modes(records: DataFrame, options: CleaningOptions = DEFAULT) -> dict[str, Mode]:
-    """The values that fill the model columns' gaps."""
+def clean_records(
+    records: DataFrame, options: CleaningOptions = DEFAULT, codes: CodeBook = STANDARD_CODES
+) -> tuple[DataFrame, CleaningRules]:
+    """Clean raw records by the rules that they themselves give. Returns the prepared rows and those rules.
+
+    The raw records are read twice: for the modes, and to store a filled, typed and columnar copy. The search for
+    the fences, the donors and the result all read that copy.
+    """
+    require_columns(records, ("record_id", *MODEL_COLUMNS), "the record table")
+    modelled = records.select("record_id", *MODEL_COLUMNS)
+    modes = _learn_modes(modelled, options)
+    measured = materialize(_fill_and_read(modelled, modes, options), "measured")
+    find_fences = independent_fences if options.order_free_fences else sequential_fences
+    fences = find_fences(measured, MEASURES, options.relative_error)
+    donors = find_donors(keep_within(measured, fences), codes, listed_only=options.valid_donors)
+    rules = CleaningRules(options, codes, modes, fences, donors)
+    return rules.filter_and_encode(measured, ["record_id"]), rules
+
+
+def _learn_modes(records: DataFrame, options: CleaningOptions) -> dict[str, Mode]:
     if not options.real_modes:
         return find_modes(records, MODEL_COLUMNS)
     names = [name for name in MODEL_COLUMNS if name != "credit_score"]
     return find_modes(read_measures(records), names, null_competes=False)
 
 
-def fill_and_read(records: DataFrame, modes: Mapping[str, Mode], options: CleaningOptions = DEFAULT) -> DataFrame:
-    """Fill gaps and read the text measures. By default filling comes first, so unreadable text remains a gap."""
+def _fill_and_read(records: DataFrame, modes: Mapping[str, Mode], options: CleaningOptions) -> DataFrame:
+    """By default filling comes before reading, so unreadable text remains a gap."""
     return fill_gaps(read_measures(records), modes) if options.real_modes else read_measures(fill_gaps(records, modes))
-
-
-def learn_rules(
-    records: DataFrame, options: CleaningOptions = DEFAULT, codes: CodeBook = STANDARD_CODES
-) -> CleaningRules:
-    """Find the modes, then the fences of the filled measures, then the donors among the rows within the fences."""
-    require_columns(records, ("record_id", *MODEL_COLUMNS), "the record table")
-    modes = learn_modes(records, options)
-    find_fences = independent_fences if options.order_free_fences else sequential_fences
-    with cached(fill_and_read(records, modes, options).select("record_id", *MEASURES, *REPAIRED_COLUMNS)) as measured:
-        fences = find_fences(measured, MEASURES, options.relative_error)
-        donors = find_donors(keep_within(measured, fences), codes, listed_only=options.valid_donors)
-    return CleaningRules(options, codes, modes, fences, donors)
-
-
-def prepare(records: DataFrame, options: CleaningOptions = DEFAULT, codes: CodeBook = STANDARD_CODES) -> DataFrame:
-    """Clean records by the rules that they themselves give."""
-    return learn_rules(records, options, codes).apply(records)

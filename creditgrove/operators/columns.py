@@ -41,13 +41,14 @@ def flatten(df: DataFrame, name: str) -> DataFrame:
     return df.select(*(f"`{column}`.*" if column == name else f"`{column}`" for column in df.columns))
 
 
-def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that it is evaluated once per row.
+def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep later filters from computing the named columns again. The rows and columns stay as they are.
 
     The optimiser pushes a filter below a projection by copying the projected expression into the filter, once for
-    each mention. It does not look through a generator, so the value is produced by one.
+    each mention. It does not look through a generator, so the columns are passed through one.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    others = [name for name in df.columns if name not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names)))).select(*df.columns)
 
 
 def stack_columns(df: DataFrame, keep: Sequence[str | Column], values: Mapping[str, Column | str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditgrove.execution import local_frame
 from creditgrove.functions.csv_cells import split_cells, typed_cell
 from creditgrove.functions.numbers import DECIMAL_NUMBER, matches
-from creditgrove.operators.columns import with_computed_once
+from creditgrove.operators.columns import computed_once
 from creditgrove.schema import LINE_TYPES, RECORD_TYPES
 
 LINE_KEY = ("file_id", "line_no")
@@ -30,7 +30,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .when(width > len(RECORD_TYPES), "long")
         .otherwise("ok")
     )
-    return with_computed_once(data_lines, "cells", split_cells(F.col("line_text"))).withColumn("status", status)
+    split = computed_once(data_lines.withColumn("cells", split_cells(F.col("line_text"))), ["cells"])
+    return split.withColumn("status", status)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ STANDARD_CODES = CodeBook(
 
 def read_measures(records: DataFrame) -> DataFrame:
     """Read the measures that arrive as text as floats."""
-    return records.withColumns({name: to_float(F.col(name)) for name in TEXT_MEASURES})
+    return records.withColumns({name: to_float(name) for name in TEXT_MEASURES})
 
 
 def encode_records(measured: DataFrame, codes: CodeBook, keep: Sequence[str], positional: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.execution import cached, local_frame
 from creditgrove.functions.numbers import double_sql, doubles, present_value
-from creditgrove.operators.columns import numeric_columns
+from creditgrove.operators.columns import computed_once, numeric_columns
 from creditgrove.operators.quantiles import QuantileSearch, complete, quantiles, refine
 
 QUARTILES = (0.25, 0.75)
@@ -111,7 +111,7 @@ def remove_outliers(
     names = numeric_columns(df) if names is None else names
     find_fences = sequential_fences if sequential else independent_fences
     with cached(df.select(*names)) as values:
-        return keep_within(df, find_fences(values, names, relative_error, factor))
+        return keep_within(computed_once(df, names), find_fences(values, names, relative_error, factor))
 
 
 def trim_until_stable(df: DataFrame, names: Sequence[str], max_steps: int = 10) -> tuple[DataFrame, list[TrimStep]]:
@@ -138,7 +138,7 @@ def rejected_rows(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     The reason is ``missing``, ``low`` or ``high``.
     """
     names = [fence.column for fence in fences]
-    failed = df.withColumn("_step", _fences_passed(fences)).where(F.col("_step") < len(fences))
+    failed = computed_once(df, names).withColumn("_step", _fences_passed(fences)).where(F.col("_step") < len(fences))
     located = failed.withColumns(
         {
             "column_name": F.get(F.lit(names), "_step"),

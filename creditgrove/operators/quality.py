@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.durations import is_plain_duration
 from creditgrove.functions.numbers import all_finite, to_float
-from creditgrove.operators.columns import require_columns, stack_columns, with_computed_once
+from creditgrove.operators.columns import computed_once, require_columns, stack_columns
 from creditgrove.operators.encoding import CodeBook
 from creditgrove.schema import (
     CATEGORIES,
@@ -24,12 +24,14 @@ def with_faults(records: DataFrame, codes: CodeBook) -> DataFrame:
     """Add ``faults``: for each bad model cell its ``column_name``, its ``problem`` and its ``raw_value``."""
     require_columns(records, RECORD_TYPES, "the record table")
     problems = records.select("*", *(_problem(name, codes).alias(f"_{name}") for name in MODEL_COLUMNS))
-    faults = ", ".join(
-        f"IF(_{name} IS NULL, NULL, struct('{name}' AS column_name, _{name} AS problem, string({name}) AS raw_value))"
-        for name in MODEL_COLUMNS
-    )
-    checked = with_computed_once(problems, "faults", F.expr(f"array_compact(array({faults}))"))
-    return checked.select(*records.columns, "faults")
+    faults = f"array_compact(array({', '.join(map(_fault_sql, MODEL_COLUMNS))})) AS faults"
+    return computed_once(problems.selectExpr(*records.columns, faults), ["faults"])
+
+
+def _fault_sql(name: str) -> str:
+    # The only fault of a number column is a gap, which has no text.
+    text = name if RECORD_TYPES[name] == "string" else "string(NULL)"
+    return f"IF(_{name} IS NULL, NULL, struct('{name}' AS column_name, _{name} AS problem, {text} AS raw_value))"
 
 
 def _problem(name: str, codes: CodeBook) -> Column:
@@ -38,7 +40,7 @@ def _problem(name: str, codes: CodeBook) -> Column:
     if name in _PLACEHOLDERS:
         problem = problem.when(cell == _PLACEHOLDERS[name], "placeholder")
     if name in TEXT_MEASURES:
-        problem = problem.when(F.nanvl(to_float(cell), F.lit(None)).isNull(), "not_a_number")
+        problem = problem.when(F.nanvl(to_float(name), F.lit(None)).isNull(), "not_a_number")
     if name in CATEGORIES:
         problem = problem.when(~codes.is_listed(name), "unlisted")
     if name == "credit_history_age":
@@ -53,7 +55,7 @@ def profile_measures(records: DataFrame, by: str) -> DataFrame:
         # Null stands for a null cell and NaN for text that is no number.
         cell = F.col(name)
         if name in TEXT_MEASURES:
-            return F.when(cell.isNotNull(), F.coalesce(to_float(cell).cast("double"), F.lit(float("nan"))))
+            return F.when(cell.isNotNull(), F.coalesce(to_float(name).cast("double"), F.lit(float("nan"))))
         return F.nanvl(cell.cast("double"), F.lit(None))
 
     cells = stack_columns(records, [by], {name: reading(name) for name in MEASURES})

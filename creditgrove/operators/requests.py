@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.numbers import first_missing, to_float, to_int
 from creditgrove.functions.payloads import parse_object, payload_text, to_payload
-from creditgrove.operators.columns import fill_numeric, require_columns, with_computed_once
+from creditgrove.operators.columns import computed_once, fill_numeric, require_columns
 from creditgrove.schema import FEATURE_TYPES, FEATURES, WIRE_NAMES
 
 READINGS = {"float": to_float, "int": to_int}
@@ -17,9 +17,15 @@ def to_messages(requests: DataFrame) -> DataFrame:
     return requests.select(F.lit(None).cast("binary").alias("key"), to_payload(WIRE_NAMES).alias("value"))
 
 
+def with_fields(messages: DataFrame, name: str) -> DataFrame:
+    """Add a struct of each payload's 21 fields under their wire names. It is null for an unsound payload."""
+    fields = parse_object(payload_text(F.col("msg_value")), WIRE_NAMES.values())
+    return computed_once(messages.withColumn(name, fields), [name])
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``request_id`` and the features as text, and whether the payload is ``sound``: one JSON object in UTF-8."""
-    parsed = with_computed_once(messages, "_fields", parse_object(payload_text(F.col("msg_value")), WIRE_NAMES.values()))
+    parsed = with_fields(messages, "_fields")
     fields = (f"_fields.`{field}` AS {name}" for name, field in WIRE_NAMES.items())
     return parsed.selectExpr("*", "_fields IS NOT NULL AS sound", *fields).drop("_fields")
 
@@ -27,7 +33,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def read_features(requests: DataFrame) -> DataFrame:
     """Read the text of each feature as a float or an int. What is unreadable becomes null."""
     require_columns(requests, FEATURES, "the request table")
-    return requests.withColumns({name: READINGS[kind](F.col(name)) for name, kind in FEATURE_TYPES.items()})
+    return requests.withColumns({name: READINGS[kind](name) for name, kind in FEATURE_TYPES.items()})
 
 
 def zero_fill(requests: DataFrame) -> DataFrame:
@@ -59,4 +65,4 @@ def triage(decoded: DataFrame) -> DataFrame:
         .otherwise("scored")
     )
     gap = F.when(has_request_id(), first_missing(FEATURES))
-    return decoded.withColumn("first_missing", gap).withColumn("status", status)
+    return computed_once(decoded.withColumn("first_missing", gap).withColumn("status", status), ["status"])

@@ -210,10 +210,12 @@ USABLE_ROWS = f"""(FROM training_rows
 TYPED_REQUESTS = without_nan(typed("score_requests"))
 SERVED_REQUESTS = zero_filled(TYPED_REQUESTS)
 
+# DuckDB would respell a bare number such as 1.50, whose text is what counts.
+_NUMBERS_QUOTED = r"""regexp_replace(payload, '(\w": *)(-?[0-9][0-9.eE+-]*)', '\1"\2"', 'g')"""
 _FIELDS = ", ".join(f"object ->> '$.{field}' AS {name}" for name, field in WIRE_NAMES.items())
 PARSED_MESSAGES = f"""(SELECT partition_id, msg_offset, sent_at, payload, object IS NOT NULL AS sound, {_FIELDS}
     FROM (SELECT *, try(decode(msg_value)) AS payload,
-              CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload END AS object
+              CASE WHEN try(json_type(payload)) = 'OBJECT' THEN {_NUMBERS_QUOTED} END AS object
           FROM request_messages))"""
 DECODED_MESSAGES = without_nan(typed(PARSED_MESSAGES))
 SERVED_MESSAGES = zero_filled(DECODED_MESSAGES)

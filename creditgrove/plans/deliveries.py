@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditgrove.jobs.deliveries import RecordStore, ingest_lines, prepare_deliveries
 from creditgrove.models.base import SCORE_COLUMNS
-from creditgrove.operators.cleaning import EXACT, learn_rules
+from creditgrove.operators.cleaning import EXACT, clean_records
 from creditgrove.operators.deliveries import LINE_KEY, infer_types
 from creditgrove.plans.dataset import Dataset
 from creditgrove.sources.scratch import scratch_path
@@ -35,7 +35,8 @@ def merge_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the deliveries with the modes, fences and donors that were frozen from the main export."""
     data, out = Dataset(spark, data_dir), scratch_path(spark, "deliveries")
-    learn_rules(data.table("credit_records"), EXACT, data.codes()).save(spark, f"{out}/rules.json")
+    _, rules = clean_records(data.table("credit_records"), EXACT, data.codes())
+    rules.save(spark, f"{out}/rules.json")
     return prepare_deliveries(data.table("record_lines"), f"{out}/rules.json", f"{out}/prepared")
 
 

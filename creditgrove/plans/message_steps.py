@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgrove.functions.payloads import parse_object, payload_text
+from creditgrove.functions.payloads import payload_text
 from creditgrove.functions.times import sent_date
-from creditgrove.operators.columns import flatten, with_computed_once
-from creditgrove.operators.requests import parse_messages, read_features, to_messages
+from creditgrove.operators.columns import flatten
+from creditgrove.operators.requests import parse_messages, read_features, to_messages, with_fields
 from creditgrove.plans.dataset import Dataset
 from creditgrove.plans.prediction_tables import streamed_table
 from creditgrove.schema import FEATURE_TYPES, POSITION, WIRE_NAMES
@@ -51,8 +51,7 @@ def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's fields as columns, under the names that they have on the wire."""
-    fields = parse_object(payload_text(F.col("msg_value")), WIRE_NAMES.values())
-    parsed = with_computed_once(Dataset(spark, data_dir).table("request_messages"), "fields", fields)
+    parsed = with_fields(Dataset(spark, data_dir).table("request_messages"), "fields")
     return flatten(parsed, "fields").select(*POSITION, *WIRE_NAMES.values())
 
 

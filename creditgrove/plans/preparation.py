@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditgrove.jobs.prepare import export_without_identities, prepare_training_file
-from creditgrove.operators.cleaning import CORRECTED, DEFAULT, EXACT, CleaningOptions, prepare
+from creditgrove.operators.cleaning import CORRECTED, DEFAULT, EXACT, CleaningOptions, clean_records
 from creditgrove.plans.dataset import Dataset
 from creditgrove.sources.csv_files import LOSSLESS
 from creditgrove.sources.scratch import scratch_path
@@ -23,7 +23,8 @@ def prepare_training_table_exact(spark: SparkSession, data_dir: str) -> DataFram
 def prepare_training_table_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare a training table with all four corrections of ``CleaningOptions`` switched on."""
     data = Dataset(spark, data_dir)
-    return write_table(prepare(data.table("credit_records"), CORRECTED, data.codes()), scratch_path(spark, "prepared"))
+    prepared, _ = clean_records(data.table("credit_records"), CORRECTED, data.codes())
+    return write_table(prepared, scratch_path(spark, "prepared"))
 
 
 def export_deidentified_csv(spark: SparkSession, data_dir: str) -> DataFrame:
