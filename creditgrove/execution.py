@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -11,9 +10,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 4
 
 
@@ -55,13 +51,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run an independent Spark job for each item, a few at a time, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
 
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+def run_concurrently[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs side by side and return their results in order."""
     return map_concurrently(spark, lambda job: job(), jobs)

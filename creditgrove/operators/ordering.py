@@ -82,14 +82,14 @@ def _over_slices(
     carried: dict[str, Column],
 ) -> DataFrame:
     """Compute ``within`` per slice, and join on what is ``carried`` over from the ``edges`` of the other slices."""
-    sliced = rows.withColumn("_slice", _slice_number(rows, key, order))
+    sliced = rows.withColumn("_slice", slice_number(rows, key, order))
     carry = sliced.where(F.col("_slice") > 0).groupBy(key, "_slice").agg(*edges).withColumns(carried)
     return sliced.withColumns(within).join(F.broadcast(carry), [key, "_slice"], "left").select(
         *rows.columns, *within, *carried
     )
 
 
-def _slice_number(rows: DataFrame, key: str, order: Sequence[str]) -> Column:
+def slice_number(rows: DataFrame, key: str, order: Sequence[str]) -> Column:
     """0 for the rows of a small key; for those of a large key, a positive number that rises with the order."""
     total = max(rows.count(), 1)
     slices = min(max(4 * shuffle_width(rows.sparkSession), total // ROWS_PER_SLICE), MAX_CUTS)

@@ -2,11 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from creditgrove.plans.dataset import Dataset
 from creditgrove.session import build_session
 from tests.odd_rows import write_with_odd_rows
 
+# Every example costs Spark jobs, so there are few, each with many values, and failures are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -55,3 +68,17 @@ def data(spark, odd_dir):
 @pytest.fixture(scope="session")
 def live(data):
     return data.forest()
+
+
+@pytest.fixture
+def out(tmp_path):
+    """A fresh folder, as text."""
+    return str(tmp_path)
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def any_dialect(spark, request):
+    """A session with ANSI mode on, and one with it off."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", request.param)
+    return session

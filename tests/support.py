@@ -1,25 +1,19 @@
 """Helpers for comparing results."""
 
 import importlib
-import inspect
 import math
-import pkgutil
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from creditgrove import plans
+from creditgrove.execution import local_frame
 from tests.odd_rows import ODD_ROWS
 
 
-def all_queries():
-    """Every query by name, with its SQL statement or None."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function, getattr(importlib.import_module(f"{module.name}_sql"), name.upper(), None)
-    return found
+def statement_of(query):
+    """The SQL statement that stands beside a query, or None."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
 def run_sql(data_dir, statement):
@@ -31,6 +25,24 @@ def run_sql(data_dir, statement):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def evaluate(spark, expression, values, kind="string"):
+    """An expression over a column named ``x``, for each of the values in order."""
+    return column(local_frame(spark, [(value,) for value in values], f"x {kind}").select(expression))
+
+
+def rank_error(values, quantile, probability):
+    """How far the nearest rank of a value of the data lies from the wanted one."""
+    assert quantile in values
+    first, last = sum(value < quantile for value in values) + 1, sum(value <= quantile for value in values)
+    wanted = probability * len(values)
+    return max(first - wanted, wanted - last, 0)
+
+
+def files_under(folder):
+    """Every data file below a folder, with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def dicts(df):
     return [row.asDict() for row in df.collect()]
 

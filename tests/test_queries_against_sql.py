@@ -2,15 +2,16 @@
 
 import pytest
 
-from tests.support import all_queries, assert_same_rows, physical_plan, run_sql
+from creditgrove.plans.catalogue import all_queries
+from tests.support import assert_same_rows, physical_plan, run_sql, statement_of
 
-STATED = {name: pair for name, pair in all_queries().items() if pair[1]}
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, odd_dir, name):
-    query, statement = STATED[name]
-    result, expected = query(spark, odd_dir), run_sql(odd_dir, statement)
+    query = STATED[name]
+    result, expected = query(spark, odd_dir), run_sql(odd_dir, statement_of(query))
 
     assert expected
     assert_same_rows(result, expected)
