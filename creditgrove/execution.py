@@ -41,14 +41,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has so few splits that more than half of the cores would get none."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits before costly row-wise work. Large scans are left alone."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a small file scan before costly row-wise work.
+
+    Rows are only shuffled if their scan has fewer splits than half the cores, so never at scale. A stream has no
+    splits to count, so it needs a batch ``scan`` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * (scan or rows).rdd.getNumPartitions() < cores else rows
 
 
 def map_concurrently[Item, Result](

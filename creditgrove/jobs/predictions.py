@@ -39,7 +39,8 @@ def compact_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("a table cannot be compacted onto itself")
-    return store_by_day(read_table(spark, source), target)
+    # Runs may have tagged their rows with different extra columns, all of which are kept.
+    return store_by_day(spark.read.parquet(source, mergeSchema=True), target)
 
 
 def rescore_days(spark: SparkSession, table: str, forest: Forest, first: date, last: date) -> None:

@@ -1,17 +1,17 @@
 """Retraining on the requests whose true class has been reported, and deciding when that is needed."""
 
 from dataclasses import astuple, dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgrove.execution import local_frame, run_concurrently
+from creditgrove.execution import cached, local_frame
 from creditgrove.functions.times import sent_date
 from creditgrove.models.base import Forest
 from creditgrove.models.features import hold_out
 from creditgrove.models.fitted_forest import FittedForest, fit_forest
-from creditgrove.models.metrics import evaluate
+from creditgrove.models.metrics import accuracy
 from creditgrove.models.monitoring import stability_index
 from creditgrove.models.store import load_forest
 from creditgrove.operators.outcomes import labelled_requests, training_examples
@@ -36,26 +36,31 @@ def retrain_with_outcomes(
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """When to retrain and when to promote.
+    """When to retrain and when to promote. Both spans of days end with the day of the last message.
 
     Attributes:
-        recent_days: How many days, up to that of the last message, count as current traffic.
-        max_psi: The stability index above which a feature has drifted. By convention 0.1 is a moderate shift.
-        max_accuracy_loss: How far accuracy on current traffic may fall below that on the training rows.
+        drift_days: The span in which drift is measured. It is short, so that older days do not dilute a growing shift.
+        outcome_days: The span in which accuracy is measured. It is longer, because outcomes are few and come late.
+        max_psi: The stability index above which a feature or the risk score has drifted; 0.1 by convention.
+        max_accuracy_loss: How far accuracy on recent traffic may fall below that on the training rows.
         min_test_rows: The fewest labelled requests from which an accuracy is believed.
     """
 
-    recent_days: int = 7
+    drift_days: int = 3
+    outcome_days: int = 7
     max_psi: float = 0.1
     max_accuracy_loss: float = 0.05
     min_test_rows: int = 50
 
 
+STANDARD_POLICY = RetrainingPolicy()
+
+
 @dataclass(frozen=True)
 class RetrainingDecision:
-    """What a review of the model in use found, and what was done about it."""
+    """What a check of the model in use found, and what was done about it."""
 
-    recent_from: date | None = None
+    as_of: date | None = None
     most_drifted: str | None = None
     psi: float | None = None
     training_accuracy: float | None = None
@@ -72,7 +77,7 @@ class RetrainingDecision:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The decision as a table of one row."""
         schema = (
-            "recent_from date, most_drifted string, psi double, training_accuracy double, recent_labelled bigint, "
+            "as_of date, most_drifted string, psi double, training_accuracy double, recent_labelled bigint, "
             "recent_accuracy double, drifted boolean, degraded boolean, retrained boolean, test_rows bigint, "
             "live_accuracy double, challenger_accuracy double, promoted boolean"
         )
@@ -85,11 +90,11 @@ def retrain_if_needed(
     outcomes: DataFrame,
     model_path: str,
     archive_path: str,
-    policy: RetrainingPolicy = RetrainingPolicy(),
+    policy: RetrainingPolicy = STANDARD_POLICY,
 ) -> RetrainingDecision:
-    """Review the model at ``model_path`` against current traffic, and replace it if a retrained forest is better.
+    """Check the model at ``model_path`` against recent traffic, and replace it if a retrained forest is better.
 
-    A challenger is only fitted if a feature has drifted or accuracy has fallen. Both forests are then tested on the
+    A challenger is only fitted if the traffic has drifted or accuracy has fallen. Both forests are then tested on the
     same fifth of the recently labelled requests, which the challenger never sees. Before a winner is promoted, the
     old model is saved to ``archive_path``. A scoring stream takes up the new one at its next start.
     """
@@ -97,19 +102,19 @@ def retrain_if_needed(
     last_day = messages.agg(F.max(sent_date())).first()[0]
     if last_day is None:
         return RetrainingDecision()
-    recent_from = last_day - timedelta(days=policy.recent_days - 1)
-    is_recent = sent_date() >= recent_from
+    days_ago = F.date_diff(F.lit(last_day), sent_date())
+    is_recent = days_ago < policy.outcome_days
 
     live = load_forest(spark, model_path)
     examples = materialize(training_examples(labelled_requests(messages, outcomes)), "examples")
-    decision = _review(live, training, messages.where(is_recent), examples.where(is_recent), policy)
-    decision = replace(decision, recent_from=recent_from)
+    findings = _check(live, training, messages.where(days_ago < policy.drift_days), examples.where(is_recent), policy)
+    decision = replace(findings, as_of=last_day)
     if not (decision.drifted or decision.degraded):
         return decision
 
     recent_train, test = hold_out(examples.where(is_recent), F.xxhash64("request_id"))
     challenger = _fit_on_both(training, examples.where(~is_recent).unionByName(recent_train))
-    (test_rows, live_accuracy), (_, challenger_accuracy) = evaluate(live, test), evaluate(challenger, test)
+    (test_rows, live_accuracy), (_, challenger_accuracy) = (accuracy(each.score(test)) for each in (live, challenger))
     promoted = test_rows >= max(policy.min_test_rows, 1) and challenger_accuracy > live_accuracy
     if promoted:
         live.save(spark, archive_path)
@@ -124,15 +129,16 @@ def retrain_if_needed(
     )
 
 
-def _review(
+def _check(
     live: Forest, training: DataFrame, messages: DataFrame, examples: DataFrame, policy: RetrainingPolicy
 ) -> RetrainingDecision:
-    worst, (_, training_accuracy), (labelled, recent_accuracy) = run_concurrently(
-        training.sparkSession,
-        lambda: stability_index(training, decode_requests(messages)).orderBy(F.desc("psi"), "column_name").first(),
-        lambda: evaluate(live, training),
-        lambda: evaluate(live, examples),
-    )
+    # The risk score is watched too, because many small shifts in one direction add up in it.
+    watched = [*FEATURES, "probability_3"]
+    with cached(live.score(training).select(*watched, LABEL)) as baseline:
+        _, training_accuracy = accuracy(baseline)
+        drift = stability_index(baseline, live.score(decode_requests(messages)), names=watched)
+        worst = drift.orderBy(F.desc("psi"), "column_name").first()
+    labelled, recent_accuracy = accuracy(live.score(examples))
     comparable = training_accuracy is not None and labelled >= max(policy.min_test_rows, 1)
     return RetrainingDecision(
         most_drifted=worst.column_name,

@@ -13,6 +13,7 @@ from creditgrove.models.base import Forest
 from creditgrove.models.features import feature_vector
 from creditgrove.models.metrics import COMPARED_DECIMALS, accuracy_by
 from creditgrove.models.node_forest import NodeForest, Path
+from creditgrove.operators.columns import name_of_slot
 from creditgrove.schema import CLASSES, FEATURES, LABEL, POOR
 from creditgrove.session import shuffle_width
 
@@ -42,7 +43,7 @@ def top_reasons(requests: DataFrame, forest: NodeForest, target: int = POOR, cou
         .select(
             *flagged.columns,
             (F.col("place") + 1).alias("reason_rank"),
-            F.get(F.lit(list(forest.features)), "reason.slot").alias("column_name"),
+            name_of_slot(forest.features, "reason.slot"),
             "reason.contribution",
         )
     )

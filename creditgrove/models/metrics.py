@@ -40,9 +40,9 @@ def accuracy_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
     return counts.withColumn("accuracy", ratio("correct_count", "labelled_count"))
 
 
-def evaluate(forest: Forest, rows: DataFrame) -> tuple[int, float | None]:
-    """The number of labelled rows and the forest's accuracy on them, which is None if there are none."""
-    result = accuracy_by(forest.score(rows)).first()
+def accuracy(scored: DataFrame) -> tuple[int, float | None]:
+    """The number of labelled rows and the share of them that is predicted right, which is None if there are none."""
+    result = accuracy_by(scored).first()
     return result.labelled_count, result.accuracy
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.numbers import double_sql, doubles, missing_count, present_value, sum_sql
 from creditgrove.models.base import Forest
-from creditgrove.operators.columns import computed_once
+from creditgrove.operators.columns import computed_once, name_of_slot
 from creditgrove.operators.modes import fill_gaps
 from creditgrove.operators.quantiles import quantiles
 from creditgrove.operators.requests import zero_fill
@@ -19,12 +19,14 @@ DRIFT_BINS = 10
 SMALLEST_SHARE = 0.0001
 
 
-def stability_index(training: DataFrame, served: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group of served rows and feature, the population stability index ``psi`` against the training rows.
+def stability_index(
+    training: DataFrame, served: DataFrame, by: Sequence[str] = (), names: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per group of served rows and column, the population stability index ``psi`` against the training rows.
 
     The bins are cut at the exact deciles of the training rows. Without training rows the index is null.
     """
-    deciles = quantiles(training, FEATURES, [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
+    deciles = quantiles(training, names, [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
     bins = F.posexplode(_bin_numbers(deciles)).alias("slot", "bin_no")
 
     def histograms(rows: DataFrame, name: str, *groups: str) -> DataFrame:
@@ -37,10 +39,10 @@ def stability_index(training: DataFrame, served: DataFrame, by: Sequence[str] =
         expected = F.greatest(trained_count / F.col("trained_rows"), F.lit(SMALLEST_SHARE))
         return (actual - expected) * F.ln(actual / expected)
 
-    # The broadcast side has one row per feature.
+    # The broadcast side has one row per column.
     both = histograms(served, "served", *by).join(F.broadcast(histograms(training, "trained")), "slot", "left")
     psi = F.aggregate(F.zip_with("served", "trained", term), F.lit(0.0), lambda total, value: total + value)
-    return both.select(*by, _feature_name(), F.col("served_rows").alias("message_count"), psi.alias("psi"))
+    return both.select(*by, name_of_slot(names), F.col("served_rows").alias("message_count"), psi.alias("psi"))
 
 
 def _bin_numbers(cut_points: Mapping[str, Sequence[float] | None]) -> Column:
@@ -66,7 +68,7 @@ def outside_training_range(training: DataFrame, requests: DataFrame) -> DataFram
         requests.select("request_id", cells)
         .withColumns({"train_min": limit(lowest), "train_max": limit(highest)})
         .where("feature_value < train_min OR feature_value > train_max")
-        .select("request_id", _feature_name(), "feature_value", "train_min", "train_max")
+        .select("request_id", name_of_slot(FEATURES), "feature_value", "train_min", "train_max")
     )
 
 
@@ -87,7 +89,3 @@ def zero_against_median(training: DataFrame, requests: DataFrame, forest: Forest
 
     with_zeros = scores(zero_fill(incomplete.select("*", "as_read.*")), "zero")
     return scores(fill_gaps(with_zeros.select("*", "as_read.*"), medians), "median").drop("as_read")
-
-
-def _feature_name() -> Column:
-    return F.get(F.lit(list(FEATURES)), "slot").alias("column_name")

@@ -1,5 +1,6 @@
 """Experiments that choose among models: depth, features, class weights, cleaning, and a linear yardstick."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
@@ -14,7 +15,7 @@ from creditgrove.execution import cached, local_frame, map_concurrently
 from creditgrove.functions.categories import lookup
 from creditgrove.models.features import feature_vector, hold_out, usable_rows
 from creditgrove.models.fitted_forest import STANDARD_FOREST, FittedForest, ForestSettings, fit_forest
-from creditgrove.models.metrics import accuracy_by, evaluate
+from creditgrove.models.metrics import accuracy
 from creditgrove.operators.cleaning import DEFAULT, CleaningOptions, clean_records
 from creditgrove.operators.encoding import CodeBook, serving_features
 from creditgrove.schema import FEATURES, GOOD, KNOWN_CLASSES, LABEL
@@ -34,14 +35,14 @@ def cross_validate_depth(
     def trial(depth_and_fold: tuple[int, int]) -> tuple[int, float | None]:
         depth, fold = depth_and_fold
         forest = fit_forest(rows.where(fold_of_row != fold), replace(settings, max_depth=depth))
-        return evaluate(forest, rows.where(fold_of_row == fold))
+        return accuracy(forest.score(rows.where(fold_of_row == fold)))
 
     grid = list(product(depths, range(folds)))
     results = dict(zip(grid, map_concurrently(spark, trial, grid)))
     best = max(sorted(depths), key=lambda depth: fmean(results[depth, fold][1] or 0 for fold in range(folds)))
     trials = local_frame(
         spark,
-        ((depth, fold, total - n, n, accuracy, depth == best) for (depth, fold), (n, accuracy) in results.items()),
+        ((depth, fold, total - n, n, share, depth == best) for (depth, fold), (n, share) in results.items()),
         "max_depth int, fold int, train_rows bigint, test_rows bigint, accuracy double, chosen boolean",
     )
     return fit_forest(rows, replace(settings, max_depth=best)), trials
@@ -55,12 +56,12 @@ def eliminate_features(
     Of equally important features, the one in the higher slot goes first.
     """
     features, findings = list(FEATURES), []
-    for number in range(1, -(-len(features) // step) + 1):
+    for number in range(1, math.ceil(len(features) / step) + 1):
         forest = fit_forest(train, settings, features)
-        _, accuracy = evaluate(forest, test)
+        _, share_right = accuracy(forest.score(test))
         importances = forest.importances
         dropped = sorted(reversed(features), key=importances.get)[:step] if len(features) > step else []
-        findings += [(number, name, importances[name], name in dropped, accuracy) for name in features]
+        findings += [(number, name, importances[name], name in dropped, share_right) for name in features]
         features = [name for name in features if name not in dropped]
     schema = "round_no int, column_name string, importance double, dropped boolean, accuracy double"
     return local_frame(train.sparkSession, findings, schema)
@@ -109,8 +110,7 @@ def compare_cleaning(records: DataFrame, codes: CodeBook, variants: Mapping[str,
 
     def trial(variant: str) -> tuple:
         fitted_rows, scored = score_unseen_records(train, test, codes, variants[variant])
-        result = accuracy_by(scored).first()
-        return variant, fitted_rows, result.row_count, result.accuracy
+        return variant, fitted_rows, *accuracy(scored)
 
-    results = map_concurrently(records.sparkSession, trial, variants)
-    return local_frame(records.sparkSession, results, "variant string, train_rows bigint, test_rows bigint, accuracy double")
+    schema = "variant string, train_rows bigint, test_rows bigint, accuracy double"
+    return local_frame(records.sparkSession, map_concurrently(records.sparkSession, trial, variants), schema)

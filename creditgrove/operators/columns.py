@@ -1,6 +1,6 @@
 """Choosing, checking and reshaping columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,14 @@ def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*names)))).select(*df.columns)
 
 
-def stack_columns(df: DataFrame, keep: Sequence[str | Column], values: Mapping[str, Column | str]) -> DataFrame:
-    """One row per input row and entry of ``values``, with the entry's key as ``column_name`` and its ``value``."""
-    stacked = df.select(*keep, F.posexplode(F.array(*values.values())).alias("column_name", "value"))
-    return stacked.withColumn("column_name", F.lit(list(values))[F.col("column_name")])
+def name_of_slot(names: Sequence[str], slot: str = "slot") -> Column:
+    """The ``column_name`` at a place among the names. Until the end of a plan, a number is the cheaper key."""
+    return F.get(F.lit(list(names)), slot).alias("column_name")
+
+
+def stack_structs(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn every other column, each a struct of the same type, into a row: its ``column_name`` and its fields."""
+    return flatten(df.unpivot(list(keep), None, "column_name", "value"), "value")
 
 
 def preview(df: DataFrame, rows: int = 20, order_by: Sequence[str | Column] = ()) -> DataFrame:

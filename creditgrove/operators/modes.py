@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditgrove.operators.columns import nan_as_null, numeric_columns
+from creditgrove.operators.columns import name_of_slot, nan_as_null, numeric_columns
 from creditgrove.operators.groups import heavy_keys
 
 Mode = str | float
@@ -95,6 +95,5 @@ def _count_cells(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> Data
 
 
 def _named(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Replace the slot number, which keeps the shuffles narrow, with the name of its column."""
     rest = df.columns[len(by) + 1 :]
-    return df.select(*by, F.get(F.lit(list(names)), "slot").alias("column_name"), *rest)
+    return df.select(*by, name_of_slot(names), *rest)

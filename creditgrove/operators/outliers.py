@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.execution import cached, local_frame
 from creditgrove.functions.numbers import double_sql, doubles, present_value
-from creditgrove.operators.columns import computed_once, numeric_columns
+from creditgrove.operators.columns import computed_once, name_of_slot, numeric_columns
 from creditgrove.operators.quantiles import QuantileSearch, complete, quantiles, refine
 
 QUARTILES = (0.25, 0.75)
@@ -141,7 +141,7 @@ def rejected_rows(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     failed = computed_once(df, names).withColumn("_step", _fences_passed(fences)).where(F.col("_step") < len(fences))
     located = failed.withColumns(
         {
-            "column_name": F.get(F.lit(names), "_step"),
+            "column_name": name_of_slot(names, "_step"),
             "measure_value": F.get(F.array(*map(present_value, names)), "_step"),
         }
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.durations import is_plain_duration
 from creditgrove.functions.numbers import all_finite, to_float
-from creditgrove.operators.columns import computed_once, require_columns, stack_columns
+from creditgrove.operators.columns import computed_once, name_of_slot, require_columns
 from creditgrove.operators.encoding import CodeBook
 from creditgrove.schema import (
     CATEGORIES,
@@ -58,9 +58,9 @@ def profile_measures(records: DataFrame, by: str) -> DataFrame:
             return F.when(cell.isNotNull(), F.coalesce(to_float(name).cast("double"), F.lit(float("nan"))))
         return F.nanvl(cell.cast("double"), F.lit(None))
 
-    cells = stack_columns(records, [by], {name: reading(name) for name in MEASURES})
+    cells = records.select(by, F.posexplode(F.array(*map(reading, MEASURES))).alias("slot", "value"))
     finite = F.when(all_finite(["value"]), F.col("value"))
-    return cells.groupBy(by, "column_name").agg(
+    statistics = cells.groupBy(by, "slot").agg(
         F.count("*").alias("total_rows"),
         (F.count("*") - F.count("value")).alias("null_rows"),
         F.count(finite).alias("finite_rows"),
@@ -71,3 +71,4 @@ def profile_measures(records: DataFrame, by: str) -> DataFrame:
         F.avg(finite).alias("mean_value"),
         F.stddev_samp(finite).alias("stddev_value"),
     )
+    return statistics.select(by, name_of_slot(MEASURES), *statistics.columns[2:])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.categories import replace_where
 from creditgrove.functions.numbers import present_value
-from creditgrove.operators.columns import flatten, stack_columns
+from creditgrove.operators.columns import stack_structs
 from creditgrove.operators.encoding import CodeBook
 from creditgrove.schema import OCCUPATION_PLACEHOLDER
 
@@ -67,7 +67,7 @@ def donor_report(measured: DataFrame, codes: CodeBook) -> DataFrame:
         ).alias(name)
         for name, is_bad in _needs_repair(codes).items()
     ]
-    return flatten(stack_columns(measured.agg(*findings), [], dict(zip(REPAIRED_COLUMNS, REPAIRED_COLUMNS))), "value")
+    return stack_structs(measured.agg(*findings))
 
 
 def _needs_repair(codes: CodeBook) -> dict[str, Column]:

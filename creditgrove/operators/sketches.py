@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditgrove.functions.numbers import present_value
-from creditgrove.operators.columns import flatten, stack_columns
+from creditgrove.operators.columns import stack_structs
 from creditgrove.operators.outliers import FENCE_FACTOR
 
-QUARTILE_PROBABILITIES = [0.25, 0.5, 0.75]
+QUARTILE_COLUMNS = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # Both kinds of quantile summary are sized for a rank error of about 0.1%.
 PERCENTILE_ACCURACY = 1000
@@ -25,7 +25,7 @@ def summarise_quartiles(df: DataFrame, names: Sequence[str], by: Sequence[str] =
     Columns stay side by side, because Spark falls back to sorting once a task sees more than 128 groups of summaries.
     """
     values = df.select(*by, *(present_value(name).alias(name) for name in names))
-    probabilities = ", ".join(map(str, QUARTILE_PROBABILITIES))
+    probabilities = ", ".join(map(str, QUARTILE_COLUMNS.values()))
     summaries = (
         f"struct(count(`{name}`) AS value_count, "
         f"percentile_approx(`{name}`, array({probabilities}), {PERCENTILE_ACCURACY}) AS quartiles) AS `{name}`"
@@ -34,16 +34,15 @@ def summarise_quartiles(df: DataFrame, names: Sequence[str], by: Sequence[str] =
     return values.groupBy(*by).agg(*map(F.expr, summaries))
 
 
-def quartile_rows(summaries: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def quartile_rows(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn the result of ``summarise_quartiles`` into one row per group and column."""
-    quartiles = [F.get("value.quartiles", place).alias(f"q{place + 1}") for place in range(3)]
-    stacked = stack_columns(summaries, by, dict(zip(names, names)))
-    return stacked.select(*by, "column_name", "value.value_count", *quartiles)
+    quartiles = {name: F.get("quartiles", place) for place, name in enumerate(QUARTILE_COLUMNS)}
+    return stack_structs(summaries, by).withColumns(quartiles).drop("quartiles")
 
 
 def approx_quartiles(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column, the exact number of values and estimates ``q1`` to ``q3`` that are values of the data."""
-    return quartile_rows(summarise_quartiles(df, names, by), names, by)
+    return quartile_rows(summarise_quartiles(df, names, by), by)
 
 
 def cumulative_quartiles(df: DataFrame, names: Sequence[str], period: str) -> DataFrame:
@@ -51,25 +50,22 @@ def cumulative_quartiles(df: DataFrame, names: Sequence[str], period: str) -> Da
 
     Every row enters one summary only; the running window merges summaries, one per period and column.
     """
-    sketches = {
-        name: F.struct(F.count(name).alias("n"), F.kll_sketch_agg_double(name, KLL_SIZE).alias("sketch")).alias(name)
+    sketches = (
+        f"struct(count(`{name}`) AS value_count, kll_sketch_agg_double(`{name}`, {KLL_SIZE}) AS sketch) AS `{name}`"
         for name in names
-    }
+    )
     values = df.where(F.col(period).isNotNull()).select(period, *(present_value(name).alias(name) for name in names))
-    per_period = stack_columns(values.groupBy(period).agg(*sketches.values()), [period], dict(zip(names, names)))
-
     so_far = Window.partitionBy("column_name").orderBy(period)
-    merged = per_period.select(
-        period,
-        "column_name",
-        F.sum("value.n").over(so_far).alias("value_count"),
-        F.kll_merge_agg_double("value.sketch", KLL_SIZE).over(so_far).alias("sketch"),
+    merged = stack_structs(values.groupBy(period).agg(*map(F.expr, sketches)), [period]).withColumns(
+        {
+            "value_count": F.sum("value_count").over(so_far),
+            "sketch": F.kll_merge_agg_double("sketch", KLL_SIZE).over(so_far),
+        }
     )
-
-    def quartile(probability: float) -> Column:
-        return F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(probability)))
-
-    quartiles = {f"q{place + 1}": quartile(probability) for place, probability in enumerate(QUARTILE_PROBABILITIES)}
+    quartiles = {
+        name: F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(probability)))
+        for name, probability in QUARTILE_COLUMNS.items()
+    }
     return merged.withColumns(quartiles).drop("sketch")
 
 
@@ -92,8 +88,7 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
         f"hll_sketch_estimate(hll_sketch_agg(`{name}`, {HLL_REGISTER_BITS})) AS distinct_estimate) AS `{name}`"
         for name in df.columns
     )
-    summary = df.select(*(hashed(name, kind) for name, kind in df.dtypes)).selectExpr(*summaries)
-    return flatten(stack_columns(summary, [], dict(zip(df.columns, df.columns))), "value")
+    return stack_structs(df.select(*(hashed(name, kind) for name, kind in df.dtypes)).selectExpr(*summaries))
 
 
 def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -103,9 +98,9 @@ def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) ->
     these are broadcast and counted by the second scan, so columns of unique values cause no large shuffle.
     """
     texts = df.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in names))
-    summary = texts.freqItems(list(names), share / 2)
-    candidates = stack_columns(summary, [], dict(zip(names, summary.columns))).withColumn("value", F.explode("value"))
-    cells = texts.unpivot([], list(names), "column_name", "value")
+    summary = texts.freqItems(list(names), share / 2).toDF(*names)
+    candidates = summary.unpivot([], None, "column_name", "value").withColumn("value", F.explode("value"))
+    cells = texts.unpivot([], None, "column_name", "value")
     return (
         cells.join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
         .groupBy("column_name", F.col("value").alias("frequent_value"))

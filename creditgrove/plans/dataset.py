@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditgrove.execution import leaves_cores_idle, spread
+from creditgrove.execution import spread
 from creditgrove.models.features import usable_rows
 from creditgrove.models.node_forest import NodeForest
 from creditgrove.operators.encoding import CodeBook, read_measures
@@ -41,9 +41,8 @@ class Dataset:
         return spread(self.scan(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A table read as a stream of files with its declared schema, spread like ``table``."""
-        rows = stream_table(self.spark, self.path(name), _STREAMED_TYPES[name])
-        return rows.repartition(self.spark.sparkContext.defaultParallelism) if leaves_cores_idle(self.scan(name)) else rows
+        """A table read as a stream of files, with its declared schema."""
+        return stream_table(self.spark, self.path(name), _STREAMED_TYPES[name])
 
     def as_csv(self, name: str) -> str:
         """Copy a table to headed CSV in scratch space, for the jobs that take files, and return the path."""
@@ -56,12 +55,11 @@ class Dataset:
 
         The log is read where it lies, unless it has too few files to be divided so.
         """
-        log = self.scan("request_messages")
-        file_count = len(log.inputFiles())
         if batches == 1:
             return FolderTopic(self.spark, self.path("request_messages"))
-        if file_count >= batches:
-            return FolderTopic(self.spark, self.path("request_messages"), file_count // batches)
+        log = self.scan("request_messages")
+        if files_per_batch := len(log.inputFiles()) // batches:
+            return FolderTopic(self.spark, self.path("request_messages"), files_per_batch)
         topic = FolderTopic(self.spark, scratch_path(self.spark, "topic"), files_per_batch=1)
         topic.replay(log.repartition(batches))
         return topic

@@ -8,7 +8,7 @@ from creditgrove.operators.cleaning import EXACT, clean_records
 from creditgrove.operators.deliveries import LINE_KEY, infer_types
 from creditgrove.plans.dataset import Dataset
 from creditgrove.sources.scratch import scratch_path
-from creditgrove.sources.tables import read_table
+from creditgrove.sources.versioned import VersionedTable
 from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import start_delivery_scoring
 
@@ -43,6 +43,6 @@ def prepare_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the raw deliveries as they arrive, with the encoders that training uses."""
     data, out = Dataset(spark, data_dir), scratch_path(spark, "deliveries")
-    lines, table = data.stream("record_lines"), f"{out}/scores"
-    await_all(*start_delivery_scoring(lines, data.forest(), data.codes(), table, f"{out}/quarantine", f"{out}/checkpoint"))
-    return read_table(spark, table).select(*LINE_KEY, "record_id", *SCORE_COLUMNS)
+    lines, table, quarantine = data.stream("record_lines"), f"{out}/scores", f"{out}/quarantine"
+    await_all(start_delivery_scoring(lines, data.forest(), data.codes(), table, quarantine, f"{out}/checkpoint"))
+    return VersionedTable(spark, table).read().select(*LINE_KEY, "record_id", *SCORE_COLUMNS)

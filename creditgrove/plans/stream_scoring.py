@@ -16,6 +16,7 @@ from creditgrove.schema import FEATURES, POSITION
 from creditgrove.sources.scratch import scratch_path
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic
+from creditgrove.sources.versioned import VersionedTable
 from creditgrove.streaming.runner import await_all, batch_report
 from creditgrove.streaming.scoring import start_deduplicated_scoring, start_screened_scoring
 from creditgrove.streaming.sinks import start_table
@@ -83,8 +84,9 @@ def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only complete requests, divert the others to a dead-letter table, and return both tables together."""
     data, out = Dataset(spark, data_dir), scratch_path(spark, "screening")
     messages, table, dead_letters = data.stream("request_messages"), f"{out}/predictions", f"{out}/dead_letters"
-    await_all(*start_screened_scoring(messages, data.forest(), table, dead_letters, f"{out}/checkpoint"))
-    both = read_table(spark, table).unionByName(read_table(spark, dead_letters), allowMissingColumns=True)
+    await_all(start_screened_scoring(messages, data.forest(), table, dead_letters, f"{out}/checkpoint"))
+    scored, refused = (VersionedTable(spark, path).read() for path in (table, dead_letters))
+    both = scored.unionByName(refused, allowMissingColumns=True)
     return both.select(*POSITION, "request_id", "status", "first_missing", "prediction")
 
 

@@ -129,8 +129,8 @@ def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review a copy of the live forest for drift and lost accuracy, retrain if needed, and report the decision."""
-    data, out = Dataset(spark, data_dir), scratch_path(spark, "review")
+    """Check a copy of the live forest for drift and lost accuracy, retrain if needed, and report the decision."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "retraining")
     data.forest().save(spark, f"{out}/model")
     messages, outcomes = data.table("request_messages"), data.scan("request_outcomes")
     decision = retrain_if_needed(data.usable_training_rows(), messages, outcomes, f"{out}/model", f"{out}/archive")

@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = _locate(spark, path)

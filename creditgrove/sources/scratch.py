@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditgrove.sources import files
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
@@ -12,9 +14,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to scratch space and read it back, so that it is computed once and outlives any executor."""
+    """Write ``df`` to scratch space and read it back, so that it is computed once and outlives any executor.
+
+    The copy is removed when the application ends.
+    """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    files.delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

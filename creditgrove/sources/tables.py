@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditgrove.execution import spread
 from creditgrove.schema import ddl
 from creditgrove.sources import files
 
@@ -50,11 +51,12 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single such file, with a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    if files.is_file(spark, path):
-        # The file source refuses the path of a file, but takes a pattern that matches just that file.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(ddl(types)).options(**limit).parquet(path)
+    reader = spark.readStream.schema(ddl(types)).options(**limit)
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
+    # The file source refuses the path of a file, but takes a pattern that matches just that file.
+    folder, name = posixpath.split(path)
+    return spread(reader.parquet(posixpath.join(folder, f"{{{name}}}")), spark.read.schema(ddl(types)).parquet(path))
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

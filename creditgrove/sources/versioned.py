@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditgrove.execution import local_frame
 from creditgrove.operators.groups import latest_per_key
@@ -19,9 +19,12 @@ VERSIONS_PER_SNAPSHOT = 100
 
 
 class VersionedTable:
-    """An append-only table: the union of its versions."""
+    """An append-only table: the union of its versions.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    With a ``schema``, only its columns are stored and the table can be read before anything was written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -34,7 +37,8 @@ class VersionedTable:
         if version is None:
             version = max(self._finished("version"), default=-1) + 1
         if not is_marked(self.spark, self._folder(version)):
-            write_marked(rows.select(*self._empty().columns), self._folder(version))
+            columns = StructType.fromDDL(self.schema).names if self.schema else rows.columns
+            write_marked(rows.select(*columns), self._folder(version))
         elif is_marked(self.spark, self._folder(version + 1)):
             raise ValueError(f"{self.path} is already past version {version}; it belongs to another checkpoint")
         else:
@@ -60,12 +64,11 @@ class VersionedTable:
 
     def _scan(self, numbers: Sequence[int], kind: str = "version") -> DataFrame:
         if not numbers:
-            return self._empty()
-        reader = self.spark.read.schema(f"{self.schema}, {kind} bigint").option("basePath", self.path)
-        return reader.parquet(*(self._folder(number, kind) for number in numbers))
-
-    def _empty(self) -> DataFrame:
-        return local_frame(self.spark, [], self.schema)
+            if not self.schema:
+                raise ValueError(f"nothing has been written to {self.path}")
+            return local_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, {kind} bigint") if self.schema else self.spark.read
+        return reader.option("basePath", self.path).parquet(*(self._folder(number, kind) for number in numbers))
 
 
 class KeyedTable(VersionedTable):

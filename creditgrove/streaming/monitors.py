@@ -64,4 +64,4 @@ class DailyQuartiles:
     def start(self, decoded: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of decoded, unfilled messages."""
         summaries = summarise_quartiles(decoded.select(sent_date(), *MEASURES), MEASURES, by=["sent_date"])
-        return start_batches(quartile_rows(summaries, MEASURES, by=["sent_date"]), self.table.write, checkpoint, every)
+        return start_batches(quartile_rows(summaries, by=["sent_date"]), self.table.write, checkpoint, every)

@@ -12,7 +12,7 @@ from creditgrove.operators.requests import decode_messages, decode_requests, has
 from creditgrove.schema import LABEL, MESSAGE_TYPES, POSITION, SENDING_ORDER
 from creditgrove.session import shuffle_width
 from creditgrove.streaming.runner import BACK_TO_BACK
-from creditgrove.streaming.sinks import CONSOLE_ROWS, start_console, start_table
+from creditgrove.streaming.sinks import CONSOLE_ROWS, start_console, start_split, start_table
 
 
 def score_messages(messages: DataFrame, forest: Forest) -> DataFrame:
@@ -48,16 +48,19 @@ def start_scoring(
 
 def start_screened_scoring(
     messages: DataFrame, forest: Forest, table: str, dead_letters: str, checkpoint: str, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Score complete requests only. All other messages go to a dead-letter table, with their bytes and a status."""
-    screened = triage(decode_messages(messages))
     complete = F.col("status") == "scored"
-    scored = forest.score(screened.where(complete).drop("msg_key", "msg_value", "sound"))
-    refused = screened.where(~complete).select(*MESSAGE_TYPES, "request_id", "status", "first_missing")
-    return [
-        start_table(scored, table, f"{checkpoint}/table", every),
-        start_table(refused, dead_letters, f"{checkpoint}/dead_letters", every),
-    ]
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return forest.score(batch.where(complete).drop("msg_key", "msg_value", "sound"))
+
+    def refused(batch: DataFrame) -> DataFrame:
+        return batch.where(~complete).select(*MESSAGE_TYPES, "request_id", "status", "first_missing")
+
+    # Only dead letters need their bytes, which would otherwise make up most of the cached batch.
+    screened = triage(decode_messages(messages)).withColumn("msg_value", F.when(~complete, F.col("msg_value")))
+    return start_split(screened, {table: scored, dead_letters: refused}, checkpoint, every)
 
 
 def start_deduplicated_scoring(
@@ -83,11 +86,10 @@ def start_delivery_scoring(
     quarantine: str,
     checkpoint: str,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Score the raw records on arriving CSV lines with the encoders of training, and set malformed lines apart."""
-    parsed = parse_lines(lines)
-    records = serving_features(accepted_records(parsed), codes, [*LINE_KEY, "record_id"]).drop(LABEL)
-    return [
-        start_table(forest.score(records), table, f"{checkpoint}/table", every),
-        start_table(refused_lines(parsed), quarantine, f"{checkpoint}/quarantine", every),
-    ]
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return forest.score(serving_features(accepted_records(batch), codes, [*LINE_KEY, "record_id"]).drop(LABEL))
+
+    return start_split(parse_lines(lines), {table: scored, quarantine: refused_lines}, checkpoint, every)

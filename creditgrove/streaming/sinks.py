@@ -1,13 +1,17 @@
-"""Where streams end: an append-only table, an upserted table or the console."""
+"""Where streams end: one table, several tables, a function or the console."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from creditgrove.execution import cached
 from creditgrove.session import shuffle_width, temporary_defaults
+from creditgrove.sources.versioned import VersionedTable
 from creditgrove.streaming.runner import stream_writer
 
+View = Callable[[DataFrame], DataFrame]
+
 CONSOLE_ROWS = 20
 CONSOLE_INTERVAL = "10 seconds"
 
@@ -45,11 +49,24 @@ def start_batches(
     return _start(rows, stream_writer(rows, checkpoint, every, "update").foreachBatch(store), large_state)
 
 
+def start_split(
+    rows: DataFrame, views: Mapping[str, View], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Compute each batch once, and append a view of it to the ``VersionedTable`` at each of several paths."""
+
+    def store(batch: DataFrame, version: int) -> None:
+        with cached(batch):
+            for path, view in views.items():
+                VersionedTable(batch.sparkSession, path).write(view(batch), version)
+
+    return start_batches(rows, store, checkpoint, every)
+
+
 def start_console(
     rows: DataFrame,
     checkpoint: str,
     every: str | None = CONSOLE_INTERVAL,
-    view: Callable[[DataFrame], DataFrame] | None = None,
+    view: View | None = None,
 ) -> StreamingQuery:
     """Print the first rows of each batch, or of a view of it.
 

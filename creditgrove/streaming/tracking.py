@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditgrove.execution import cached
+from creditgrove.operators.groups import latest_per_key
 from creditgrove.operators.ordering import with_neighbours
 from creditgrove.operators.outcomes import REPORTING_DAYS, match_outcomes, valid_outcomes
-from creditgrove.operators.groups import latest_per_key
 from creditgrove.operators.requests import has_request_id
 from creditgrove.schema import POSITION, SENDING_ORDER
-from creditgrove.sources.scratch import materialize
 from creditgrove.sources.versioned import KeyedTable, VersionedTable
 from creditgrove.streaming.sinks import start_batches
 
@@ -60,14 +60,16 @@ class ClassChanges:
         rows = self._history.read_version(version).withColumn("is_new", F.lit(True))
         if version > 0:
             around = self._surroundings(rows, self._history.read(version - 1)).withColumn("is_new", F.lit(False))
-            rows = materialize(rows.unionByName(around), "neighbourhood")
+            rows = rows.unionByName(around)
 
-        previous = F.struct("sent_at", "prediction", "is_new")
-        compared = with_neighbours(rows, "request_id", SENDING_ORDER, {"previous": previous}).selectExpr(
-            "*", "previous.sent_at AS previous_sent_at", "previous.prediction AS previous_prediction"
-        )
-        # An old message that has a new predecessor is written even if it is no change now, to replace its old row.
-        self._comparisons.write(compared.where("IF(is_new, prediction != previous_prediction, previous.is_new)"), version)
+        with cached(rows):
+            previous = F.struct("sent_at", "prediction", "is_new")
+            compared = with_neighbours(rows, "request_id", SENDING_ORDER, {"previous": previous}).selectExpr(
+                "*", "previous.sent_at AS previous_sent_at", "previous.prediction AS previous_prediction"
+            )
+            # An old message with a new predecessor is written even if it is no change now, to replace its old row.
+            affected = compared.where("IF(is_new, prediction != previous_prediction, previous.is_new)")
+            self._comparisons.write(affected, version)
 
     @staticmethod
     def _surroundings(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -111,8 +113,8 @@ class OutcomeMatches:
     @staticmethod
     def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
         """The days of the log that the new events can match. File statistics let the scan skip the others."""
-        first, last = new.agg(F.min("day"), F.max("day")).first()
-        return old.where(F.col("day").between(F.date_sub(F.lit(first), REPORTING_DAYS), F.date_add(F.lit(last), REPORTING_DAYS)))
+        reach = F.date_sub(F.min("day"), REPORTING_DAYS), F.date_add(F.max("day"), REPORTING_DAYS)
+        return old.where(F.col("day").between(*new.agg(*reach).first()))
 
     @staticmethod
     def _match(with_messages: DataFrame, with_outcomes: DataFrame) -> DataFrame:

@@ -223,7 +223,7 @@ class TestRetrainingDecision:
     ALWAYS_GOOD = NodeForest("always_good", [Node(1, 1, -1, -1, LEAF, 0.0, [0.0, 1.0, 0.0, 0.0])])
 
     @pytest.fixture
-    def review(self, spark, medium_dir, out):
+    def decide(self, spark, medium_dir, out):
         data = Dataset(spark, medium_dir)
 
         def run(forest, policy, messages=data.scan("request_messages")):
@@ -233,23 +233,24 @@ class TestRetrainingDecision:
 
         return run
 
-    def test_nothing_happens_without_drift_or_loss(self, review, live):
-        decision, in_use = review(live, RetrainingPolicy(max_psi=100, max_accuracy_loss=1))
+    def test_nothing_happens_in_the_calm_first_week(self, spark, medium_dir, decide, live):
+        first_week = Dataset(spark, medium_dir).scan("request_messages").where("sent_at < '2025-02-10'")
+        decision, in_use = decide(live, RetrainingPolicy(), first_week)
         assert (decision.retrained, decision.promoted, in_use.name) == (False, False, "live")
 
-    def test_a_better_challenger_is_promoted_and_the_old_model_archived(self, spark, review, out):
-        decision, in_use = review(self.ALWAYS_GOOD, RetrainingPolicy(max_psi=0, max_accuracy_loss=1))
+    def test_a_better_challenger_is_promoted_and_the_old_model_archived(self, spark, decide, out):
+        decision, in_use = decide(self.ALWAYS_GOOD, RetrainingPolicy(max_psi=0, max_accuracy_loss=1))
 
         assert (decision.drifted, decision.degraded, decision.promoted) == (True, False, True)
         assert in_use.num_trees == 20
         assert load_forest(spark, f"{out}/archive").name == "always_good"
 
-    def test_a_challenger_is_not_promoted_on_too_few_outcomes(self, review):
-        decision, in_use = review(self.ALWAYS_GOOD, RetrainingPolicy(max_psi=100, max_accuracy_loss=-1, min_test_rows=300))
+    def test_a_challenger_is_not_promoted_on_too_few_outcomes(self, decide):
+        decision, in_use = decide(self.ALWAYS_GOOD, RetrainingPolicy(max_psi=100, max_accuracy_loss=-1, min_test_rows=300))
         assert (decision.degraded, decision.retrained, decision.promoted, in_use.name) == (True, True, False, "always_good")
 
-    def test_there_is_nothing_to_decide_without_traffic(self, review, live, data):
-        assert review(live, RetrainingPolicy(), data.scan("request_messages").limit(0))[0] == RetrainingDecision()
+    def test_there_is_nothing_to_decide_without_traffic(self, decide, live, data):
+        assert decide(live, RetrainingPolicy(), data.scan("request_messages").limit(0))[0] == RetrainingDecision()
 
     def test_the_live_forest_is_only_replaced_by_a_better_one(self, spark, medium_dir):
         (decision,) = training.drift_triggered_retraining(spark, medium_dir).collect()
