@@ -8,6 +8,7 @@ these expressions recognise such lines, so that they can be set apart.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from creditgrove.functions.evaluation import let
 from creditgrove.functions.numbers import DECIMAL_NUMBER, matches, to_whole_number
 
 _CELL = r'(?s:"(?:[^"\\]++|\\.)*+"|[^",]*+)'
@@ -16,9 +17,8 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def split_cells(line: Column) -> Column:
     """The cells of a line, unquoted but not trimmed, with null for an empty cell. Null if the quoting is broken."""
-    closed = F.concat(line, F.lit(","))
-    cells = F.regexp_extract_all(closed, F.lit(rf"\G({_CELL}),"), 1)
-    return F.when(matches(closed, f"(?:{_CELL},)++"), F.transform(cells, _cell_text))
+    leading_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    return let(leading_cells, lambda cells: F.when(F.array_join(cells, ",") == line, F.transform(cells, _cell_text)))
 
 
 def _cell_text(cell: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from creditgrove.functions.evaluation import let
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _END_MARK = "_end_of_payload"
 
@@ -46,8 +48,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
         intact = parsed["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
         return F.when(intact, F.get(items, 0))
 
-    # Binding the result to a lambda variable has the text parsed once, however often the result is inspected.
-    return F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), only_object)[0]
+    return let(F.from_json(wrapped, envelope, _STRICT_JSON), only_object)
 
 
 def _quote_decimals(text: Column) -> Column:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgrove.execution import cached, run_concurrently
+from creditgrove.execution import run_concurrently
 from creditgrove.operators.cleaning import DEFAULT, CleaningOptions, clean_records
 from creditgrove.operators.columns import drop_columns, nan_as_null
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook, read_measures
 from creditgrove.operators.modes import impute_mode
 from creditgrove.operators.outliers import rejected_rows, sequential_fences
-from creditgrove.operators.quality import with_faults
-from creditgrove.schema import MEASURES, MODEL_COLUMNS, RECORD_TYPES, UNMODELLED_COLUMNS
+from creditgrove.operators.quality import split_by_faults
+from creditgrove.schema import MEASURES, RECORD_TYPES, UNMODELLED_COLUMNS
 from creditgrove.sources.csv_files import PLAIN, CsvReading, read_csv, write_csv
 from creditgrove.sources.scratch import materialize
 from creditgrove.sources.tables import write_table
@@ -46,12 +46,9 @@ def export_without_identities(records: DataFrame, target: str) -> DataFrame:
 
 def quarantine_faulty_records(records: DataFrame, codes: CodeBook, faultless: str, quarantine: str) -> DataFrame:
     """Write the records without a bad cell to one table and the others to another. Returns each fault once."""
-    checked = with_faults(records, codes)
-    is_faulty = F.size("faults") > 0
+    sound, faulty = split_by_faults(records, codes)
     _, quarantined = run_concurrently(
-        records.sparkSession,
-        lambda: write_table(checked.where(~is_faulty).drop("faults"), faultless),
-        lambda: write_table(checked.where(is_faulty), quarantine),
+        records.sparkSession, lambda: write_table(sound, faultless), lambda: write_table(faulty, quarantine)
     )
     return quarantined.select("record_id", F.inline("faults")).distinct()
 
@@ -59,7 +56,6 @@ def quarantine_faulty_records(records: DataFrame, codes: CodeBook, faultless: st
 def quarantine_outliers(records: DataFrame, quarantine: str) -> DataFrame:
     """Write the records that exact sequential fences drop, with their raw values and the reason, and return them."""
     measured = read_measures(impute_mode(records.withColumn("raw", F.struct("*")), MEASURES))
-    with cached(measured.select(*MEASURES)) as values:
-        fences = sequential_fences(values, MEASURES)
+    fences = sequential_fences(materialize(measured.select(*MEASURES), "measures"), MEASURES)
     rejects = rejected_rows(measured, fences)
     return write_table(rejects.select("raw.*", "column_name", "measure_value", "reason"), quarantine)

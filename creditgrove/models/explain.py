@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditgrove.execution import local_frame
 from creditgrove.models.base import Forest
 from creditgrove.models.features import feature_vector
-from creditgrove.models.metrics import COMPARED_DECIMALS, accuracy_by
+from creditgrove.models.metrics import accuracy_by, billionths
 from creditgrove.models.node_forest import NodeForest, Path
 from creditgrove.operators.columns import name_of_slot
 from creditgrove.schema import CLASSES, FEATURES, LABEL, POOR
@@ -30,7 +30,7 @@ def top_reasons(requests: DataFrame, forest: NodeForest, target: int = POOR, cou
     reasons = F.transform(
         "credits",
         lambda credit, slot: F.struct(
-            (-F.round(credit / forest.num_trees, COMPARED_DECIMALS)).alias("weakness"),
+            (-billionths(credit / forest.num_trees)).alias("weakness"),
             slot.alias("slot"),
             (credit / forest.num_trees).alias("contribution"),
         ),

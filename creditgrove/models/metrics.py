@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditgrove.execution import local_frame
+from creditgrove.functions.categories import lookup
 from creditgrove.functions.numbers import ratio
 from creditgrove.models.base import Forest
 from creditgrove.operators.ordering import with_totals_before
 from creditgrove.schema import CLASSES, KNOWN_CLASSES, LABEL, POOR
 from creditgrove.sources.scratch import materialize
 
-# Probabilities are compared after rounding, so that the order of a floating-point sum cannot decide a tie.
-COMPARED_DECIMALS = 9
+BILLION = 10**9
 CALIBRATION_BINS = 10
 DECILES = 10
 
@@ -25,6 +25,11 @@ def score_with_each(rows: DataFrame, forests: Iterable[Forest]) -> DataFrame:
     return reduce(DataFrame.unionByName, (forest.score(rows) for forest in forests))
 
 
+def billionths(probability: Column) -> Column:
+    """A probability as a whole number to compare, so that the order of a floating-point sum cannot decide a tie."""
+    return F.floor(probability * BILLION + 0.5)
+
+
 def is_correct() -> Column:
     """Whether the prediction equals the label; null without a label."""
     return F.col("prediction") == F.col(LABEL)
@@ -64,7 +69,7 @@ def per_class_metrics(scored: DataFrame) -> DataFrame:
     """
     levels = (
         _one_against_rest(scored)
-        .groupBy("model_name", "class_code", F.round("probability", COMPARED_DECIMALS).alias("level"))
+        .groupBy("model_name", "class_code", billionths(F.col("probability")).alias("level"))
         .agg(
             F.count_if("positive").alias("positives"),
             F.count_if(~F.col("positive")).alias("negatives"),
@@ -88,7 +93,7 @@ def per_class_metrics(scored: DataFrame) -> DataFrame:
 
 def calibration(scored: DataFrame) -> DataFrame:
     """Per class and tenth of the probability range, the mean probability and how often the class really occurs."""
-    tenth = F.floor(F.round("probability", COMPARED_DECIMALS) * CALIBRATION_BINS)
+    tenth = F.floor(billionths(F.col("probability")) * CALIBRATION_BINS / BILLION)
     bin_no = F.least(tenth, F.lit(CALIBRATION_BINS - 1)).cast("int").alias("bin_no")
     return (
         _one_against_rest(scored)
@@ -107,14 +112,14 @@ def decile_gains(scored: DataFrame, tie_breaker: str = "row_id") -> DataFrame:
         "model_name",
         tie_breaker,
         "probability_3",
-        (-F.round("probability_3", COMPARED_DECIMALS)).alias("safety"),
+        (-billionths(F.col("probability_3"))).alias("safety"),
         (F.col(LABEL) == POOR).alias("poor"),
     )
     risks = materialize(risks, "risks")
-    sizes = risks.groupBy("model_name").agg(F.count("*").alias("total"))
+    rows_per_model = dict(risks.groupBy("model_name").count().collect())
     ranked = with_totals_before(risks, "model_name", ["safety", tie_breaker], {"riskier": F.lit(1)})
     tenths = (
-        ranked.join(sizes, "model_name")
+        ranked.withColumn("total", lookup(F.col("model_name"), rows_per_model))
         .groupBy("model_name", F.expr(f"int({DECILES} * riskier DIV total + 1) AS decile"))
         .agg(
             F.count("*").alias("row_count"),

@@ -1,12 +1,13 @@
 """Comparing what a model is served with what it was trained on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditgrove.functions.numbers import double_sql, doubles, missing_count, present_value, sum_sql
+from creditgrove.functions.numbers import doubles, doubles_sql, missing_count, present_value, sum_sql
 from creditgrove.models.base import Forest
+from creditgrove.models.features import feature_vector
 from creditgrove.operators.columns import computed_once, name_of_slot
 from creditgrove.operators.modes import fill_gaps
 from creditgrove.operators.quantiles import quantiles
@@ -27,12 +28,15 @@ def stability_index(
     The bins are cut at the exact deciles of the training rows. Without training rows the index is null.
     """
     deciles = quantiles(training, names, [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
-    bins = F.posexplode(_bin_numbers(deciles)).alias("slot", "bin_no")
+    # Repeated cut points need no special care: the bins between them stay empty on both sides and add nothing.
+    cuts = zip(*(found or [0.0] * (DRIFT_BINS - 1) for found in deciles.values()))
+    bin_no = F.expr(sum_sql([f"int(value > get({doubles_sql(by_slot)}, slot))" for by_slot in cuts])).alias("bin_no")
 
     def histograms(rows: DataFrame, name: str, *groups: str) -> DataFrame:
-        counts = rows.select(*groups, bins).groupBy(*groups, "slot")
-        sizes = F.array(*(F.count_if(F.col("bin_no") == number) for number in range(DRIFT_BINS)))
-        return counts.agg(F.count("*").alias(f"{name}_rows"), sizes.alias(name))
+        cells = rows.select(*groups, F.posexplode(feature_vector(names)).alias("slot", "value"))
+        counts = cells.groupBy(*groups, "slot", bin_no).count()
+        sizes = (F.expr(f"sum(IF(bin_no = {number}, count, 0))") for number in range(DRIFT_BINS))
+        return counts.groupBy(*groups, "slot").agg(F.sum("count").alias(f"{name}_rows"), F.array(*sizes).alias(name))
 
     def term(served_count: Column, trained_count: Column) -> Column:
         actual = F.greatest(served_count / F.col("served_rows"), F.lit(SMALLEST_SHARE))
@@ -45,15 +49,6 @@ def stability_index(
     return both.select(*by, name_of_slot(names), F.col("served_rows").alias("message_count"), psi.alias("psi"))
 
 
-def _bin_numbers(cut_points: Mapping[str, Sequence[float] | None]) -> Column:
-    """For each column, how many of its distinct cut points lie below its value."""
-    numbers = (
-        sum_sql([f"int(`{name}` > {double_sql(cut)})" for cut in sorted(set(cuts or ()))])
-        for name, cuts in cut_points.items()
-    )
-    return F.expr(f"array({', '.join(numbers)})")
-
-
 def outside_training_range(training: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request and feature whose value lies beyond all training values. Missing values are skipped."""
     lowest, highest = training.selectExpr(

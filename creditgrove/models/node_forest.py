@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgrove.execution import collect_at_most, local_frame
+from creditgrove.functions.evaluation import large_array
 from creditgrove.functions.numbers import double_sql, doubles_sql, sum_sql
 from creditgrove.models.base import Forest
 from creditgrove.models.features import required_value
@@ -109,7 +110,7 @@ class NodeForest(Forest):
         for tree, paths in enumerate(self.paths):
             for place, by_leaf in enumerate(zip(*map(vector_of, paths))):
                 terms[place] += [f"get({doubles_sql(by_leaf)}, get(leaves, {tree}))"] if any(by_leaf) else []
-        return _large_array(map(sum_sql, terms.values())).cast("array<double>")
+        return large_array(map(sum_sql, terms.values())).cast("array<double>")
 
     def _with_votes(self, rows: DataFrame) -> DataFrame:
         return computed_once(self.with_leaves(rows).withColumn("votes", self._votes).drop("leaves"), ["votes"])
@@ -128,7 +129,7 @@ class NodeForest(Forest):
             goes_left = f"_{node.feature_slot} <= {double_sql(node.threshold)}"
             return f"IF({goes_left}, {decide(self.nodes[node.left_id])}, {decide(self.nodes[node.right_id])})"
 
-        return _large_array(map(decide, self.roots))
+        return large_array(map(decide, self.roots))
 
     def _paths_below(self, path: Path) -> Iterator[Path]:
         if path[-1].is_leaf:
@@ -136,12 +137,3 @@ class NodeForest(Forest):
             return
         for child in (path[-1].left_id, path[-1].right_id):
             yield from self._paths_below((*path, self.nodes[child]))
-
-
-def _large_array(items: Iterable[str]) -> Column:
-    """An array of large SQL expressions that Spark compiles into many small methods.
-
-    Whole-stage code generation would fuse them into one method, too large for the JVM to compile to machine code
-    and therefore many times slower. A projection with a lambda is not fused, so one that adds nothing is appended.
-    """
-    return F.expr(f"concat(array({', '.join(items)}), filter(array(), item -> true))")

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import product
+from itertools import chain
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,6 +22,14 @@ from creditgrove.operators.encoding import CodeBook, serving_features
 from creditgrove.schema import FEATURES, GOOD, KNOWN_CLASSES, LABEL
 
 
+class _Trial(NamedTuple):
+    max_depth: int
+    fold: int
+    train_rows: int
+    test_rows: int
+    accuracy: float | None
+
+
 def cross_validate_depth(
     rows: DataFrame, depths: Sequence[int] = (3, 5, 8), folds: int = 3, settings: ForestSettings = STANDARD_FOREST
 ) -> tuple[FittedForest, DataFrame]:
@@ -28,24 +37,23 @@ def cross_validate_depth(
 
     The best depth has the highest mean accuracy, and is the smallest on ties.
     """
-    spark = rows.sparkSession
     fold_of_row = F.pmod("row_id", F.lit(folds))
-    total = rows.count()
-
-    def trial(depth_and_fold: tuple[int, int]) -> tuple[int, float | None]:
-        depth, fold = depth_and_fold
-        forest = fit_forest(rows.where(fold_of_row != fold), replace(settings, max_depth=depth))
-        return accuracy(forest.score(rows.where(fold_of_row == fold)))
-
-    grid = list(product(depths, range(folds)))
-    results = dict(zip(grid, map_concurrently(spark, trial, grid)))
-    best = max(sorted(depths), key=lambda depth: fmean(results[depth, fold][1] or 0 for fold in range(folds)))
-    trials = local_frame(
-        spark,
-        ((depth, fold, total - n, n, share, depth == best) for (depth, fold), (n, share) in results.items()),
+
+    def try_depths(fold: int) -> list[_Trial]:
+        test = rows.where(fold_of_row == fold)
+        with cached(rows.where(fold_of_row != fold).select(*FEATURES, LABEL)) as train:
+            size = train.count()
+            forests = {depth: fit_forest(train, replace(settings, max_depth=depth)) for depth in depths}
+        return [_Trial(depth, fold, size, *accuracy(forest.score(test))) for depth, forest in forests.items()]
+
+    trials = sorted(chain.from_iterable(map_concurrently(rows.sparkSession, try_depths, range(folds))))
+    best = max(sorted(depths), key=lambda depth: fmean(t.accuracy or 0 for t in trials if t.max_depth == depth))
+    table = local_frame(
+        rows.sparkSession,
+        ((*trial, trial.max_depth == best) for trial in trials),
         "max_depth int, fold int, train_rows bigint, test_rows bigint, accuracy double, chosen boolean",
     )
-    return fit_forest(rows, replace(settings, max_depth=best)), trials
+    return fit_forest(rows, replace(settings, max_depth=best)), table
 
 
 def eliminate_features(

@@ -56,7 +56,8 @@ class CleaningRules:
 
     def apply(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
         """The raw records that pass the fences, as the columns to keep, the 20 features and the label."""
-        return self.filter_and_encode(computed_once(_fill_and_read(records, self.modes, self.options), TEXT_MEASURES), keep)
+        measured = computed_once(_fill_and_read(records, self.modes, self.options), TEXT_MEASURES)
+        return self.filter_and_encode(measured, keep)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the rules to a JSON file."""

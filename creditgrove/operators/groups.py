@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from creditgrove.session import shuffle_width
 
-# The lowest share that Spark's frequent-items summary accepts. It bounds the heavy keys at 10,000.
-_SMALLEST_SHARE = 1e-4
+MAX_HEAVY_KEYS = 10_000
+
+# A key counts as heavy if it turns up this often in the sample, whose size is chosen to suit.
+SIGHTINGS = 50
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -33,9 +35,11 @@ def _one_per_key(
 
 
 def heavy_keys(df: DataFrame, key: str) -> list:
-    """The keys that would fill more than half of a shuffle partition on their own, and perhaps some lighter ones.
+    """The keys that would fill about half of a shuffle partition or more on their own. Null is never among them.
 
-    One pass without a shuffle of rows finds them. There are at most 10,000, and null is never among them.
+    They are estimated from a sample of bounded size. Use them to choose how rows are processed, never which.
     """
-    share = max(1 / (2 * shuffle_width(df.sparkSession)), _SMALLEST_SHARE)
-    return df.where(F.col(key).isNotNull()).freqItems([key], share).first()[0]
+    sample_size = SIGHTINGS * min(2 * shuffle_width(df.sparkSession), MAX_HEAVY_KEYS)
+    sample = df.select(key).sample(min(sample_size / max(df.count(), 1), 1.0), seed=0).dropna()
+    counts = sample.groupBy(key).count().where(F.col("count") >= SIGHTINGS)
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]

@@ -17,6 +17,7 @@ from creditgrove.session import shuffle_width
 
 # The carry tables have at most one and a half rows per cut, so this also bounds what is broadcast.
 MAX_CUTS = 20_000
+SLICES_PER_TASK = 16
 ROWS_PER_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 20
 COPIES_PER_PIECE = 100_000
@@ -84,15 +85,14 @@ def _over_slices(
     """Compute ``within`` per slice, and join on what is ``carried`` over from the ``edges`` of the other slices."""
     sliced = rows.withColumn("_slice", slice_number(rows, key, order))
     carry = sliced.where(F.col("_slice") > 0).groupBy(key, "_slice").agg(*edges).withColumns(carried)
-    return sliced.withColumns(within).join(F.broadcast(carry), [key, "_slice"], "left").select(
-        *rows.columns, *within, *carried
-    )
+    joined = sliced.withColumns(within).join(F.broadcast(carry), [key, "_slice"], "left")
+    return joined.select(*rows.columns, *within, *carried)
 
 
 def slice_number(rows: DataFrame, key: str, order: Sequence[str]) -> Column:
     """0 for the rows of a small key; for those of a large key, a positive number that rises with the order."""
     total = max(rows.count(), 1)
-    slices = min(max(4 * shuffle_width(rows.sparkSession), total // ROWS_PER_SLICE), MAX_CUTS)
+    slices = min(max(SLICES_PER_TASK * shuffle_width(rows.sparkSession), total // ROWS_PER_SLICE), MAX_CUTS)
     position = F.struct(key, *order)
     sample = rows.select(position.alias("position")).sample(min(slices * SAMPLES_PER_SLICE / total, 1.0), seed=0)
 

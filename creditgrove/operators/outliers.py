@@ -1,4 +1,7 @@
-"""Outlier removal with Tukey's fences: a value is kept if it lies within 1.5 quartile ranges of the quartiles."""
+"""Outlier removal with Tukey's fences: a value is kept if it lies within 1.5 quartile ranges of the quartiles.
+
+Finding fences takes several passes over the named columns, so rows that are costly to compute should be stored first.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditgrove.execution import cached, local_frame
+from creditgrove.execution import local_frame
 from creditgrove.functions.numbers import double_sql, doubles, present_value
 from creditgrove.operators.columns import computed_once, name_of_slot, numeric_columns
 from creditgrove.operators.quantiles import QuantileSearch, complete, quantiles, refine
@@ -108,27 +111,31 @@ def remove_outliers(
     sequential: bool = True,
 ) -> DataFrame:
     """Drop the rows that have an outlier or a gap in one of the named columns, by default in any numeric column."""
-    names = numeric_columns(df) if names is None else names
     find_fences = sequential_fences if sequential else independent_fences
-    with cached(df.select(*names)) as values:
-        return keep_within(computed_once(df, names), find_fences(values, names, relative_error, factor))
+    return keep_within(df, find_fences(df, numeric_columns(df) if names is None else names, relative_error, factor))
 
 
 def trim_until_stable(df: DataFrame, names: Sequence[str], max_steps: int = 10) -> tuple[DataFrame, list[TrimStep]]:
-    """Apply exact independent fences again and again, until they drop nothing. Returns the survivors and the steps."""
+    """Apply exact independent fences again and again until they drop nothing. Returns the survivors and the steps.
+
+    Each step's search starts from the quartiles of the step before, and its first pass also counts the survivors.
+    """
     searches = {name: QuantileSearch(QUARTILES) for name in names}
+    limits = [Fence(name, lower=-math.inf, upper=math.inf) for name in names]
     steps: list[TrimStep] = []
     survivors, rows_in = df, df.count()
-    limits = [Fence(name, lower=-math.inf, upper=math.inf) for name in names]
+    refine(survivors, searches)
     for _ in range(max_steps):
         complete(survivors, searches)
         fences = [Fence.around(name, search.values) for name, search in searches.items()]
         limits = list(map(_intersection, limits, fences))
         survivors = keep_within(df, limits)
-        steps.append(TrimStep(fences, rows_in, survivors.count()))
-        if steps[-1].rows_out == rows_in:
+        refine(survivors, searches)
+        rows_out = searches[names[0]].count
+        steps.append(TrimStep(fences, rows_in, rows_out))
+        if rows_out == rows_in:
             break
-        rows_in = steps[-1].rows_out
+        rows_in = rows_out
     return survivors, steps
 
 

@@ -20,12 +20,17 @@ from creditgrove.schema import (
 _PLACEHOLDERS = {"occupation": OCCUPATION_PLACEHOLDER, "credit_history_age": HISTORY_PLACEHOLDER}
 
 
-def with_faults(records: DataFrame, codes: CodeBook) -> DataFrame:
-    """Add ``faults``: for each bad model cell its ``column_name``, its ``problem`` and its ``raw_value``."""
+def split_by_faults(records: DataFrame, codes: CodeBook) -> tuple[DataFrame, DataFrame]:
+    """Split records into those whose model cells are all sound and the others.
+
+    The others get ``faults``: for each bad cell its ``column_name``, its ``problem`` and its ``raw_value``.
+    """
     require_columns(records, RECORD_TYPES, "the record table")
-    problems = records.select("*", *(_problem(name, codes).alias(f"_{name}") for name in MODEL_COLUMNS))
+    problems = {f"_{name}": _problem(name, codes) for name in MODEL_COLUMNS}
+    checked = computed_once(records.withColumns(problems), list(problems))
+    is_sound = F.coalesce(*problems).isNull()
     faults = f"array_compact(array({', '.join(map(_fault_sql, MODEL_COLUMNS))})) AS faults"
-    return computed_once(problems.selectExpr(*records.columns, faults), ["faults"])
+    return checked.where(is_sound).drop(*problems), checked.where(~is_sound).selectExpr(*records.columns, faults)
 
 
 def _fault_sql(name: str) -> str:

@@ -31,6 +31,7 @@ class QuantileSearch:
 
     Attributes:
         values: The best guesses so far, or None if the column has no values.
+        count: The number of values in the last pass.
         found: Whether the guesses were right for the rows of the last pass.
     """
 
@@ -38,6 +39,7 @@ class QuantileSearch:
         self.probabilities = [Fraction(p).limit_denominator(10**9) for p in probabilities]
         self.relative_error = relative_error
         self.values: list[float] | None = None
+        self.count = 0
         self.found = False
 
     def pivots(self) -> list[float]:
@@ -47,7 +49,7 @@ class QuantileSearch:
 
     def update(self, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> None:
         """Improve the guesses from the buckets of a pass, in ascending order. A guess that is good enough stays."""
-        total = int(counts.sum())
+        total = self.count = int(counts.sum())
         if total == 0:
             self.values, self.found = None, True
             return
@@ -99,10 +101,9 @@ def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], leading: Colum
 
 
 def complete(df: DataFrame, searches: Mapping[str, QuantileSearch]) -> None:
-    """Run the searches to their end on ``df``. Guesses that they bring from similar rows save passes."""
-    while searches:
-        refine(df, searches)
-        searches = {name: search for name, search in searches.items() if not search.found}
+    """Make passes over ``df`` for the searches that have not found their quantiles, until all have."""
+    while unfinished := {name: search for name, search in searches.items() if not search.found}:
+        refine(df, unfinished)
 
 
 def quantiles(

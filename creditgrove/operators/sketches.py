@@ -1,4 +1,4 @@
-"""One-scan estimates from mergeable summaries whose size does not grow with the data."""
+"""Estimates from mergeable summaries whose size does not grow with the data."""
 
 from collections.abc import Sequence
 
@@ -11,62 +11,51 @@ from creditgrove.operators.outliers import FENCE_FACTOR
 
 QUARTILE_COLUMNS = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# Both kinds of quantile summary are sized for a rank error of about 0.1%.
-PERCENTILE_ACCURACY = 1000
-KLL_SIZE = 2000
+# A KLL sketch of this size misses a rank with a standard error of about 0.1%, and is exact for up to 1,000 values.
+KLL_SIZE = 1000
 
-# 2**14 registers estimate a distinct count with a standard error of 0.8%.
+# 2**14 HyperLogLog registers estimate a distinct count with a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
+# Sketches are merged in two levels, so that no task has to merge those of a million scan tasks.
+TASKS_PER_MERGE = 1000
 
-def summarise_quartiles(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, holding each column's count and quartiles in a struct. It also works on a stream.
 
-    Columns stay side by side, because Spark falls back to sorting once a task sees more than 128 groups of summaries.
+def sketch_quantiles(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and column, the exact ``value_count`` and a ``sketch`` of the values. It also works on a stream.
+
+    Columns are aggregated side by side, because Spark falls back to sorting once a task has 128 groups of sketches.
     """
     values = df.select(*by, *(present_value(name).alias(name) for name in names))
-    probabilities = ", ".join(map(str, QUARTILE_COLUMNS.values()))
-    summaries = (
-        f"struct(count(`{name}`) AS value_count, "
-        f"percentile_approx(`{name}`, array({probabilities}), {PERCENTILE_ACCURACY}) AS quartiles) AS `{name}`"
+    sketches = (
+        f"struct(count(`{name}`) AS value_count, kll_sketch_agg_double(`{name}`, {KLL_SIZE}) AS sketch) AS `{name}`"
         for name in names
     )
-    return values.groupBy(*by).agg(*map(F.expr, summaries))
+    return stack_structs(values.groupBy(*by).agg(*map(F.expr, sketches)), by)
 
 
-def quartile_rows(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Turn the result of ``summarise_quartiles`` into one row per group and column."""
-    quartiles = {name: F.get("quartiles", place) for place, name in enumerate(QUARTILE_COLUMNS)}
-    return stack_structs(summaries, by).withColumns(quartiles).drop("quartiles")
+def read_quartiles(sketches: DataFrame) -> DataFrame:
+    """Replace each ``sketch`` with the estimates ``q1`` to ``q3``, which are values of the data."""
+    quartiles = {
+        name: F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(probability)))
+        for name, probability in QUARTILE_COLUMNS.items()
+    }
+    return sketches.withColumns(quartiles).drop("sketch")
 
 
 def approx_quartiles(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column, the exact number of values and estimates ``q1`` to ``q3`` that are values of the data."""
-    return quartile_rows(summarise_quartiles(df, names, by), by)
+    """Per group and column, the exact number of values and their estimated quartiles, from one scan."""
+    return read_quartiles(_merged_sketches(df, names, by))
 
 
 def cumulative_quartiles(df: DataFrame, names: Sequence[str], period: str) -> DataFrame:
     """Like ``approx_quartiles`` by period, but each period also covers all earlier ones.
 
-    Every row enters one summary only; the running window merges summaries, one per period and column.
+    Every row enters one sketch only; the running window merges sketches, one per period and column.
     """
-    sketches = (
-        f"struct(count(`{name}`) AS value_count, kll_sketch_agg_double(`{name}`, {KLL_SIZE}) AS sketch) AS `{name}`"
-        for name in names
-    )
-    values = df.where(F.col(period).isNotNull()).select(period, *(present_value(name).alias(name) for name in names))
     so_far = Window.partitionBy("column_name").orderBy(period)
-    merged = stack_structs(values.groupBy(period).agg(*map(F.expr, sketches)), [period]).withColumns(
-        {
-            "value_count": F.sum("value_count").over(so_far),
-            "sketch": F.kll_merge_agg_double("sketch", KLL_SIZE).over(so_far),
-        }
-    )
-    quartiles = {
-        name: F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(probability)))
-        for name, probability in QUARTILE_COLUMNS.items()
-    }
-    return merged.withColumns(quartiles).drop("sketch")
+    per_period = _merged_sketches(df.where(F.col(period).isNotNull()), names, [period])
+    return read_quartiles(per_period.withColumns({name: merge.over(so_far) for name, merge in _merges().items()}))
 
 
 def quartiles_to_fences(quartiles: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
@@ -79,16 +68,23 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
     """Per column, the exact number of cells that are neither null nor NaN, and an estimate of their distinct values."""
 
     def hashed(name: str, kind: str) -> Column:
-        # Adding zero turns -0.0 into 0.0. Hashing lets the summary take any type, and empty text, which it would skip.
+        # Adding zero turns -0.0 into 0.0. Hashing lets the sketch take any type, and empty text, which it would skip.
         value = present_value(name) + 0 if kind in ("float", "double") else F.col(name)
         return F.when(value.isNotNull(), F.xxhash64(value)).alias(name)
 
-    summaries = (
-        f"struct(count(`{name}`) AS filled_rows, "
-        f"hll_sketch_estimate(hll_sketch_agg(`{name}`, {HLL_REGISTER_BITS})) AS distinct_estimate) AS `{name}`"
+    hashes = _with_merge_lane(_never_empty(df.select(*(hashed(name, kind) for name, kind in df.dtypes))))
+    sketches = (
+        f"struct(count(`{name}`) AS filled_rows, hll_sketch_agg(`{name}`, {HLL_REGISTER_BITS}) AS sketch) AS `{name}`"
         for name in df.columns
     )
-    return stack_structs(df.select(*(hashed(name, kind) for name, kind in df.dtypes)).selectExpr(*summaries))
+    return (
+        stack_structs(hashes.groupBy("_lane").agg(*map(F.expr, sketches)), ["_lane"])
+        .groupBy("column_name")
+        .agg(
+            F.sum("filled_rows").alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
 
 
 def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -100,10 +96,29 @@ def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) ->
     texts = df.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in names))
     summary = texts.freqItems(list(names), share / 2).toDF(*names)
     candidates = summary.unpivot([], None, "column_name", "value").withColumn("value", F.explode("value"))
-    cells = texts.unpivot([], None, "column_name", "value")
     return (
-        cells.join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
+        texts.unpivot([], None, "column_name", "value")
+        .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
         .groupBy("column_name", F.col("value").alias("frequent_value"))
         .agg(F.count("*").alias("count_estimate"))
         .where(F.col("count_estimate") / max(df.count(), 1) >= share)
     )
+
+
+def _merged_sketches(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    values = df.select(*by, *names)
+    per_lane = sketch_quantiles(_with_merge_lane(values if by else _never_empty(values)), names, [*by, "_lane"])
+    return per_lane.groupBy(*by, "column_name").agg(*(merge.alias(name) for name, merge in _merges().items()))
+
+
+def _merges() -> dict[str, Column]:
+    return {"value_count": F.sum("value_count"), "sketch": F.kll_merge_agg_double("sketch", KLL_SIZE)}
+
+
+def _with_merge_lane(df: DataFrame) -> DataFrame:
+    return df.withColumn("_lane", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+
+
+def _never_empty(df: DataFrame) -> DataFrame:
+    """Add a row of nulls. No sketch counts it, but it makes an empty table report its columns too."""
+    return df.unionByName(df.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)

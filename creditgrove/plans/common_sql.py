@@ -193,7 +193,8 @@ def scoring(rows: str, models: str = "'live'") -> str:
 
 def _typed_cell(text: str, kind: str) -> str:
     patterns = {"string": "(?s).+", "double": DECIMAL, "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}"}
-    return f"CASE WHEN regexp_full_match({text}, '{patterns.get(kind, '[+-]?[0-9]+')}') THEN TRY_CAST({text} AS {kind}) END"
+    pattern = patterns.get(kind, "[+-]?[0-9]+")
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {kind}) END"
 
 
 BOTH_MODELS = "'live', 'candidate'"

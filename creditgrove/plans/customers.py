@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from creditgrove.jobs.serve import score_customers
 from creditgrove.operators.customers import class_migrations, fill_from_neighbouring_months, impute_from_customer
 from creditgrove.plans.dataset import Dataset
-from creditgrove.schema import MEASURES
-from creditgrove.sources.scratch import materialize, scratch_path
+from creditgrove.sources.scratch import scratch_path
 
 
 def customer_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing measures from the same customer's other records before falling back on the whole table."""
-    measured = Dataset(spark, data_dir).measured_records().select("record_id", "customer_id", *MEASURES)
-    return impute_from_customer(materialize(measured, "measures"))
+    return impute_from_customer(Dataset(spark, data_dir).stored_measures("record_id", "customer_id"))
 
 
 def customer_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from creditgrove.models.features import usable_rows
 from creditgrove.models.node_forest import NodeForest
 from creditgrove.operators.encoding import CodeBook, read_measures
 from creditgrove.operators.requests import read_features
-from creditgrove.schema import CLASSES, LINE_TYPES, MESSAGE_TYPES, OUTCOME_TYPES
+from creditgrove.schema import CLASSES, LINE_TYPES, MEASURES, MESSAGE_TYPES, OUTCOME_TYPES
 from creditgrove.session import tune
 from creditgrove.sources.csv_files import write_csv
-from creditgrove.sources.scratch import scratch_path
+from creditgrove.sources.scratch import materialize, scratch_path
 from creditgrove.sources.tables import read_table, stream_table
 from creditgrove.sources.topics import FolderTopic
 
@@ -68,6 +68,10 @@ class Dataset:
         """The raw records with their text measures read as floats."""
         return read_measures(self.table("credit_records"))
 
+    def stored_measures(self, *keep: str) -> DataFrame:
+        """The columns to keep and the measures as numbers, stored in scratch space for jobs that make many passes."""
+        return materialize(self.measured_records().select(*keep, *MEASURES), "measures")
+
     def usable_training_rows(self, classes: Sequence[int] = CLASSES) -> DataFrame:
         """The training rows that can be fitted."""
         return usable_rows(self.table("training_rows"), classes)

@@ -77,7 +77,8 @@ WITH RECURSIVE firsts AS (
     FROM {SERVED_MESSAGES} WHERE request_id <> ''
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY sent_at, partition_id, msg_offset) = 1),
 verdicts AS (
-    FROM {VALID_OUTCOMES} QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC, label DESC) = 1),
+    FROM {VALID_OUTCOMES}
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC, label DESC) = 1),
 {scoring("firsts", BOTH_MODELS)}
 SELECT model_name, sent_at::DATE AS sent_date, count(*) AS request_count, count(label) AS labelled_count,
     count(*) FILTER (label = prediction) AS correct_count, avg((label = prediction)::INTEGER) AS accuracy
@@ -91,7 +92,8 @@ credits AS (
     FROM walk JOIN nodes child USING (node_id) JOIN nodes parent ON parent.node_id = parent_id GROUP BY ALL),
 contributions AS (
     SELECT *, coalesce(credit, 0) / trees AS contribution
-    FROM (SELECT *, unnest(range(20)) AS slot FROM scored WHERE prediction = 3) LEFT JOIN credits USING (score_no, slot))
+    FROM (SELECT *, unnest(range(20)) AS slot FROM scored WHERE prediction = 3)
+    LEFT JOIN credits USING (score_no, slot))
 SELECT request_id, probability_3,
     (row_number() OVER (PARTITION BY score_no ORDER BY round(contribution, 9) DESC, slot))::INTEGER AS reason_rank,
     {list(FEATURES)}[slot + 1] AS column_name, contribution
@@ -113,7 +115,8 @@ FEATURE_DRIFT = f"""
 WITH trained AS MATERIALIZED (SELECT {_FEATURE_CELLS} FROM {USABLE_ROWS}),
 served AS MATERIALIZED (SELECT sent_at::DATE AS sent_date, {_FEATURE_CELLS} FROM {SERVED_MESSAGES}),
 deciles AS (
-    SELECT column_name, count(*) AS total, list_distinct([{each(ranked("feature_value", "@", 10), range(1, 10))}]) AS cuts
+    SELECT column_name, count(*) AS total,
+        list_distinct([{each(ranked("feature_value", "@", 10), range(1, 10))}]) AS cuts
     FROM trained GROUP BY ALL),
 expected AS (
     SELECT column_name, len([cut FOR cut IN cuts IF cut < feature_value]) AS bin_no, count(*) / min(total) AS share
@@ -123,7 +126,8 @@ actual AS (
     FROM served JOIN deciles USING (column_name) GROUP BY ALL),
 bins AS (
     SELECT *, greatest(n / message_count, 0.0001) AS a, greatest(share, 0.0001) AS b
-    FROM (SELECT sent_date, column_name, count(*) AS message_count, unnest(range(10)) AS bin_no FROM served GROUP BY 1, 2)
+    FROM (
+        SELECT sent_date, column_name, count(*) AS message_count, unnest(range(10)) AS bin_no FROM served GROUP BY 1, 2)
     LEFT JOIN actual USING (sent_date, column_name, bin_no) LEFT JOIN expected USING (column_name, bin_no))
 SELECT sent_date, column_name, message_count, CASE WHEN count(share) > 0 THEN sum((a - b) * ln(a / b)) END AS psi
 FROM bins GROUP BY ALL

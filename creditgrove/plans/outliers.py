@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgrove.execution import cached, local_frame
+from creditgrove.execution import local_frame
 from creditgrove.functions.categories import class_code
 from creditgrove.jobs.prepare import quarantine_outliers
 from creditgrove.operators.encoding import read_measures
@@ -11,15 +11,14 @@ from creditgrove.operators.modes import impute_mode
 from creditgrove.operators.outliers import fence_funnel, passes, remove_outliers, sequential_fences, trim_until_stable
 from creditgrove.plans.dataset import Dataset
 from creditgrove.schema import LABEL, MEASURES
-from creditgrove.sources.scratch import scratch_path
+from creditgrove.sources.scratch import materialize, scratch_path
 from creditgrove.sources.tables import write_table
 
 
 def outlier_fence_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the column-by-column filter of the filled records: each step's fences and its losses by reason."""
-    records = Dataset(spark, data_dir).table("credit_records").select(*MEASURES)
-    with cached(read_measures(impute_mode(records))) as measured:
-        return fence_funnel(measured, sequential_fences(measured, MEASURES))
+    measured = _filled_measures(Dataset(spark, data_dir))
+    return fence_funnel(measured, sequential_fences(measured, MEASURES))
 
 
 def outlier_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +29,14 @@ def outlier_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_filter_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfilled records within fences that all come from the whole table, so that column order does not matter."""
-    measured = Dataset(spark, data_dir).measured_records().select("record_id", *MEASURES)
+    measured = Dataset(spark, data_dir).stored_measures("record_id")
     return remove_outliers(measured, MEASURES, relative_error=0.0, sequential=False)
 
 
 def outlier_filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat that filter until it drops nothing, which finds outliers that larger ones hid, and store the survivors."""
-    with cached(Dataset(spark, data_dir).measured_records().select("record_id", *MEASURES)) as measured:
-        survivors, steps = trim_until_stable(measured, MEASURES, max_steps=10)
-        write_table(survivors, scratch_path(spark, "survivors"))
+    survivors, steps = trim_until_stable(Dataset(spark, data_dir).stored_measures("record_id"), MEASURES, max_steps=10)
+    write_table(survivors, scratch_path(spark, "survivors"))
     return local_frame(
         spark,
         (
@@ -52,11 +50,8 @@ def outlier_filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame
 
 def class_debt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credit class, the records before and after cleaning, and the mean outstanding debt of those that remain."""
-    records = Dataset(spark, data_dir).table("credit_records").select(*MEASURES, "credit_score")
-    measured = read_measures(impute_mode(records))
-    with cached(measured.select(*MEASURES)) as values:
-        fences = sequential_fences(values, MEASURES)
-    clean_debt = F.when(passes(fences), F.col("outstanding_debt")).alias("clean_debt")
+    measured = _filled_measures(Dataset(spark, data_dir), "credit_score")
+    clean_debt = F.when(passes(sequential_fences(measured, MEASURES)), F.col("outstanding_debt")).alias("clean_debt")
     return (
         measured.select(class_code(F.col("credit_score")).alias(LABEL), clean_debt)
         .groupBy(LABEL)
@@ -66,3 +61,7 @@ def class_debt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("clean_debt").alias("mean_debt"),
         )
     )
+
+
+def _filled_measures(data: Dataset, *keep: str) -> DataFrame:
+    return materialize(read_measures(impute_mode(data.table("credit_records").select(*keep, *MEASURES))), "measures")

@@ -47,7 +47,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and outlier fences of all measures, from one scan."""
-    return sketches.quartiles_to_fences(sketches.approx_quartiles(Dataset(spark, data_dir).measured_records(), MEASURES))
+    records = Dataset(spark, data_dir).measured_records()
+    return sketches.quartiles_to_fences(sketches.approx_quartiles(records, MEASURES))
 
 
 def approx_quartiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

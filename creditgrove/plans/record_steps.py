@@ -98,7 +98,7 @@ def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfilled records that pass exact fences, column by column."""
-    measured = Dataset(spark, data_dir).measured_records().select("record_id", *MEASURES)
+    measured = Dataset(spark, data_dir).stored_measures("record_id")
     return outliers.remove_outliers(measured, MEASURES, relative_error=0.0)
 
 
@@ -126,7 +126,7 @@ def repair_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_to_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a credit history that occurs, its number of records, and the months that training makes of it."""
+    """Each spelling of a credit history, its number of records, and the months that training makes of it."""
     spellings = _records(spark, data_dir).groupBy("credit_history_age").agg(F.count("*").alias("row_count"))
     return spellings.withColumn("months", duration_months(F.col("credit_history_age")))
 

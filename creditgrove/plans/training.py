@@ -76,8 +76,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth by three-fold cross-validation, and save the winner refitted on all rows."""
-    with cached(Dataset(spark, data_dir).usable_training_rows()) as rows:
-        winner, trials = selection.cross_validate_depth(rows)
+    winner, trials = selection.cross_validate_depth(Dataset(spark, data_dir).usable_training_rows())
     winner.save(spark, scratch_path(spark, "model"))
     return trials
 
@@ -125,7 +124,8 @@ def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = hold_out(data.usable_training_rows())
     messages, outcomes = data.table("request_messages"), data.scan("request_outcomes")
     forest, added = retrain_with_outcomes(train, messages, outcomes, f"{out}/examples", f"{out}/model")
-    return forest.score(test).select("row_id", _label(), F.lit(added).cast("bigint").alias("added_rows"), *SCORE_COLUMNS)
+    added_rows = F.lit(added).cast("bigint").alias("added_rows")
+    return forest.score(test).select("row_id", _label(), added_rows, *SCORE_COLUMNS)
 
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditgrove.functions.numbers import first_missing
 from creditgrove.functions.times import sent_date
-from creditgrove.operators.sketches import quartile_rows, summarise_quartiles
+from creditgrove.operators.sketches import read_quartiles, sketch_quantiles
 from creditgrove.schema import FEATURES, MEASURES, PROBABILITIES
 from creditgrove.sources.versioned import KeyedTable
 from creditgrove.streaming.sinks import start_batches
@@ -28,7 +28,8 @@ class HourlyClassCounts:
         counts = scored.groupBy(F.window("sent_at", "1 hour"), "prediction").agg(
             F.count("*").alias("message_count"), F.avg(F.greatest(*PROBABILITIES)).alias("mean_confidence")
         )
-        return start_batches(counts.withColumn("hour_start", F.col("window.start")), self.table.write, checkpoint, every)
+        hourly = counts.withColumn("hour_start", F.col("window.start"))
+        return start_batches(hourly, self.table.write, checkpoint, every)
 
 
 class SlidingFaultRate:
@@ -55,7 +56,7 @@ class SlidingFaultRate:
 
 
 class DailyQuartiles:
-    """Approximate quartiles of every measure per day of sending. The state holds mergeable summaries, not values."""
+    """Approximate quartiles of every measure per day of sending. The state holds mergeable sketches, not values."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "sent_date date, column_name string, value_count bigint, q1 double, q2 double, q3 double"
@@ -63,5 +64,5 @@ class DailyQuartiles:
 
     def start(self, decoded: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of decoded, unfilled messages."""
-        summaries = summarise_quartiles(decoded.select(sent_date(), *MEASURES), MEASURES, by=["sent_date"])
-        return start_batches(quartile_rows(summaries, by=["sent_date"]), self.table.write, checkpoint, every)
+        sketches = sketch_quantiles(decoded.select(sent_date(), *MEASURES), MEASURES, by=["sent_date"])
+        return start_batches(read_quartiles(sketches), self.table.write, checkpoint, every)

@@ -94,7 +94,9 @@ class OutcomeMatches:
         self._log = VersionedTable(spark, f"{path}/log", event)
         self.table = VersionedTable(spark, f"{path}/pairs", pair)
 
-    def start(self, scored: DataFrame, outcomes: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, scored: DataFrame, outcomes: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of scored messages and a stream of outcomes."""
         predictions = scored.where(has_request_id()).select("request_id", *SENDING_ORDER, "prediction")
         events = predictions.unionByName(valid_outcomes(outcomes), allowMissingColumns=True)

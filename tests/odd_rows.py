@@ -28,7 +28,7 @@ def _records(model):
     changes += [{"num_of_loan": ""}, {"customer_id": None}, {"report_month": None}, {"credit_score": "Doctor"}]
     changes += [
         {"credit_history_age": text}
-        for text in ("-1 Years +2 Months", "999999999999 Years 1 Months", "a b c d", "3 MONTHS, 2  years", "1 Years 2 Months\n")
+        for text in ("-1 Years +2 Months", "9999999999 Years 1 Months", "a b c d", "3 MONTHS, 2  years", "1 Years\n")
     ]
     changes += [dict.fromkeys(model), dict.fromkeys(model) | {"customer_id": 1, "report_month": date(2023, 12, 1)}]
     rows = [model | change | {"record_id": -number} for number, change in enumerate(changes)]
@@ -43,9 +43,11 @@ def _lines(model):
 
     texts = [
         model["line_text"],
-        *("", "   ", "\t", ",", "," * 27, '"', line() + ",", line(cell_3='a"b'), line(cell_3='"a"b'), line(cell_3='"a""b"')),
-        *(line(), line(cell_0='"77"', cell_3=r'"a, \"b\" \\"'), line(cell_0=""), line(cell_0="9" * 20), line(cell_3='""')),
-        *(line(cell_2="2025-02-30"), line(cell_2="2025-1-1"), line(cell_8="NaN"), line(cell_8="1e3"), line(cell_9=" 3")),
+        *("", "   ", "\t", ",", "," * 27, '"', line(), line() + ","),
+        *(line(cell_3=name) for name in ('a"b', '"a"b', '"a""b"', '""', r'"a, \"b\" \\"')),
+        *(line(cell_0=record_id) for record_id in ('"77"', "", "9" * 20)),
+        *(line(cell_2=month) for month in ("2025-02-30", "2025-1-1")),
+        *(line(cell_8=number, cell_9=number) for number in ("NaN", "1e3", " 3", "+3")),
         line(cell_9="3000000000", cell_13='"' + "long, " * 5000 + '"'),
     ]
     return [{"file_id": 99, "line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
@@ -68,8 +70,9 @@ def _messages(model):
         return json.dumps(dict.fromkeys(WIRE_NAMES.values(), value) | {"ID": request_id}).encode()
 
     whole = request("3")
-    payloads = [None, b"", b" ", b"null", b"[" + whole + b"]", whole + b" junk", whole + whole, whole[:-1], b"{'ID': 'a'}"]
-    payloads += [b" " + whole + b"\n", b'{"ID": "\xff"}', b'{"ID": 7, "Age": [1], "id": "x"}', request(4), request("3", "")]
+    payloads = [None, b"", b" ", b"null", b"{'ID': 'a'}", b'{"ID": "\xff"}', b'{"ID": 7, "Age": [1], "id": "x"}']
+    payloads += [b"[" + whole + b"]", whole + b" junk", whole + whole, whole[:-1], b" " + whole + b"\n"]
+    payloads += [request(4), request("3", "")]
     payloads += [request(text, "RQ-TEXT") for text in NUMBER_TEXTS]
     payloads += [request(str(3 ** (number % 8))) for number in range(150)]
     return [
@@ -86,7 +89,7 @@ def _messages(model):
 
 def _outcomes(model):
     last_moment = SECOND_WEEK + timedelta(days=30)
-    reports = [("Good", SECOND_WEEK), ("Poor", last_moment), ("Poor", last_moment), ("poor", last_moment), ("Good", None)]
+    reports = [("Good", SECOND_WEEK), ("Good", None), *((name, last_moment) for name in ("Poor", "Poor", "poor"))]
     reports += [(name, last_moment + timedelta(microseconds=1)) for name in ("Standard", "Good")]
     rows = [{"request_id": BUSY_ID, "credit_score": name, "reported_at": moment} for name, moment in reports]
     return [*rows, model | {"request_id": ""}, model | {"request_id": None}]

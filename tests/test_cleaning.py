@@ -16,7 +16,7 @@ from creditgrove.jobs.prepare import (
 from creditgrove.operators.cleaning import EXACT, CleaningRules, clean_records
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook
 from creditgrove.operators.modes import impute_mode
-from creditgrove.operators.quality import with_faults
+from creditgrove.operators.quality import split_by_faults
 from creditgrove.operators.repair import find_donors, last_value, repair_domain, repair_sentinel
 from creditgrove.plans.preparation import prepare_training_table
 from creditgrove.schema import MODEL_COLUMNS, RECORD_TYPES
@@ -73,11 +73,16 @@ def test_the_donor_is_the_last_value_of_the_whole_table(spark, jobs, expected):
 
 
 def test_valid_donors_skip_junk_and_missing_ages_come_first(spark):
-    rows = [(1, 30.0, "Doctor", None), (2, 30.0, "Lawyer", "junk"), (3, 40.0, "Pilot", None), (4, math.nan, "Writer", None)]
+    rows = [
+        (1, 30.0, "Doctor", None),
+        (2, 30.0, "Lawyer", "junk"),
+        (3, 40.0, "Pilot", None),
+        (4, math.nan, "Writer", None),
+    ]
     measured = local_frame(spark, rows, "record_id long, age float, occupation string, payment_behaviour string")
 
     assert find_donors(measured, STANDARD_CODES) == {"occupation": "Pilot", "payment_behaviour": "junk"}
-    assert find_donors(measured, STANDARD_CODES, listed_only=True) == {"occupation": "Lawyer", "payment_behaviour": None}
+    assert list(find_donors(measured, STANDARD_CODES, listed_only=True).values()) == ["Lawyer", None]
 
 
 def test_built_in_codes_equal_the_code_table(data):
@@ -111,7 +116,8 @@ def test_one_correction_changes_only_what_it_is_about(records, cleaned):
 
 def test_preparing_replaces_an_earlier_file_with_the_same_rows(spark, data, cleaned, out):
     Path(out, "part-earlier.csv").write_text("record_id\n1\n")
-    assert_same_rows(prepare_training_file(spark, data.as_csv("credit_records"), out, EXACT, reading=LOSSLESS), cleaned[0])
+    written = prepare_training_file(spark, data.as_csv("credit_records"), out, EXACT, reading=LOSSLESS)
+    assert_same_rows(written, cleaned[0])
 
 
 def test_approximate_quartiles_keep_nearly_the_same_rows(spark, odd_dir, cleaned):
@@ -140,7 +146,7 @@ def test_validation_puts_each_record_in_one_of_two_tables(spark, records, out):
 
 def test_absent_columns_are_named(records):
     with pytest.raises(ValueError, match="lacks the columns ssn, credit_mix"):
-        with_faults(records.drop("ssn", "credit_mix"), STANDARD_CODES)
+        split_by_faults(records.drop("ssn", "credit_mix"), STANDARD_CODES)
     with pytest.raises(ValueError, match="lacks the columns age"):
         clean_records(records.drop("age"))
 

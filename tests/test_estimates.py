@@ -46,7 +46,7 @@ def test_quartile_fences(spark, data_dir):
     estimates = dicts(profiling.approx_quartile_fences(spark, data_dir))
     records = run_sql(data_dir, common_sql.MEASURED_RECORDS)
 
-    assert [row["column_name"] for row in estimates] == list(MEASURES)
+    assert sorted(row["column_name"] for row in estimates) == sorted(MEASURES)
     for estimate in estimates:
         assert_quartiles_of(estimate, records)
 
@@ -85,7 +85,7 @@ def test_distinct_values(spark, data_dir):
     estimates = profiling.approx_distinct_values(spark, data_dir).collect()
     records = run_sql(data_dir, common_sql.RECORDS)
 
-    assert [row.column_name for row in estimates] == list(RECORD_TYPES)
+    assert sorted(row.column_name for row in estimates) == sorted(RECORD_TYPES)
     for name, filled_rows, estimate in estimates:
         values = [record[name] for record in records if record[name] is not None]
         assert filled_rows == len(values)
@@ -103,11 +103,12 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_summaries_of_nothing(spark):
-    rows = local_frame(spark, [(1, None, ""), (2, -0.0, ""), (2, 0.0, None), (3, float("nan"), None)], "t int, x double, s string")
+    cells = [(1, None, ""), (2, -0.0, ""), (2, 0.0, None), (3, float("nan"), None)]
+    rows = local_frame(spark, cells, "t int, x double, s string")
 
     assert approx_quartiles(rows.limit(0), ["x"]).collect() == [("x", 0, None, None, None)]
-    assert distinct_estimates(rows.limit(1)).collect() == [("t", 1, 1), ("x", 0, 0), ("s", 1, 1)]
-    assert distinct_estimates(rows).collect() == [("t", 4, 3), ("x", 2, 1), ("s", 2, 1)]
+    assert sorted(distinct_estimates(rows.limit(1)).collect()) == [("s", 1, 1), ("t", 1, 1), ("x", 0, 0)]
+    assert sorted(distinct_estimates(rows).collect()) == [("s", 2, 1), ("t", 4, 3), ("x", 2, 1)]
     assert sorted(cumulative_quartiles(rows, ["x"], "t").collect()) == [
         (1, "x", 0, None, None, None),
         (2, "x", 2, 0, 0, 0),

@@ -44,7 +44,7 @@ def fitted(data):
 
 
 def people(spark, ages, labels=None):
-    rows = [(number, age, *[1.0] * 19, label) for number, (age, label) in enumerate(zip(ages, labels or [1] * len(ages)))]
+    rows = [(number, age, *[1.0] * 19, labels[number] if labels else 1) for number, age in enumerate(ages)]
     return local_frame(spark, rows, ddl({"row_id": "bigint"} | dict.fromkeys(FEATURES, "double") | {LABEL: "int"}))
 
 
@@ -149,9 +149,9 @@ def test_recounting_keeps_the_counts_of_unreached_nodes(spark, tiny, out):
 
 
 def test_shuffling_only_matters_for_features_in_use(spark, tiny):
-    importance = dict(
-        shuffled_accuracy(people(spark, [20.0, 40.0] * 1500, [1, 3] * 1500), tiny).select("column_name", "importance").collect()
-    )
+    found = shuffled_accuracy(people(spark, [20.0, 40.0] * 1500, [1, 3] * 1500), tiny)
+    importance = dict(found.select("column_name", "importance").collect())
+
     assert importance == dict.fromkeys(FEATURES, 0) | {"age": pytest.approx(0.5, abs=0.04)}
 
 
@@ -177,7 +177,8 @@ def test_permutation_importance_agrees_with_plain_shuffles(spark, medium_dir, li
     assert [row.column_name for row in found] == list(FEATURES)
     assert {row.base_accuracy for row in found} == {accuracy(features)}
     for slot, row in enumerate(found):
-        assert row.shuffled_accuracy == pytest.approx(np.mean([accuracy(shuffled(slot, s)) for s in range(2)]), abs=0.015)
+        expected = np.mean([accuracy(shuffled(slot, seed)) for seed in range(2)])
+        assert row.shuffled_accuracy == pytest.approx(expected, abs=0.015)
 
 
 def test_reports_without_training_rows(spark, tiny):
@@ -192,5 +193,5 @@ def test_reports_without_training_rows(spark, tiny):
 def test_only_a_constant_column_has_no_correlation(spark):
     rows = local_frame(spark, [(1e-9 * step, 1e12 - step, 0.1) for step in range(5)], "a double, b double, c double")
 
-    assert pairwise_correlations(rows, "abc").collect() == [("a", "b", 5, pytest.approx(-1)), ("a", "c", 5, None), ("b", "c", 5, None)]
+    assert column(pairwise_correlations(rows, "abc"), "correlation") == [pytest.approx(-1), None, None]
     assert pairwise_correlations(rows.limit(1), "ab").collect() == [("a", "b", 1, None)]

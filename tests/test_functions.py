@@ -100,7 +100,8 @@ def test_lookups_match_exactly(any_dialect):
 
 @pytest.mark.parametrize(("replacement", "expected"), [("new", ["new", "fine", None]), (None, ["bad", "fine", None])])
 def test_replace_where(spark, replacement, expected):
-    assert evaluate(spark, replace_where(F.col("x"), F.col("x") == "bad", replacement), ["bad", "fine", None]) == expected
+    replaced = replace_where(F.col("x"), F.col("x") == "bad", replacement)
+    assert evaluate(spark, replaced, ["bad", "fine", None]) == expected
 
 
 def test_utc_clock_ignores_the_session_time_zone(spark):

@@ -69,7 +69,8 @@ def test_neighbours_are_found_across_slices(spark, rows):
 
 
 def test_running_totals_carry_across_slices(spark, rows):
-    found = with_totals_before(local_frame(spark, rows, SCHEMA), "key", ORDER, {"rank": F.lit(1), "sum": F.col("value")})
+    amounts = {"rank": F.lit(1), "sum": F.col("value")}
+    found = with_totals_before(local_frame(spark, rows, SCHEMA), "key", ORDER, amounts)
 
     assert Counter(map(tuple, found.collect())) == Counter(
         (*row, place, sum(earlier[3] or 0 for earlier in history[:place]))
@@ -122,7 +123,8 @@ def test_lost_offsets_do_not_depend_on_the_block_size(spark, block_bits):
         return START - timedelta(microseconds=offset)
 
     log = [(partition, offset, sent(offset)) for partition, present in offsets.items() for offset in present]
-    gaps = lost_offset_ranges(local_frame(spark, log, "partition_id long, msg_offset long, sent_at timestamp_ntz"), block_bits)
+    messages = local_frame(spark, log, "partition_id long, msg_offset long, sent_at timestamp_ntz")
+    gaps = lost_offset_ranges(messages, block_bits)
 
     assert sorted(gaps.collect()) == [
         (partition, low + 1, high - 1, high - low - 1, sent(low), sent(high))

@@ -31,7 +31,8 @@ def by_sorting(values, numerator, denominator):
 
 def correlated_rows(count, width):
     generator = random.Random(7)
-    return [[size * generator.lognormvariate(0, 0.3) for _ in range(width)] for size in map(generator.expovariate, [1] * count)]
+    sizes = (generator.expovariate() for _ in range(count))
+    return [[size * generator.lognormvariate(0, 0.3) for _ in range(width)] for size in sizes]
 
 
 @given(values=st.lists(st.none() | st.floats() | st.integers(-3, 3).map(float), min_size=40, max_size=200))
@@ -89,7 +90,8 @@ def test_remove_outliers(spark, values, kept):
 
 
 def test_column_order_only_matters_to_sequential_fences(spark):
-    rows = local_frame(spark, zip([1, 2, 3, 4, 5, 6, 7, 100], [1, 2, 3, 4, 5, 6, -6, -9], "abcdefgh"), "x int, y int, z string")
+    cells = zip([1, 2, 3, 4, 5, 6, 7, 100], [1, 2, 3, 4, 5, 6, -6, -9], "abcdefgh")
+    rows = local_frame(spark, cells, "x int, y int, z string")
 
     assert independent_fences(rows, ["x"]) == [Fence("x", 2, 6, -4, 12)]
     assert remove_outliers(rows, relative_error=0).count() == 6

@@ -44,7 +44,8 @@ def lift(rows):
 
 
 def agreement(rows, live_classes):
-    return fmean(row["prediction"] == live_classes[row["request_id"]] for row in rows if row["request_id"] in live_classes)
+    known = [row for row in rows if row["request_id"] in live_classes]
+    return fmean(row["prediction"] == live_classes[row["request_id"]] for row in known)
 
 
 def assert_sound_scores(rows, classes=(0, 1, 2, 3)):
@@ -90,7 +91,8 @@ def test_held_out_labels_do_not_reach_the_forest_and_the_report_is_stored(spark,
     misled = evaluate_on_holdout(rows.withColumn(LABEL, F.when(held_out, 1).otherwise(F.col(LABEL))), f"{out}/false")
 
     assert_same_rows(misled.select("row_id", "votes"), scored.select("row_id", "votes"))
-    accuracy, confusion, unusable = (spark.read.parquet(f"{out}/true/{name}") for name in ("accuracy", "confusion", "unusable"))
+    tables = ("accuracy", "confusion", "unusable")
+    accuracy, confusion, unusable = (spark.read.parquet(f"{out}/true/{name}") for name in tables)
     assert accuracy.first().correct_count == sum(column(confusion.where("label = prediction"), "row_count"))
     assert unusable.count() == rows.count() - data.usable_training_rows().count()
 
@@ -163,7 +165,8 @@ def test_both_ways_of_cleaning_are_tested_on_the_same_records(spark, medium_dir)
 
     assert results.keys() == statements.keys()
     for variant, statement in statements.items():
-        prepared = run_sql(medium_dir, statement.replace("credit_records", "(FROM credit_records WHERE record_id % 5 > 0)"))
+        on_fitted_records = statement.replace("credit_records", "(FROM credit_records WHERE record_id % 5 > 0)")
+        prepared = run_sql(medium_dir, on_fitted_records)
         assert results[variant].train_rows == sum(None not in row.values() for row in prepared)
         assert results[variant].test_rows == len(labels)
         assert results[variant].accuracy >= commonest_share(labels) + 0.1
@@ -171,7 +174,8 @@ def test_both_ways_of_cleaning_are_tested_on_the_same_records(spark, medium_dir)
 
 def test_retraining_adds_one_example_per_labelled_request(spark, medium_dir, usable):
     rows = dicts(training.retrain_on_outcomes(spark, medium_dir))
-    labelled = f"SELECT request_id FROM {common_sql.VALID_OUTCOMES} INTERSECT SELECT request_id FROM {common_sql.PARSED_MESSAGES}"
+    labelled = f"""SELECT request_id FROM {common_sql.VALID_OUTCOMES}
+        INTERSECT SELECT request_id FROM {common_sql.PARSED_MESSAGES}"""
 
     assert {row["added_rows"] for row in rows} == {len(run_sql(medium_dir, labelled))}
     assert_held_out(rows, usable)
@@ -229,7 +233,8 @@ class TestRetrainingDecision:
         def run(forest, policy, messages=data.scan("request_messages")):
             forest.save(spark, f"{out}/model")
             inputs = data.usable_training_rows(), messages, data.scan("request_outcomes")
-            return retrain_if_needed(*inputs, f"{out}/model", f"{out}/archive", policy), load_forest(spark, f"{out}/model")
+            decision = retrain_if_needed(*inputs, f"{out}/model", f"{out}/archive", policy)
+            return decision, load_forest(spark, f"{out}/model")
 
         return run
 
@@ -246,8 +251,11 @@ class TestRetrainingDecision:
         assert load_forest(spark, f"{out}/archive").name == "always_good"
 
     def test_a_challenger_is_not_promoted_on_too_few_outcomes(self, decide):
-        decision, in_use = decide(self.ALWAYS_GOOD, RetrainingPolicy(max_psi=100, max_accuracy_loss=-1, min_test_rows=300))
-        assert (decision.degraded, decision.retrained, decision.promoted, in_use.name) == (True, True, False, "always_good")
+        policy = RetrainingPolicy(max_psi=100, max_accuracy_loss=-1, min_test_rows=300)
+        decision, in_use = decide(self.ALWAYS_GOOD, policy)
+
+        assert (decision.degraded, decision.retrained, decision.promoted) == (True, True, False)
+        assert in_use.name == "always_good"
 
     def test_there_is_nothing_to_decide_without_traffic(self, decide, live, data):
         assert decide(live, RetrainingPolicy(), data.scan("request_messages").limit(0))[0] == RetrainingDecision()
