@@ -5,23 +5,36 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from creditgrove.jobs.end_to_end import run_all_stages
 from creditgrove.jobs.predictions import compact_table, inspect_table, rescore_days
 from creditgrove.jobs.prepare import prepare_training_file
+from creditgrove.jobs.retrain import RetrainingPolicy, retrain_if_needed
 from creditgrove.jobs.serve import RETRY_DELAY_SECONDS, daily_launch, publish_request_file, run_scoring_service
-from creditgrove.jobs.train import train_model
+from creditgrove.jobs.train import read_training_file, train_model
+from creditgrove.models.features import usable_rows
 from creditgrove.models.fitted_forest import ForestSettings
 from creditgrove.models.store import load_forest
 from creditgrove.operators.cleaning import CleaningOptions
+from creditgrove.operators.requests import decode_messages
 from creditgrove.plans.catalogue import all_queries
 from creditgrove.session import DELTA_SETTINGS, build_session
 from creditgrove.sources.csv_files import CsvReading
+from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import open_topic
+from creditgrove.streaming import monitors
+from creditgrove.streaming.runner import await_all
+from creditgrove.streaming.scoring import score_messages
 from creditgrove.streaming.sinks import CONSOLE_INTERVAL
 
+Settings = TypeVar("Settings")
+
+_MONITORS_OF_REQUESTS = {"fault-rate": monitors.SLIDING_FAULT_RATE, "quartiles": monitors.DAILY_QUARTILES}
+_MONITORS_OF_SCORES = {"hourly-classes": monitors.HOURLY_CLASS_COUNTS, "latest": monitors.LATEST_PREDICTIONS}
+
 _LOCATIONS = {
     "records": "headed CSV file or folder with the raw export",
     "prepared": "CSV folder with the prepared training rows",
@@ -30,6 +43,8 @@ _LOCATIONS = {
     "topic": "kafka://host:port/name, or a folder that stands in for a topic",
     "table": "location of the prediction table",
     "target": "location of the new table",
+    "outcomes": "Parquet table with the reported true classes",
+    "archive": "location that a replaced model is saved to",
     "checkpoint": "folder in which the job keeps its progress",
     "folder": "folder that receives the results of all stages",
     "data_dir": "folder with one <table>.parquet for each table",
@@ -98,7 +113,29 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a range of days in a compacted table again with another model."""
-    rescore_days(spark, args.table, load_forest(spark, args.model, args.model_name), args.first_day, args.last_day)
+    forest = load_forest(spark, args.model, args.model_name)
+    rescore_days(read_table(spark, args.table), args.table, forest, args.first_day, args.last_day)
+
+
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of figures about a topic current."""
+    messages = open_topic(spark, args.topic).stream()
+    if args.figures in _MONITORS_OF_REQUESTS:
+        chosen, rows = _MONITORS_OF_REQUESTS[args.figures], decode_messages(messages)
+    elif args.model:
+        forest = load_forest(spark, args.model, args.model_name)
+        chosen, rows = _MONITORS_OF_SCORES[args.figures], score_messages(messages, forest)
+    else:
+        raise SystemExit(f"{args.figures} needs --model")
+    await_all(chosen.start(rows, args.target, args.checkpoint, args.every))
+    chosen.read(spark, args.target).show()
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain if the topic has drifted or accuracy has fallen, and replace the model if the new one is better."""
+    training = usable_rows(read_training_file(spark, args.prepared))
+    messages, outcomes = open_topic(spark, args.topic).read(), read_table(spark, args.outcomes)
+    print(retrain_if_needed(training, messages, outcomes, args.model, args.archive, _settings(RetrainingPolicy, args)))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,7 +190,14 @@ def build_parser() -> argparse.ArgumentParser:
     for day in ("first_day", "last_day"):
         rescoring.add_argument(day, type=date.fromisoformat, help="yyyy-mm-dd, inclusive")
 
-    for command in (scoring, launch, rescoring):
+    watching = add(monitor, ["topic", "target", "checkpoint"])
+    watching.add_argument("figures", choices=[*_MONITORS_OF_REQUESTS, *_MONITORS_OF_SCORES])
+    watching.add_argument("--model", help=f"{_LOCATIONS['model']}, for figures about scores")
+    watching.add_argument("--every", help="keep running at this interval instead of stopping when nothing is left")
+
+    add(retrain, ["prepared", "topic", "outcomes", "model", "archive"], RetrainingPolicy)
+
+    for command in (scoring, launch, rescoring, watching):
         command.add_argument("--model-name", help="which forest to load from a node table that holds several")
 
     command = add(query, ["data_dir"])
@@ -180,5 +224,5 @@ def _add_settings(command: argparse.ArgumentParser, kind: type) -> None:
             group.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
 
 
-def _settings[Settings](kind: type[Settings], args: argparse.Namespace) -> Settings:
+def _settings(kind: type[Settings], args: argparse.Namespace) -> Settings:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})

@@ -38,7 +38,7 @@ class RecordStore:
     """The raw records, one per ``record_id``, kept current by merging deliveries into them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ddl(RECORD_TYPES), ["record_id"])
+        self.table = KeyedTable(spark, path, ["record_id"], ddl(RECORD_TYPES))
 
     def load_export(self, records: DataFrame) -> int:
         """Upsert an export, in which the rows of one id are copies. Returns the new version."""

@@ -43,17 +43,20 @@ def compact_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     return store_by_day(spark.read.parquet(source, mergeSchema=True), target)
 
 
-def rescore_days(spark: SparkSession, table: str, forest: Forest, first: date, last: date) -> None:
-    """Replace the scores of a range of days, inclusive, in a table stored by day. Other days are not even read."""
-    days = read_table(spark, table).where(F.col("sent_date").between(first, last))
-    store_by_day(forest.score(days).select(*days.columns), table)
+def rescore_days(stored: DataFrame, table: str, forest: Forest, first: date, last: date) -> DataFrame:
+    """Replace the scores of a range of days, inclusive, among the rows ``stored`` by day at ``table``.
+
+    Other days are not even read. Returns the whole table as it is afterwards.
+    """
+    days = stored.where(F.col("sent_date").between(first, last))
+    return store_by_day(forest.score(days).select(*days.columns), table)
 
 
 class CurrentClasses:
     """A table of each request id's current class. Null and empty ids are left out."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, "request_id string, prediction int", ["request_id"])
+        self.table = KeyedTable(spark, path, ["request_id"], "request_id string, prediction int")
 
     def merge_messages(self, scored: DataFrame) -> int:
         """Upsert the class of each id's latest scored message. Returns the new version."""

@@ -11,7 +11,7 @@ from creditgrove.operators.modes import impute_mode
 from creditgrove.operators.outliers import rejected_rows, sequential_fences
 from creditgrove.operators.quality import split_by_faults
 from creditgrove.schema import MEASURES, RECORD_TYPES, UNMODELLED_COLUMNS
-from creditgrove.sources.csv_files import PLAIN, CsvReading, read_csv, write_csv
+from creditgrove.sources.csv_files import PLAIN, CsvReading, read_csv, read_csv_by_name, write_csv
 from creditgrove.sources.scratch import materialize
 from creditgrove.sources.tables import write_table
 
@@ -28,9 +28,11 @@ def prepare_training_file(
 ) -> DataFrame:
     """Clean the raw CSV export at ``source``, overwrite the CSV folder ``target`` and return what was written.
 
+    Of the identifying and unused columns only the record id is kept, and it is null where it is no whole number.
     With a ``rules_path``, the learned rules are saved there for cleaning later deliveries.
     """
-    prepared, rules = clean_records(read_csv(spark, source, RECORD_TYPES, reading), options, codes)
+    records = read_csv_by_name(spark, source, RECORD_TYPES, reading, id_column="record_id")
+    prepared, rules = clean_records(records, options, codes)
     if rules_path:
         rules.save(spark, rules_path)
     write_csv(prepared, target)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgrove.execution import cached, local_frame
+from creditgrove.functions.numbers import all_finite
 from creditgrove.functions.times import sent_date
 from creditgrove.models.base import Forest
 from creditgrove.models.features import hold_out
@@ -14,8 +15,9 @@ from creditgrove.models.fitted_forest import FittedForest, fit_forest
 from creditgrove.models.metrics import accuracy
 from creditgrove.models.monitoring import stability_index
 from creditgrove.models.store import load_forest
+from creditgrove.operators.columns import computed_once
 from creditgrove.operators.outcomes import labelled_requests, training_examples
-from creditgrove.operators.requests import decode_requests
+from creditgrove.operators.requests import decode_messages
 from creditgrove.schema import FEATURES, LABEL
 from creditgrove.sources.scratch import materialize
 from creditgrove.sources.tables import write_table
@@ -134,9 +136,11 @@ def _check(
 ) -> RetrainingDecision:
     # The risk score is watched too, because many small shifts in one direction add up in it.
     watched = [*FEATURES, "probability_3"]
-    with cached(live.score(training).select(*watched, LABEL)) as baseline:
+    # Training rows have no gaps, so the zeros that fill those of requests would always look like drift.
+    complete = computed_once(decode_messages(messages), FEATURES).where(all_finite(FEATURES))
+    with cached(live.score(training).select(*watched, "prediction", LABEL)) as baseline:
         _, training_accuracy = accuracy(baseline)
-        drift = stability_index(baseline, live.score(decode_requests(messages)), names=watched)
+        drift = stability_index(baseline, live.score(complete), names=watched)
         worst = drift.orderBy(F.desc("psi"), "column_name").first()
     labelled, recent_accuracy = accuracy(live.score(examples))
     comparable = training_accuracy is not None and labelled >= max(policy.min_test_rows, 1)

@@ -29,8 +29,7 @@ RETRY_DELAY_SECONDS = 300
 
 def publish_request_file(source: str, topic: Topic, reading: CsvReading = PLAIN) -> None:
     """Publish every row of a headed CSV file of requests. Its id column may be called ``ID`` or ``request_id``."""
-    requests = read_csv_by_name(topic.spark, source, reading=reading).withColumnRenamed("id", "request_id")
-    topic.publish(to_messages(requests))
+    topic.publish(to_messages(read_csv_by_name(topic.spark, source, {}, reading, id_column="request_id")))
 
 
 def run_scoring_service(
@@ -68,7 +67,8 @@ def score_unread(
 
     Progress is kept where the scoring service keeps that of its table, so the two can take over from each other.
     """
-    tagged = messages.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
+    # Tags are made nullable, or the files of runs without them could no longer be read as part of the same table.
+    tagged = messages.withColumns({name: F.nullif(F.lit(value), F.lit(None)) for name, value in (tags or {}).items()})
     await_all(start_table(score_messages(tagged, forest), table, f"{checkpoint}/table", table_format=table_format))
 
 

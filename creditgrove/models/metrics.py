@@ -16,6 +16,7 @@ from creditgrove.schema import CLASSES, KNOWN_CLASSES, LABEL, POOR
 from creditgrove.sources.scratch import materialize
 
 BILLION = 10**9
+LEVELS_PER_BAND = 10**6
 CALIBRATION_BINS = 10
 DECILES = 10
 
@@ -64,30 +65,38 @@ def confusion_counts(scored: DataFrame, model_names: Sequence[str]) -> DataFrame
 def per_class_metrics(scored: DataFrame) -> DataFrame:
     """Precision, recall, F1 and the exact area under the ROC curve of each class against all others.
 
-    Rows are first counted per level of probability. A running total over the levels then tells how many negatives
-    each positive outranks, so no pairs of rows are ever formed.
+    Rows are counted per level of probability, and a running total over the levels tells how many negatives each
+    positive outranks, so no pairs of rows are formed. The total runs within bands of at most a million levels first,
+    and then over the thousand bands, so no window grows with the data.
     """
+    curve = ["model_name", "class_code"]
+    counts = {
+        "positives": F.col("positive"),
+        "negatives": ~F.col("positive"),
+        "predicted": F.col("predicted"),
+        "hits": F.col("positive") & F.col("predicted"),
+    }
+
+    def combine(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+        lower_parts = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        outranked = F.zeroifnull(F.sum("negatives").over(lower_parts))
+        ranked = parts.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * outranked)
+        return ranked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in (*counts, "wins")))
+
     levels = (
         _one_against_rest(scored)
-        .groupBy("model_name", "class_code", billionths(F.col("probability")).alias("level"))
-        .agg(
-            F.count_if("positive").alias("positives"),
-            F.count_if(~F.col("positive")).alias("negatives"),
-            F.count_if("predicted").alias("predicted"),
-            F.count_if(F.col("positive") & F.col("predicted")).alias("hits"),
-        )
-        .withColumn("curve", F.concat_ws("/", "model_name", "class_code"))
+        .groupBy(*curve, billionths(F.col("probability")).alias("level"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        .selectExpr("*", f"level DIV {LEVELS_PER_BAND} AS band", "positives * (negatives / 2) AS wins")
     )
-    ranked = with_totals_before(materialize(levels, "levels"), "curve", ["level"], {"outranked": F.col("negatives")})
-    labelled, predicted, hits = F.sum("positives"), F.sum("predicted"), F.sum("hits")
-    wins = F.sum(F.col("positives") * (F.col("outranked") + F.col("negatives") / 2))
-    return ranked.groupBy("model_name", "class_code").agg(
-        labelled.alias("labelled_rows"),
-        predicted.alias("predicted_rows"),
-        ratio(hits, predicted).alias("precision_score"),
-        ratio(hits, labelled).alias("recall_score"),
-        ratio(2 * hits, predicted + labelled).alias("f1_score"),
-        ratio(wins, labelled.cast("double") * F.sum("negatives")).alias("auc"),
+    return combine(combine(levels, [*curve, "band"], "level"), curve, "band").select(
+        *curve,
+        F.col("positives").alias("labelled_rows"),
+        F.col("predicted").alias("predicted_rows"),
+        ratio("hits", "predicted").alias("precision_score"),
+        ratio("hits", "positives").alias("recall_score"),
+        ratio(2 * F.col("hits"), F.col("predicted") + F.col("positives")).alias("f1_score"),
+        ratio("wins", F.col("positives").cast("double") * F.col("negatives")).alias("auc"),
     )
 
 

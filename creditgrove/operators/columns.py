@@ -1,11 +1,13 @@
 """Choosing, checking and reshaping columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from creditgrove.functions.numbers import double_sql
+
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "the input") -> None:
     """Fail, naming every absent column, unless ``df`` has them all."""
@@ -47,8 +49,19 @@ def computed_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
     The optimiser pushes a filter below a projection by copying the projected expression into the filter, once for
     each mention. It does not look through a generator, so the columns are passed through one.
     """
-    others = [name for name in df.columns if name not in names]
-    return df.select(*others, F.inline(F.array(F.struct(*names)))).select(*df.columns)
+    others = _quoted(name for name in df.columns if name not in names)
+    passed = df.selectExpr(*others, f"inline(array(struct({', '.join(_quoted(names))})))")
+    return passed.selectExpr(*_quoted(df.columns))
+
+
+def with_parameters(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """Add constant double columns whose values stay out of the generated code.
+
+    A literal is compiled into the code, so a loop that changes it starts every pass with new, cold code. Values that
+    a generator produces are data, and all passes share the code that the JVM has already optimised.
+    """
+    fields = ", ".join(f"{double_sql(value)} AS `{name}`" for name, value in values.items())
+    return df.selectExpr("*", f"inline(array(struct({fields})))")
 
 
 def name_of_slot(names: Sequence[str], slot: str = "slot") -> Column:
@@ -64,3 +77,7 @@ def stack_structs(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def preview(df: DataFrame, rows: int = 20, order_by: Sequence[str | Column] = ()) -> DataFrame:
     """A few rows to look at: any rows, or the first in an order. No task passes on more than ``rows`` of them."""
     return (df.orderBy(*order_by) if order_by else df).limit(rows)
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from creditgrove.operators.columns import computed_once
 from creditgrove.session import shuffle_width
 
 # The carry tables have at most one and a half rows per cut, so this also bounds what is broadcast.
@@ -22,7 +23,8 @@ ROWS_PER_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 20
 COPIES_PER_PIECE = 100_000
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Cuts become literals by way of JSON, which would drop the microseconds of a time.
+_MICROS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def with_neighbours(
@@ -83,30 +85,29 @@ def _over_slices(
     carried: dict[str, Column],
 ) -> DataFrame:
     """Compute ``within`` per slice, and join on what is ``carried`` over from the ``edges`` of the other slices."""
-    sliced = rows.withColumn("_slice", slice_number(rows, key, order))
+    sliced = with_slices(rows, key, order)
     carry = sliced.where(F.col("_slice") > 0).groupBy(key, "_slice").agg(*edges).withColumns(carried)
     joined = sliced.withColumns(within).join(F.broadcast(carry), [key, "_slice"], "left")
     return joined.select(*rows.columns, *within, *carried)
 
 
-def slice_number(rows: DataFrame, key: str, order: Sequence[str]) -> Column:
-    """0 for the rows of a small key; for those of a large key, a positive number that rises with the order."""
+def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: 0 for the rows of a small key; for a large key, a positive number that rises with the order."""
     total = max(rows.count(), 1)
     slices = min(max(SLICES_PER_TASK * shuffle_width(rows.sparkSession), total // ROWS_PER_SLICE), MAX_CUTS)
     position = F.struct(key, *order)
     sample = rows.select(position.alias("position")).sample(min(slices * SAMPLES_PER_SLICE / total, 1.0), seed=0)
 
     ordered = F.sort_array(F.collect_list("position"))
-    cuts = sample.agg(F.filter(ordered, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0).alias("cuts"))
-    cut_keys, cuts_json = cuts.select(F.col("cuts")[key], F.to_json("cuts", _EXACT_TIMES)).first()
-    large_keys = [value for value, count in Counter(cut_keys).items() if count > 1]
-    if not large_keys:
-        return F.lit(0)
-
-    # A binary search, in steps of falling powers of two, for the number of cuts at or before the row.
-    literal_cuts = F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType, _EXACT_TIMES)
-    steps = F.lit([2**power for power in reversed(range(len(cut_keys).bit_length()))])
-    passed = F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(literal_cuts, n + step - 1) <= position, n + step).otherwise(n)
-    )
-    return F.when(F.col(key).isin(large_keys), passed + 1).otherwise(0)
+    table = sample.agg(F.filter(ordered, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0).alias("cuts"))
+    cut_keys, cuts = table.select(F.col("cuts")[key], F.transform("cuts", lambda cut: F.to_json(cut, _MICROS))).first()
+    is_large = F.col(key).isin([value for value, count in Counter(cut_keys).items() if count > 1])
+
+    # A binary search for the number of cuts at or before the row. Each level finds one more of its binary digits.
+    number = F.col("_slice")
+    searched = rows.withColumn("_slice", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"
+        middle = F.get(F.from_json(F.lit(middles), table.schema["cuts"].dataType, _MICROS), number)
+        searched = searched.withColumn("_slice", 2 * number + F.when(middle <= position, 1).otherwise(0))
+    return computed_once(searched.withColumn("_slice", F.when(is_large, number + 1).otherwise(0)), ["_slice"])

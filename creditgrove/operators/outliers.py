@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.execution import local_frame
 from creditgrove.functions.numbers import double_sql, doubles, present_value
-from creditgrove.operators.columns import computed_once, name_of_slot, numeric_columns
+from creditgrove.operators.columns import computed_once, name_of_slot, numeric_columns, with_parameters
 from creditgrove.operators.quantiles import QuantileSearch, complete, quantiles, refine
 
 QUARTILES = (0.25, 0.75)
@@ -38,11 +38,10 @@ class Fence:
         reach = factor * (q3 - q1)
         return cls(column, q1, q3) if math.isnan(reach) else cls(column, q1, q3, q1 - reach, q3 + reach)
 
-    def test_sql(self) -> str:
-        """A SQL condition that is true within the limits, and false or null for any other or missing value."""
-        if self.lower is None:
-            return "false"
-        return f"(`{self.column}` >= {double_sql(self.lower)} AND `{self.column}` <= {double_sql(self.upper)})"
+    @property
+    def limits(self) -> tuple[float, float]:
+        """The lower and the upper limit, or an empty range if there are none."""
+        return (math.inf, -math.inf) if self.lower is None else (self.lower, self.upper)
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ def keep_between(df: DataFrame, name: str, lower: float, upper: float) -> DataFr
 
 def passes(fences: Sequence[Fence]) -> Column:
     """True for a row that passes every fence, and false or null for any other."""
-    return F.expr(" AND ".join(fence.test_sql() for fence in fences) or "true")
+    return F.expr(" AND ".join(_within_sql(fence.column, *map(double_sql, fence.limits)) for fence in fences) or "true")
 
 
 def keep_within(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
@@ -87,20 +86,18 @@ def sequential_fences(
     found under guesses that proved right. Moving a fence a little affects few rows, so a handful of passes suffice.
     """
     searches = {name: QuantileSearch(QUARTILES, relative_error) for name in names}
-    settled: list[Fence] = []
-    guesses: dict[str, Fence] = {}
-    while searches:
-        refine(keep_within(df, settled), searches, _fences_passed(list(guesses.values())) + 1 if guesses else None)
-        assumed = guesses
-        guesses = {name: Fence.around(name, search.values, factor) for name, search in searches.items()}
-        for name in list(searches):
-            if not searches[name].found:
-                break
-            del searches[name]
-            settled.append(guesses.pop(name))
-            if settled[-1] != assumed.get(name):
-                break
-    return settled
+    fences, settled = _open_fences(names), 0
+    while settled < len(names):
+        rows = _with_fences_passed(df.select(*names), fences, _settled=settled)
+        refine(rows, searches, "slot BETWEEN _settled AND _passed")
+        assumptions_hold = True
+        for place in range(settled, len(names)):
+            search = searches[names[place]]
+            assumed, fences[place] = fences[place], Fence.around(names[place], search.values, factor)
+            if assumptions_hold and search.found:
+                settled += 1
+            assumptions_hold = assumptions_hold and search.found and fences[place] == assumed
+    return fences
 
 
 def remove_outliers(
@@ -121,22 +118,21 @@ def trim_until_stable(df: DataFrame, names: Sequence[str], max_steps: int = 10)
     Each step's search starts from the quartiles of the step before, and its first pass also counts the survivors.
     """
     searches = {name: QuantileSearch(QUARTILES) for name in names}
-    limits = [Fence(name, lower=-math.inf, upper=math.inf) for name in names]
+    limits = _open_fences(names)
     steps: list[TrimStep] = []
     survivors, rows_in = df, df.count()
-    refine(survivors, searches)
     for _ in range(max_steps):
         complete(survivors, searches)
         fences = [Fence.around(name, search.values) for name, search in searches.items()]
         limits = list(map(_intersection, limits, fences))
-        survivors = keep_within(df, limits)
+        survivors = _with_fences_passed(df, limits).where(F.col("_passed") == len(names))
         refine(survivors, searches)
         rows_out = searches[names[0]].count
         steps.append(TrimStep(fences, rows_in, rows_out))
         if rows_out == rows_in:
             break
         rows_in = rows_out
-    return survivors, steps
+    return keep_within(df, limits), steps
 
 
 def rejected_rows(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
@@ -145,17 +141,11 @@ def rejected_rows(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     The reason is ``missing``, ``low`` or ``high``.
     """
     names = [fence.column for fence in fences]
-    failed = computed_once(df, names).withColumn("_step", _fences_passed(fences)).where(F.col("_step") < len(fences))
-    located = failed.withColumns(
-        {
-            "column_name": name_of_slot(names, "_step"),
-            "measure_value": F.get(F.array(*map(present_value, names)), "_step"),
-        }
-    )
-    value = F.col("measure_value")
-    lower = F.get(doubles(-math.inf if fence.lower is None else fence.lower for fence in fences), "_step")
-    reason = F.when(value.isNull(), "missing").when(value < lower, "low").otherwise("high")
-    return located.withColumn("reason", reason).drop("_step")
+    failed = _with_fences_passed(computed_once(df, names), fences).where(F.col("_passed") < len(fences))
+    value = F.get(F.array(*map(present_value, names)), "_passed").alias("measure_value")
+    lower = F.get(doubles(fence.limits[0] for fence in fences), "_passed")
+    reason = F.when(F.isnull("measure_value"), "missing").when(F.col("measure_value") < lower, "low").otherwise("high")
+    return failed.select("*", name_of_slot(names, "_passed"), value).withColumn("reason", reason).drop("_passed")
 
 
 def fence_funnel(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
@@ -176,13 +166,25 @@ def fence_funnel(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     )
 
 
-def _fences_passed(fences: Sequence[Fence]) -> Column:
-    """How many fences a row passes before the first one that stops it."""
-    stops = " ".join(f"WHEN {fence.test_sql()} IS NOT TRUE THEN {place}" for place, fence in enumerate(fences))
-    return F.expr(f"CASE {stops} ELSE {len(fences)} END")
+def _with_fences_passed(df: DataFrame, fences: Sequence[Fence], **parameters: float) -> DataFrame:
+    """Add ``_passed``: how many fences a row passes before the first one that stops it."""
+    limits, stops = {}, []
+    for place, fence in enumerate(fences):
+        limits[f"_lower{place}"], limits[f"_upper{place}"] = fence.limits
+        stops.append(f"WHEN ({_within_sql(fence.column, f'_lower{place}', f'_upper{place}')}) IS NOT TRUE THEN {place}")
+    passed = f"CASE {' '.join(stops)} ELSE {len(fences)} END AS _passed"
+    return with_parameters(df, limits | parameters).select(*df.columns, *parameters, F.expr(passed))
+
+
+def _within_sql(name: str, lower: str, upper: str) -> str:
+    # Spark takes NaN for the largest value, so it fails even an infinite upper limit.
+    return f"`{name}` >= {lower} AND `{name}` <= {upper}"
+
+
+def _open_fences(names: Sequence[str]) -> list[Fence]:
+    return [Fence(name, lower=-math.inf, upper=math.inf) for name in names]
 
 
 def _intersection(first: Fence, second: Fence) -> Fence:
-    if first.lower is None or second.lower is None:
-        return Fence(first.column)
-    return Fence(first.column, lower=max(first.lower, second.lower), upper=min(first.upper, second.upper))
+    lowers, uppers = zip(first.limits, second.limits)
+    return Fence(first.column, lower=max(lowers), upper=min(uppers))

@@ -77,19 +77,19 @@ class QuantileSearch:
         self.values = values
 
 
-def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], leading: Column | None = None) -> None:
+def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], counts_if: str = "true") -> None:
     """Advance the searches, which are keyed by column name and share their probabilities, by one pass.
 
-    If ``leading`` is given, a row only counts for that many of the columns, from the first on.
+    ``counts_if`` is a SQL condition under which a value counts. It may use the row's columns and the ``slot``, which
+    is the place of the value's column among the searches.
     """
-    values = F.array(*map(present_value, searches))
-    cells = df.select(F.posexplode(values if leading is None else F.slice(values, 1, leading)).alias("slot", "value"))
-    distance = F.col("value") - F.col("pivot")
+    cells = df.select("*", F.posexplode(F.array(*map(present_value, searches))).alias("slot", "_value"))
+    distance = F.col("_value") - F.col("pivot")
     buckets = (
-        cells.where("value IS NOT NULL")
+        cells.where(f"_value IS NOT NULL AND {counts_if}")
         .withColumn("pivot", _nearest_pivot([search.pivots() for search in searches.values()]))
         .groupBy("slot", "pivot", F.signum(distance), F.floor(F.ln(F.abs(distance)) * BUCKETS_PER_FOLD))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count"))
+        .agg(F.min("_value").alias("low"), F.max("_value").alias("high"), F.count("*").alias("count"))
         .select("slot", "low", "high", "count")
         .toArrow()
         .sort_by("low")
@@ -123,5 +123,5 @@ def _nearest_pivot(pivots_by_slot: Sequence[Sequence[float]]) -> Column:
 
     nearest = for_slot(pivots[0])
     for lower, upper in pairwise(pivots):
-        nearest = F.when(F.col("value") > for_slot(lower / 2 + upper / 2), for_slot(upper)).otherwise(nearest)
+        nearest = F.when(F.col("_value") > for_slot(lower / 2 + upper / 2), for_slot(upper)).otherwise(nearest)
     return nearest

@@ -11,10 +11,12 @@ from creditgrove.operators.columns import stack_structs
 from creditgrove.operators.encoding import CodeBook
 from creditgrove.schema import OCCUPATION_PLACEHOLDER
 
+Order = Sequence[Column | str]
+
 REPAIRED_COLUMNS = ("occupation", "payment_behaviour")
 
 
-def last_value(value: Column, order: Sequence[Column | str], ignore_nulls: bool = True) -> Column:
+def last_value(value: Column, order: Order, ignore_nulls: bool = True) -> Column:
     """An aggregate: the value of the last row in ascending order, nulls first. The greater value wins a tie.
 
     Unlike a window over the whole table, it needs no sort, and each task passes on a single row.
@@ -23,22 +25,28 @@ def last_value(value: Column, order: Sequence[Column | str], ignore_nulls: bool
     return F.max(F.when(value.isNotNull(), ranked) if ignore_nulls else ranked)["_value"]
 
 
-def repair_sentinel(df: DataFrame, name: str, sentinel: str, order: Sequence[Column | str]) -> DataFrame:
-    """Replace a placeholder with the column's last value that is not null."""
-    return _repair_from_last(df, name, F.col(name) == sentinel, order)
+def repair_sentinel(df: DataFrame, name: str, sentinel: str, order: Order, valid_donor: bool = False) -> DataFrame:
+    """Replace a placeholder with the column's last value that is not null, which can be the placeholder itself.
+
+    With ``valid_donor``, the placeholder is passed over too.
+    """
+    return _repair_from_last(df, name, F.col(name) == sentinel, order, valid_donor)
 
 
-def repair_domain(df: DataFrame, name: str, allowed: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Replace values that are neither allowed nor null with the column's last value that is not null."""
-    return _repair_from_last(df, name, F.col(name).isNotNull() & ~F.col(name).isin(list(allowed)), order)
+def repair_domain(
+    df: DataFrame, name: str, allowed: Sequence[str], order: Order, valid_donor: bool = False
+) -> DataFrame:
+    """Like ``repair_sentinel``, for all values that are neither allowed nor null."""
+    return _repair_from_last(df, name, F.col(name).isNotNull() & ~F.col(name).isin(list(allowed)), order, valid_donor)
 
 
-def _repair_from_last(df: DataFrame, name: str, is_bad: Column, order: Sequence[Column | str]) -> DataFrame:
-    donor = df.agg(last_value(F.col(name), order)).first()[0]
+def _repair_from_last(df: DataFrame, name: str, is_bad: Column, order: Order, valid_donor: bool) -> DataFrame:
+    candidate = F.when(~is_bad, F.col(name)) if valid_donor else F.col(name)
+    donor = df.agg(last_value(candidate, order)).first()[0]
     return df.withColumn(name, replace_where(F.col(name), is_bad, donor))
 
 
-def donor_order() -> list[Column | str]:
+def donor_order() -> Order:
     """Credit records are ordered by their age as a number, missing ages first, then by their id."""
     return [present_value("age"), "record_id"]
 

@@ -60,8 +60,8 @@ class Dataset:
         log = self.scan("request_messages")
         if files_per_batch := len(log.inputFiles()) // batches:
             return FolderTopic(self.spark, self.path("request_messages"), files_per_batch)
-        topic = FolderTopic(self.spark, scratch_path(self.spark, "topic"), files_per_batch=1)
-        topic.replay(log.repartition(batches))
+        topic = FolderTopic(self.spark, scratch_path(self.spark, "topic"), self.spark.sparkContext.defaultParallelism)
+        topic.replay(log.repartition(batches * topic.files_per_batch))
         return topic
 
     def measured_records(self) -> DataFrame:

@@ -22,11 +22,6 @@ JSON_PARSE = f"SELECT partition_id, msg_offset, sound, {each('@', WIRE_NAMES)} F
 
 FLATTEN_STRUCT = f"SELECT partition_id, msg_offset, {_UNDER_WIRE_NAMES} FROM {PARSED_MESSAGES}"
 
-MESSAGE_STREAM_SOURCE = """
-SELECT partition_id, count(*) AS message_count, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
-FROM request_messages GROUP BY ALL
-"""
-
 STREAM_TABLE_SINK = f"""
 WITH RECURSIVE {scoring(SERVED_MESSAGES)}
 SELECT partition_id, msg_offset, features, votes, prediction FROM scored

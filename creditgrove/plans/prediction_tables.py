@@ -11,7 +11,6 @@ from creditgrove.operators.requests import zero_fill
 from creditgrove.plans.dataset import CANDIDATE, Dataset
 from creditgrove.schema import POSITION
 from creditgrove.sources.scratch import scratch_path
-from creditgrove.sources.tables import read_table
 from creditgrove.streaming.scoring import score_messages
 
 BACKFILL_DAYS = (date(2025, 2, 8), date(2025, 2, 12))
@@ -35,11 +34,9 @@ def compact_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_predictions(spark: SparkSession, data_dir: str, days: tuple[date, date] = BACKFILL_DAYS) -> DataFrame:
     """The prediction table after a range of days was scored again with the candidate forest."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "by_day")
-    store_by_day(score_messages(data.table("request_messages"), data.forest()), table)
-    rescore_days(spark, table, data.forest(CANDIDATE), *days)
-    return read_table(spark, table).select(
-        *POSITION, "sent_date", "request_id", "model_name", "probability_3", "prediction"
-    )
+    stored = store_by_day(score_messages(data.table("request_messages"), data.forest()), table)
+    rescored = rescore_days(stored, table, data.forest(CANDIDATE), *days)
+    return rescored.select(*POSITION, "sent_date", "request_id", "model_name", "probability_3", "prediction")
 
 
 def merge_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,38 +6,35 @@ from creditgrove.operators import offsets
 from creditgrove.operators.requests import decode_messages
 from creditgrove.plans.dataset import Dataset
 from creditgrove.sources.scratch import scratch_path
-from creditgrove.streaming.monitors import DailyQuartiles, HourlyClassCounts, SlidingFaultRate
+from creditgrove.streaming import monitors
 from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import score_messages
-from creditgrove.streaming.tracking import ClassChanges, LatestPredictions, OutcomeMatches
+from creditgrove.streaming.tracking import ClassChanges, OutcomeMatches
+
+
+def message_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages and offsets that each partition of the topic has delivered to a subscriber."""
+    return _caught_up(monitors.PARTITION_COUNTS, Dataset(spark, data_dir).topic().stream())
 
 
 def stream_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted classes per hour of sending."""
-    counts = HourlyClassCounts(spark, scratch_path(spark, "hourly"))
-    await_all(counts.start(_scored_stream(Dataset(spark, data_dir)), scratch_path(spark, "checkpoint")))
-    return counts.table.read()
+    return _caught_up(monitors.HOURLY_CLASS_COUNTS, _scored_stream(Dataset(spark, data_dir)))
 
 
 def stream_sliding_fault_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of broken and of incomplete messages over a sliding window of six hours."""
-    rates = SlidingFaultRate(spark, scratch_path(spark, "faults"))
-    await_all(rates.start(_decoded_stream(Dataset(spark, data_dir)), scratch_path(spark, "checkpoint")))
-    return rates.table.read()
+    return _caught_up(monitors.SLIDING_FAULT_RATE, _decoded_stream(Dataset(spark, data_dir)))
 
 
 def stream_daily_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily quartiles of every incoming measure, to notice early when the applicants change."""
-    quartiles = DailyQuartiles(spark, scratch_path(spark, "quartiles"))
-    await_all(quartiles.start(_decoded_stream(Dataset(spark, data_dir)), scratch_path(spark, "checkpoint")))
-    return quartiles.table.read()
+    return _caught_up(monitors.DAILY_QUARTILES, _decoded_stream(Dataset(spark, data_dir)))
 
 
 def stream_upsert_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request id's current class, upserted from the scored stream."""
-    latest = LatestPredictions(spark, scratch_path(spark, "latest"))
-    await_all(latest.start(_scored_stream(Dataset(spark, data_dir)), scratch_path(spark, "checkpoint")))
-    return latest.table.read()
+    return _caught_up(monitors.LATEST_PREDICTIONS, _scored_stream(Dataset(spark, data_dir)))
 
 
 def stream_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +48,7 @@ def stream_join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live predictions matched with the true classes that a second stream brings within 30 days."""
     data, matches = Dataset(spark, data_dir), OutcomeMatches(spark, scratch_path(spark, "matches"))
     await_all(matches.start(_scored_stream(data), data.stream("request_outcomes"), scratch_path(spark, "checkpoint")))
-    return matches.table.read()
+    return matches.read()
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +56,13 @@ def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.lost_offset_ranges(Dataset(spark, data_dir).scan("request_messages"))
 
 
+def _caught_up(monitor: monitors.Monitor, rows: DataFrame) -> DataFrame:
+    """Run a monitor until it has seen all rows, and return its table. Its checkpoint would let it resume from there."""
+    out = scratch_path(rows.sparkSession, "monitor")
+    await_all(monitor.start(rows, f"{out}/table", f"{out}/checkpoint"))
+    return monitor.read(rows.sparkSession, f"{out}/table")
+
+
 def _decoded_stream(data: Dataset) -> DataFrame:
     return decode_messages(data.stream("request_messages"))
 

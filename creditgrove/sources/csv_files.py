@@ -50,14 +50,16 @@ def read_csv(
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, reading: CsvReading = PLAIN
+    spark: SparkSession, path: str, types: Mapping[str, str], reading: CsvReading = PLAIN, id_column: str = "id"
 ) -> DataFrame:
     """Read headed CSV whose columns may stand in any order and any case, the same in all files.
 
-    Columns are named by the header in lower case. Those that ``types`` does not mention are text.
+    Columns are named by the header in lower case, except that one headed ``ID`` is named ``id_column``. Those that
+    ``types`` does not mention are text.
     """
     header = [name.lower() for name in spark.read.csv(path, header=True).columns]
-    return read_csv(spark, path, {name: (types or {}).get(name, "string") for name in header}, reading)
+    names = [id_column if name == "id" else name for name in header]
+    return read_csv(spark, path, {name: types.get(name, "string") for name in names}, reading)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

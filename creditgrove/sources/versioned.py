@@ -78,7 +78,7 @@ class KeyedTable(VersionedTable):
     full snapshot, which is renewed at intervals so that they never have many versions to combine.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 

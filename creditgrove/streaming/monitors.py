@@ -1,68 +1,86 @@
-"""Running figures about the request stream, each kept current in a table of its own.
+"""Aggregations of the request stream, each kept current in a table of its own. They work on batches too.
 
-No watermark is set, so a message counts however late it comes. That is affordable because the state has one entry
-per window, not per message, and rows are combined within each task before they are shuffled.
+No watermark is set, so a message counts however late it comes. Rows are combined within each task before they are
+shuffled, so a busy hour or id is no bottleneck, and the state has one entry per row of the result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditgrove.functions.numbers import first_missing
 from creditgrove.functions.times import sent_date
+from creditgrove.operators.groups import latest_per_key
+from creditgrove.operators.requests import has_request_id
 from creditgrove.operators.sketches import read_quartiles, sketch_quantiles
-from creditgrove.schema import FEATURES, MEASURES, PROBABILITIES
+from creditgrove.schema import FEATURES, MEASURES, POSITION, PROBABILITIES, SENDING_ORDER
 from creditgrove.sources.versioned import KeyedTable
 from creditgrove.streaming.sinks import start_batches
 
 
-class HourlyClassCounts:
-    """The number of messages and the mean confidence per hour of sending and predicted class."""
+@dataclass(frozen=True)
+class Monitor:
+    """An aggregation, the columns that identify a row of its result, and whether it has a row per request."""
+
+    summarise: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    large_state: bool = False
+
+    def start(self, rows: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Follow a stream, upserting the rows that each batch changes into the table at ``path``."""
+        table = KeyedTable(rows.sparkSession, path, self.keys)
+        return start_batches(self.summarise(rows), table.write, checkpoint, every, large_state=self.large_state)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "hour_start timestamp_ntz, prediction int, message_count bigint, mean_confidence double"
-        self.table = KeyedTable(spark, path, schema, ["hour_start", "prediction"])
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The figures as they stand now."""
+        return KeyedTable(spark, path, self.keys).read()
 
-    def start(self, scored: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of scored messages."""
-        counts = scored.groupBy(F.window("sent_at", "1 hour"), "prediction").agg(
-            F.count("*").alias("message_count"), F.avg(F.greatest(*PROBABILITIES)).alias("mean_confidence")
-        )
-        hourly = counts.withColumn("hour_start", F.col("window.start"))
-        return start_batches(hourly, self.table.write, checkpoint, every)
 
+def partition_counts(messages: DataFrame) -> DataFrame:
+    """The number of messages and the range of offsets per partition."""
+    return messages.groupBy("partition_id").agg(
+        _message_count(), F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    )
 
-class SlidingFaultRate:
+
+def sliding_fault_rate(decoded: DataFrame) -> DataFrame:
     """The share of unsound and of incomplete messages in windows of six hours, one starting every hour."""
+    flags = decoded.select("sent_at", "sound", first_missing(FEATURES).isNotNull().alias("has_gap"))
+    counts = flags.groupBy(F.window("sent_at", "6 hours", "1 hour")["start"].alias("window_start")).agg(
+        _message_count(),
+        F.count_if(~F.col("sound")).alias("unsound_count"),
+        F.count_if(F.col("sound") & F.col("has_gap")).alias("incomplete_count"),
+    )
+    return counts.selectExpr("*", "(unsound_count + incomplete_count) / message_count AS fault_rate")
+
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = (
-            "window_start timestamp_ntz, message_count bigint, unsound_count bigint, incomplete_count bigint, "
-            "fault_rate double"
-        )
-        self.table = KeyedTable(spark, path, schema, ["window_start"])
-
-    def start(self, decoded: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of decoded, unfilled messages."""
-        flags = decoded.select("sent_at", "sound", first_missing(FEATURES).isNotNull().alias("has_gap"))
-        counts = flags.groupBy(F.window("sent_at", "6 hours", "1 hour")).agg(
-            F.count("*").alias("message_count"),
-            F.count_if(~F.col("sound")).alias("unsound_count"),
-            F.count_if(F.col("sound") & F.col("has_gap")).alias("incomplete_count"),
-        )
-        rate = (F.col("unsound_count") + F.col("incomplete_count")) / F.col("message_count")
-        rates = counts.withColumns({"window_start": F.col("window.start"), "fault_rate": rate})
-        return start_batches(rates, self.table.write, checkpoint, every)
-
-
-class DailyQuartiles:
+def daily_quartiles(decoded: DataFrame) -> DataFrame:
     """Approximate quartiles of every measure per day of sending. The state holds mergeable sketches, not values."""
+    return read_quartiles(sketch_quantiles(decoded.select(sent_date(), *MEASURES), MEASURES, by=["sent_date"]))
+
+
+def hourly_class_counts(scored: DataFrame) -> DataFrame:
+    """The number of messages and the mean confidence per hour of sending and predicted class."""
+    return scored.groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"), "prediction").agg(
+        _message_count(), F.avg(F.greatest(*PROBABILITIES)).alias("mean_confidence")
+    )
+
+
+def latest_predictions(scored: DataFrame) -> DataFrame:
+    """One row per request id: the scores of its latest message and the number of its messages."""
+    named = scored.where(has_request_id()).select("request_id", *POSITION, "sent_at", "probability_3", "prediction")
+    return latest_per_key(named, ["request_id"], SENDING_ORDER, _message_count())
+
+
+def _message_count() -> Column:
+    return F.count("*").alias("message_count")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "sent_date date, column_name string, value_count bigint, q1 double, q2 double, q3 double"
-        self.table = KeyedTable(spark, path, schema, ["sent_date", "column_name"])
 
-    def start(self, decoded: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of decoded, unfilled messages."""
-        sketches = sketch_quantiles(decoded.select(sent_date(), *MEASURES), MEASURES, by=["sent_date"])
-        return start_batches(read_quartiles(sketches), self.table.write, checkpoint, every)
+PARTITION_COUNTS = Monitor(partition_counts, ("partition_id",))
+SLIDING_FAULT_RATE = Monitor(sliding_fault_rate, ("window_start",))
+DAILY_QUARTILES = Monitor(daily_quartiles, ("sent_date", "column_name"))
+HOURLY_CLASS_COUNTS = Monitor(hourly_class_counts, ("hour_start", "prediction"))
+LATEST_PREDICTIONS = Monitor(latest_predictions, ("request_id",), large_state=True)

@@ -1,4 +1,4 @@
-"""Following request ids through the scored stream: their current class, their changes and their true outcomes."""
+"""Following request ids through the scored stream: their changes of class and their true outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +16,6 @@ from creditgrove.streaming.sinks import start_batches
 _MESSAGE = "partition_id bigint, msg_offset bigint, request_id string"
 
 
-class LatestPredictions:
-    """One row per request id: the scores of its latest message and the number of its messages."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = (
-            "request_id string, partition_id bigint, msg_offset bigint, sent_at timestamp_ntz, "
-            "probability_3 double, prediction int, message_count bigint"
-        )
-        self.table = KeyedTable(spark, path, schema, ["request_id"])
-
-    def start(self, scored: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of scored messages. Each batch upserts only the ids that occur in it."""
-        named = scored.where(has_request_id()).select("request_id", *SENDING_ORDER, "probability_3", "prediction")
-        latest = latest_per_key(named, ["request_id"], SENDING_ORDER, F.count("*").alias("message_count"))
-        return start_batches(latest, self.table.write, checkpoint, every, large_state=True)
-
-
 class ClassChanges:
     """The messages whose class differs from that of their id's previous message.
 
@@ -44,7 +27,7 @@ class ClassChanges:
         scored = f"{_MESSAGE}, sent_at timestamp_ntz, prediction int"
         compared = f"{scored}, previous_sent_at timestamp_ntz, previous_prediction int"
         self._history = VersionedTable(spark, f"{path}/history", scored)
-        self._comparisons = KeyedTable(spark, f"{path}/changes", compared, POSITION)
+        self._comparisons = KeyedTable(spark, f"{path}/changes", POSITION, compared)
 
     def start(self, scored: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of scored messages."""
@@ -92,7 +75,7 @@ class OutcomeMatches:
         event = f"{_MESSAGE}, sent_at timestamp_ntz, prediction int, reported_at timestamp_ntz, label int, day date"
         pair = f"{_MESSAGE}, reported_at timestamp_ntz, prediction int, label int, correct boolean"
         self._log = VersionedTable(spark, f"{path}/log", event)
-        self.table = VersionedTable(spark, f"{path}/pairs", pair)
+        self._pairs = VersionedTable(spark, f"{path}/pairs", pair)
 
     def start(
         self, scored: DataFrame, outcomes: DataFrame, checkpoint: str, every: str | None = None
@@ -103,6 +86,10 @@ class OutcomeMatches:
         dated = events.withColumn("day", F.coalesce("sent_at", "reported_at").cast("date"))
         return start_batches(dated, self._store, checkpoint, every)
 
+    def read(self) -> DataFrame:
+        """All pairs that have been found so far."""
+        return self._pairs.read()
+
     def _store(self, batch: DataFrame, version: int) -> None:
         self._log.write(batch, version)
         new = self._log.read_version(version)
@@ -110,7 +97,7 @@ class OutcomeMatches:
         if version > 0:
             old = self._within_reach(self._log.read(version - 1), new)
             pairs = pairs.unionByName(self._match(new, old)).unionByName(self._match(old, new))
-        self.table.write(pairs, version)
+        self._pairs.write(pairs, version)
 
     @staticmethod
     def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:

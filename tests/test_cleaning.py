@@ -17,10 +17,10 @@ from creditgrove.operators.cleaning import EXACT, CleaningRules, clean_records
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook
 from creditgrove.operators.modes import impute_mode
 from creditgrove.operators.quality import split_by_faults
-from creditgrove.operators.repair import find_donors, last_value, repair_domain, repair_sentinel
+from creditgrove.operators.repair import donor_order, find_donors, last_value, repair_domain, repair_sentinel
 from creditgrove.plans.preparation import prepare_training_table
-from creditgrove.schema import MODEL_COLUMNS, RECORD_TYPES
-from creditgrove.sources.csv_files import LOSSLESS
+from creditgrove.schema import LABEL, MEASURES, MODEL_COLUMNS, RECORD_TYPES
+from creditgrove.sources.csv_files import LOSSLESS, write_csv
 from tests.support import assert_same_rows, column, physical_plan
 
 
@@ -83,6 +83,8 @@ def test_valid_donors_skip_junk_and_missing_ages_come_first(spark):
 
     assert find_donors(measured, STANDARD_CODES) == {"occupation": "Pilot", "payment_behaviour": "junk"}
     assert list(find_donors(measured, STANDARD_CODES, listed_only=True).values()) == ["Lawyer", None]
+    repaired = repair_sentinel(measured, "occupation", "Pilot", donor_order(), valid_donor=True)
+    assert column(repaired, "occupation") == ["Doctor", "Lawyer", "Lawyer", "Writer"]
 
 
 def test_built_in_codes_equal_the_code_table(data):
@@ -120,6 +122,15 @@ def test_preparing_replaces_an_earlier_file_with_the_same_rows(spark, data, clea
     assert_same_rows(written, cleaned[0])
 
 
+def test_an_export_may_have_text_ids_and_its_columns_in_any_order(spark, records, cleaned, out):
+    relabelled = records.withColumns({"record_id": F.format_string("0x%x", "record_id"), "report_month": F.lit("May")})
+    headers = {"record_id": "ID", "report_month": "Month", "age": "Age"}
+    write_csv(relabelled.select(*reversed(records.columns)).withColumnsRenamed(headers), f"{out}/raw")
+    prepared = prepare_training_file(spark, f"{out}/raw", f"{out}/prepared", EXACT, reading=LOSSLESS)
+
+    assert_same_rows(prepared.select(*MEASURES, LABEL), cleaned[0].select(*MEASURES, LABEL))
+
+
 def test_approximate_quartiles_keep_nearly_the_same_rows(spark, odd_dir, cleaned):
     approximate, exact = (
         set(rows.drop("occupation_numeric", "payment_behaviour_numeric").collect())

@@ -7,6 +7,7 @@ from creditgrove.operators.cleaning import CleaningOptions, CleaningRules
 from creditgrove.schema import WIRE_NAMES
 from creditgrove.sources.csv_files import write_csv
 from creditgrove.sources.tables import read_table
+from creditgrove.streaming import monitors
 from tests.support import column
 
 
@@ -45,6 +46,26 @@ def test_all_stages_run_from_one_command(spark, data, out, run):
     assert set(column(read_table(spark, f"{out}/unusable"), "problem")) == {"missing credit_history_age_numeric"}
 
 
+def test_monitors_follow_a_topic(spark, data, out, run):
+    topic, model = data.path("request_messages"), f"--model {data.path('forest_nodes')} --model-name live"
+    run(f"monitor {topic} {out}/faults {out}/progress/faults fault-rate")
+    run(f"monitor {topic} {out}/hourly {out}/progress/hourly hourly-classes {model}")
+
+    messages = data.scan("request_messages").count()
+    assert sum(column(monitors.SLIDING_FAULT_RATE.read(spark, f"{out}/faults"), "message_count")) == 6 * messages
+    assert sum(column(monitors.HOURLY_CLASS_COUNTS.read(spark, f"{out}/hourly"), "message_count")) == messages
+    with pytest.raises(SystemExit, match="needs --model"):
+        run(f"monitor {topic} {out}/latest {out}/progress/latest latest")
+
+
+def test_retraining_follows_the_given_policy(spark, data, live, out, run, capsys):
+    live.save(spark, f"{out}/model")
+    inputs = f"{data.as_csv('training_rows')} {data.path('request_messages')} {data.path('request_outcomes')}"
+    run(f"retrain {inputs} {out}/model {out}/archive --max-psi 100 --max-accuracy-loss 1")
+
+    assert "retrained=False" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name(odd_dir, out, run):
     run(f"query {odd_dir} lost_offset_ranges --output {out}/gaps")
 

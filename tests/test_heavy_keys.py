@@ -16,8 +16,8 @@ from creditgrove.operators.offsets import lost_offset_ranges
 from creditgrove.operators.ordering import (
     collapse_copies,
     expand_copies,
-    slice_number,
     with_neighbours,
+    with_slices,
     with_totals_before,
 )
 from tests.support import column, physical_plan
@@ -50,7 +50,7 @@ def histories(rows):
 
 def test_a_heavy_key_is_cut_into_small_slices(spark, rows):
     table = local_frame(spark, rows, SCHEMA)
-    sizes = column(table.groupBy("key", slice_number(table, "key", ORDER)).count(), "count")
+    sizes = column(with_slices(table, "key", ORDER).groupBy("key", "_slice").count(), "count")
     assert max(sizes) < len(rows) / 10
 
 

@@ -31,7 +31,7 @@ def by_sorting(values, numerator, denominator):
 
 def correlated_rows(count, width):
     generator = random.Random(7)
-    sizes = (generator.expovariate() for _ in range(count))
+    sizes = (generator.expovariate(1) for _ in range(count))
     return [[size * generator.lognormvariate(0, 0.3) for _ in range(width)] for size in sizes]
 
 

@@ -1,19 +1,35 @@
 """Every query whose result SQL can state is compared with that statement, on tables that include awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditgrove.plans.catalogue import all_queries
-from tests.support import assert_same_rows, physical_plan, run_sql, statement_of
+from tests.support import assert_same_rows, dicts, physical_plan, run_sql, statement_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir):
+    """The rows and plan of each selected query. Such small jobs leave most cores idle, so several run at once."""
+
+    def run(name):
+        result = STATED[name](spark.newSession(), odd_dir)
+        return dicts(result), physical_plan(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, odd_dir, name):
-    query = STATED[name]
-    result, expected = query(spark, odd_dir), run_sql(odd_dir, statement_of(query))
+def test_query_equals_its_statement(runs, odd_dir, name):
+    rows, plan = runs[name].result()
+    expected = run_sql(odd_dir, statement_of(STATED[name]))
 
     assert expected
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     for slow_step in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert slow_step not in physical_plan(result)
+        assert slow_step not in plan

@@ -106,7 +106,7 @@ def test_kafka_addresses_options_and_columns(spark):
 
 def test_a_keyed_table_gives_the_same_rows_before_and_after_a_snapshot(spark, out, monkeypatch):
     monkeypatch.setattr(versioned, "VERSIONS_PER_SNAPSHOT", 3)
-    table, expected = KeyedTable(spark, out, "key int, value int", ["key"]), [{}]
+    table, expected = KeyedTable(spark, out, ["key"], "key int, value int"), [{}]
     for upsert in ({1: 1, 2: 2}, {2: None, 3: 3}, {3: 30}, {}, {1: 10}):
         table.write(local_frame(spark, upsert.items(), table.schema))
         expected.append(expected[-1] | upsert)
@@ -201,9 +201,9 @@ def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, data, stre
     compact_table(spark, streamed, out)
     files, days = files_under(out), (date(2025, 2, 8), date(2025, 2, 9))
 
-    rescore_days(spark, out, data.forest("candidate"), *days)
+    rescore_days(read_table(spark, out), out, data.forest("candidate"), *days)
     once = dicts(read_table(spark, out))
-    rescore_days(spark, out, data.forest("candidate"), *days)
+    rescore_days(read_table(spark, out), out, data.forest("candidate"), *days)
 
     rewritten = {path.parent.name for path, _ in files.items() ^ files_under(out).items()}
     assert rewritten == {f"sent_date={day}" for day in days}

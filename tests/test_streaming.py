@@ -19,7 +19,7 @@ from creditgrove.sources.csv_files import LOSSLESS
 from creditgrove.sources.tables import read_table, stream_table
 from creditgrove.sources.topics import FolderTopic
 from creditgrove.sources.versioned import VersionedTable
-from creditgrove.streaming.monitors import DailyQuartiles, HourlyClassCounts, SlidingFaultRate
+from creditgrove.streaming import monitors
 from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import (
     score_messages,
@@ -28,7 +28,7 @@ from creditgrove.streaming.scoring import (
     start_screened_scoring,
 )
 from creditgrove.streaming.sinks import start_batches, start_table
-from creditgrove.streaming.tracking import ClassChanges, LatestPredictions, OutcomeMatches
+from creditgrove.streaming.tracking import ClassChanges, OutcomeMatches
 from tests.support import assert_same_rows, column, rank_error, run_sql
 
 
@@ -121,29 +121,28 @@ def test_delivered_files_are_read_once(spark, data, live, checkpoint, out, inter
 
 
 @pytest.mark.parametrize(
-    ("kind", "statement"),
+    ("monitor", "statement"),
     [
-        (HourlyClassCounts, stream_monitoring_sql.STREAM_HOURLY_CLASS_COUNTS),
-        (LatestPredictions, stream_monitoring_sql.STREAM_UPSERT_LATEST_PREDICTION),
+        (monitors.HOURLY_CLASS_COUNTS, stream_monitoring_sql.STREAM_HOURLY_CLASS_COUNTS),
+        (monitors.LATEST_PREDICTIONS, stream_monitoring_sql.STREAM_UPSERT_LATEST_PREDICTION),
     ],
     ids=["hourly", "latest"],
 )
-def test_upserted_scores(spark, live, topic, checkpoint, out, interrupted, assert_equals_statement, kind, statement):
-    job = kind(spark, f"{out}/table")
-    interrupted(lambda: job.start(score_messages(topic.stream(), live), checkpoint))
-    assert_equals_statement(job.table.read(), statement)
+def test_upserted_scores(spark, live, topic, checkpoint, out, interrupted, assert_equals_statement, monitor, statement):
+    interrupted(lambda: monitor.start(score_messages(topic.stream(), live), f"{out}/table", checkpoint))
+    assert_equals_statement(monitor.read(spark, f"{out}/table"), statement)
 
 
 def test_fault_rates_count_late_messages(spark, topic, checkpoint, out, interrupted, assert_equals_statement):
-    job = SlidingFaultRate(spark, f"{out}/table")
-    interrupted(lambda: job.start(decode_messages(topic.stream()), checkpoint))
-    assert_equals_statement(job.table.read(), stream_monitoring_sql.STREAM_SLIDING_FAULT_RATE)
+    monitor = monitors.SLIDING_FAULT_RATE
+    interrupted(lambda: monitor.start(decode_messages(topic.stream()), f"{out}/table", checkpoint))
+    assert_equals_statement(monitor.read(spark, f"{out}/table"), stream_monitoring_sql.STREAM_SLIDING_FAULT_RATE)
 
 
 def test_daily_quartiles_keep_their_bound(spark, odd_dir, topic, checkpoint, out, interrupted):
-    job = DailyQuartiles(spark, f"{out}/table")
-    interrupted(lambda: job.start(decode_messages(topic.stream()), checkpoint))
-    messages, rows = run_sql(odd_dir, common_sql.DECODED_MESSAGES), job.table.read().collect()
+    monitor = monitors.DAILY_QUARTILES
+    interrupted(lambda: monitor.start(decode_messages(topic.stream()), f"{out}/table", checkpoint))
+    messages, rows = run_sql(odd_dir, common_sql.DECODED_MESSAGES), monitor.read(spark, f"{out}/table").collect()
 
     assert len(rows) == 16 * len({message["sent_at"].date() for message in messages})
     for day, name, count, *quartiles in rows:
@@ -172,7 +171,7 @@ def test_either_side_of_a_match_may_come_first(
         return job.start(score_messages(topic.stream(), live), outcomes, checkpoint)
 
     interrupted(start, deliver)
-    assert_equals_statement(job.table.read(), stream_monitoring_sql.STREAM_JOIN_OUTCOMES)
+    assert_equals_statement(job.read(), stream_monitoring_sql.STREAM_JOIN_OUTCOMES)
 
 
 def test_a_restarted_subscriber_skips_only_the_first_backlog(spark, live, log, topic, checkpoint, out):
