@@ -1,10 +1,11 @@
 """Prepare credit records, train a forest on them, and publish and score requests."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields, replace
 from datetime import date
+from inspect import getdoc
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ from creditgrove.operators.cleaning import CleaningOptions
 from creditgrove.operators.requests import decode_messages
 from creditgrove.plans.catalogue import all_queries
 from creditgrove.session import DELTA_SETTINGS, build_session
-from creditgrove.sources.csv_files import CsvReading
+from creditgrove.sources.csv_files import BACKSLASH_CSV, STANDARD_CSV, CsvReading
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import open_topic
 from creditgrove.streaming import monitors
@@ -51,23 +52,23 @@ _LOCATIONS = {
 }
 
 
-def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+def prepare(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw export into the training file."""
     options, reading = _settings(CleaningOptions, args), _settings(CsvReading, args)
     prepare_training_file(spark, args.records, args.prepared, options, reading=reading, rules_path=args.rules).show()
 
 
-def train(spark: SparkSession, args: argparse.Namespace) -> None:
+def train(spark: SparkSession, args: Namespace) -> None:
     """Train a forest on the training file and save it."""
     train_model(spark, args.prepared, args.model, _settings(ForestSettings, args), args.unusable)
 
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a request file as JSON messages."""
     publish_request_file(args.requests, open_topic(spark, args.topic), _settings(CsvReading, args))
 
 
-def score(spark: SparkSession, args: argparse.Namespace) -> None:
+def score(spark: SparkSession, args: Namespace) -> None:
     """Score a topic into the console and the prediction table."""
     run_scoring_service(
         open_topic(spark, args.topic),
@@ -81,12 +82,12 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+def inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the newest rows of the prediction table."""
     inspect_table(spark, args.table, args.rows, args.table_format).show(args.rows, truncate=False)
 
 
-def daily(spark: SparkSession, args: argparse.Namespace) -> None:
+def daily(spark: SparkSession, args: Namespace) -> None:
     """Publish a request file, score what is new on the topic, and stop."""
     daily_launch(
         args.requests,
@@ -101,23 +102,25 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Prepare, train, publish and score in one go."""
-    run_all_stages(spark, args.records, args.requests, args.folder, reading=_settings(CsvReading, args)).show()
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Prepare, train, publish and score in one go. The escape character only applies to the raw export."""
+    reading = _settings(CsvReading, args)
+    readings = {"record_reading": reading, "request_reading": replace(reading, escape=STANDARD_CSV.escape)}
+    run_all_stages(spark, args.records, args.requests, args.folder, **readings).show()
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a streamed Parquet prediction table into few files per day."""
     compact_table(spark, args.table, args.target)
 
 
-def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def backfill(spark: SparkSession, args: Namespace) -> None:
     """Score a range of days in a compacted table again with another model."""
     forest = load_forest(spark, args.model, args.model_name)
     rescore_days(read_table(spark, args.table), args.table, forest, args.first_day, args.last_day)
 
 
-def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of figures about a topic current."""
     messages = open_topic(spark, args.topic).stream()
     if args.figures in _MONITORS_OF_REQUESTS:
@@ -131,14 +134,14 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     chosen.read(spark, args.target).show()
 
 
-def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+def retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain if the topic has drifted or accuracy has fallen, and replace the model if the new one is better."""
     training = usable_rows(read_training_file(spark, args.prepared))
     messages, outcomes = open_topic(spark, args.topic).read(), read_table(spark, args.outcomes)
     print(retrain_if_needed(training, messages, outcomes, args.model, args.archive, _settings(RetrainingPolicy, args)))
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries, and show or store its result."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
@@ -147,30 +150,31 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser, with one subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="creditgrove", description=__doc__)
+    parser = ArgumentParser(prog="creditgrove", description=__doc__)
     parser.set_defaults(table_format="parquet")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(job: Callable, locations: Sequence[str], *settings: type, formats: bool = False) -> argparse.ArgumentParser:
+    def add(job: Callable, locations: Sequence[str], *settings: object, formats: bool = False) -> ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.formatter_class = RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         for name in locations:
             command.add_argument(name, help=_LOCATIONS[name])
-        for kind in settings:
-            _add_settings(command, kind)
+        for defaults in settings:
+            _add_settings(command, defaults)
         if formats:
             command.add_argument("--table-format", choices=("parquet", "delta"), default="parquet")
         return command
 
-    command = add(prepare, ["records", "prepared"], CleaningOptions, CsvReading)
+    command = add(prepare, ["records", "prepared"], CleaningOptions(), BACKSLASH_CSV)
     command.add_argument("--rules", help="JSON file to save the learned cleaning rules to")
 
-    command = add(train, ["prepared", "model"], ForestSettings)
+    command = add(train, ["prepared", "model"], ForestSettings())
     command.add_argument("--unusable", help="table to write the rows to that cannot be fitted")
 
-    add(publish, ["requests", "topic"], CsvReading)
+    add(publish, ["requests", "topic"], STANDARD_CSV)
 
     scoring = add(score, ["topic", "model", "table", "checkpoint"], formats=True)
     scoring.add_argument("--every", default=CONSOLE_INTERVAL, help="how often to print (default: %(default)s)")
@@ -179,11 +183,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(inspect, ["table"], formats=True).add_argument("--rows", type=int, default=20)
 
-    launch = add(daily, ["requests", "topic", "model", "table", "checkpoint"], CsvReading, formats=True)
+    launch = add(daily, ["requests", "topic", "model", "table", "checkpoint"], STANDARD_CSV, formats=True)
     launch.add_argument("launch_no", type=int, help="number that the rows of this launch are marked with")
     launch.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before the one retry")
 
-    add(run_all, ["records", "requests", "folder"], CsvReading)
+    add(run_all, ["records", "requests", "folder"], BACKSLASH_CSV)
     add(compact, ["table", "target"])
 
     rescoring = add(backfill, ["table", "model"])
@@ -195,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     watching.add_argument("--model", help=f"{_LOCATIONS['model']}, for figures about scores")
     watching.add_argument("--every", help="keep running at this interval instead of stopping when nothing is left")
 
-    add(retrain, ["prepared", "topic", "outcomes", "model", "archive"], RetrainingPolicy)
+    add(retrain, ["prepared", "topic", "outcomes", "model", "archive"], RetrainingPolicy())
 
     for command in (scoring, launch, rescoring, watching):
         command.add_argument("--model-name", help="which forest to load from a node table that holds several")
@@ -213,16 +217,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(build_session(f"creditgrove {args.command}", DELTA_SETTINGS if args.table_format == "delta" else {}), args)
 
 
-def _add_settings(command: argparse.ArgumentParser, kind: type) -> None:
-    """Offer every field of a settings class as an option."""
-    group = command.add_argument_group(f"fields of {kind.__module__}.{kind.__name__}")
-    for field in fields(kind):
-        option = f"--{field.name.replace('_', '-')}"
-        if field.type is bool:
+def _add_settings(command: ArgumentParser, defaults: object) -> None:
+    """Offer every field of a settings class as an option, explained by the class's own documentation."""
+    group = command.add_argument_group(type(defaults).__name__, getdoc(defaults))
+    for name, default in asdict(defaults).items():
+        option = f"--{name.replace('_', '-')}"
+        if default is False:
             group.add_argument(option, action="store_true")
         else:
-            group.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
+            group.add_argument(option, type=type(default), default=default, help="default: %(default)s")
 
 
-def _settings(kind: type[Settings], args: argparse.Namespace) -> Settings:
+def _settings(kind: type[Settings], args: Namespace) -> Settings:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})

@@ -7,7 +7,7 @@ from creditgrove.jobs.serve import publish_request_file, score_unread
 from creditgrove.jobs.train import train_model
 from creditgrove.models.store import load_forest
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook
-from creditgrove.sources.csv_files import PLAIN, CsvReading
+from creditgrove.sources.csv_files import BACKSLASH_CSV, STANDARD_CSV, CsvReading
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic
 
@@ -18,17 +18,18 @@ def run_all_stages(
     requests: str,
     folder: str,
     codes: CodeBook = STANDARD_CODES,
-    reading: CsvReading = PLAIN,
+    record_reading: CsvReading = BACKSLASH_CSV,
+    request_reading: CsvReading = STANDARD_CSV,
 ) -> DataFrame:
     """Prepare the raw CSV records, train and save a forest, publish the CSV requests and score them as a stream.
 
     Everything is stored under ``folder``. Returns the prediction table.
     """
     prepared, model, predictions = (f"{folder}/{name}" for name in ("prepared", "model", "predictions"))
-    topic = FolderTopic(spark, f"{folder}/topic")
+    rules, topic = f"{folder}/rules.json", FolderTopic(spark, f"{folder}/topic")
 
-    prepare_training_file(spark, records, prepared, codes=codes, reading=reading, rules_path=f"{folder}/rules.json")
+    prepare_training_file(spark, records, prepared, codes=codes, reading=record_reading, rules_path=rules)
     train_model(spark, prepared, model, unusable_table=f"{folder}/unusable")
-    publish_request_file(requests, topic, reading)
+    publish_request_file(requests, topic, request_reading)
     score_unread(topic.stream(), load_forest(spark, model), predictions, f"{folder}/checkpoint")
     return read_table(spark, predictions)

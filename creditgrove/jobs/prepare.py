@@ -11,7 +11,7 @@ from creditgrove.operators.modes import impute_mode
 from creditgrove.operators.outliers import rejected_rows, sequential_fences
 from creditgrove.operators.quality import split_by_faults
 from creditgrove.schema import MEASURES, RECORD_TYPES, UNMODELLED_COLUMNS
-from creditgrove.sources.csv_files import PLAIN, CsvReading, read_csv, read_csv_by_name, write_csv
+from creditgrove.sources.csv_files import BACKSLASH_CSV, CsvReading, read_csv, read_csv_by_name, write_csv
 from creditgrove.sources.scratch import materialize
 from creditgrove.sources.tables import write_table
 
@@ -23,7 +23,7 @@ def prepare_training_file(
     options: CleaningOptions = DEFAULT,
     codes: CodeBook = STANDARD_CODES,
     *,
-    reading: CsvReading = PLAIN,
+    reading: CsvReading = BACKSLASH_CSV,
     rules_path: str | None = None,
 ) -> DataFrame:
     """Clean the raw CSV export at ``source``, overwrite the CSV folder ``target`` and return what was written.

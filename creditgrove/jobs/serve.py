@@ -15,7 +15,7 @@ from creditgrove.operators.customers import latest_records
 from creditgrove.operators.encoding import CodeBook, serving_features
 from creditgrove.operators.requests import read_features, to_messages, zero_fill
 from creditgrove.schema import LABEL, MODEL_COLUMNS
-from creditgrove.sources.csv_files import PLAIN, CsvReading, read_csv_by_name
+from creditgrove.sources.csv_files import STANDARD_CSV, CsvReading, read_csv_by_name
 from creditgrove.sources.tables import write_table
 from creditgrove.sources.topics import Topic
 from creditgrove.streaming.runner import await_all, await_any
@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 RETRY_DELAY_SECONDS = 300
 
 
-def publish_request_file(source: str, topic: Topic, reading: CsvReading = PLAIN) -> None:
+def publish_request_file(source: str, topic: Topic, reading: CsvReading = STANDARD_CSV) -> None:
     """Publish every row of a headed CSV file of requests. Its id column may be called ``ID`` or ``request_id``."""
     topic.publish(to_messages(read_csv_by_name(topic.spark, source, {}, reading, id_column="request_id")))
 
@@ -80,7 +80,7 @@ def daily_launch(
     checkpoint: str,
     launch_no: int,
     *,
-    reading: CsvReading = PLAIN,
+    reading: CsvReading = STANDARD_CSV,
     table_format: str = "parquet",
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> None:

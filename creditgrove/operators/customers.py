@@ -43,7 +43,8 @@ def fill_from_neighbouring_months(
         later={f"later_{name}": F.col(name) for name in names},
     )
     filled = neighbours.withColumns({name: F.coalesce(name, f"earlier_{name}", f"later_{name}") for name in names})
-    return expand_copies(filled.select(*histories.columns)).unionByName(rows.where("customer_id IS NULL"))
+    most_copies = histories.agg(F.max("copies")).first()[0] or 0
+    return expand_copies(filled.select(*histories.columns), most_copies).unionByName(rows.where("customer_id IS NULL"))
 
 
 def class_migrations(records: DataFrame) -> DataFrame:

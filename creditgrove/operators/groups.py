@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditgrove.session import shuffle_width
 
 MAX_HEAVY_KEYS = 10_000
+LANES_PER_TASK = 4
 
 # A key counts as heavy if it turns up this often in the sample, whose size is chosen to suit.
 SIGHTINGS = 50
@@ -43,3 +44,14 @@ def heavy_keys(df: DataFrame, key: str) -> list:
     sample = df.select(key).sample(min(sample_size / max(df.count(), 1), 1.0), seed=0).dropna()
     counts = sample.groupBy(key).count().where(F.col("count") >= SIGHTINGS)
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
+
+
+def salted_join(skewed: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the rows of a heavy key of ``skewed`` are dealt out among many tasks.
+
+    Only the rows of ``other`` that have such a key are repeated, once for each of those tasks.
+    """
+    lanes = F.when(F.col(key).isin(heavy_keys(skewed, key)), LANES_PER_TASK * shuffle_width(skewed.sparkSession))
+    dealt = skewed.withColumn("_lane", F.pmod(F.xxhash64(*skewed.columns), lanes.otherwise(1)))
+    repeated = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes.otherwise(1) - 1)))
+    return dealt.join(repeated, [key, "_lane"]).drop("_lane")

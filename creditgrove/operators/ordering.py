@@ -64,12 +64,13 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(df: DataFrame) -> DataFrame:
-    """Undo ``collapse_copies``. A row with very many copies is expanded in pieces, by many tasks."""
+def expand_copies(df: DataFrame, most_copies: int) -> DataFrame:
+    """Undo ``collapse_copies``. If some row has very many copies, a shuffle first shares it out in pieces."""
     pieces = df.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_PIECE))))
+    if most_copies > COPIES_PER_PIECE:
+        pieces = pieces.repartition(shuffle_width(df.sparkSession), *pieces.columns)
     size = F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_PIECE)).cast("int")
-    expanded = pieces.repartition(*pieces.columns).withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-    return expanded.drop("copies", "_start", "_copy")
+    return pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).drop("copies", "_start", "_copy")
 
 
 def _before(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.categories import class_code
 from creditgrove.functions.numbers import all_finite
-from creditgrove.operators.groups import earliest_per_key
+from creditgrove.operators.groups import earliest_per_key, salted_join
 from creditgrove.operators.requests import decode_requests, has_request_id
 from creditgrove.schema import CLASS_CODES, FEATURES, LABEL, POSITION, SENDING_ORDER
 
@@ -38,6 +38,7 @@ def training_examples(labelled: DataFrame) -> DataFrame:
 def match_outcomes(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Pair each scored message with every valid outcome reported for its id within 30 days of its sending."""
     deadline = F.col("sent_at") + F.make_dt_interval(F.lit(REPORTING_DAYS))
-    pairs = predictions.join(outcomes, "request_id").where(F.col("reported_at").between(F.col("sent_at"), deadline))
+    in_time = F.col("reported_at").between(F.col("sent_at"), deadline)
+    pairs = salted_join(predictions, outcomes, "request_id").where(in_time)
     correct = (F.col("prediction") == F.col("label")).alias("correct")
     return pairs.select(*POSITION, "request_id", "reported_at", "prediction", "label", correct)

@@ -22,6 +22,9 @@ from creditgrove.functions.numbers import doubles, present_value
 # Buckets per factor of e in the distance from a guess. Each pass divides the remaining distance by about this much.
 BUCKETS_PER_FOLD = 32
 
+# Far more than any search needs, unless its rows differ from pass to pass.
+MAX_PASSES = 500
+
 
 class QuantileSearch:
     """The search for one column's quantiles.
@@ -40,6 +43,7 @@ class QuantileSearch:
         self.relative_error = relative_error
         self.values: list[float] | None = None
         self.count = 0
+        self._passes = 0
         self.found = False
 
     def pivots(self) -> list[float]:
@@ -49,6 +53,9 @@ class QuantileSearch:
 
     def update(self, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> None:
         """Improve the guesses from the buckets of a pass, in ascending order. A guess that is good enough stays."""
+        self._passes += 1
+        if self._passes > MAX_PASSES:
+            raise RuntimeError("the quantiles do not settle; store the rows first if they are not deterministic")
         total = self.count = int(counts.sum())
         if total == 0:
             self.values, self.found = None, True

@@ -53,7 +53,7 @@ def daily_publish_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_records_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages in a row: prepare the raw export, train a forest, publish the requests and score the stream."""
-    data = Dataset(spark, data_dir)
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "stages")
     records, requests = data.as_csv("credit_records"), data.as_csv("score_requests")
-    predictions = run_all_stages(spark, records, requests, scratch_path(spark, "stages"), data.codes(), LOSSLESS)
+    predictions = run_all_stages(spark, records, requests, out, data.codes(), LOSSLESS, LOSSLESS)
     return predictions.select("request_id", *SCORE_COLUMNS)

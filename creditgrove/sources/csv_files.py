@@ -22,22 +22,25 @@ class CsvReading:
     Attributes:
         multi_line: Allow line breaks in them. Each file is then read by one task.
         keep_empty_text: Read ``""`` as empty text. A cell with nothing at all in it is null either way.
-        escape: The character that escapes a quote in them. Files that double their quotes need ``"``.
+        escape: The character that escapes a quote in them. Standard CSV doubles the quote.
     """
 
     multi_line: bool = False
     keep_empty_text: bool = False
-    escape: str = "\\"
+    escape: str = '"'
 
 
-PLAIN = CsvReading()
+STANDARD_CSV = CsvReading()
+
+# The dialect of the raw export.
+BACKSLASH_CSV = CsvReading(escape="\\")
 
 # Gives back exactly what write_csv was given.
 LOSSLESS = CsvReading(multi_line=True, keep_empty_text=True)
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, reading: CsvReading = PLAIN
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, reading: CsvReading = STANDARD_CSV
 ) -> DataFrame:
     """Read a headed CSV file or folder. Cells are not trimmed, and one that does not fit its type is null.
 
@@ -50,7 +53,7 @@ def read_csv(
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, types: Mapping[str, str], reading: CsvReading = PLAIN, id_column: str = "id"
+    spark: SparkSession, path: str, types: Mapping[str, str], reading: CsvReading = STANDARD_CSV, id_column: str = "id"
 ) -> DataFrame:
     """Read headed CSV whose columns may stand in any order and any case, the same in all files.
 
@@ -63,7 +66,7 @@ def read_csv_by_name(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of CSV files, each with a header. Padding around text is kept."""
+    """Write a folder of standard CSV files, each with a header. Padding around text is kept."""
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path, mode=mode, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, mode=mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -10,12 +10,14 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditgrove.execution import collect_at_most, local_frame
 from creditgrove.functions.times import utc_clock, wall_clock
 from creditgrove.schema import MESSAGE_TYPES, ddl
 from creditgrove.sources import files
 from creditgrove.sources.tables import is_marked, stream_table, write_marked
 
 MESSAGES_PER_BATCH = 100_000_000
+MAX_PARTITIONS = 100_000
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -119,7 +121,9 @@ class FolderTopic:
             if joined_at is not None:
                 start = F.coalesce(F.min(F.when(F.col("sent_at") >= wall_clock(joined_at), F.col("msg_offset"))), start)
             write_marked(self.read().groupBy("partition_id").agg(start.alias("start_offset")), path)
-        starts = self.spark.read.schema("partition_id bigint, start_offset bigint").parquet(path)
+        schema = "partition_id bigint, start_offset bigint"
+        stored = collect_at_most(self.spark.read.schema(schema).parquet(path), MAX_PARTITIONS, "the list of partitions")
+        starts = F.broadcast(local_frame(self.spark, stored, schema))
         unread = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
         return messages.join(starts, "partition_id", "left").where(unread).drop("start_offset")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditgrove.execution import cached
-from creditgrove.operators.groups import latest_per_key
+from creditgrove.operators.groups import latest_per_key, salted_join
 from creditgrove.operators.ordering import with_neighbours
 from creditgrove.operators.outcomes import REPORTING_DAYS, match_outcomes, valid_outcomes
 from creditgrove.operators.requests import has_request_id
@@ -58,7 +58,7 @@ class ClassChanges:
     def _surroundings(new: DataFrame, old: DataFrame) -> DataFrame:
         """Of each id with new messages, the old ones after its earliest new one and the last one before that."""
         place = F.struct(*SENDING_ORDER)
-        related = old.join(new.groupBy("request_id").agg(F.min(place).alias("earliest")), "request_id")
+        related = salted_join(old, new.groupBy("request_id").agg(F.min(place).alias("earliest")), "request_id")
         before = latest_per_key(related.where(place < F.col("earliest")), ["request_id"], SENDING_ORDER)
         return related.where(place > F.col("earliest")).unionByName(before).drop("earliest")
 
@@ -68,7 +68,7 @@ class OutcomeMatches:
 
     Either side may be late without limit, so a stream-stream join could never free its state, and it would keep all
     rows of a busy id in one task. Both streams are therefore logged to a table, and each batch is joined with the
-    days of that log which it can match. Those are batch joins, which Spark broadcasts or splits by measured size.
+    days of that log which it can match. Those are batch joins, in which the ids that are busy now are salted.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -93,10 +93,11 @@ class OutcomeMatches:
     def _store(self, batch: DataFrame, version: int) -> None:
         self._log.write(batch, version)
         new = self._log.read_version(version)
-        pairs = self._match(new, new)
-        if version > 0:
+        if version == 0:
+            pairs = self._match(new, new)
+        else:
             old = self._within_reach(self._log.read(version - 1), new)
-            pairs = pairs.unionByName(self._match(new, old)).unionByName(self._match(old, new))
+            pairs = self._match(new, new.unionByName(old)).unionByName(self._match(old, new))
         self._pairs.write(pairs, version)
 
     @staticmethod

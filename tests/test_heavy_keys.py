@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.execution import local_frame
 from creditgrove.operators import ordering
-from creditgrove.operators.groups import earliest_per_key, heavy_keys, latest_per_key
+from creditgrove.operators.groups import earliest_per_key, heavy_keys, latest_per_key, salted_join
 from creditgrove.operators.modes import impute_mode_by_key
 from creditgrove.operators.offsets import lost_offset_ranges
 from creditgrove.operators.ordering import (
@@ -89,7 +89,22 @@ def test_many_copies_are_expanded_by_many_tasks(spark, monkeypatch):
     collapsed = collapse_copies(local_frame(spark, [(value,) for value in values], "x string"))
 
     assert collapsed.count() == 4
-    assert Counter(column(expand_copies(collapsed))) == Counter(values)
+    expanded = expand_copies(collapsed, most_copies=101)
+    assert Counter(column(expanded)) == Counter(values)
+    assert max(Counter(column(expanded.select(F.spark_partition_id()))).values()) < len(values) / 2
+
+
+def test_a_salted_join_has_the_same_pairs_in_even_tasks(spark, rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    notes = [("heavy", "a"), ("heavy", "b"), ("light1", "c"), ("absent", "d"), (None, "e")]
+    left, right = local_frame(session, rows, SCHEMA), local_frame(session, notes, "key string, note string")
+    joined = salted_join(left, right, "key")
+
+    expected = Counter((*row, note) for row in rows for key, note in notes if row[0] == key)
+    assert Counter(map(tuple, joined.collect())) == expected
+    assert max(Counter(column(joined.select(F.spark_partition_id()))).values()) < joined.count() / 3
 
 
 def test_first_and_last_rows_are_combined_before_the_shuffle(spark, rows):

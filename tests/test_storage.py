@@ -1,5 +1,6 @@
 """Files, topics and tables, and the jobs that change stored tables."""
 
+import csv
 import json
 import shutil
 from collections import Counter
@@ -16,13 +17,14 @@ from creditgrove.execution import local_frame, spread
 from creditgrove.jobs import predictions
 from creditgrove.jobs.deliveries import RecordStore, ingest_lines, prepare_deliveries
 from creditgrove.jobs.predictions import CurrentClasses, compact_table, inspect_table, rescore_days
+from creditgrove.jobs.serve import publish_request_file
 from creditgrove.operators.cleaning import clean_records
 from creditgrove.operators.requests import to_messages, zero_fill
 from creditgrove.plans.prediction_tables import streamed_table
 from creditgrove.schema import LINE_TYPES, POSITION, WIRE_NAMES
 from creditgrove.session import temporary_defaults
 from creditgrove.sources import versioned
-from creditgrove.sources.csv_files import LOSSLESS, CsvReading, read_csv, read_csv_by_name, write_csv
+from creditgrove.sources.csv_files import LOSSLESS, read_csv, read_csv_by_name, write_csv
 from creditgrove.sources.scratch import materialize, scratch_path
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
@@ -44,10 +46,9 @@ def test_any_text_survives_a_csv_file(spark, rows):
 
 def test_csv_columns_can_be_inferred_or_found_by_name(spark, out):
     Path(out, "file.csv").write_text('Note,Age,Rate\n"say ""hi""",28_,1.5\n,30,\n')
-    doubled_quotes = CsvReading(escape='"')
 
     assert read_csv(spark, out).dtypes == [("Note", "string"), ("Age", "string"), ("Rate", "double")]
-    assert dicts(read_csv_by_name(spark, out, {"rate": "float", "age": "int"}, doubled_quotes)) == [
+    assert dicts(read_csv_by_name(spark, out, {"rate": "float", "age": "int"})) == [
         {"note": 'say "hi"', "age": None, "rate": 1.5},
         {"note": None, "age": 30, "rate": None},
     ]
@@ -86,6 +87,16 @@ def test_every_published_message_has_a_position_of_its_own(spark, data, out):
     assert {tuple(json.loads(value)) for value in column(topic.read(), "msg_value")} == {tuple(WIRE_NAMES.values())}
 
 
+def test_a_request_file_is_read_as_standard_csv(spark, out):
+    request = dict.fromkeys(WIRE_NAMES.values(), " 1,5 ") | {"ID": 'a/"b"\\2', "Age": ""}
+    with open(f"{out}/requests.csv", "w", newline="") as file:
+        csv.writer(file).writerows([request, request.values()])
+    topic = FolderTopic(spark, f"{out}/topic")
+    publish_request_file(f"{out}/requests.csv", topic)
+
+    assert [json.loads(value) for value in column(topic.read(), "msg_value")] == [request]
+
+
 def test_kafka_addresses_options_and_columns(spark):
     # The broker names are made up for the test; nothing connects to them.
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/requests")
