@@ -27,7 +27,7 @@ from creditgrove.sources.csv_files import BACKSLASH_CSV, STANDARD_CSV, CsvReadin
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import open_topic
 from creditgrove.streaming import monitors
-from creditgrove.streaming.runner import await_all
+from creditgrove.streaming.runner import await_all, batch_report
 from creditgrove.streaming.scoring import score_messages
 from creditgrove.streaming.sinks import CONSOLE_INTERVAL
 
@@ -70,7 +70,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a topic into the console and the prediction table."""
-    run_scoring_service(
+    queries = run_scoring_service(
         open_topic(spark, args.topic),
         args.model,
         args.table,
@@ -80,6 +80,8 @@ def score(spark: SparkSession, args: Namespace) -> None:
         skip_backlog=args.skip_backlog,
         table_format=args.table_format,
     )
+    if args.catch_up:
+        batch_report(spark, queries).show()
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:

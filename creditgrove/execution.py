@@ -48,11 +48,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small file scan before costly row-wise work.
 
-    Rows are only shuffled if their scan has fewer splits than half the cores, so never at scale. A stream has no
+    Rows are only shuffled if their scan has fewer splits than there are cores, so never at scale. A stream has no
     splits to count, so it needs a batch ``scan`` of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * (scan or rows).rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if (scan or rows).rdd.getNumPartitions() < cores else rows
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

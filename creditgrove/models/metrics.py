@@ -1,7 +1,6 @@
 """Measures of model quality over scored rows that have a label. Each is computed per ``model_name``."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from creditgrove.execution import local_frame
 from creditgrove.functions.categories import lookup
 from creditgrove.functions.numbers import ratio
-from creditgrove.models.base import Forest
+from creditgrove.models.base import SCORE_COLUMNS, Forest
 from creditgrove.operators.ordering import with_totals_before
 from creditgrove.schema import CLASSES, KNOWN_CLASSES, LABEL, POOR
 from creditgrove.sources.scratch import materialize
@@ -22,8 +21,12 @@ DECILES = 10
 
 
 def score_with_each(rows: DataFrame, forests: Iterable[Forest]) -> DataFrame:
-    """The rows once for each forest, with its scores."""
-    return reduce(DataFrame.unionByName, (forest.score(rows) for forest in forests))
+    """The rows once for each forest, with its ``model_name`` and scores. They are still read only once."""
+    scored = rows
+    for number, forest in enumerate(forests):
+        scores = F.struct("model_name", *SCORE_COLUMNS).alias(f"_scores{number}")
+        scored = forest.score(scored).select(*scored.columns, scores)
+    return scored.select(*rows.columns, F.inline(F.array(*scored.columns[len(rows.columns) :])))
 
 
 def billionths(probability: Column) -> Column:

@@ -14,10 +14,14 @@ from creditgrove.execution import local_frame
 from creditgrove.functions.numbers import double_sql, doubles, present_value
 from creditgrove.operators.columns import computed_once, name_of_slot, numeric_columns, with_parameters
 from creditgrove.operators.quantiles import QuantileSearch, complete, quantiles, refine
+from creditgrove.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.75)
 FENCE_FACTOR = 1.5
 
+# The quartiles of a sample of this size miss their true rank with a standard error of 0.02%.
+REHEARSAL_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Fence:
@@ -38,6 +42,11 @@ class Fence:
         reach = factor * (q3 - q1)
         return cls(column, q1, q3) if math.isnan(reach) else cls(column, q1, q3, q1 - reach, q3 + reach)
 
+    @property
+    def quartiles(self) -> list[float] | None:
+        """Both quartiles, or None for a column without values."""
+        return None if self.q1 is None else [self.q1, self.q3]
+
     @property
     def limits(self) -> tuple[float, float]:
         """The lower and the upper limit, or an empty range if there are none."""
@@ -84,16 +93,25 @@ def sequential_fences(
     Taking the columns in turn would cost at least one scan each. Instead every pass works on all open columns, each
     over the rows that pass the current guesses for the fences before it. A column is settled once its quartiles are
     found under guesses that proved right. Moving a fence a little affects few rows, so a handful of passes suffice.
+
+    On a large table the first guesses come from a sample. They are checked against all rows like any others, and
+    with a ``relative_error`` that usually takes a single pass.
     """
-    searches = {name: QuantileSearch(QUARTILES, relative_error) for name in names}
-    fences, settled = _open_fences(names), 0
-    while settled < len(names):
-        rows = _with_fences_passed(df.select(*names), fences, _settled=settled)
-        refine(rows, searches, "slot BETWEEN _settled AND _passed")
+    values, fences = df.select(*names), _open_fences(names)
+    if (total := values.count()) > 10 * REHEARSAL_ROWS:
+        fences = _settle(materialize(values.sample(REHEARSAL_ROWS / total, seed=0), "rehearsal"), fences, 0.0, factor)
+    return _settle(values, fences, relative_error, factor)
+
+
+def _settle(df: DataFrame, guesses: Sequence[Fence], relative_error: float, factor: float) -> list[Fence]:
+    fences, settled = list(guesses), 0
+    searches = {fence.column: QuantileSearch(QUARTILES, relative_error, fence.quartiles) for fence in fences}
+    while settled < len(fences):
+        refine(_with_fences_passed(df, fences, _settled=settled), searches, "slot BETWEEN _settled AND _passed")
         assumptions_hold = True
-        for place in range(settled, len(names)):
-            search = searches[names[place]]
-            assumed, fences[place] = fences[place], Fence.around(names[place], search.values, factor)
+        for place, assumed in enumerate(fences[settled:], start=settled):
+            search = searches[assumed.column]
+            fences[place] = Fence.around(assumed.column, search.values, factor)
             if assumptions_hold and search.found:
                 settled += 1
             assumptions_hold = assumptions_hold and search.found and fences[place] == assumed

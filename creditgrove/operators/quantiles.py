@@ -38,10 +38,12 @@ class QuantileSearch:
         found: Whether the guesses were right for the rows of the last pass.
     """
 
-    def __init__(self, probabilities: Sequence[float], relative_error: float = 0.0) -> None:
+    def __init__(
+        self, probabilities: Sequence[float], relative_error: float = 0.0, guesses: list[float] | None = None
+    ) -> None:
         self.probabilities = [Fraction(p).limit_denominator(10**9) for p in probabilities]
         self.relative_error = relative_error
-        self.values: list[float] | None = None
+        self.values = guesses
         self.count = 0
         self._passes = 0
         self.found = False

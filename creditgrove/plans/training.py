@@ -97,8 +97,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the five least important features at a time, to see how few the forest needs."""
-    with cached(Dataset(spark, data_dir).usable_training_rows()) as rows:
-        return selection.eliminate_features(*hold_out(rows))
+    return selection.eliminate_features(*hold_out(Dataset(spark, data_dir).usable_training_rows()))
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_month: date = FIRST_TEST_MONTH) -> DataFrame:

@@ -1,3 +1,5 @@
+"""Filling, repairing and the whole preparation of raw records."""
+
 import math
 from collections import Counter
 from dataclasses import replace

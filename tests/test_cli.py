@@ -1,3 +1,5 @@
+"""The commands, run as a user would run them."""
+
 from pathlib import Path
 
 import pytest

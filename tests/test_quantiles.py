@@ -1,3 +1,5 @@
+"""Quantiles and outlier fences, against values found by sorting."""
+
 import math
 import random
 
@@ -57,15 +59,25 @@ def test_approximate_quantiles_keep_their_bound_whatever_the_partitioning(spark)
     assert all(rank_error(values, value, p) <= 0.001 * len(values) + 1 for value, p in zip(found[0], [0.25, 0.75]))
 
 
-@pytest.mark.parametrize("relative_error", [0.0, 0.01])
-def test_each_sequential_fence_comes_from_the_survivors_so_far(spark, monkeypatch, relative_error):
+@pytest.mark.parametrize(
+    ("relative_error", "rehearsal_rows", "most_passes"),
+    [(0.0, 10_000, 11), (0.01, 10_000, 11), (0.0, 900, 11), (0.07, 900, 2)],
+)
+def test_each_sequential_fence_comes_from_the_survivors_so_far(
+    spark, monkeypatch, relative_error, rehearsal_rows, most_passes
+):
     rows, names = correlated_rows(10_000, 12), [f"c{place}" for place in range(12)]
-    passes = []
-    monkeypatch.setattr(outliers, "refine", lambda *args: passes.append(refine(*args)))
+    table, passes = local_frame(spark, rows, ", ".join(f"{name} double" for name in names)), []
+
+    def counting_refine(df, *args):
+        passes.append(df.count())
+        refine(df, *args)
 
-    fences = sequential_fences(local_frame(spark, rows, ", ".join(f"{n} double" for n in names)), names, relative_error)
+    monkeypatch.setattr(outliers, "refine", counting_refine)
+    monkeypatch.setattr(outliers, "REHEARSAL_ROWS", rehearsal_rows)
+    fences = sequential_fences(table, names, relative_error)
 
-    assert len(passes) < len(names)
+    assert 1 <= passes.count(len(rows)) <= most_passes
     for place, fence in enumerate(fences):
         values = [row[place] for row in rows]
         assert rank_error(values, fence.q1, 0.25) < relative_error * len(values) + 1

@@ -66,9 +66,12 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert "Range" not in physical_plan(materialize(spark.range(3), "numbers"))
 
 
-def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
+def test_only_a_scan_with_too_few_splits_is_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+
     assert spread(wide) is wide
+    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
 def test_defaults_never_override_the_session(spark):
