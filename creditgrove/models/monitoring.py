@@ -51,17 +51,16 @@ def stability_index(
 
 def outside_training_range(training: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request and feature whose value lies beyond all training values. Missing values are skipped."""
-    lowest, highest = training.selectExpr(
-        *(f"array({', '.join(f'{extreme}(double({name}))' for name in FEATURES)})" for extreme in ("min", "max"))
-    ).first()
+    values = [present_value(name) for name in FEATURES]
+    lowest, highest = training.select(F.array(*map(F.min, values)), F.array(*map(F.max, values))).first()
 
-    def limit(values: Sequence[float | None]) -> Column:
-        return F.lit(None).cast("double") if None in values else F.get(doubles(values), "slot")
+    def per_slot(extremes: Sequence[float | None]) -> Column:
+        return F.lit(None).cast("double") if None in extremes else F.get(doubles(extremes), "slot")
 
-    cells = F.posexplode(F.array(*map(present_value, FEATURES))).alias("slot", "feature_value")
+    cells = F.posexplode(F.array(*values)).alias("slot", "feature_value")
     return (
         requests.select("request_id", cells)
-        .withColumns({"train_min": limit(lowest), "train_max": limit(highest)})
+        .withColumns({"train_min": per_slot(lowest), "train_max": per_slot(highest)})
         .where("feature_value < train_min OR feature_value > train_max")
         .select("request_id", name_of_slot(FEATURES), "feature_value", "train_min", "train_max")
     )

@@ -107,7 +107,7 @@ def _settle(df: DataFrame, guesses: Sequence[Fence], relative_error: float, fact
     fences, settled = list(guesses), 0
     searches = {fence.column: QuantileSearch(QUARTILES, relative_error, fence.quartiles) for fence in fences}
     while settled < len(fences):
-        refine(_with_fences_passed(df, fences, _settled=settled), searches, "slot BETWEEN _settled AND _passed")
+        refine(_with_fences_passed(df, fences, _settled=settled), searches, "_slot BETWEEN _settled AND _passed")
         assumptions_hold = True
         for place, assumed in enumerate(fences[settled:], start=settled):
             search = searches[assumed.column]

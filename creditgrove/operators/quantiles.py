@@ -45,8 +45,8 @@ class QuantileSearch:
         self.relative_error = relative_error
         self.values = guesses
         self.count = 0
-        self._passes = 0
         self.found = False
+        self._passes = 0
 
     def pivots(self) -> list[float]:
         """The points around which the next pass should have its finest buckets, one for each probability."""
@@ -62,6 +62,7 @@ class QuantileSearch:
         if total == 0:
             self.values, self.found = None, True
             return
+        # Only the ends of the buckets have known ranks. A constant bucket's value has all its ranks.
         last_ranks = counts.cumsum()
         first_ranks = last_ranks - counts + 1
         constant = lows == highs
@@ -89,17 +90,17 @@ class QuantileSearch:
 def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], counts_if: str = "true") -> None:
     """Advance the searches, which are keyed by column name and share their probabilities, by one pass.
 
-    ``counts_if`` is a SQL condition under which a value counts. It may use the row's columns and the ``slot``, which
+    ``counts_if`` is a SQL condition under which a value counts. It may use the row's columns and the ``_slot``, which
     is the place of the value's column among the searches.
     """
-    cells = df.select("*", F.posexplode(F.array(*map(present_value, searches))).alias("slot", "_value"))
-    distance = F.col("_value") - F.col("pivot")
+    cells = df.select("*", F.posexplode(F.array(*map(present_value, searches))).alias("_slot", "_value"))
+    distance = F.col("_value") - F.col("_pivot")
     buckets = (
         cells.where(f"_value IS NOT NULL AND {counts_if}")
-        .withColumn("pivot", _nearest_pivot([search.pivots() for search in searches.values()]))
-        .groupBy("slot", "pivot", F.signum(distance), F.floor(F.ln(F.abs(distance)) * BUCKETS_PER_FOLD))
+        .withColumn("_pivot", _nearest_pivot([search.pivots() for search in searches.values()]))
+        .groupBy("_slot", "_pivot", F.signum(distance), F.floor(F.ln(F.abs(distance)) * BUCKETS_PER_FOLD))
         .agg(F.min("_value").alias("low"), F.max("_value").alias("high"), F.count("*").alias("count"))
-        .select("slot", "low", "high", "count")
+        .select("_slot", "low", "high", "count")
         .toArrow()
         .sort_by("low")
     )
@@ -128,7 +129,7 @@ def _nearest_pivot(pivots_by_slot: Sequence[Sequence[float]]) -> Column:
     pivots = np.array(pivots_by_slot).T
 
     def for_slot(table: np.ndarray) -> Column:
-        return F.get(doubles(table), "slot")
+        return F.get(doubles(table), "_slot")
 
     nearest = for_slot(pivots[0])
     for lower, upper in pairwise(pivots):

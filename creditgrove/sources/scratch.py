@@ -20,7 +20,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    files.delete_at_exit(df.sparkSession, path)
+    file_system, own_copy = files.locate(df.sparkSession, path)
+    file_system.deleteOnExit(own_copy)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

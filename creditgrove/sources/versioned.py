@@ -1,7 +1,8 @@
 """Parquet tables that grow by numbered versions, for writers that may have to repeat a write.
 
 Each version is an ordinary Parquet folder that counts once its success mark exists. A stream uses its batch number
-as the version, so a batch that is replayed after a crash is stored once. A table takes one writer at a time.
+as the version, so a batch that is replayed after a crash is stored once. A table takes one writer at a time,
+and belongs to one checkpoint for good.
 """
 
 import re
