@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditgrove.execution import local_frame
 from creditgrove.operators.columns import name_of_slot, nan_as_null, numeric_columns
 from creditgrove.operators.groups import heavy_keys
 
@@ -24,10 +25,13 @@ def column_modes(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) ->
     count = F.col("row_count")
     is_value = F.col("text_value").isNotNull() | F.col("number_value").isNotNull()
     ranking = F.struct((-count).alias("rarity"), "text_value", "number_value")
-    best = (
-        _count_cells(df, names, by)
-        .groupBy(*by, "slot")
-        .agg(F.min(F.when(is_value, ranking)).alias("best"), F.sum(F.when(~is_value, count)).alias("null_rows"))
+    counts = _count_cells(df, names, by)
+    if not by:
+        # A row without a count for every column, so that an empty table reports its columns too.
+        slots = local_frame(df.sparkSession, ((slot,) for slot in range(len(names))), "slot int")
+        counts = counts.unionByName(slots.coalesce(1), allowMissingColumns=True)
+    best = counts.groupBy(*by, "slot").agg(
+        F.min(F.when(is_value, ranking)).alias("best"), F.sum(F.when(~is_value, count)).alias("null_rows")
     )
     modes = best.select(
         *by,

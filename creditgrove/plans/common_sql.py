@@ -158,7 +158,9 @@ def typed(requests: str) -> str:
 
 def without_nan(rows: str, names: Iterable[str] = FEATURES) -> str:
     """The rows with null for NaN."""
-    return f"(SELECT * REPLACE ({each('CASE WHEN NOT isnan(@) THEN @ END AS @', names)}) FROM {rows})"
+    # NaN is recognised by its text, because DuckDB answers isnan from Parquet statistics, which leave NaN out.
+    columns = each("CASE WHEN NOT contains(@::VARCHAR, 'nan') THEN @ END AS @", names)
+    return f"(SELECT * REPLACE ({columns}) FROM {rows})"
 
 
 def zero_filled(rows: str) -> str:

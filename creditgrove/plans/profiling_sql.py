@@ -45,7 +45,9 @@ SELECT column_name, text_value, number_value, count(*) AS row_count FROM cells G
 """
 
 COLUMN_MODES = f"""
-WITH counts AS (SELECT *, text_value IS NULL AND number_value IS NULL AS is_null FROM ({VALUE_COUNTS}))
+WITH counts AS (
+    SELECT *, text_value IS NULL AND number_value IS NULL AS is_null FROM ({VALUE_COUNTS})
+    UNION ALL SELECT unnest({list(MODEL_COLUMNS)}), NULL, NULL, 0, true)
 SELECT column_name, text_value AS mode_text, number_value AS mode_number, if(is_null, 0, row_count) AS mode_rows,
     max(if(is_null, row_count, 0)) OVER (PARTITION BY column_name) AS null_rows, null_rows > mode_rows AS null_wins
 FROM counts

@@ -40,10 +40,12 @@ def start_scoring(
         return score_messages(preview(batch, CONSOLE_ROWS, [F.desc(name) for name in SENDING_ORDER]), forest)
 
     scored = score_messages(messages, forest)
-    return {
-        "table": start_table(scored, table, f"{checkpoint}/table", every and BACK_TO_BACK, table_format=table_format),
-        "console": start_console(messages, f"{checkpoint}/console", every, newest_scores),
-    }
+    to_table = start_table(scored, table, f"{checkpoint}/table", every and BACK_TO_BACK, table_format=table_format)
+    try:
+        return {"table": to_table, "console": start_console(messages, f"{checkpoint}/console", every, newest_scores)}
+    except Exception:
+        to_table.stop()
+        raise
 
 
 def start_screened_scoring(

@@ -5,7 +5,7 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import IllegalArgumentException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from creditgrove.jobs import serve
@@ -25,6 +25,7 @@ from creditgrove.streaming.scoring import (
     score_messages,
     start_deduplicated_scoring,
     start_delivery_scoring,
+    start_scoring,
     start_screened_scoring,
 )
 from creditgrove.streaming.sinks import start_batches, start_table
@@ -202,6 +203,12 @@ def test_the_service_prints_and_stores_until_either_sink_ends(spark, data, log,
     assert {path.name for path in Path(checkpoint).iterdir()} == {"console", "table"}
 
 
+def test_no_sink_is_left_running_if_the_other_cannot_start(spark, live, topic, checkpoint, out):
+    with pytest.raises(IllegalArgumentException):
+        start_scoring(topic.stream(), live, f"{out}/table", checkpoint, every="now and then")
+    assert not spark.streams.active
+
+
 def refuse(batch, batch_id):
     raise OSError("the disk is full")
 
