@@ -86,14 +86,17 @@ def _over_slices(
     carried: dict[str, Column],
 ) -> DataFrame:
     """Compute ``within`` per slice, and join on what is ``carried`` over from the ``edges`` of the other slices."""
-    sliced = with_slices(rows, key, order)
-    carry = sliced.where(F.col("_slice") > 0).groupBy(key, "_slice").agg(*edges).withColumns(carried)
+    sliced, is_large = slice_large_keys(rows, key, order)
+    carry = sliced.where(is_large).groupBy(key, "_slice").agg(*edges).withColumns(carried)
     joined = sliced.withColumns(within).join(F.broadcast(carry), [key, "_slice"], "left")
     return joined.select(*rows.columns, *within, *carried)
 
 
-def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: 0 for the rows of a small key; for a large key, a positive number that rises with the order."""
+def slice_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The rows with a ``_slice`` number, and the condition that a row's key is large.
+
+    The number is 0 throughout a small key, and rises with the order within a large one.
+    """
     total = max(rows.count(), 1)
     slices = min(max(SLICES_PER_TASK * shuffle_width(rows.sparkSession), total // ROWS_PER_SLICE), MAX_CUTS)
     position = F.struct(key, *order)
@@ -111,4 +114,4 @@ def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         middles = f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"
         middle = F.get(F.from_json(F.lit(middles), table.schema["cuts"].dataType, _MICROS), number)
         searched = searched.withColumn("_slice", 2 * number + F.when(middle <= position, 1).otherwise(0))
-    return computed_once(searched.withColumn("_slice", F.when(is_large, number + 1).otherwise(0)), ["_slice"])
+    return computed_once(searched.withColumn("_slice", F.when(is_large, number).otherwise(0)), ["_slice"]), is_large

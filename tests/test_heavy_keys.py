@@ -16,8 +16,8 @@ from creditgrove.operators.offsets import lost_offset_ranges
 from creditgrove.operators.ordering import (
     collapse_copies,
     expand_copies,
+    slice_large_keys,
     with_neighbours,
-    with_slices,
     with_totals_before,
 )
 from tests.support import column, physical_plan
@@ -49,9 +49,8 @@ def histories(rows):
 
 
 def test_a_heavy_key_is_cut_into_small_slices(spark, rows):
-    table = local_frame(spark, rows, SCHEMA)
-    sizes = column(with_slices(table, "key", ORDER).groupBy("key", "_slice").count(), "count")
-    assert max(sizes) < len(rows) / 10
+    sliced, _ = slice_large_keys(local_frame(spark, rows, SCHEMA), "key", ORDER)
+    assert max(column(sliced.groupBy("key", "_slice").count(), "count")) < len(rows) / 10
 
 
 def test_neighbours_are_found_across_slices(spark, rows):
