@@ -40,8 +40,8 @@ FROM credit_records
 
 FILL_CONSTANT = f"SELECT row_id, {each('coalesce(@, 0) AS @', [*FEATURES, LABEL])} FROM {_TRAINING_ROWS}"
 
-_MODE = """(SELECT '@' AS column_name, @::DOUBLE AS mode_number, count(@) AS mode_rows FROM clean
-    GROUP BY ALL ORDER BY mode_rows DESC, mode_number LIMIT 1)"""
+_MODE = """(SELECT '@' AS column_name, @::DOUBLE AS mode_number, count(@) AS mode_rows
+    FROM (SELECT @ FROM clean UNION ALL SELECT NULL) GROUP BY ALL ORDER BY mode_rows DESC, mode_number LIMIT 1)"""
 
 COLUMN_MODE = f"WITH clean AS MATERIALIZED {_TRAINING_ROWS} {stacked(_MODE, FEATURES)}"
 
