@@ -78,9 +78,14 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return mix(hashes)
 
 
-def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     """The sequences as an Arrow column of lists."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=nulls)
+
+
+def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Ranges of an array as an Arrow column of lists."""
+    return as_lists(values[ranges(starts, lengths)], offsets_of(lengths))
 
 
 def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

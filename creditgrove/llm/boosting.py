@@ -27,6 +27,10 @@ class BoostedTrees(NamedTuple):
     leaf_values: np.ndarray
     prior: float
 
+    @property
+    def is_trained(self) -> bool:
+        return len(self.features) > 0
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """Each row's probability of class 1. All rows descend all trees together, a level at a time."""
         trees, inner_nodes = self.features.shape

@@ -13,8 +13,8 @@ from creditgrove.llm.arrays import mix, owner_at, subdivide, window_minima
 from creditgrove.llm.documents import KEY, Columns, keyed_texts, keys_at, map_portions
 from creditgrove.llm.skew import with_group_totals
 from creditgrove.llm.spans import remove_spans
+from creditgrove.llm.storage import store
 from creditgrove.llm.texts import Texts, digests
-from creditgrove.sources.scratch import materialize
 
 # The gear hash is h = 2h + GEAR[byte]. In 16 bits, a byte has left the hash 16 steps later.
 GEAR = mix(np.arange(256)).astype(np.uint16)
@@ -45,7 +45,7 @@ def remove_repeated_chunks(docs: DataFrame, reach: int = 16, min_span_bytes: int
         return keys_at(batch, rows) | {"digest": digest, "start": cuts[:-1] - texts.offsets[rows], "size": np.diff(cuts)}
 
     chunks = map_portions(keyed_texts(docs), chunk, "digest long, doc long, variant int, start int, size int")
-    ranked = with_group_totals(materialize(chunks, "chunks"), "digest", first_doc=F.min("doc"))
+    ranked = with_group_totals(store(chunks, "chunks"), "digest", first_doc=F.min("doc"))
     repeats = ranked.where(F.col("doc") > F.col("first_doc"))
     spans = repeats.select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
     return remove_spans(docs, spans, min_bytes=min_span_bytes)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditgrove.llm.skew import with_group_totals
-from creditgrove.sources.scratch import materialize
+from creditgrove.llm.storage import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,4 +49,4 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _stored(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    return materialize(downward.where(F.col("node") != F.col("other")).distinct(), "links")
+    return store(downward.where(F.col("node") != F.col("other")).distinct(), "links")

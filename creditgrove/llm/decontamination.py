@@ -27,8 +27,8 @@ from creditgrove.llm.documents import (
     with_findings,
 )
 from creditgrove.llm.minimisers import winnow
+from creditgrove.llm.storage import store
 from creditgrove.llm.texts import Texts, byte_class
-from creditgrove.sources.scratch import materialize
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII. A to Z count as lower case.
 WORD_BYTES = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
@@ -185,4 +185,4 @@ def _block_overlaps(benchmark: DataFrame, window_words: int, block_bytes: int) -
 
 def _stored_hits(docs: DataFrame, overlap: Column) -> DataFrame:
     hits = with_fields(keyed_texts(docs), overlap).where(F.size("hit_words") > 0)
-    return materialize(hits.select(*KEY, *_LISTS).dropDuplicates(list(KEY)), "hits")
+    return store(hits.select(*KEY, *_LISTS).dropDuplicates(list(KEY)), "hits")

@@ -63,6 +63,13 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     return with_fields(joined, derive(F.col(name))).drop(name)
 
 
+def text_portions(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches with a bounded amount of ``text``. None of these is empty."""
+    for batch in batches:
+        for rows in portions(_extents(batch["text"]), portion_bytes):
+            yield batch[rows]
+
+
 def map_portions(
     df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
@@ -70,9 +77,7 @@ def map_portions(
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(_extents(batch["text"]), portion_bytes):
-                yield as_batch(compute(batch[rows]), types)
+        return (_as_batch(compute(portion), types) for portion in text_portions(batches, portion_bytes))
 
     return df.mapInArrow(over_portions, schema)
 
@@ -90,14 +95,14 @@ def portion_function(
     def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in portions(_extents(batch.field(0)), portion_bytes):
-                yield as_batch(compute(*batch[rows].flatten()), types).to_struct_array()
+                yield _as_batch(compute(*batch[rows].flatten()), types).to_struct_array()
 
     # The function is pure. Declaring it otherwise stops the optimiser from running it again for a filter on its result.
     function = F.arrow_udf(over_portions, struct).asNondeterministic()
     return lambda *arguments: function(F.struct(*(value.alias(f"_{place}") for place, value in enumerate(arguments))))
 
 
-def as_batch(columns: Columns, types: pa.Schema) -> pa.RecordBatch:
+def _as_batch(columns: Columns, types: pa.Schema) -> pa.RecordBatch:
     """The columns in the order and with the types of a schema."""
     return pa.record_batch({name: columns[name] for name in types.names}).cast(types)
 

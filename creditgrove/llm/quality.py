@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from creditgrove.llm.arrays import as_lists, from_lists
 from creditgrove.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from creditgrove.llm.documents import Columns, portion_function, with_fields
+from creditgrove.llm.storage import store
 from creditgrove.llm.text_statistics import text_statistics
 from creditgrove.llm.texts import Texts
-from creditgrove.sources.scratch import materialize
 
 ACCEPTED_FROM = 0.7
 
@@ -26,7 +26,7 @@ def fit_quality_model(
     labelled document, the model gives every text 0.5.
     """
     valid = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    present = materialize(valid.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
+    present = store(valid.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
     chosen = docs.select("doc_id", "text").join(F.broadcast(_at_most(present, max_training_rows)), "doc_id")
 
     def describe(texts: pa.Array) -> Columns:

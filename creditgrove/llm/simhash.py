@@ -12,10 +12,10 @@ from creditgrove.llm.arrays import as_lists, offsets_of, owners, ranges
 from creditgrove.llm.components import connected_components
 from creditgrove.llm.documents import KEY, NO_ID, document_key, portion_function, unused_name
 from creditgrove.llm.skew import look_up, with_group_totals
+from creditgrove.llm.storage import store
 from creditgrove.llm.texts import Texts
 from creditgrove.llm.vantage_trees import ShardTree, slice_metrics, spanning_links
 from creditgrove.session import shuffle_width
-from creditgrove.sources.scratch import materialize
 
 HASH_SEED = 42
 
@@ -104,13 +104,13 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         raise ValueError("a shingle needs at least one word, and the distance must be from 0 to 63 bits")
     simhash = portion_function(lambda texts: {"bits": simhashes(Texts.of(texts), shingle_words)}, "bits long")
     columns = {"doc_id": F.col("doc_id"), **document_key(), "fingerprint": simhash(F.col("text"))["bits"]}
-    rows = materialize(docs.select(*(value.alias(name) for name, value in columns.items())), "fingerprints")
+    rows = store(docs.select(*(value.alias(name) for name, value in columns.items())), "fingerprints")
 
     # Copies collapse here, before any shuffle, so the search and the graph see each fingerprint once.
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")), "distinct")
+    distinct = store(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")), "distinct")
     roots = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = with_group_totals(materialize(rooted, "rooted"), "root", leader=F.min("first"))
+    leaders = with_group_totals(store(rooted, "rooted"), "root", leader=F.min("first"))
     return look_up(rows, leaders.select("fingerprint", "leader"), "fingerprint")
 
 
