@@ -6,10 +6,20 @@ from pyspark.sql import functions as F
 
 from creditgrove.llm.chunk_dedup import remove_repeated_chunks
 from creditgrove.llm.decontamination import mark_contamination
+from creditgrove.llm.language_model import score_language_model
+from creditgrove.llm.line_templates import remove_template_lines
+from creditgrove.llm.pieces import encode_pieces
 from creditgrove.llm.quality import fit_quality_model, score_quality
 from creditgrove.llm.simhash import near_duplicate_groups
+from creditgrove.llm.suffix_dedup import remove_repeated_passages
+from creditgrove.llm.token_files import read_token_files, write_token_files
+from creditgrove.llm.tokenizing import tokenizer_file
+from creditgrove.sources.scratch import scratch_path
 from creditgrove.sources.tables import read_table
 
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the folder's tables."""
@@ -27,6 +37,13 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and return each document's place and checksum as they read back."""
+    folder = scratch_path(spark, "tokens")
+    write_token_files(table(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER), END_ID, word_by_word=True)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality under a model that has not seen the labels of the held-out quarter."""
     docs, held_out = table(spark, data_dir), in_fold(2, 4)
@@ -34,11 +51,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, and whether it decodes to the text."""
+    encoded = encode_pieces(table(spark, data_dir), tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
+
+
+def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents, and the lines that went."""
+    cleaned = remove_template_lines(table(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
 def chunk_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of content-defined chunks that an earlier one has, and the spans that went."""
     return remove_repeated_chunks(table(spark, data_dir).select("doc_id", "text"))
 
 
+def passage_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier one has, and the spans that went."""
+    return remove_repeated_passages(table(spark, data_dir).select("doc_id", "text"), min_words=50)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of the benchmark, and a digest of the items met."""
     marked = mark_contamination(table(spark, data_dir), table(spark, data_dir, "benchmark"), window_words=10)
@@ -51,3 +85,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all documents but a held-out tenth."""
+    scores = score_language_model(table(spark, data_dir), training=~in_fold(0, 10), order=3)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
