@@ -42,7 +42,8 @@ def remove_repeated_chunks(docs: DataFrame, reach: int = 16, min_span_bytes: int
         cuts = chunk_offsets(texts, reach)
         rows = owner_at(texts.offsets, cuts[:-1])
         digest = digests(Texts(texts.data, cuts).to_arrow()).view(np.int64)
-        return keys_at(batch, rows) | {"digest": digest, "start": cuts[:-1] - texts.offsets[rows], "size": np.diff(cuts)}
+        starts = cuts[:-1] - texts.offsets[rows]
+        return keys_at(batch, rows) | {"digest": digest, "start": starts, "size": np.diff(cuts)}
 
     chunks = map_portions(keyed_texts(docs), chunk, "digest long, doc long, variant int, start int, size int")
     ranked = with_group_totals(store(chunks, "chunks"), "digest", first_doc=F.min("doc"))

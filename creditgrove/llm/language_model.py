@@ -24,7 +24,9 @@ BLOCK_BYTES = 2**22
 BOUNDARY = digests(pa.array([b""]))[0]
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths binary, vocabulary binary, words binary"
-_SCORES = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_language_model(

@@ -42,7 +42,7 @@ class MinHash:
         return let(let(self._bin_minima(shingles), self._densified), self._packed)
 
     def likeness(self, left: Column, right: Column) -> Column:
-        """The estimated Jaccard similarity of the shingles behind two fingerprints, from 0 to 1. Null if one is null."""
+        """The estimated Jaccard similarity of the shingles behind two fingerprints, from 0 to 1, or null for null."""
         lowest_bits = F.lit(_signed(sum(1 << place for place in range(0, 64, self.bits))))
 
         def differing_bins(one: Column, other: Column) -> Column:

@@ -13,7 +13,9 @@ from creditgrove.llm.piece_model import PieceModel
 from creditgrove.llm.texts import Texts
 
 
-def encode_pieces(docs: DataFrame, model_path: str, alpha: float = 1.0, seed: int = 0, key: str = "doc_id") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, alpha: float = 1.0, seed: int = 0, key: str = "doc_id"
+) -> DataFrame:
     """Add each text's sampled ``piece_ids``, their number ``n_pieces``, and whether they decode to it: ``lossless``.
 
     A row's ids depend only on its text, its ``key`` and the ``seed``, so a rerun or a retried task repeats them, and

@@ -1,4 +1,4 @@
-"""What the queries that SQL can state return, in DuckDB's SQL. It is written for plainness, and tests compare with it."""
+"""What the queries that SQL can state return, in DuckDB's SQL. Tests compare the queries with it."""
 
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

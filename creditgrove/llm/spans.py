@@ -30,7 +30,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, in_words: bool = False, min_
         span_offsets = np.searchsorted(rows, np.arange(len(texts.offsets)))
         removed_before = offsets_of(ends - starts)[span_offsets]
         kept = Texts(np.delete(texts.codes, ranges(starts, ends - starts)).tobytes(), texts.offsets - removed_before)
-        places = pa.StructArray.from_arrays([starts - texts.offsets[rows], ends - texts.offsets[rows]], ["start", "end"])
+        origins = texts.offsets[rows]
+        places = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         return {
             "text": pc.if_else(column.is_valid(), kept.to_arrow(), None),
             "removed_spans": as_lists(places, span_offsets),

@@ -66,7 +66,8 @@ def _anchors(docs: DataFrame, min_words: int, head_words: int) -> DataFrame:
             "right": chosen.last_span + min_words - chosen.positions,
         }
 
-    return map_portions(keyed_texts(docs), choose, "head long, doc long, variant int, position int, left int, right int")
+    schema = "head long, doc long, variant int, position int, left int, right int"
+    return map_portions(keyed_texts(docs), choose, schema)
 
 
 def _with_words(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def _sparse_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats(batch, min_words) for batch in _whole_heads(batches))
 
-    return suffixes.drop("crowded").repartition("head").sortWithinPartitions("head", "suffix").mapInArrow(compare, _SPANS)
+    ordered = suffixes.drop("crowded").repartition("head").sortWithinPartitions("head", "suffix")
+    return ordered.mapInArrow(compare, _SPANS)
 
 
 def _dense_matches(suffixes: DataFrame, min_words: int) -> DataFrame:

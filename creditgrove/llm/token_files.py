@@ -63,8 +63,9 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
     order = F.asc_nulls_last("doc_id"), F.hash("text")
-    ordered = rows.repartitionByRange(max(-(-size // text_bytes_per_file), spark.sparkContext.defaultParallelism), *order)
-    written = ordered.sortWithinPartitions(*order).mapInArrow(write, "file string, documents long, tokens long")
+    tasks = max(-(-size // text_bytes_per_file), spark.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    written = ordered.mapInArrow(write, "file string, documents long, tokens long")
     # This window has one row for each task.
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     written.withColumn("start", start).write.parquet(f"{folder}/{MANIFEST}")

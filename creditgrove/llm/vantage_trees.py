@@ -41,7 +41,7 @@ class Split(NamedTuple):
 
 
 class ShardTree(NamedTuple):
-    """The top of a tree, whose leaves are shards. Node 0 is the root, and a node's two children are numbered in a row."""
+    """The top of a tree, whose leaves are shards. Node 0 is the root, and siblings are numbered in a row."""
 
     branches: dict[int, tuple[Split, int]]
 

@@ -17,7 +17,8 @@ from tests.llm.corpus import collected, documents, lower, odd_rows, prose, runs,
 from tests.support import physical_plan
 
 ITEMS = "item_id long, text string"
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "A,", "b", "b", "é"]), max_size=25).map(" ".join), min_size=1, max_size=5)
+WORDS = st.sampled_from(["a", "A,", "b", "b", "é"])
+TEXTS = st.lists(st.lists(WORDS, max_size=25).map(" ".join), min_size=1, max_size=5)
 
 
 def plain_overlap(text, items, window_words=10):

@@ -60,7 +60,8 @@ def sentence(seed):
 def test_scores_equal_brute_force(spark, order, block_bytes, fan_out):
     rows = [(number, sentence(number)) for number in range(120)] + odd_rows()
     expected = plain_scores(rows, lambda doc_id: doc_id is not None and doc_id % 5 != 0, order)
-    scores = score_language_model(documents(spark, rows), F.col("doc_id") % 5 != 0, order, SMOOTHING, block_bytes, fan_out)
+    training = F.col("doc_id") % 5 != 0
+    scores = score_language_model(documents(spark, rows), training, order, SMOOTHING, block_bytes, fan_out)
 
     assert_same_rows(scores, expected)
     held_out = [row for row in expected if not row["training"] and row["doc_id"] in range(120)]

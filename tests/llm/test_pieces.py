@@ -81,7 +81,8 @@ def test_a_corpus_round_trips_and_repeats_under_any_partitioning(spark, path, li
     assert all(library.decode(row.piece_ids) == row.text for row in encoded if row.text)
     assert len({tuple(row.piece_ids) for row in encoded if row.doc_id in range(20)}) == 20
     same_rows(encode_pieces(docs.coalesce(1), path).collect(), encoded)
-    same_rows(decode_pieces(encode_pieces(docs, path, seed=1).drop("text"), path).select("doc_id", "text").collect(), rows)
+    decoded = decode_pieces(encode_pieces(docs, path, seed=1).drop("text"), path)
+    same_rows(decoded.select("doc_id", "text").collect(), rows)
     assert encode_pieces(docs.where("doc_id = 3"), path, seed=1).first() not in encoded
 
 

@@ -70,7 +70,8 @@ def docs(spark):
 
 
 def test_odd_rows_and_labels(spark, docs):
-    labels = [*((number, number % 2) for number in range(100)), (1, 1), (3, None), (None, 1), (5, 7), (1000, 0), (9999, 1)]
+    labels = [(number, number % 2) for number in range(100)]
+    labels += [(1, 1), (3, None), (None, 1), (5, 7), (1000, 0), (9999, 1)]
     model = fit_quality_model(docs, local_frame(spark, labels, LABELS))
     scored = collected(score_quality(docs.withColumn("score", docs.text), model))
 
@@ -78,7 +79,8 @@ def test_odd_rows_and_labels(spark, docs):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     assert len({row.score for row in scored if not row.text}) == 1
     assert all(row.predicted == row.doc_id % 2 for row in scored if row.doc_id in range(200))
-    same_rows((row[:2] for row in collected(drop_low_quality(docs, model))), (row[:2] for row in scored if row.predicted))
+    kept = collected(drop_low_quality(docs, model))
+    same_rows((row[:2] for row in kept), (row[:2] for row in scored if row.predicted))
 
 
 def test_the_training_sample_is_bounded_and_independent_of_partitions(spark, docs, monkeypatch):

@@ -55,8 +55,8 @@ def outcomes(df):
 @pytest.fixture(scope="module")
 def rows():
     """A passage of 52 words in documents 0 to 149, one of 12 words in 200 to 219, and near copies from 300 on."""
-    shared = [(number, f"{prose(number, number % 40)} {prose('passage', 52)}\n{prose(-number, 30)}") for number in range(150)]
-    phrases = [(number, f"{prose(number, 60)} {prose('phrase', 12)} {prose(-number, 60)}") for number in range(200, 220)]
+    shared = [(n, f"{prose(n, n % 40)} {prose('passage', 52)}\n{prose(-n, 30)}") for n in range(150)]
+    phrases = [(n, f"{prose(n, 60)} {prose('phrase', 12)} {prose(-n, 60)}") for n in range(200, 220)]
     words = prose("original", 300).split()
     edited = [(300 + at, " \t".join([*words[:at], "changed", *words[at + 1 :]])) for at in range(0, 300, 37)]
     return shared + phrases + edited + odd_rows()
@@ -87,7 +87,8 @@ def test_repeated_chunks_equal_brute_force(spark, rows):
 
     found = outcomes(remove_repeated_chunks(documents(spark, rows)))
 
-    same_rows(found, (cut(row, list(whole_characters(row[1], own))) for row, own in zip(rows, later_spans(rows, chunks))))
+    expected = zip(rows, later_spans(rows, chunks))
+    same_rows(found, (cut(row, list(whole_characters(row[1], spans))) for row, spans in expected))
     assert {doc_id for doc_id, *_, removed in found if removed and doc_id in range(300)} == set(range(1, 150))
 
 

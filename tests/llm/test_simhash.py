@@ -66,7 +66,8 @@ def test_overlapping_shards_lose_no_link(points, max_distance, trees):
 
 def test_triangle_bounds_prune_most_pairs():
     points = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
-    sizes = np.array([len(shard) for _, shard in ShardTree.fit(points[:4000], slice_metrics(4, 3)[0], 24).route(points)])
+    top = ShardTree.fit(points[:4000], slice_metrics(4, 3)[0], 24)
+    sizes = np.array([len(shard) for _, shard in top.route(points)])
     assert (sizes**2).sum() < 0.05 * len(points) ** 2
     assert sizes.sum() < 6 * len(points)
 

@@ -80,7 +80,8 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch):
 @pytest.mark.parametrize(("name", "word_by_word"), [(WORD_BPE, True), (BYTE_BPE, False)])
 def test_a_corpus_reads_back_in_order_of_ids(spark, out, name, word_by_word):
     rows, folder = [*((number, prose(number, number)) for number in range(200)), *odd_rows()], f"{out}/token files"
-    write_token_files(documents(spark, rows), folder, tokenizer_path(name), 2, word_by_word, text_bytes_per_file=150_000)
+    docs = documents(spark, rows)
+    write_token_files(docs, folder, tokenizer_path(name), 2, word_by_word, text_bytes_per_file=150_000)
     assert len(list(Path(folder).glob("*.s8b"))) > 2
 
     Path(folder, "part-00000000-left-by-a-lost-task.s8b").write_bytes(b"half a file")
