@@ -22,13 +22,15 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def to_float(name: str) -> Column:
+def to_float(name: str, signed_nan: bool = False) -> Column:
     """Read a text column as a 32-bit float. Padding, an exponent, a type suffix, ``nan`` and ``inf`` are accepted.
 
-    Anything else, such as ``28_`` or ``1,250.00``, is null. The cast alone would also accept hexadecimal numbers and
-    a signed NaN; looking for their marks is four times as fast as matching every cell against a pattern.
+    Anything else, such as ``28_`` or ``1,250.00``, is null, and so are ``+NaN`` and ``-NaN`` unless ``signed_nan`` is
+    set. The cast alone would accept those and hexadecimal numbers; looking for their marks is four times as fast as
+    matching every cell against a pattern.
     """
-    unwanted = " OR ".join(f"contains(`{name}`, '{mark}')" for mark in ("x", "X", "+N", "-N"))
+    marks = ("x", "X") if signed_nan else ("x", "X", "+N", "-N")
+    unwanted = " OR ".join(f"contains(`{name}`, '{mark}')" for mark in marks)
     return F.expr(f"IF({unwanted}, NULL, try_cast(`{name}` AS float))")
 
 

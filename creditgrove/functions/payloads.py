@@ -9,11 +9,11 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from creditgrove.functions.evaluation import let
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_END_MARK = "_end_of_payload"
+_SEAL = "_seal"
 
-# A bare number with a fraction or an exponent after a field name. In valid JSON, a quote that follows a word
-# character always closes a string, so this never matches inside one.
-_BARE_DECIMAL = r'"(?<=\w")(\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
+# From where the last match ended: all text and whole strings up to the next bare number, and then that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
 
 
 def to_payload(fields: Mapping[str, str]) -> Column:
@@ -33,25 +33,39 @@ def payload_text(payload: Column) -> Column:
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
     """Parse text into a struct of the named top-level fields as strings; null unless it is exactly one JSON object.
 
-    Names are case-sensitive, the last of a repeated name counts, and a value that is no string becomes its JSON text.
+    Names are case-sensitive and the last of a repeated name counts. A value that is no string becomes its JSON text,
+    with numbers as they were spelled and without white space between its parts.
 
-    Two habits of ``from_json`` are worked around. It respells bare decimals (``1e2`` as ``100.0``), so they are
-    quoted first. It also stops after the first value, so the text is parsed as the head of a two-item array whose
-    end mark is only reached if nothing trails the object.
+    ``from_json`` stops after the first value, so the text is parsed as the middle of three items in an array. The other
+    two hold a digest of the text, which the text cannot contain: it can neither close that array nor open another.
+    ``from_json`` also respells numbers (``1e2`` as ``100.0``), so they pass through it as strings between such digests.
     """
-    item = StructType([StructField(name, StringType()) for name in (*fields, _END_MARK)])
+    names = list(fields)
+    item = StructType([StructField(name, StringType()) for name in (*names, _SEAL)])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("fault", StringType())])
-    wrapped = F.concat(F.lit('{"items":['), _quote_decimals(text), F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
-    def only_object(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
-        return F.when(intact, F.get(items, 0))
+    def parse(payload: Column) -> Column:
+        seal, is_plain = payload["seal"], payload["is_plain"]
+        as_string = F.concat(F.lit('$1"'), seal, F.lit("<$2>"), seal, F.lit('"'))
+        wrappers = F.concat(F.lit('"?'), seal, F.lit("<|>"), seal, F.lit('"?'))
+        quoted = F.regexp_replace(payload["text"], F.lit(_UP_TO_NUMBER + _NUMBER), as_string)
+        body = F.when(is_plain, payload["text"]).otherwise(quoted)
+        guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), body, F.lit(","), guard, F.lit("]}"))
 
-    return let(F.from_json(wrapped, envelope, _STRICT_JSON), only_object)
+        def only_object(parsed: Column) -> Column:
+            before, found, after = (F.get(parsed["items"], place) for place in range(3))
+            intact = parsed["fault"].isNull() & (before[_SEAL] == seal) & (after[_SEAL] == seal) & found.isNotNull()
+            nothing = F.lit("")
+            unquoted = F.struct(*(F.regexp_replace(found[name], wrappers, nothing).alias(name) for name in names))
+            return F.when(intact, F.when(is_plain, found.dropFields(_SEAL)).otherwise(unquoted))
 
+        return let(F.from_json(wrapped, envelope, _STRICT_JSON), only_object)
 
-def _quote_decimals(text: Column) -> Column:
-    # The pattern costs as much as parsing, so it is skipped for the usual payload, in which every colon opens a string.
-    other_colons = F.replace(F.replace(text, F.lit(': "')), F.lit(':"')).contains(":")
-    return F.when(other_colons, F.regexp_replace(text, _BARE_DECIMAL, '"$1"$2"')).otherwise(text)
+    return let(let(text, _examine), parse)
+
+
+def _examine(text: Column) -> Column:
+    # Looking for numbers costs as much as parsing, so it is skipped for the usual payload: every colon opens a string.
+    is_plain = ~F.replace(F.replace(text, F.lit(': "')), F.lit(':"')).contains(":")
+    return F.struct(text.alias("text"), F.left(F.sha2(text, 256), F.lit(32)).alias("seal"), is_plain.alias("is_plain"))

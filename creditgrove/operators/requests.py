@@ -8,8 +8,6 @@ from creditgrove.functions.payloads import parse_object, payload_text, to_payloa
 from creditgrove.operators.columns import computed_once, fill_numeric, require_columns
 from creditgrove.schema import FEATURE_TYPES, FEATURES, WIRE_NAMES
 
-READINGS = {"float": to_float, "int": to_int}
-
 
 def to_messages(requests: DataFrame) -> DataFrame:
     """One keyless message per request, as binary ``key`` and ``value``. Cells travel unchanged, as text."""
@@ -30,10 +28,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", "_fields IS NOT NULL AS sound", *fields).drop("_fields")
 
 
-def read_features(requests: DataFrame) -> DataFrame:
+def read_features(requests: DataFrame, signed_nan: bool = False) -> DataFrame:
     """Read the text of each feature as a float or an int. What is unreadable becomes null."""
     require_columns(requests, FEATURES, "the request table")
-    return requests.withColumns({name: READINGS[kind](name) for name, kind in FEATURE_TYPES.items()})
+    return requests.withColumns(
+        {name: to_int(name) if kind == "int" else to_float(name, signed_nan) for name, kind in FEATURE_TYPES.items()}
+    )
 
 
 def zero_fill(requests: DataFrame) -> DataFrame:

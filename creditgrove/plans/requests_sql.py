@@ -1,14 +1,15 @@
 """What the exact queries of ``requests`` return, in DuckDB's SQL."""
 
-from creditgrove.plans.common_sql import SCORES, SERVED_REQUESTS, each, scoring, typed
+from creditgrove.plans.common_sql import PAD, SCORES, SERVED_REQUESTS, each, scoring, typed
 from creditgrove.schema import FEATURES, WIRE_NAMES
 
 _NULLS = each("(@ IS NULL)::INTEGER", FEATURES, " + ")
+_NAN_UNSIGNED = each(f"if(regexp_full_match(@, '{PAD}[+-]NaN{PAD}'), 'NaN', @) AS @", FEATURES)
 _FIELDS = ", ".join(f"'{field}', coalesce({name}, '')" for name, field in WIRE_NAMES.items())
 
 LENIENT_NUMBER_CAST = f"""
 SELECT request_id, {each("@", FEATURES)}, {_NULLS} - empty_cells AS unreadable_cells
-FROM {typed(f"(SELECT *, {_NULLS} AS empty_cells FROM score_requests)")}
+FROM {typed(f"(SELECT * REPLACE ({_NAN_UNSIGNED}), {_NULLS} AS empty_cells FROM score_requests)")}
 """
 
 BATCH_SCORE_REQUESTS = f"""

@@ -119,11 +119,16 @@ def test_only_a_single_json_object_is_sound(any_dialect):
         b'{"a": "1", "a": "2", "b": "3", "b": null}': ("2", None),
         b'{"a": 1e2, "b" :12345678.50}': ("1e2", "12345678.50"),
         b'{"a": true, "b": -7}': ("true", "-7"),
+        b'{"a":{"k":1.5}, "b":-0}': ('{"k":1.5}', "-0"),
+        b'{"a": [1e2, "3", {"k": -0.50}], "b": "<1>"}': ('[1e2,"3",{"k":-0.50}]', "<1>"),
+        b'{"a": "1", "c": ' + b"9" * 1500 + b', "d": "' + b'\\"' * 20_000 + b'"}': ("1", None),
         b'{"a": ": 1.5,", "b": "x\\": 2.5}"}': (": 1.5,", 'x": 2.5}'),
     }
     unsound = [None, b"", b"42", b"null", b'"a"', b'[{"a": "1"}]', b'{"a": "1"', b'{"a": "1"} x', b'{"a": "1"}]}']
     unsound += [b"{}{}", b"{},{}", b"{'a': 1}", b'{"a": NaN}', b'{"a": 01.5}', b'{"a": 1,}', b'{"a": "\xff"}']
     unsound += [b'{"a": "\\q, "b": "1"}', b'{"a": "tab\there"}']
+    unsound += [b'{"a":"1"}],"items":[{"a":"2"}', b'{"a":"1"}],"items":[{"_seal":""},{"a":"2"}']
+    unsound += [b'{"a":"1"},{"_end_of_payload":""}]}', b'{"a":"1"},{"_seal":""}]}']
     fields |= dict.fromkeys(unsound)
 
     parsed = evaluate(any_dialect, parse_object(payload_text(F.col("x")), ["a", "b"]), fields, "binary")
