@@ -14,14 +14,10 @@ from creditgrove.execution import local_frame
 from creditgrove.functions.numbers import double_sql, doubles, present_value
 from creditgrove.operators.columns import computed_once, name_of_slot, numeric_columns, with_parameters
 from creditgrove.operators.quantiles import QuantileSearch, complete, quantiles, refine
-from creditgrove.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.75)
 FENCE_FACTOR = 1.5
 
-# The quartiles of a sample of this size miss their true rank with a standard error of 0.02%.
-REHEARSAL_ROWS = 5_000_000
-
 
 @dataclass(frozen=True)
 class Fence:
@@ -93,21 +89,11 @@ def sequential_fences(
     Taking the columns in turn would cost at least one scan each. Instead every pass works on all open columns, each
     over the rows that pass the current guesses for the fences before it. A column is settled once its quartiles are
     found under guesses that proved right. Moving a fence a little affects few rows, so a handful of passes suffice.
-
-    On a large table the first guesses come from a sample. They are checked against all rows like any others, and
-    with a ``relative_error`` that usually takes a single pass.
     """
-    values, fences = df.select(*names), _open_fences(names)
-    if (total := values.count()) > 10 * REHEARSAL_ROWS:
-        fences = _settle(materialize(values.sample(REHEARSAL_ROWS / total, seed=0), "rehearsal"), fences, 0.0, factor)
-    return _settle(values, fences, relative_error, factor)
-
-
-def _settle(df: DataFrame, guesses: Sequence[Fence], relative_error: float, factor: float) -> list[Fence]:
-    fences, settled = list(guesses), 0
-    searches = {fence.column: QuantileSearch(QUARTILES, relative_error, fence.quartiles) for fence in fences}
+    values, fences, settled = df.select(*names), _open_fences(names), 0
+    searches = {name: QuantileSearch(QUARTILES, relative_error) for name in names}
     while settled < len(fences):
-        refine(_with_fences_passed(df, fences, _settled=settled), searches, "_slot BETWEEN _settled AND _passed")
+        refine(_with_fences_passed(values, fences, _settled=settled), searches, ("int(_settled)", "_passed"))
         assumptions_hold = True
         for place, assumed in enumerate(fences[settled:], start=settled):
             search = searches[assumed.column]
@@ -158,19 +144,14 @@ def rejected_rows(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
 
     The reason is ``missing``, ``low`` or ``high``.
     """
-    names = [fence.column for fence in fences]
-    failed = _with_fences_passed(computed_once(df, names), fences).where(F.col("_passed") < len(fences))
-    value = F.get(F.array(*map(present_value, names)), "_passed").alias("measure_value")
-    lower = F.get(doubles(fence.limits[0] for fence in fences), "_passed")
-    reason = F.when(F.isnull("measure_value"), "missing").when(F.col("measure_value") < lower, "low").otherwise("high")
-    return failed.select("*", name_of_slot(names, "_passed"), value).withColumn("reason", reason).drop("_passed")
+    return _with_verdicts(df, fences).where(F.col("_passed") < len(fences)).drop("_passed")
 
 
 def fence_funnel(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """One row per fence, in order: its limits, the rows that reach it, and how many it stops for each reason."""
-    losses = rejected_rows(df, fences).groupBy("column_name", "reason").count().collect()
-    lost = {(name, reason): count for name, reason, count in losses}
-    steps, rows_in = [], df.count()
+    verdicts = _with_verdicts(df, fences).groupBy("column_name", "reason").count().collect()
+    lost = {(name, reason): count for name, reason, count in verdicts}
+    steps, rows_in = [], sum(lost.values())
     for step_no, fence in enumerate(fences, start=1):
         stopped = [lost.get((fence.column, reason), 0) for reason in ("missing", "low", "high")]
         rows_out = rows_in - sum(stopped)
@@ -184,6 +165,16 @@ def fence_funnel(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     )
 
 
+def _with_verdicts(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
+    """Add the columns of ``rejected_rows`` to all rows. One that passes every fence has no ``column_name``."""
+    names = [fence.column for fence in fences]
+    checked = _with_fences_passed(computed_once(df, names), fences)
+    value = F.get(F.array(*map(present_value, names)), "_passed").alias("measure_value")
+    lower = F.get(doubles(fence.limits[0] for fence in fences), "_passed")
+    reason = F.when(F.isnull("measure_value"), "missing").when(F.col("measure_value") < lower, "low").otherwise("high")
+    return checked.select("*", name_of_slot(names, "_passed"), value).withColumn("reason", reason)
+
+
 def _with_fences_passed(df: DataFrame, fences: Sequence[Fence], **parameters: float) -> DataFrame:
     """Add ``_passed``: how many fences a row passes before the first one that stops it."""
     limits, stops = {}, []

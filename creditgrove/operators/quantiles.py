@@ -38,12 +38,10 @@ class QuantileSearch:
         found: Whether the guesses were right for the rows of the last pass.
     """
 
-    def __init__(
-        self, probabilities: Sequence[float], relative_error: float = 0.0, guesses: list[float] | None = None
-    ) -> None:
+    def __init__(self, probabilities: Sequence[float], relative_error: float = 0.0) -> None:
         self.probabilities = [Fraction(p).limit_denominator(10**9) for p in probabilities]
         self.relative_error = relative_error
-        self.values = guesses
+        self.values: list[float] | None = None
         self.count = 0
         self.found = False
         self._passes = 0
@@ -87,16 +85,20 @@ class QuantileSearch:
         self.values = values
 
 
-def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], counts_if: str = "true") -> None:
+def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], slots: tuple[str, str] | None = None) -> None:
     """Advance the searches, which are keyed by column name and share their probabilities, by one pass.
 
-    ``counts_if`` is a SQL condition under which a value counts. It may use the row's columns and the ``_slot``, which
-    is the place of the value's column among the searches.
+    ``slots`` are SQL expressions for the first and the last search, counted from 0, to which a row gives its value.
     """
-    cells = df.select("*", F.posexplode(F.array(*map(present_value, searches))).alias("_slot", "_value"))
+    values, first = F.array(*map(present_value, searches)), F.lit(0)
+    if slots:
+        first, last = map(F.expr, slots)
+        values = F.slice(values, first + 1, F.greatest(last - first + 1, F.lit(0)))
+    exploded = df.select("*", F.posexplode(values).alias("_place", "_value"))
+    cells = exploded.withColumn("_slot", first + F.col("_place"))
     distance = F.col("_value") - F.col("_pivot")
     buckets = (
-        cells.where(f"_value IS NOT NULL AND {counts_if}")
+        cells.where("_value IS NOT NULL")
         .withColumn("_pivot", _nearest_pivot([search.pivots() for search in searches.values()]))
         .groupBy("_slot", "_pivot", F.signum(distance), F.floor(F.ln(F.abs(distance)) * BUCKETS_PER_FOLD))
         .agg(F.min("_value").alias("low"), F.max("_value").alias("high"), F.count("*").alias("count"))
@@ -104,9 +106,9 @@ def refine(df: DataFrame, searches: Mapping[str, QuantileSearch], counts_if: str
         .toArrow()
         .sort_by("low")
     )
-    slots, lows, highs, counts = (column.to_numpy() for column in buckets.columns)
+    bucket_slots, lows, highs, counts = (column.to_numpy() for column in buckets.columns)
     for slot, search in enumerate(searches.values()):
-        own = slots == slot
+        own = bucket_slots == slot
         search.update(lows[own], highs[own], counts[own])
 
 

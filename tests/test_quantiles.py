@@ -59,13 +59,8 @@ def test_approximate_quantiles_keep_their_bound_whatever_the_partitioning(spark)
     assert all(rank_error(values, value, p) <= 0.001 * len(values) + 1 for value, p in zip(found[0], [0.25, 0.75]))
 
 
-@pytest.mark.parametrize(
-    ("relative_error", "rehearsal_rows", "most_passes"),
-    [(0.0, 10_000, 11), (0.01, 10_000, 11), (0.0, 900, 11), (0.07, 900, 2)],
-)
-def test_each_sequential_fence_comes_from_the_survivors_so_far(
-    spark, monkeypatch, relative_error, rehearsal_rows, most_passes
-):
+@pytest.mark.parametrize(("relative_error", "most_passes"), [(0.0, 11), (0.01, 11)])
+def test_each_sequential_fence_comes_from_the_survivors_so_far(spark, monkeypatch, relative_error, most_passes):
     rows, names = correlated_rows(10_000, 12), [f"c{place}" for place in range(12)]
     table, passes = local_frame(spark, rows, ", ".join(f"{name} double" for name in names)), []
 
@@ -74,7 +69,6 @@ def test_each_sequential_fence_comes_from_the_survivors_so_far(
         refine(df, *args)
 
     monkeypatch.setattr(outliers, "refine", counting_refine)
-    monkeypatch.setattr(outliers, "REHEARSAL_ROWS", rehearsal_rows)
     fences = sequential_fences(table, names, relative_error)
 
     assert 1 <= passes.count(len(rows)) <= most_passes
