@@ -1,5 +1,7 @@
 """Jobs on the raw export: preparing the training file, exporting it without identities, and setting rows apart."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,18 @@ def prepare_training_file(
     codes: CodeBook = STANDARD_CODES,
     *,
     reading: CsvReading = BACKSLASH_CSV,
+    extra_types: Mapping[str, str] | None = None,
     rules_path: str | None = None,
 ) -> DataFrame:
     """Clean the raw CSV export at ``source``, overwrite the CSV folder ``target`` and return what was written.
 
     Of the identifying and unused columns only the record id is kept, and it is null where it is no whole number.
-    With a ``rules_path``, the learned rules are saved there for cleaning later deliveries.
+    Columns beyond the usual ones are cleaned after them, as text unless ``extra_types`` says otherwise. With a
+    ``rules_path``, the learned rules are saved there for cleaning later deliveries.
     """
-    records = read_csv_by_name(spark, source, RECORD_TYPES, reading, id_column="record_id")
-    prepared, rules = clean_records(records, options, codes)
+    records = read_csv_by_name(spark, source, RECORD_TYPES | dict(extra_types or {}), reading, id_column="record_id")
+    in_order = (name for name in dict.fromkeys([*RECORD_TYPES, *records.columns]) if name in records.columns)
+    prepared, rules = clean_records(records.select(*in_order), options, codes)
     if rules_path:
         rules.save(spark, rules_path)
     write_csv(prepared, target)

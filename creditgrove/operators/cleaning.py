@@ -1,25 +1,79 @@
-"""Cleaning raw credit records for training: fill gaps, read numbers, drop outliers, repair and encode categories.
+"""Cleaning a raw table for training: fill gaps, read numbers, drop outliers, repair and encode categories.
 
 Only a few values depend on the whole table: the modes, the fences and the donors. ``clean_records`` finds them and
 returns them as ``CleaningRules``, which can then clean later records row by row, without a shuffle.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditgrove.operators.columns import computed_once, require_columns
-from creditgrove.operators.encoding import STANDARD_CODES, CodeBook, encode_records, read_measures
+from creditgrove.functions.categories import replace_where
+from creditgrove.functions.durations import duration_months
+from creditgrove.functions.numbers import to_float
+from creditgrove.operators.columns import computed_once, numeric_columns, require_columns
+from creditgrove.operators.encoding import STANDARD_CODES, CodeBook, read_measures
 from creditgrove.operators.modes import Mode, fill_gaps, find_modes
 from creditgrove.operators.outliers import Fence, independent_fences, keep_within, sequential_fences
-from creditgrove.operators.repair import find_donors, repaired_categories
-from creditgrove.schema import MEASURES, MODEL_COLUMNS, TEXT_MEASURES
+from creditgrove.operators.repair import last_value
+from creditgrove.schema import MODEL_COLUMNS, OCCUPATION_PLACEHOLDER, TEXT_MEASURES, UNMODELLED_COLUMNS
 from creditgrove.sources import files
 from creditgrove.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """What is special about some columns of a table. All others are filled, and fenced if they are numbers.
+
+    Attributes:
+        keys: Columns that identify a row. They are neither filled nor fenced.
+        drop: Columns to remove. Those that the table lacks are ignored.
+        required: Further columns that the table has to have.
+        text_numbers: Text columns to read as floats.
+        placeholders: For some columns, the text that a donor replaces.
+        closed_lists: Columns in which a donor replaces every value that has no code.
+        donor_order: A donor is the last value in the order of these columns and then the keys.
+        encoded: Columns that give way to a ``<name>_numeric`` at the end of the table, in this order.
+        durations: Those of them that are spans of time, which become months. The others get their codes.
+        labels: Columns that ``real_modes`` leaves unfilled.
+    """
+
+    keys: tuple[str, ...] = ()
+    drop: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    text_numbers: tuple[str, ...] = ()
+    placeholders: Mapping[str, str] = field(default_factory=dict)
+    closed_lists: tuple[str, ...] = ()
+    donor_order: tuple[str, ...] = ()
+    encoded: tuple[str, ...] = ()
+    durations: tuple[str, ...] = ()
+    labels: tuple[str, ...] = ()
+
+    def needs_repair(self, codes: CodeBook) -> dict[str, Column]:
+        """For each column that is repaired, whether a row's value is one to replace."""
+        placeholders = {name: F.col(name) == text for name, text in self.placeholders.items()}
+        return placeholders | {name: F.col(name).isNotNull() & ~codes.is_listed(name) for name in self.closed_lists}
+
+
+CREDIT_RECORDS = TableSpec(
+    keys=("record_id",),
+    drop=tuple(name for name in UNMODELLED_COLUMNS if name != "record_id"),
+    required=MODEL_COLUMNS,
+    text_numbers=TEXT_MEASURES,
+    placeholders={"occupation": OCCUPATION_PLACEHOLDER},
+    closed_lists=("payment_behaviour",),
+    donor_order=("age",),
+    encoded=("occupation", "credit_history_age", "payment_of_min_amount", "payment_behaviour", "credit_score"),
+    durations=("credit_history_age",),
+    labels=("credit_score",),
+)
+
+
 @dataclass(frozen=True)
 class CleaningOptions:
     """How to clean. The defaults give the data that the models in use were trained on; each flag corrects a flaw.
@@ -32,7 +86,7 @@ class CleaningOptions:
         full_history_months: Read the credit history by unit word, which keeps the months after an ``and``.
     """
 
-    relative_error: float = 0.001
+    relative_error: float = 0.01
     real_modes: bool = False
     order_free_fences: bool = False
     valid_donors: bool = False
@@ -48,16 +102,22 @@ CORRECTED = CleaningOptions(0.0, real_modes=True, order_free_fences=True, valid_
 class CleaningRules:
     """Everything that cleaning learned from a table."""
 
+    spec: TableSpec
     options: CleaningOptions
     codes: CodeBook
+    columns: Sequence[str]
     modes: Mapping[str, Mode]
     fences: Sequence[Fence]
     donors: Mapping[str, str | None]
 
-    def apply(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-        """The raw records that pass the fences, as the columns to keep, the 20 features and the label."""
-        measured = computed_once(_fill_and_read(records, self.modes, self.options), TEXT_MEASURES)
-        return self.filter_and_encode(measured, keep)
+    def apply(self, records: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """The raw records that pass the fences, as the columns to keep (by default the keys) and the cleaned ones."""
+        numbers = self.spec.text_numbers
+        if self.options.real_modes:
+            measured = fill_gaps(read_measures(records, numbers), self.modes)
+        else:
+            measured = read_measures(fill_gaps(records, self.modes), numbers)
+        return self.filter_and_encode(computed_once(measured, numbers) if numbers else measured, keep)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the rules to a JSON file."""
@@ -67,41 +127,79 @@ class CleaningRules:
     def load(cls, spark: SparkSession, path: str) -> "CleaningRules":
         """Read rules that ``save`` wrote."""
         saved = json.loads(files.read_text(spark, path))
-        options, codes = CleaningOptions(**saved["options"]), CodeBook(**saved["codes"])
-        return cls(options, codes, saved["modes"], [Fence(**fence) for fence in saved["fences"]], saved["donors"])
-
-    def filter_and_encode(self, measured: DataFrame, keep: Sequence[str]) -> DataFrame:
+        spec = {name: tuple(value) if isinstance(value, list) else value for name, value in saved["spec"].items()}
+        parts = {
+            "spec": TableSpec(**spec),
+            "options": CleaningOptions(**saved["options"]),
+            "codes": CodeBook(**saved["codes"]),
+            "fences": [Fence(**fence) for fence in saved["fences"]],
+        }
+        return cls(**saved | parts)
+
+    def filter_and_encode(self, measured: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """The part of ``apply`` that remains for records which are filled and whose measures are numbers."""
-        repaired = keep_within(measured, self.fences).withColumns(repaired_categories(self.codes, self.donors))
-        return encode_records(repaired, self.codes, keep, positional=not self.options.full_history_months)
+        faults = self.spec.needs_repair(self.codes)
+        repairs = {name: replace_where(F.col(name), is_bad, self.donors[name]) for name, is_bad in faults.items()}
+        repaired = keep_within(measured, self.fences).withColumns(repairs)
+        unencoded = (name for name in self.columns if name not in self.spec.encoded)
+        return repaired.select(*(keep or self.spec.keys), *unencoded, *map(self._encode, self.spec.encoded))
+
+    def _encode(self, name: str) -> Column:
+        if name not in self.spec.durations:
+            return self.codes.encode(name)
+        return duration_months(F.col(name), positional=not self.options.full_history_months).alias(f"{name}_numeric")
 
 
 def clean_records(
-    records: DataFrame, options: CleaningOptions = DEFAULT, codes: CodeBook = STANDARD_CODES
+    records: DataFrame,
+    options: CleaningOptions = DEFAULT,
+    codes: CodeBook = STANDARD_CODES,
+    spec: TableSpec = CREDIT_RECORDS,
 ) -> tuple[DataFrame, CleaningRules]:
     """Clean raw records by the rules that they themselves give. Returns the prepared rows and those rules.
 
-    The raw records are read twice: for the modes, and to store a filled, typed and columnar copy. The search for
-    the fences, the donors and the result all read that copy.
+    Numeric columns are fenced in table order. The raw records are read once, into a columnar copy that has each text
+    number's reading beside it. The searches for modes, fences and donors and the result all read that copy.
     """
-    require_columns(records, ("record_id", *MODEL_COLUMNS), "the record table")
-    modelled = records.select("record_id", *MODEL_COLUMNS)
-    modes = _learn_modes(modelled, options)
-    measured = materialize(_fill_and_read(modelled, modes, options), "measured")
-    find_fences = independent_fences if options.order_free_fences else sequential_fences
-    fences = find_fences(measured, MEASURES, options.relative_error)
-    donors = find_donors(keep_within(measured, fences), codes, listed_only=options.valid_donors)
-    rules = CleaningRules(options, codes, modes, fences, donors)
-    return rules.filter_and_encode(measured, ["record_id"]), rules
-
+    named = chain(spec.keys, spec.required, spec.text_numbers, spec.donor_order, spec.needs_repair(codes), spec.encoded)
+    require_columns(records, dict.fromkeys(named), "the record table")
+    table = records.drop(*spec.drop)
+    columns = [name for name in table.columns if name not in spec.keys]
+    measured, modes = _measure(table, columns, spec, options.real_modes)
 
-def _learn_modes(records: DataFrame, options: CleaningOptions) -> dict[str, Mode]:
-    if not options.real_modes:
-        return find_modes(records, MODEL_COLUMNS)
-    names = [name for name in MODEL_COLUMNS if name != "credit_score"]
-    return find_modes(read_measures(records), names, null_competes=False)
-
-
-def _fill_and_read(records: DataFrame, modes: Mapping[str, Mode], options: CleaningOptions) -> DataFrame:
-    """By default filling comes before reading, so unreadable text remains a gap."""
-    return fill_gaps(read_measures(records), modes) if options.real_modes else read_measures(fill_gaps(records, modes))
+    find_fences = independent_fences if options.order_free_fences else sequential_fences
+    numeric = numeric_columns(measured.select(*columns))
+    fences = find_fences(measured, numeric, options.relative_error)
+    donors = _find_donors(keep_within(measured, fences), spec, codes, options.valid_donors)
+    rules = CleaningRules(spec, options, codes, columns, modes, fences, donors)
+    return rules.filter_and_encode(measured), rules
+
+
+def _measure(
+    table: DataFrame, columns: Sequence[str], spec: TableSpec, real_modes: bool
+) -> tuple[DataFrame, dict[str, Mode]]:
+    """The table filled and with its text numbers read, and the modes that it was filled with."""
+    # Unreadable text is stored as NaN, so that the reading alone tells it from a gap. Neither passes a fence.
+    readings, unreadable = {name: f"_{name}_read" for name in spec.text_numbers}, F.lit(math.nan).cast("float")
+    read = {own: F.when(F.isnotnull(name), F.coalesce(to_float(name), unreadable)) for name, own in readings.items()}
+    stored = materialize(table.withColumns(read), "records")
+    typed = stored.drop(*readings).withColumnsRenamed({own: name for name, own in readings.items()})
+    if real_modes:
+        modes = find_modes(typed, [name for name in columns if name not in spec.labels], null_competes=False)
+        return fill_gaps(typed, modes), modes
+
+    modes = find_modes(stored, columns)
+    fillers = {readings[name]: F.lit(mode) for name, mode in modes.items() if name in readings}
+    filled = {name: F.coalesce(name, to_float(own)) for name, own in readings.items() if own in fillers}
+    others = {name: mode for name, mode in modes.items() if name not in readings}
+    return fill_gaps(typed.withColumns(fillers).withColumns(filled).drop(*fillers), others), modes
+
+
+def _find_donors(survivors: DataFrame, spec: TableSpec, codes: CodeBook, valid_only: bool) -> dict[str, str | None]:
+    def candidate(name: str, is_bad: Column) -> Column:
+        is_valid = codes.is_listed(name) if name in codes.codes else ~is_bad
+        return F.when(is_valid, F.col(name)) if valid_only else F.col(name)
+
+    order, faults = [*spec.donor_order, *spec.keys], spec.needs_repair(codes)
+    donors = [last_value(candidate(name, is_bad), order).alias(name) for name, is_bad in faults.items()]
+    return survivors.agg(*donors).first().asDict() if donors else {}

@@ -41,7 +41,7 @@ class CodeBook:
 
     def encode(self, column: str) -> Column:
         """The column's code, named ``<column>_numeric``."""
-        return lookup(F.col(column), self.codes[column], UNLISTED_CODES[column]).alias(f"{column}_numeric")
+        return lookup(F.col(column), self.codes[column], UNLISTED_CODES.get(column, 0)).alias(f"{column}_numeric")
 
 
 STANDARD_CODES = CodeBook(
@@ -49,9 +49,9 @@ STANDARD_CODES = CodeBook(
 )
 
 
-def read_measures(records: DataFrame) -> DataFrame:
+def read_measures(records: DataFrame, names: Sequence[str] = TEXT_MEASURES) -> DataFrame:
     """Read the measures that arrive as text as floats."""
-    return records.withColumns({name: to_float(name) for name in TEXT_MEASURES})
+    return records.withColumns({name: to_float(name) for name in names})
 
 
 def encode_records(measured: DataFrame, codes: CodeBook, keep: Sequence[str], positional: bool = True) -> DataFrame:

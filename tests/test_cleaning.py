@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,15 +16,16 @@ from creditgrove.jobs.prepare import (
     quarantine_faulty_records,
     quarantine_outliers,
 )
-from creditgrove.operators.cleaning import EXACT, CleaningRules, clean_records
+from creditgrove.operators.cleaning import EXACT, CleaningRules, TableSpec, clean_records
 from creditgrove.operators.encoding import STANDARD_CODES, CodeBook
 from creditgrove.operators.modes import impute_mode
 from creditgrove.operators.quality import split_by_faults
 from creditgrove.operators.repair import donor_order, find_donors, last_value, repair_domain, repair_sentinel
+from creditgrove.plans import common_sql
 from creditgrove.plans.preparation import prepare_training_table
 from creditgrove.schema import LABEL, MEASURES, MODEL_COLUMNS, RECORD_TYPES
 from creditgrove.sources.csv_files import LOSSLESS, write_csv
-from tests.support import assert_same_rows, column, physical_plan
+from tests.support import assert_same_rows, column, physical_plan, rank_error, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -133,12 +135,50 @@ def test_an_export_may_have_text_ids_and_its_columns_in_any_order(spark, records
     assert_same_rows(prepared.select(*MEASURES, LABEL), cleaned[0].select(*MEASURES, LABEL))
 
 
-def test_approximate_quartiles_keep_nearly_the_same_rows(spark, odd_dir, cleaned):
-    approximate, exact = (
-        set(rows.drop("occupation_numeric", "payment_behaviour_numeric").collect())
-        for rows in (prepare_training_table(spark, odd_dir), cleaned[0])
+def test_nothing_but_the_rank_of_the_quartiles_is_approximate(spark, odd_dir, records):
+    fences = clean_records(records)[1].fences
+    with_records = f"WITH records AS MATERIALIZED {common_sql.RECORDS}"
+    filled = common_sql.measured(common_sql.filled("records", "records"))
+
+    assert [fence.column for fence in fences] == list(MEASURES)
+    rows = run_sql(odd_dir, f"{with_records} FROM {filled}")
+    for fence in fences:
+        rows = [row for row in rows if row[fence.column] is not None]
+        values, reach = [row[fence.column] for row in rows], 1.5 * (fence.q3 - fence.q1)
+        assert max(rank_error(values, fence.q1, 0.25), rank_error(values, fence.q3, 0.75)) <= 0.01 * len(values) + 1
+        rows = [row for row in rows if fence.q1 - reach <= row[fence.column] <= fence.q3 + reach]
+
+    survivors = f"survivors AS MATERIALIZED (FROM {filled} WHERE record_id IN {[row['record_id'] for row in rows]})"
+    prepared = common_sql.encoded(common_sql.repaired("survivors", "survivors"), "record_id")
+    expected = run_sql(odd_dir, f"{with_records}, {survivors} FROM {prepared}")
+    assert_same_rows(prepare_training_table(spark, odd_dir), expected)
+
+
+def test_any_table_is_cleaned_by_its_own_spec(spark):
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    rows = [
+        (1, "x", "10", june, "red", 1.0),
+        (2, "x", "10", may, "?", 2.0),
+        (3, "x", None, None, "red", 2.0),
+        (4, "x", "12", may, "blue", None),
+        (5, "x", "11", june, "red", 90.0),
+        (900, "x", "junk", date(2024, 7, 1), "red", 1.0),
+    ]
+    table = local_frame(spark, rows, "id int, note string, size string, day date, colour string, extra double")
+    spec = TableSpec(
+        keys=("id",),
+        drop=("note", "absent"),
+        text_numbers=("size",),
+        placeholders={"colour": "?"},
+        donor_order=("size",),
+        encoded=("colour",),
     )
-    assert len(approximate ^ exact) <= 0.01 * len(exact)
+    prepared, rules = clean_records(table, EXACT, CodeBook({"colour": {"red": 1, "blue": 2}}), spec)
+
+    assert prepared.columns == ["id", "size", "day", "extra", "colour_numeric"]
+    expected = [(1, 10, june, 1, 1), (2, 10, may, 2, 2), (3, 10, may, 2, 1), (4, 12, may, 1, 2)]
+    assert sorted(prepared.collect()) == expected
+    assert_same_rows(rules.apply(table), prepared)
 
 
 def test_prepared_and_rejected_rows_make_up_the_input(records, cleaned, out):
