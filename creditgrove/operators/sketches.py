@@ -1,5 +1,6 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,9 @@ KLL_SIZE = 1000
 # 2**14 HyperLogLog registers estimate a distinct count with a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
+# A frequent-item sketch with this many counters per candidate miscounts by less than a fifth of the wanted share.
+TRACKED_PER_CANDIDATE = 10
+
 # Sketches are merged in two levels, so that no task has to merge those of a million scan tasks.
 TASKS_PER_MERGE = 1000
 
@@ -90,12 +94,22 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
 def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values, as text, that fill at least ``share`` of their column, with their row counts.
 
-    A first scan names at most 2 / share candidates per column, among which every such value is certain to be. Only
-    these are broadcast and counted by the second scan, so columns of unique values cause no large shuffle.
+    A first scan fills frequent-item sketches that are off by far less than that share. They name 2 / share candidates
+    per column, among which every such value is certain to be. Only these are broadcast and counted by the second scan,
+    so columns of unique values cause no large shuffle.
     """
-    texts = df.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in names))
-    summary = texts.freqItems(list(names), share / 2).toDF(*names)
-    candidates = summary.unpivot([], None, "column_name", "value").withColumn("value", F.explode("value"))
+    texts, named = df.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in names)), math.ceil(2 / share)
+    tracked = TRACKED_PER_CANDIDATE * named
+    sketches = (F.expr(f"approx_top_k_accumulate(`{name}`, {tracked}) AS `{name}`") for name in names)
+    candidates = (
+        _with_merge_lane(texts)
+        .groupBy("_lane")
+        .agg(*sketches)
+        .unpivot("_lane", None, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {named}) AS top"))
+        .select("column_name", F.explode("top.item").alias("value"))
+    )
     return (
         texts.unpivot([], None, "column_name", "value")
         .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")

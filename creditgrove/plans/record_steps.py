@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from creditgrove.execution import local_frame
 from creditgrove.functions.categories import replace_where
 from creditgrove.functions.durations import duration_months
-from creditgrove.operators import columns, outliers, repair
+from creditgrove.operators import columns, outliers, repair, sketches
 from creditgrove.operators.encoding import STANDARD_CODES, read_measures
 from creditgrove.operators.modes import column_modes
-from creditgrove.operators.quantiles import quantiles
 from creditgrove.plans.dataset import Dataset
 from creditgrove.schema import (
     CATEGORIES,
@@ -82,11 +81,11 @@ def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return modes.select("column_name", "mode_number", "mode_rows")
 
 
-def approx_quartiles(spark: SparkSession, data_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Each training feature's lower and upper quartile, within a rank error of 1%."""
-    found = quantiles(Dataset(spark, data_dir).scan("training_rows"), FEATURES, outliers.QUARTILES, relative_error)
-    rows = ((name, *(quartiles or (None, None))) for name, quartiles in found.items())
-    return local_frame(spark, rows, "column_name string, q1 double, q3 double")
+def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training feature's lower and upper quartile, within a rank error of 1%, from one scan."""
+    found = sketches.approx_quartiles(Dataset(spark, data_dir).scan("training_rows"), FEATURES)
+    slot = F.array_position(F.lit(list(FEATURES)), F.col("column_name"))
+    return found.select("column_name", "q1", "q3").orderBy(slot)
 
 
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
