@@ -16,8 +16,8 @@ logger = logging.getLogger(__name__)
 
 
 def read_training_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read prepared rows from headed CSV, with the features as doubles."""
-    return read_csv_by_name(spark, path, TRAINING_TYPES)
+    """Parse prepared rows from headed CSV once, into a columnar copy with the features as doubles."""
+    return materialize(read_csv_by_name(spark, path, TRAINING_TYPES), "training")
 
 
 def report_unusable(rows: DataFrame, table: str | None = None) -> dict[str, int]:
@@ -37,11 +37,17 @@ def train_model(
     unusable_table: str | None = None,
 ) -> FittedForest:
     """Fit a forest on all usable rows of the prepared CSV file, and save it over any model at ``model_path``."""
-    rows = read_training_file(spark, source)
+    return train_on_rows(read_training_file(spark, source), model_path, settings, unusable_table)
+
+
+def train_on_rows(
+    rows: DataFrame, model_path: str, settings: ForestSettings = STANDARD_FOREST, unusable_table: str | None = None
+) -> FittedForest:
+    """Like ``train_model``, for prepared rows that have been read already."""
     rows.printSchema()
     report_unusable(rows, unusable_table)
     forest = fit_forest(usable_rows(rows), settings)
-    forest.save(spark, model_path)
+    forest.save(rows.sparkSession, model_path)
     return forest
 
 

@@ -17,6 +17,7 @@ def all_queries() -> dict[str, Query]:
     return {
         name: function
         for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+        if not module.name.endswith("_sql")
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -1,6 +1,6 @@
 """The folder of Parquet tables that the queries read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +11,11 @@ from creditgrove.operators.encoding import CodeBook, read_measures
 from creditgrove.operators.requests import read_features
 from creditgrove.schema import CLASSES, LINE_TYPES, MEASURES, MESSAGE_TYPES, OUTCOME_TYPES
 from creditgrove.session import tune
+from creditgrove.sources import files
 from creditgrove.sources.csv_files import write_csv
+from creditgrove.sources.feeds import replay_by_arrival
 from creditgrove.sources.scratch import materialize, scratch_path
-from creditgrove.sources.tables import read_table, stream_table
+from creditgrove.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 from creditgrove.sources.topics import FolderTopic
 
 LIVE, CANDIDATE = "live", "candidate"
@@ -51,18 +53,21 @@ class Dataset:
         return path
 
     def topic(self, batches: int = 1) -> FolderTopic:
-        """The message log as a topic that a stream reads in about that many batches.
+        """The message log as a topic whose batches hold at most ``BYTES_PER_BATCH``, and at most 1 / batches of it.
 
-        The log is read where it lies, unless it has too few files to be divided so.
+        A batch takes whole files, so a log with fewer files than batches is first copied into more.
         """
-        if batches == 1:
-            return FolderTopic(self.spark, self.path("request_messages"))
-        log = self.scan("request_messages")
-        if files_per_batch := len(log.inputFiles()) // batches:
-            return FolderTopic(self.spark, self.path("request_messages"), files_per_batch)
-        topic = FolderTopic(self.spark, scratch_path(self.spark, "topic"), self.spark.sparkContext.defaultParallelism)
-        topic.replay(log.repartition(batches * topic.files_per_batch))
-        return topic
+        path = self.path("request_messages")
+        log = FolderTopic(self.spark, path).read()
+        if len(log.inputFiles()) < batches:
+            path = scratch_path(self.spark, "topic")
+            log.write.option("maxRecordsPerFile", -(-log.count() // batches)).parquet(path)
+        return FolderTopic(self.spark, path, min(BYTES_PER_BATCH, files.size(self.spark, path) // batches + 1))
+
+    def arrivals(self, *names: str) -> Iterator[list[DataFrame]]:
+        """Streams of tables that have an ``arrived_at``, once after each period whose rows they have received."""
+        size = sum(files.size(self.spark, self.path(name)) for name in names)
+        return replay_by_arrival([self.table(name) for name in names], periods=max(-(-size // BYTES_PER_BATCH), 2))
 
     def measured_records(self) -> DataFrame:
         """The raw records with their text measures read as floats."""
@@ -87,3 +92,14 @@ class Dataset:
     def forest(self, name: str = LIVE) -> NodeForest:
         """One of the saved forests."""
         return NodeForest.from_table(self.scan("forest_nodes"), name)
+
+
+class FittingData(Dataset):
+    """The same tables for queries that fit a model.
+
+    A forest's bootstrap samples follow the partitions of its rows. These tables therefore keep the partitions in which
+    they are stored, at every size.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        return self.scan(name)

@@ -8,7 +8,7 @@ from creditgrove.models.base import SCORE_COLUMNS
 from creditgrove.models.fitted_forest import fit_forest
 from creditgrove.models.metrics import accuracy_by
 from creditgrove.models.store import load_forest, load_nodes
-from creditgrove.plans.dataset import CANDIDATE, Dataset
+from creditgrove.plans.dataset import CANDIDATE, Dataset, FittingData
 from creditgrove.schema import POSITION
 from creditgrove.sources.scratch import scratch_path
 from creditgrove.sources.tables import read_table
@@ -16,13 +16,13 @@ from creditgrove.sources.tables import read_table
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest on all usable training rows, and return each feature's share of its gini decrease."""
-    forest = fit_forest(Dataset(spark, data_dir).usable_training_rows())
+    forest = fit_forest(FittingData(spark, data_dir).usable_training_rows())
     return local_frame(spark, forest.importances.items(), "column_name string, importance double")
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a forest, and return the saved trees as a node table."""
-    nodes = load_nodes(spark, _trained_model(Dataset(spark, data_dir))).to_table(spark)
+    nodes = load_nodes(spark, _trained_model(spark, data_dir)).to_table(spark)
     return nodes.drop("model_name")
 
 
@@ -42,11 +42,12 @@ def score(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring service over the whole topic with a newly trained model in Spark ML's format."""
     data, out = Dataset(spark, data_dir), scratch_path(spark, "service")
-    run_scoring_service(data.topic(), _trained_model(data), f"{out}/predictions", f"{out}/checkpoint", every=None)
+    model = _trained_model(spark, data_dir)
+    run_scoring_service(data.topic(), model, f"{out}/predictions", f"{out}/checkpoint", every=None)
     return read_table(spark, f"{out}/predictions").select(*POSITION, "request_id", *SCORE_COLUMNS)
 
 
-def _trained_model(data: Dataset) -> str:
-    path = scratch_path(data.spark, "model")
-    fit_forest(data.usable_training_rows()).save(data.spark, path)
+def _trained_model(spark: SparkSession, data_dir: str) -> str:
+    path = scratch_path(spark, "model")
+    fit_forest(FittingData(spark, data_dir).usable_training_rows()).save(spark, path)
     return path

@@ -10,7 +10,7 @@ from creditgrove.jobs.end_to_end import run_all_stages
 from creditgrove.jobs.serve import daily_launch, publish_request_file, score_request_table, score_unread
 from creditgrove.models.base import SCORE_COLUMNS
 from creditgrove.operators.requests import parse_messages, read_features
-from creditgrove.plans.dataset import Dataset
+from creditgrove.plans.dataset import Dataset, FittingData
 from creditgrove.schema import FEATURES, WIRE_NAMES
 from creditgrove.sources.csv_files import LOSSLESS
 from creditgrove.sources.scratch import scratch_path
@@ -19,10 +19,13 @@ from creditgrove.sources.topics import FolderTopic
 
 
 def lenient_number_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the requests' text as floats and ints, and count the cells per row that were lost as unreadable."""
+    """Read the requests' text as floats and ints, and count the cells per row that were lost as unreadable.
+
+    This report tells ``+NaN`` and ``-NaN`` from junk. Elsewhere both are simply missing.
+    """
     requests = Dataset(spark, data_dir).table("score_requests").withColumn("empty_cells", null_count(FEATURES))
     unreadable = (null_count(FEATURES) - F.col("empty_cells")).alias("unreadable_cells")
-    return read_features(requests).select("request_id", *FEATURES, unreadable)
+    return read_features(requests, signed_nan=True).select("request_id", *FEATURES, unreadable)
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def daily_publish_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_records_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages in a row: prepare the raw export, train a forest, publish the requests and score the stream."""
-    data, out = Dataset(spark, data_dir), scratch_path(spark, "stages")
+    data, out = FittingData(spark, data_dir), scratch_path(spark, "stages")
     records, requests = data.as_csv("credit_records"), data.as_csv("score_requests")
     predictions = run_all_stages(spark, records, requests, out, data.codes(), LOSSLESS, LOSSLESS)
     return predictions.select("request_id", *SCORE_COLUMNS)

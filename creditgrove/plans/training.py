@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.execution import cached, run_concurrently
 from creditgrove.jobs.retrain import retrain_if_needed, retrain_with_outcomes
-from creditgrove.jobs.train import evaluate_on_holdout, read_training_file, train_model
+from creditgrove.jobs.train import evaluate_on_holdout, read_training_file, train_on_rows
 from creditgrove.models import selection
 from creditgrove.models.base import SCORE_COLUMNS
 from creditgrove.models.features import assemble, hold_out, is_usable
@@ -17,7 +17,7 @@ from creditgrove.models.store import load_forest
 from creditgrove.operators.cleaning import CORRECTED, EXACT
 from creditgrove.operators.correlations import pairwise_correlations
 from creditgrove.operators.requests import zero_fill
-from creditgrove.plans.dataset import Dataset
+from creditgrove.plans.dataset import Dataset, FittingData
 from creditgrove.schema import FEATURES, KNOWN_CLASSES, LABEL
 from creditgrove.sources.scratch import scratch_path
 from creditgrove.sources.tables import write_table
@@ -38,9 +38,10 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole prepared CSV file, save the forest, and score each fitted row with the saved copy."""
-    source, model_path = Dataset(spark, data_dir).as_csv("training_rows"), scratch_path(spark, "model")
-    train_model(spark, source, model_path)
-    rows = read_training_file(spark, source).withColumn("usable", is_usable())
+    source, model_path = FittingData(spark, data_dir).as_csv("training_rows"), scratch_path(spark, "model")
+    parsed = read_training_file(spark, source)
+    train_on_rows(parsed, model_path)
+    rows = parsed.withColumn("usable", is_usable())
     scored = load_forest(spark, model_path).score(rows.where("usable"))
     everything = scored.unionByName(rows.where("NOT usable"), allowMissingColumns=True)
     return everything.select("row_id", _label(), "usable", *SCORE_COLUMNS)
@@ -48,7 +49,7 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a new forest over an earlier model, load it again, and score the request file with both copies."""
-    data, path = Dataset(spark, data_dir), scratch_path(spark, "model")
+    data, path = FittingData(spark, data_dir), scratch_path(spark, "model")
     with cached(data.usable_training_rows().select(*FEATURES, LABEL)) as rows:
         _, forest = run_concurrently(
             spark,
@@ -70,20 +71,20 @@ def forest_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a fifth of the training rows with a forest that never saw them, and store a report on its quality."""
-    scored = evaluate_on_holdout(Dataset(spark, data_dir).table("training_rows"), scratch_path(spark, "holdout"))
+    scored = evaluate_on_holdout(FittingData(spark, data_dir).table("training_rows"), scratch_path(spark, "holdout"))
     return scored.select("row_id", _label(), *SCORE_COLUMNS)
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth by three-fold cross-validation, and save the winner refitted on all rows."""
-    winner, trials = selection.cross_validate_depth(Dataset(spark, data_dir).usable_training_rows())
+    winner, trials = selection.cross_validate_depth(FittingData(spark, data_dir).usable_training_rows())
     winner.save(spark, scratch_path(spark, "model"))
     return trials
 
 
 def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of a forest that weighs the three classes equally, so that the rarer ones are not missed."""
-    train, test = hold_out(Dataset(spark, data_dir).usable_training_rows(KNOWN_CLASSES))
+    train, test = hold_out(FittingData(spark, data_dir).usable_training_rows(KNOWN_CLASSES))
     weight = selection.balancing_weight(train).alias("class_weight")
     forest = fit_forest(train.select("*", weight), weight="class_weight")
     return forest.score(test).select("row_id", _label(), weight, *SCORE_COLUMNS)
@@ -91,18 +92,18 @@ def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of a plain linear classifier: the yardstick against which the forest has to justify itself."""
-    scored = selection.logistic_scores(*hold_out(Dataset(spark, data_dir).usable_training_rows(KNOWN_CLASSES)))
+    scored = selection.logistic_scores(*hold_out(FittingData(spark, data_dir).usable_training_rows(KNOWN_CLASSES)))
     return scored.select("row_id", _label(), "probability_1", "probability_2", "probability_3", "prediction")
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the five least important features at a time, to see how few the forest needs."""
-    return selection.eliminate_features(*hold_out(Dataset(spark, data_dir).usable_training_rows()))
+    return selection.eliminate_features(*hold_out(FittingData(spark, data_dir).usable_training_rows()))
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_month: date = FIRST_TEST_MONTH) -> DataFrame:
     """Clean and train on the earlier months, score the later ones uncleaned, and store the accuracy per month."""
-    data, out = Dataset(spark, data_dir), scratch_path(spark, "validation")
+    data, out = FittingData(spark, data_dir), scratch_path(spark, "validation")
     records, is_later = data.table("credit_records"), F.col("report_month") >= first_test_month
     _, scored = selection.score_unseen_records(records.where(~is_later), records.where(is_later), data.codes())
     scores = write_table(scored.select("record_id", "report_month", LABEL, "prediction"), f"{out}/scores")
@@ -112,14 +113,14 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, first_test_month:
 
 def compare_cleaning_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the default or the corrected cleaning gives the better forest on the same untouched records."""
-    data = Dataset(spark, data_dir)
+    data = FittingData(spark, data_dir)
     variants = {"default": EXACT, "corrected": CORRECTED}
     return selection.compare_cleaning(data.table("credit_records"), data.codes(), variants)
 
 
 def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of a forest that also learned from the requests whose true class has been reported."""
-    data, out = Dataset(spark, data_dir), scratch_path(spark, "retraining")
+    data, out = FittingData(spark, data_dir), scratch_path(spark, "retraining")
     train, test = hold_out(data.usable_training_rows())
     messages, outcomes = data.table("request_messages"), data.scan("request_outcomes")
     forest, added = retrain_with_outcomes(train, messages, outcomes, f"{out}/examples", f"{out}/model")
@@ -129,7 +130,7 @@ def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a copy of the live forest for drift and lost accuracy, retrain if needed, and report the decision."""
-    data, out = Dataset(spark, data_dir), scratch_path(spark, "retraining")
+    data, out = FittingData(spark, data_dir), scratch_path(spark, "retraining")
     data.forest().save(spark, f"{out}/model")
     messages, outcomes = data.table("request_messages"), data.scan("request_outcomes")
     decision = retrain_if_needed(data.usable_training_rows(), messages, outcomes, f"{out}/model", f"{out}/archive")

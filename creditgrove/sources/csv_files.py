@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from creditgrove.schema import ddl
 
@@ -46,23 +46,25 @@ def read_csv(
 
     ``types`` names and types the columns by position. Without it, an extra pass over the data infers the types.
     """
-    reader = spark.read.options(header=True, multiLine=reading.multi_line, escape=reading.escape)
-    if reading.keep_empty_text:
-        reader = reader.option("nullValue", _NULL_MARK)
+    reader = _reader(spark, reading)
     return reader.csv(path, schema=ddl(types)) if types else reader.csv(path, inferSchema=True)
 
 
 def read_csv_by_name(
     spark: SparkSession, path: str, types: Mapping[str, str], reading: CsvReading = STANDARD_CSV, id_column: str = "id"
 ) -> DataFrame:
-    """Read headed CSV whose columns may stand in any order and any case, the same in all files.
+    """Read headed CSV whose columns may stand in any order and any case. A file with another order fails the job.
 
     Columns are named by the header in lower case, except that one headed ``ID`` is named ``id_column``. Those that
     ``types`` does not mention are text.
     """
     header = [name.lower() for name in spark.read.csv(path, header=True).columns]
     names = [id_column if name == "id" else name for name in header]
-    return read_csv(spark, path, {name: types.get(name, "string") for name in names}, reading)
+    # Every file's header is checked against the schema, in which an empty heading must not have Spark's name for it.
+    blank = _NULL_MARK if reading.keep_empty_text else ""
+    headings = (blank if name == f"_c{place}" else name for place, name in enumerate(header))
+    schema = ddl({heading: types.get(name, "string") for heading, name in zip(headings, names)})
+    return _reader(spark, reading).csv(path, schema=schema, enforceSchema=False).toDF(*names)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -70,3 +72,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path, mode=mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def _reader(spark: SparkSession, reading: CsvReading) -> DataFrameReader:
+    reader = spark.read.options(header=True, multiLine=reading.multi_line, escape=reading.escape)
+    return reader.option("nullValue", _NULL_MARK) if reading.keep_empty_text else reader

@@ -26,9 +26,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return _stored(df, path)
 
 
-def write_marked(df: DataFrame, path: str) -> None:
+def write_marked(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a Parquet folder that gets its success mark last, replacing what an unfinished attempt left there."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def is_marked(spark: SparkSession, path: str) -> bool:
@@ -36,21 +37,31 @@ def is_marked(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{SUCCESS_MARK}")
 
 
+def require_plain_parquet(spark: SparkSession, path: str) -> None:
+    """Refuse a Delta table. Its files include removed ones, and changing them behind its log would corrupt it."""
+    if files.exists(spark, f"{path}/_delta_log"):
+        raise ValueError(f"{path} is a Delta table; this job only works on Parquet tables")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Overwrite the partitions that ``df`` has rows for, leave all others alone, and return the whole table.
 
     Rows are rebalanced first: a small partition becomes one file, and a large one is shared among many tasks.
     """
+    require_plain_parquet(df.sparkSession, path)
     writer = df.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return _stored(df, path)
 
 
 def stream_table(
-    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession, path: str, types: Mapping[str, str], bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single such file, with a declared schema."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    """Stream the Parquet files that arrive in a folder, or a single such file, with a declared schema.
+
+    A batch takes whole files up to ``bytes_per_batch``, and at least one. With None it takes all that have arrived.
+    """
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
     reader = spark.readStream.schema(ddl(types)).options(**limit)
     if not files.is_file(spark, path):
         return reader.parquet(path)

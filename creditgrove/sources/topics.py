@@ -3,21 +3,20 @@
 Both take binary ``key`` and ``value`` columns to publish, and deliver rows with the columns of ``MESSAGE_TYPES``.
 """
 
+import json
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgrove.execution import collect_at_most, local_frame
 from creditgrove.functions.times import utc_clock, wall_clock
 from creditgrove.schema import MESSAGE_TYPES, ddl
 from creditgrove.sources import files
-from creditgrove.sources.tables import is_marked, stream_table, write_marked
+from creditgrove.sources.tables import BYTES_PER_BATCH, is_marked, stream_table, write_marked
 
 MESSAGES_PER_BATCH = 100_000_000
-MAX_PARTITIONS = 100_000
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = 2**33 - 1
@@ -48,6 +47,17 @@ class KafkaTopic:
         """Subscribe without the backlog. The connector itself notes the starting point in the query's checkpoint."""
         return self._subscribe(self.reader_options(joined_at or "latest"))
 
+    def unread(self, rows_read: Column, end_offsets: Column) -> Column:
+        """How many of the offsets that the topic holds now lie beyond a reader's, given as the connector's JSON."""
+        reached = F.from_json(end_offsets, "map<string, map<string, bigint>>")[self.name]
+        held = self.read().groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset") + 1).collect()
+
+        def add(total: Column, partition: Column) -> Column:
+            first_unread = F.greatest(partition[1], reached[partition[0].cast("string")])
+            return total + F.greatest(partition[2] - first_unread, F.lit(0))
+
+        return F.aggregate(F.from_json(F.lit(json.dumps(held)), "array<array<bigint>>"), F.lit(0).cast("bigint"), add)
+
     def reader_options(self, start: str | datetime = "earliest") -> dict[str, str]:
         """Connector options for reading from ``earliest``, from ``latest`` or from a time in UTC."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
@@ -78,7 +88,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def publish(self, messages: DataFrame) -> None:
         """Append every row. Each task fills a new partition from offset 0, so tasks need not agree on offsets."""
@@ -106,7 +116,7 @@ class FolderTopic:
         """Subscribe from the oldest message on. Nothing needs to have been published yet."""
         if not self._exists():
             files.make_folder(self.spark, self.path)
-        return stream_table(self.spark, self.path, MESSAGE_TYPES, self.files_per_batch)
+        return stream_table(self.spark, self.path, MESSAGE_TYPES, self.bytes_per_batch)
 
     def stream_from_latest(self, checkpoint: str, joined_at: datetime | None = None) -> DataFrame:
         """Subscribe without the backlog.
@@ -121,12 +131,15 @@ class FolderTopic:
             if joined_at is not None:
                 start = F.coalesce(F.min(F.when(F.col("sent_at") >= wall_clock(joined_at), F.col("msg_offset"))), start)
             write_marked(self.read().groupBy("partition_id").agg(start.alias("start_offset")), path)
-        schema = "partition_id bigint, start_offset bigint"
-        stored = collect_at_most(self.spark.read.schema(schema).parquet(path), MAX_PARTITIONS, "the list of partitions")
-        starts = F.broadcast(local_frame(self.spark, stored, schema))
+        # Spark broadcasts the offsets as long as their files are small, and shuffles beyond that.
+        starts = self.spark.read.schema("partition_id bigint, start_offset bigint").parquet(path)
         unread = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
         return messages.join(starts, "partition_id", "left").where(unread).drop("start_offset")
 
+    def unread(self, rows_read: Column, end_offsets: Column) -> Column:
+        """How many messages the topic holds now beyond those that a reader has read. Nothing expires from a folder."""
+        return self.read().count() - rows_read
+
     def _exists(self) -> bool:
         return files.exists(self.spark, self.path)
 

@@ -22,13 +22,17 @@ VERSIONS_PER_SNAPSHOT = 100
 class VersionedTable:
     """An append-only table: the union of its versions.
 
-    With a ``schema``, only its columns are stored and the table can be read before anything was written.
+    With a ``schema``, only its columns are stored and the table can be read before anything was written. Each
+    version can be partitioned by one of those columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
         """Store the rows as the given version, or as the next one, and return its number.
@@ -36,10 +40,10 @@ class VersionedTable:
         Writing the newest version again changes nothing.
         """
         if version is None:
-            version = max(self._finished("version"), default=-1) + 1
+            version = self.newest_version() + 1
         if not is_marked(self.spark, self._folder(version)):
             columns = StructType.fromDDL(self.schema).names if self.schema else rows.columns
-            write_marked(rows.select(*columns), self._folder(version))
+            write_marked(rows.select(*columns), self._folder(version), self.partition_by)
         elif is_marked(self.spark, self._folder(version + 1)):
             raise ValueError(f"{self.path} is already past version {version}; it belongs to another checkpoint")
         else:
@@ -52,8 +56,12 @@ class VersionedTable:
         return self._scan(self._finished("version", up_to)).drop("version")
 
     def read_version(self, version: int) -> DataFrame:
-        """The rows that one version brought."""
-        return self._scan([version]).drop("version")
+        """The rows that one version brought. Version -1, the one before the first, brought none."""
+        return self._scan([version] if version >= 0 else []).drop("version")
+
+    def newest_version(self) -> int:
+        """The number of the last finished version, or -1."""
+        return max(self._finished("version"), default=-1)
 
     def _folder(self, number: int, kind: str = "version") -> str:
         return f"{self.path}/{kind}={number}"
