@@ -17,11 +17,14 @@ from creditgrove.models.monitoring import stability_index
 from creditgrove.models.store import load_forest
 from creditgrove.operators.columns import computed_once
 from creditgrove.operators.outcomes import labelled_requests, training_examples
-from creditgrove.operators.requests import decode_messages
+from creditgrove.operators.requests import decode_messages, zero_fill
 from creditgrove.schema import FEATURES, LABEL
 from creditgrove.sources.scratch import materialize
 from creditgrove.sources.tables import write_table
 
+# A day with less than this share of the usual traffic is put down to senders with wrong clocks.
+QUIET_DAY_SHARE = 0.1
+
 
 def retrain_with_outcomes(
     training: DataFrame, messages: DataFrame, outcomes: DataFrame, examples_table: str, model_path: str
@@ -38,12 +41,14 @@ def retrain_with_outcomes(
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """When to retrain and when to promote. Both spans of days end with the day of the last message.
+    """When to retrain and when to promote. Both spans of days end with the day that is checked.
 
     Attributes:
         drift_days: The span in which drift is measured. It is short, so that older days do not dilute a growing shift.
         outcome_days: The span in which accuracy is measured. It is longer, because outcomes are few and come late.
         max_psi: The stability index above which a feature or the risk score has drifted; 0.1 by convention.
+        min_drift_rows: The fewest values from which an index is believed. Chance alone gives one of about 9 / rows.
+        max_missing_share: The share of messages that may lack a feature before that counts as drift too.
         max_accuracy_loss: How far accuracy on recent traffic may fall below that on the training rows.
         min_test_rows: The fewest labelled requests from which an accuracy is believed.
     """
@@ -51,6 +56,8 @@ class RetrainingPolicy:
     drift_days: int = 3
     outcome_days: int = 7
     max_psi: float = 0.1
+    min_drift_rows: int = 300
+    max_missing_share: float = 0.25
     max_accuracy_loss: float = 0.05
     min_test_rows: int = 50
 
@@ -65,6 +72,8 @@ class RetrainingDecision:
     as_of: date | None = None
     most_drifted: str | None = None
     psi: float | None = None
+    most_missing: str | None = None
+    missing_share: float | None = None
     training_accuracy: float | None = None
     recent_labelled: int = 0
     recent_accuracy: float | None = None
@@ -79,8 +88,9 @@ class RetrainingDecision:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The decision as a table of one row."""
         schema = (
-            "as_of date, most_drifted string, psi double, training_accuracy double, recent_labelled bigint, "
-            "recent_accuracy double, drifted boolean, degraded boolean, retrained boolean, test_rows bigint, "
+            "as_of date, most_drifted string, psi double, most_missing string, missing_share double, "
+            "training_accuracy double, recent_labelled bigint, recent_accuracy double, "
+            "drifted boolean, degraded boolean, retrained boolean, test_rows bigint, "
             "live_accuracy double, challenger_accuracy double, promoted boolean"
         )
         return local_frame(spark, [astuple(self)], schema)
@@ -93,19 +103,22 @@ def retrain_if_needed(
     model_path: str,
     archive_path: str,
     policy: RetrainingPolicy = STANDARD_POLICY,
+    as_of: date | None = None,
 ) -> RetrainingDecision:
     """Check the model at ``model_path`` against recent traffic, and replace it if a retrained forest is better.
 
     A challenger is only fitted if the traffic has drifted or accuracy has fallen. Both forests are then tested on the
     same fifth of the recently labelled requests, which the challenger never sees. Before a winner is promoted, the
     old model is saved to ``archive_path``. A scoring stream takes up the new one at its next start.
+
+    The check is made for the day ``as_of``, by default the ``last_busy_day``. Messages dated after it are ignored.
     """
     spark = training.sparkSession
-    last_day = messages.agg(F.max(sent_date())).first()[0]
+    last_day = as_of or last_busy_day(messages)
     if last_day is None:
         return RetrainingDecision()
     days_ago = F.date_diff(F.lit(last_day), sent_date())
-    is_recent = days_ago < policy.outcome_days
+    messages, is_recent = messages.where(days_ago >= 0), days_ago < policy.outcome_days
 
     live = load_forest(spark, model_path)
     examples = materialize(training_examples(labelled_requests(messages, outcomes)), "examples")
@@ -131,29 +144,54 @@ def retrain_if_needed(
     )
 
 
+def last_busy_day(messages: DataFrame) -> date | None:
+    """The last day of sending that is not quiet. Usual traffic is that of the day on which the median message lies."""
+    days = messages.groupBy(sent_date()).agg(F.count("*").alias("sent"))
+    with cached(days):
+        usual = days.agg(F.percentile("sent", 0.5, F.col("sent"))).first()[0] or 0
+        return days.where(F.col("sent") >= QUIET_DAY_SHARE * usual).agg(F.max("sent_date")).first()[0]
+
+
 def _check(
     live: Forest, training: DataFrame, messages: DataFrame, examples: DataFrame, policy: RetrainingPolicy
 ) -> RetrainingDecision:
     # The risk score is watched too, because many small shifts in one direction add up in it.
     watched = [*FEATURES, "probability_3"]
-    # Training rows have no gaps, so the zeros that fill those of requests would always look like drift.
-    complete = computed_once(decode_messages(messages), FEATURES).where(all_finite(FEATURES))
     with cached(live.score(training).select(*watched, "prediction", LABEL)) as baseline:
         _, training_accuracy = accuracy(baseline)
-        drift = stability_index(baseline, live.score(complete), names=watched)
-        worst = drift.orderBy(F.desc("psi"), "column_name").first()
+        indices = stability_index(baseline, _as_received(messages, live), names=watched).collect()
+    present, total = {row.column_name: row.message_count for row in indices}, messages.count()
+    missing = {name: 1 - present.get(name, 0) / total for name in FEATURES if total >= max(policy.min_drift_rows, 1)}
+    believed = {row.column_name: row.psi for row in indices if row.message_count >= policy.min_drift_rows}
+    (most_drifted, psi), (most_missing, missing_share) = _largest(believed), _largest(missing)
+
     labelled, recent_accuracy = accuracy(live.score(examples))
     comparable = training_accuracy is not None and labelled >= max(policy.min_test_rows, 1)
     return RetrainingDecision(
-        most_drifted=worst.column_name,
-        psi=worst.psi,
+        most_drifted=most_drifted,
+        psi=psi,
+        most_missing=most_missing,
+        missing_share=missing_share,
         training_accuracy=training_accuracy,
         recent_labelled=labelled,
         recent_accuracy=recent_accuracy,
-        drifted=worst.psi is not None and worst.psi > policy.max_psi,
+        drifted=(psi or 0) > policy.max_psi or (missing_share or 0) > policy.max_missing_share,
         degraded=comparable and training_accuracy - recent_accuracy > policy.max_accuracy_loss,
     )
 
 
+def _as_received(messages: DataFrame, live: Forest) -> DataFrame:
+    """The features with their gaps, and the risk score of complete requests. Zeros would look like drift."""
+    decoded = computed_once(decode_messages(messages), FEATURES)
+    marked = decoded.select(*FEATURES, F.struct(*FEATURES).alias("received"), all_finite(FEATURES).alias("complete"))
+    risk = F.when(F.col("complete"), F.col("probability_3")).alias("probability_3")
+    return live.score(zero_fill(marked)).select("received.*", risk)
+
+
+def _largest(figures: dict[str, float | None]) -> tuple[str | None, float | None]:
+    known = sorted((name, figure) for name, figure in figures.items() if figure is not None)
+    return max(known, key=lambda item: item[1], default=(None, None))
+
+
 def _fit_on_both(training: DataFrame, examples: DataFrame) -> FittedForest:
     return fit_forest(training.select(*FEATURES, LABEL).unionByName(examples.select(*FEATURES, LABEL)))

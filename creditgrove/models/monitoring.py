@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from creditgrove.functions.numbers import doubles, doubles_sql, missing_count, present_value, sum_sql
 from creditgrove.models.base import Forest
-from creditgrove.models.features import feature_vector
 from creditgrove.operators.columns import computed_once, name_of_slot
 from creditgrove.operators.modes import fill_gaps
 from creditgrove.operators.quantiles import quantiles
@@ -25,7 +24,8 @@ def stability_index(
 ) -> DataFrame:
     """Per group of served rows and column, the population stability index ``psi`` against the training rows.
 
-    The bins are cut at the exact deciles of the training rows. Without training rows the index is null.
+    The bins are cut at the exact deciles of the training rows. Without training rows the index is null. Missing values
+    are left out, also of the ``message_count``, and a column that has no others has no row.
     """
     deciles = quantiles(training, names, [step / DRIFT_BINS for step in range(1, DRIFT_BINS)])
     # Repeated cut points need no special care: the bins between them stay empty on both sides and add nothing.
@@ -33,8 +33,8 @@ def stability_index(
     bin_no = F.expr(sum_sql([f"int(value > get({doubles_sql(by_slot)}, slot))" for by_slot in cuts])).alias("bin_no")
 
     def histograms(rows: DataFrame, name: str, *groups: str) -> DataFrame:
-        cells = rows.select(*groups, F.posexplode(feature_vector(names)).alias("slot", "value"))
-        counts = cells.groupBy(*groups, "slot", bin_no).count()
+        cells = rows.select(*groups, F.posexplode(F.array(*map(present_value, names))).alias("slot", "value"))
+        counts = cells.where("value IS NOT NULL").groupBy(*groups, "slot", bin_no).count()
         sizes = (F.expr(f"sum(IF(bin_no = {number}, count, 0))") for number in range(DRIFT_BINS))
         return counts.groupBy(*groups, "slot").agg(F.sum("count").alias(f"{name}_rows"), F.array(*sizes).alias(name))
 

@@ -1,6 +1,7 @@
 """Queries that fit models are judged by their accuracy on held-out rows and by what must hold for any fit."""
 
 from collections import Counter
+from datetime import date
 from statistics import fmean
 
 import numpy as np
@@ -11,6 +12,7 @@ from creditgrove.jobs.retrain import RetrainingDecision, RetrainingPolicy, retra
 from creditgrove.jobs.train import evaluate_on_holdout
 from creditgrove.models.node_forest import LEAF, Node, NodeForest
 from creditgrove.models.store import load_forest
+from creditgrove.operators.requests import to_messages
 from creditgrove.plans import common_sql, model_steps, requests, training
 from creditgrove.plans.dataset import Dataset
 from creditgrove.plans.preparation_sql import PREPARE_TRAINING_TABLE_CORRECTED, PREPARE_TRAINING_TABLE_EXACT
@@ -230,10 +232,10 @@ class TestRetrainingDecision:
     def decide(self, spark, medium_dir, out):
         data = Dataset(spark, medium_dir)
 
-        def run(forest, policy, messages=data.scan("request_messages")):
+        def run(forest, policy, messages=data.scan("request_messages"), as_of=None):
             forest.save(spark, f"{out}/model")
             inputs = data.usable_training_rows(), messages, data.scan("request_outcomes")
-            decision = retrain_if_needed(*inputs, f"{out}/model", f"{out}/archive", policy)
+            decision = retrain_if_needed(*inputs, f"{out}/model", f"{out}/archive", policy, as_of)
             return decision, load_forest(spark, f"{out}/model")
 
         return run
@@ -243,6 +245,44 @@ class TestRetrainingDecision:
         decision, in_use = decide(live, RetrainingPolicy(), first_week)
         assert (decision.retrained, decision.promoted, in_use.name) == (False, False, "live")
 
+    @pytest.fixture
+    def traffic(self, spark, medium_dir):
+        """The training rows themselves as one day's messages, with some features changed."""
+
+        def send(**changes):
+            rows = Dataset(spark, medium_dir).usable_training_rows().withColumns(changes | {"request_id": F.lit("a")})
+            position = "0L AS partition_id", "0L AS msg_offset", "timestamp_ntz'2025-02-10' AS sent_at"
+            return to_messages(rows).selectExpr(*position, "value AS msg_value")
+
+        return send
+
+    def test_unshifted_traffic_is_calm_and_a_wrong_clock_changes_nothing(self, decide, live, traffic):
+        stray = traffic(age=F.lit(999)).limit(1).withColumn("sent_at", F.expr("timestamp_ntz'2025-06-01'"))
+        decision, _ = decide(live, RetrainingPolicy(), traffic().union(stray))
+
+        assert (decision.as_of, decision.missing_share, decision.retrained) == (date(2025, 2, 10), 0, False)
+        assert decision.psi < 0.01
+
+    def test_a_shift_of_known_size_is_found(self, decide, live, traffic, usable):
+        # With the lowest tenth moved into the highest, two of the ten shares are 0.0001 and 0.2 instead of 0.1.
+        income, lowest = F.col("annual_income"), np.quantile([row["annual_income"] for row in usable.values()], 0.1)
+        shifted = traffic(annual_income=F.when(income > lowest, income).otherwise(1e9))
+        decision, _ = decide(live, RetrainingPolicy(), shifted)
+
+        assert (decision.most_drifted, decision.drifted, decision.retrained) == ("annual_income", True, True)
+        assert decision.psi == pytest.approx(0.0999 * np.log(1000) + 0.1 * np.log(2), rel=0.15)
+
+    def test_a_feature_that_goes_missing_is_drift(self, decide, live, traffic):
+        decision, _ = decide(live, RetrainingPolicy(), traffic(outstanding_debt=F.lit("")))
+
+        assert (decision.most_missing, decision.missing_share, decision.drifted) == ("outstanding_debt", 1, True)
+        assert decision.psi < 0.01
+
+    def test_a_window_with_too_few_messages_gives_a_calm_decision(self, decide, live, traffic):
+        for messages, as_of in ((traffic(), date(2025, 3, 1)), (traffic(age=F.lit(999)).limit(5), date(2025, 2, 10))):
+            decision, _ = decide(live, RetrainingPolicy(), messages, as_of)
+            assert (decision.as_of, decision.psi, decision.drifted, decision.retrained) == (as_of, None, False, False)
+
     def test_a_better_challenger_is_promoted_and_the_old_model_archived(self, spark, decide, out):
         decision, in_use = decide(self.ALWAYS_GOOD, RetrainingPolicy(max_psi=0, max_accuracy_loss=1))
 
