@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from creditgrove.models.base import Forest
 from creditgrove.models.store import load_forest
@@ -18,6 +17,7 @@ from creditgrove.schema import LABEL, MODEL_COLUMNS
 from creditgrove.sources.csv_files import STANDARD_CSV, CsvReading, read_csv_by_name
 from creditgrove.sources.tables import write_table
 from creditgrove.sources.topics import Topic
+from creditgrove.streaming.progress import recording_batches
 from creditgrove.streaming.runner import await_all, await_any
 from creditgrove.streaming.scoring import score_messages, start_scoring
 from creditgrove.streaming.sinks import CONSOLE_INTERVAL, start_table
@@ -42,17 +42,16 @@ def run_scoring_service(
     model_name: str | None = None,
     skip_backlog: bool = False,
     table_format: str = "parquet",
-) -> dict[str, StreamingQuery]:
+) -> None:
     """Load the model once, then score the topic into the console and the prediction table until either sink ends.
 
-    With ``every=None`` both sinks catch up with the topic and stop. Returns the ended queries by sink.
+    With ``every=None`` both sinks catch up with the topic and stop. ``batch_report`` tells how far they are.
     """
     forest = load_forest(topic.spark, model_path, model_name)
     messages = topic.stream_from_latest(checkpoint) if skip_backlog else topic.stream()
-    queries = start_scoring(messages, forest, table, checkpoint, every, table_format=table_format)
     wait = await_any if every else await_all
-    wait(*queries.values())
-    return queries
+    with recording_batches(topic.spark, checkpoint):
+        wait(*start_scoring(messages, forest, table, checkpoint, every, table_format=table_format).values())
 
 
 def score_unread(
@@ -69,7 +68,8 @@ def score_unread(
     """
     # Tags are made nullable, or the files of runs without them could no longer be read as part of the same table.
     tagged = messages.withColumns({name: F.nullif(F.lit(value), F.lit(None)) for name, value in (tags or {}).items()})
-    await_all(start_table(score_messages(tagged, forest), table, f"{checkpoint}/table", table_format=table_format))
+    with recording_batches(messages.sparkSession, checkpoint):
+        await_all(start_table(score_messages(tagged, forest), table, f"{checkpoint}/table", table_format=table_format))
 
 
 def daily_launch(

@@ -9,12 +9,14 @@ from creditgrove.operators.columns import flatten
 from creditgrove.operators.requests import parse_messages, read_features, to_messages, with_fields
 from creditgrove.plans.dataset import Dataset
 from creditgrove.plans.prediction_tables import streamed_table
+from creditgrove.plans.stream_scoring import fan_out
 from creditgrove.schema import FEATURE_TYPES, POSITION, WIRE_NAMES
 from creditgrove.sources.scratch import scratch_path
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic
 from creditgrove.sources.versioned import VersionedTable
-from creditgrove.streaming.runner import await_all, batch_report
+from creditgrove.streaming.progress import batch_report, recording_batches
+from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import score_messages
 from creditgrove.streaming.sinks import start_batches, start_console, start_table
 
@@ -57,10 +59,10 @@ def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each batch's number of messages per day, and return how many rows every printed batch had."""
-    messages = Dataset(spark, data_dir).topic(batches=2).stream()
-    query = start_console(messages, scratch_path(spark, "checkpoint"), None, _messages_per_day)
-    await_all(query)
-    return batch_report(spark, {"console": query}).select("batch_id", "input_rows")
+    topic, checkpoint = Dataset(spark, data_dir).topic(batches=2), scratch_path(spark, "checkpoint")
+    with recording_batches(spark, checkpoint):
+        await_all(start_console(topic.stream(), f"{checkpoint}/console", None, _messages_per_day))
+    return batch_report(topic, checkpoint).select("batch_id", "input_rows")
 
 
 def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +101,9 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send one stream to a table and to the console, and return how many messages each of the sinks received."""
-    messages, out = Dataset(spark, data_dir).topic().stream(), scratch_path(spark, "fanout")
-    queries = {
-        "table": start_table(messages, f"{out}/messages", f"{out}/checkpoint/table"),
-        "console": start_console(messages, f"{out}/checkpoint/console", None, _messages_per_day),
-    }
-    await_all(*queries.values())
-    return batch_report(spark, queries).groupBy("sink").agg(F.sum("input_rows").alias("message_count"))
+    """Send one scored stream to a table and to the console, and return how many messages each sink received."""
+    data = Dataset(spark, data_dir)
+    return fan_out(data.topic(), data.forest()).groupBy("sink").agg(F.sum("input_rows").alias("message_count"))
 
 
 def _messages_per_day(batch: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditgrove.functions.numbers import missing_count
 from creditgrove.functions.times import wall_clock
 from creditgrove.jobs.serve import run_scoring_service, score_unread
-from creditgrove.models.base import SCORE_COLUMNS
+from creditgrove.models.base import SCORE_COLUMNS, Forest
 from creditgrove.models.store import load_forest
 from creditgrove.operators.requests import decode_messages, zero_fill
 from creditgrove.plans.dataset import CANDIDATE, LIVE, Dataset
@@ -17,9 +17,10 @@ from creditgrove.sources.scratch import scratch_path
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic
 from creditgrove.sources.versioned import VersionedTable
-from creditgrove.streaming.runner import await_all, batch_report
-from creditgrove.streaming.scoring import start_deduplicated_scoring, start_screened_scoring
-from creditgrove.streaming.sinks import start_table
+from creditgrove.streaming.progress import batch_report, recording_batches
+from creditgrove.streaming.runner import await_all
+from creditgrove.streaming.scoring import score_messages, start_deduplicated_scoring, start_screened_scoring
+from creditgrove.streaming.sinks import start_table, start_table_and_console
 
 # The moment at which the replays below stop a job, swap its model or let a new subscriber join.
 SECOND_WEEK = datetime(2025, 2, 10)
@@ -44,10 +45,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sink_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, throughput and backlog of each batch while the console and the table sink catch up with the topic."""
-    data, out = Dataset(spark, data_dir), scratch_path(spark, "service")
-    topic, table = data.topic(batches=3), f"{out}/predictions"
-    queries = run_scoring_service(topic, data.path("forest_nodes"), table, f"{out}/checkpoint", None, model_name=LIVE)
-    return batch_report(spark, queries)
+    data = Dataset(spark, data_dir)
+    return fan_out(data.topic(batches=3), data.forest())
 
 
 def stream_score_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = SECOND_WEEK) -> DataFrame:
@@ -98,6 +97,19 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table).select("payload", "request_id", "probability_3", "prediction")
 
 
+def fan_out(topic: FolderTopic, forest: Forest) -> DataFrame:
+    """Send one scored stream to a table and to the console, which counts its classes, and report on their batches."""
+    out, scored = scratch_path(topic.spark, "fanout"), score_messages(topic.stream(), forest)
+    table, checkpoint = f"{out}/predictions", f"{out}/checkpoint"
+    with recording_batches(topic.spark, checkpoint):
+        await_all(*start_table_and_console(scored, scored, _class_counts, table, checkpoint).values())
+    return batch_report(topic, checkpoint)
+
+
+def _class_counts(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("prediction").count().orderBy("prediction")
+
+
 def _split_log(data: Dataset, moment: datetime) -> tuple[DataFrame, DataFrame]:
     log, is_earlier = data.table("request_messages"), F.col("sent_at") < wall_clock(moment)
     return log.where(is_earlier), log.where(~is_earlier)

@@ -1,7 +1,7 @@
 """Creating and tuning Spark sessions. No result depends on these settings; they only affect speed."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,16 +30,24 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply ``defaults`` wherever the session has no value of its own."""
-    applied = _unset(spark, defaults)
-    for key, value in applied.items():
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Within the block, apply ``defaults`` wherever the session has no value of its own."""
+    return temporary_settings(spark, _unset(spark, defaults))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ from creditgrove.operators.requests import has_request_id
 from creditgrove.operators.sketches import read_quartiles, sketch_quantiles
 from creditgrove.schema import FEATURES, MEASURES, POSITION, PROBABILITIES, SENDING_ORDER
 from creditgrove.sources.versioned import KeyedTable
-from creditgrove.streaming.sinks import start_batches
+from creditgrove.streaming.sinks import State, start_batches
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,12 @@ class Monitor:
     keys: tuple[str, ...]
     large_state: bool = False
 
-    def start(self, rows: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, path: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow a stream, upserting the rows that each batch changes into the table at ``path``."""
-        table = KeyedTable(rows.sparkSession, path, self.keys)
-        return start_batches(self.summarise(rows), table.write, checkpoint, every, large_state=self.large_state)
+        table, state = KeyedTable(rows.sparkSession, path, self.keys), State(self.large_state, state_partitions)
+        return start_batches(self.summarise(rows), table.write, checkpoint, every, state=state)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The figures as they stand now."""

@@ -1,18 +1,12 @@
-"""Starting, supervising and measuring streaming queries.
+"""Starting and supervising streaming queries.
 
 Every ``start_*`` function in this package takes ``every``: an interval such as ``"10 seconds"`` to keep running,
 or None to work through whatever has arrived and then stop.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from creditgrove.execution import local_frame
-from creditgrove.functions.numbers import ratio
-
 BACK_TO_BACK = "0 seconds"
 _POLL_SECONDS = 0.1
 
@@ -40,30 +34,3 @@ def _supervise(queries: tuple[StreamingQuery, ...], until_ended: int) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def batch_report(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> DataFrame:
-    """One row per sink and micro-batch of finished catch-up queries: rows read, time taken, throughput and backlog.
-
-    A catch-up run reads exactly what was waiting when it began, so the backlog after a batch is what the later
-    batches read. The report covers the last ``spark.sql.streaming.numRecentProgressUpdates`` batches of each sink.
-    """
-    batches = local_frame(
-        spark,
-        (
-            (sink, progress.batchId, progress.numInputRows, progress.durationMs["triggerExecution"] / 1000)
-            for sink, query in queries.items()
-            for progress in query.recentProgress
-            if "addBatch" in progress.durationMs
-        ),
-        "sink string, batch_id bigint, input_rows bigint, seconds double",
-    )
-    later = Window.partitionBy("sink").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
-    backlog = F.zeroifnull(F.sum("input_rows").over(later))
-    return batches.withColumns(
-        {
-            "rows_per_second": ratio("input_rows", "seconds"),
-            "backlog_rows": backlog,
-            "backlog_seconds": ratio(backlog * F.col("seconds"), "input_rows"),
-        }
-    )

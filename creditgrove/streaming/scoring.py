@@ -1,18 +1,22 @@
 """Scoring requests and raw deliveries as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditgrove.functions.payloads import payload_text
 from creditgrove.models.base import Forest
 from creditgrove.operators.columns import preview
 from creditgrove.operators.deliveries import LINE_KEY, accepted_records, parse_lines, refused_lines
 from creditgrove.operators.encoding import CodeBook, serving_features
 from creditgrove.operators.requests import decode_messages, decode_requests, has_request_id, triage
-from creditgrove.schema import LABEL, MESSAGE_TYPES, POSITION, SENDING_ORDER
-from creditgrove.session import shuffle_width
-from creditgrove.streaming.runner import BACK_TO_BACK
-from creditgrove.streaming.sinks import CONSOLE_ROWS, start_console, start_split, start_table
+from creditgrove.schema import LABEL, MESSAGE_TYPES, PROBABILITIES, SENDING_ORDER, WIRE_NAMES
+from creditgrove.streaming.sinks import CONSOLE_ROWS, State, start_split, start_table, start_table_and_console
 
 
 def score_messages(messages: DataFrame, forest: Forest) -> DataFrame:
@@ -31,21 +35,30 @@ def start_scoring(
 ) -> dict[str, StreamingQuery]:
     """Append all scores to the prediction table and print the newest of each batch. Returns the queries by sink.
 
-    The sinks read the topic independently, each with its own checkpoint, so a slow console never holds up the
-    table. ``every`` paces the console; the table takes its batches back to back. The console only scores the
-    messages that it prints, so the topic is not scored twice.
+    The schema of the typed requests is printed first. The console only scores the messages that it prints, so the
+    topic is not scored twice.
     """
 
     def newest_scores(batch: DataFrame) -> DataFrame:
         return score_messages(preview(batch, CONSOLE_ROWS, [F.desc(name) for name in SENDING_ORDER]), forest)
 
-    scored = score_messages(messages, forest)
-    to_table = start_table(scored, table, f"{checkpoint}/table", every and BACK_TO_BACK, table_format=table_format)
-    try:
-        return {"table": to_table, "console": start_console(messages, f"{checkpoint}/console", every, newest_scores)}
-    except Exception:
-        to_table.stop()
-        raise
+    requests = decode_requests(messages)
+    requests.printSchema()
+    scored = forest.score(requests)
+    return start_table_and_console(scored, messages, newest_scores, table, checkpoint, every, table_format)
+
+
+def start_plain_scoring(
+    messages: DataFrame, forest: Forest, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append all scores to a table in Spark ML's layout: the wire fields, three vectors and a double."""
+    requests = decode_requests(messages)
+    fields = [F.col(name).alias(wire_name) for name, wire_name in WIRE_NAMES.items()]
+    requests.select(*fields).printSchema()
+    vectors = {"features": F.col("features"), "rawPrediction": F.col("votes"), "probability": F.array(*PROBABILITIES)}
+    outputs = (array_to_vector(values).alias(name) for name, values in vectors.items())
+    plain = forest.score(requests).select(*fields, *outputs, F.col("prediction").cast("double"))
+    return start_table(plain, table, checkpoint, every)
 
 
 def start_screened_scoring(
@@ -66,18 +79,26 @@ def start_screened_scoring(
 
 
 def start_deduplicated_scoring(
-    messages: DataFrame, forest: Forest, table: str, checkpoint: str, every: str | None = None
+    messages: DataFrame,
+    forest: Forest,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Score each distinct payload that has an id once, however far apart its deliveries are.
 
-    The state holds a SHA-256 digest per payload, not the payload. Deduplication does not combine rows before its
-    shuffle, so copies are first thinned out in many lanes, and a flood of one payload cannot overload one task.
+    The state holds one SHA-256 digest for each such payload and nothing else. Deduplication does not combine rows
+    before its shuffle, so each task first thins out its own copies, and a flood of one payload overloads no task.
     """
-    lane = F.pmod(F.xxhash64(*POSITION), F.lit(shuffle_width(messages.sparkSession)))
-    keyed = messages.withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "lane": lane})
-    firsts = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
-    requests = decode_requests(firsts.withColumn("payload", F.col("msg_value").cast("string")))
-    return start_table(forest.score(requests.where(has_request_id())), table, checkpoint, every, large_state=True)
+    named = decode_requests(messages.withColumn("payload", payload_text(F.col("msg_value")))).where(has_request_id())
+    keyed = named.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch["digest"].unique(), batch["digest"])) for batch in batches)
+
+    firsts = keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["digest"]).drop("digest")
+    return start_table(forest.score(firsts), table, checkpoint, every, state=State(True, state_partitions))
 
 
 def start_delivery_scoring(

@@ -1,14 +1,15 @@
 """Where streams end: one table, several tables, a function or the console."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditgrove.execution import cached
-from creditgrove.session import shuffle_width, temporary_defaults
+from creditgrove.session import shuffle_width, temporary_defaults, temporary_settings
 from creditgrove.sources.versioned import VersionedTable
-from creditgrove.streaming.runner import stream_writer
+from creditgrove.streaming.runner import BACK_TO_BACK, stream_writer
 
 View = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +25,23 @@ _LARGE_STATE = {
 }
 
 
+@dataclass(frozen=True)
+class State:
+    """How a query keeps its state. Both choices are fixed for good at the query's first start.
+
+    Attributes:
+        large: Whether it has an entry per request, rather than per hour or day.
+        partitions: The number of state stores. By default it is the session's number of shuffle partitions; where none
+            is set, Spark's 200 for large state, and one for each core for small state.
+    """
+
+    large: bool = False
+    partitions: int | None = None
+
+
+SMALL_STATE = State()
+
+
 def start_table(
     rows: DataFrame,
     path: str,
@@ -31,10 +49,10 @@ def start_table(
     every: str | None = None,
     *,
     table_format: str = "parquet",
-    large_state: bool = False,
+    state: State = SMALL_STATE,
 ) -> StreamingQuery:
     """Append a stream to a Parquet or Delta table. Either commits each batch atomically and exactly once."""
-    return _start(rows, stream_writer(rows, checkpoint, every).format(table_format).option("path", path), large_state)
+    return _start(rows, stream_writer(rows, checkpoint, every).format(table_format).option("path", path), state)
 
 
 def start_batches(
@@ -43,10 +61,10 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     *,
-    large_state: bool = False,
+    state: State = SMALL_STATE,
 ) -> StreamingQuery:
     """Hand the new or changed rows of each batch, with its number, to ``store``, which must tolerate a replay."""
-    return _start(rows, stream_writer(rows, checkpoint, every, "update").foreachBatch(store), large_state)
+    return _start(rows, stream_writer(rows, checkpoint, every, "update").foreachBatch(store), state)
 
 
 def start_split(
@@ -80,9 +98,32 @@ def start_console(
     return start_batches(rows, show, checkpoint, every)
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, large_state: bool) -> StreamingQuery:
-    # A query copies the session's settings when it starts, and its number of state partitions is then fixed for good.
-    spark = rows.sparkSession
-    defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))} | (_LARGE_STATE if large_state else {})
-    with temporary_defaults(spark, defaults):
+def start_table_and_console(
+    stored: DataFrame,
+    printed: DataFrame,
+    view: View,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    table_format: str = "parquet",
+) -> dict[str, StreamingQuery]:
+    """Append one stream to a table and print a view of another, or of the same. Returns the queries by sink.
+
+    The sinks read their source independently, each with its own checkpoint, so a slow console never holds up the
+    table. ``every`` paces the console; the table takes its batches back to back.
+    """
+    to_table = start_table(stored, table, f"{checkpoint}/table", every and BACK_TO_BACK, table_format=table_format)
+    try:
+        return {"table": to_table, "console": start_console(printed, f"{checkpoint}/console", every, view)}
+    except Exception:
+        to_table.stop()
+        raise
+
+
+def _start(rows: DataFrame, writer: DataStreamWriter, state: State) -> StreamingQuery:
+    # A query copies the session's settings when it starts.
+    spark, stores = rows.sparkSession, "spark.sql.shuffle.partitions"
+    defaults = _LARGE_STATE if state.large else {stores: str(shuffle_width(spark))}
+    chosen = {stores: str(state.partitions)} if state.partitions else {}
+    with temporary_defaults(spark, defaults), temporary_settings(spark, chosen):
         return writer.start()
