@@ -9,9 +9,10 @@ from inspect import getdoc
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from creditgrove.jobs.end_to_end import run_all_stages
-from creditgrove.jobs.predictions import compact_table, inspect_table, rescore_days
+from creditgrove.jobs.predictions import compact_table, reconcile_table, rescore_days, show_table
 from creditgrove.jobs.prepare import prepare_training_file
 from creditgrove.jobs.retrain import RetrainingPolicy, retrain_if_needed
 from creditgrove.jobs.serve import RETRY_DELAY_SECONDS, daily_launch, publish_request_file, run_scoring_service
@@ -20,6 +21,7 @@ from creditgrove.models.features import usable_rows
 from creditgrove.models.fitted_forest import ForestSettings
 from creditgrove.models.store import load_forest
 from creditgrove.operators.cleaning import CleaningOptions
+from creditgrove.operators.groups import latest_per_key
 from creditgrove.operators.requests import decode_messages
 from creditgrove.plans.catalogue import all_queries
 from creditgrove.session import DELTA_SETTINGS, build_session
@@ -27,7 +29,8 @@ from creditgrove.sources.csv_files import BACKSLASH_CSV, STANDARD_CSV, CsvReadin
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import open_topic
 from creditgrove.streaming import monitors
-from creditgrove.streaming.runner import await_all, batch_report
+from creditgrove.streaming.progress import batch_report
+from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import score_messages
 from creditgrove.streaming.sinks import CONSOLE_INTERVAL
 
@@ -70,7 +73,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a topic into the console and the prediction table."""
-    queries = run_scoring_service(
+    run_scoring_service(
         open_topic(spark, args.topic),
         args.model,
         args.table,
@@ -81,12 +84,18 @@ def score(spark: SparkSession, args: Namespace) -> None:
         table_format=args.table_format,
     )
     if args.catch_up:
-        batch_report(spark, queries).show()
+        lag(spark, args)
+
+
+def lag(spark: SparkSession, args: Namespace) -> None:
+    """Show the last batch of each sink of a scoring service, running or not, and how far it is behind the topic."""
+    report = batch_report(open_topic(spark, args.topic), args.checkpoint)
+    latest_per_key(report, ["sink"], ["batch_id"], F.sum("input_rows").alias("rows_so_far")).show()
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the newest rows of the prediction table."""
-    inspect_table(spark, args.table, args.rows, args.table_format).show(args.rows, truncate=False)
+    show_table(spark, args.table, args.rows, args.table_format)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +125,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compact_table(spark, args.table, args.target)
 
 
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a Parquet prediction table with exactly one row per message, scoring those that were skipped."""
+    forest = load_forest(spark, args.model, args.model_name)
+    repaired = reconcile_table(open_topic(spark, args.topic).read(), forest, args.table, args.target)
+    repaired.groupBy("rows_before").count().show()
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Score a range of days in a compacted table again with another model."""
     forest = load_forest(spark, args.model, args.model_name)
@@ -132,7 +148,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         chosen, rows = _MONITORS_OF_SCORES[args.figures], score_messages(messages, forest)
     else:
         raise SystemExit(f"{args.figures} needs --model")
-    await_all(chosen.start(rows, args.target, args.checkpoint, args.every))
+    await_all(chosen.start(rows, args.target, args.checkpoint, args.every, args.state_partitions))
     chosen.read(spark, args.target).show()
 
 
@@ -140,7 +156,8 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain if the topic has drifted or accuracy has fallen, and replace the model if the new one is better."""
     training = usable_rows(read_training_file(spark, args.prepared))
     messages, outcomes = open_topic(spark, args.topic).read(), read_table(spark, args.outcomes)
-    print(retrain_if_needed(training, messages, outcomes, args.model, args.archive, _settings(RetrainingPolicy, args)))
+    policy = _settings(RetrainingPolicy, args)
+    print(retrain_if_needed(training, messages, outcomes, args.model, args.archive, policy, args.as_of))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -183,6 +200,7 @@ def build_parser() -> ArgumentParser:
     scoring.add_argument("--catch-up", action="store_true", help="stop once everything that has arrived is scored")
     scoring.add_argument("--skip-backlog", action="store_true", help="at the first start, begin at the latest offsets")
 
+    add(lag, ["topic", "checkpoint"])
     add(inspect, ["table"], formats=True).add_argument("--rows", type=int, default=20)
 
     launch = add(daily, ["requests", "topic", "model", "table", "checkpoint"], STANDARD_CSV, formats=True)
@@ -191,6 +209,7 @@ def build_parser() -> ArgumentParser:
 
     add(run_all, ["records", "requests", "folder"], BACKSLASH_CSV)
     add(compact, ["table", "target"])
+    repairing = add(reconcile, ["topic", "model", "table", "target"])
 
     rescoring = add(backfill, ["table", "model"])
     for day in ("first_day", "last_day"):
@@ -200,10 +219,12 @@ def build_parser() -> ArgumentParser:
     watching.add_argument("figures", choices=[*_MONITORS_OF_REQUESTS, *_MONITORS_OF_SCORES])
     watching.add_argument("--model", help=f"{_LOCATIONS['model']}, for figures about scores")
     watching.add_argument("--every", help="keep running at this interval instead of stopping when nothing is left")
+    watching.add_argument("--state-partitions", type=int, help="number of state stores, fixed at the first start")
 
-    add(retrain, ["prepared", "topic", "outcomes", "model", "archive"], RetrainingPolicy())
+    command = add(retrain, ["prepared", "topic", "outcomes", "model", "archive"], RetrainingPolicy())
+    command.add_argument("--as-of", type=date.fromisoformat, help="day to check (default: the last with real traffic)")
 
-    for command in (scoring, launch, rescoring, watching):
+    for command in (scoring, launch, repairing, rescoring, watching):
         command.add_argument("--model-name", help="which forest to load from a node table that holds several")
 
     command = add(query, ["data_dir"])

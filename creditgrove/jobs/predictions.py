@@ -1,7 +1,9 @@
-"""Looking after prediction tables: inspecting, compacting, rescoring and merging."""
+"""Looking after prediction tables: inspecting, compacting, reconciling, rescoring and merging."""
 
 from datetime import date
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,28 @@ from creditgrove.models.base import SCORE_COLUMNS, Forest
 from creditgrove.operators.columns import preview
 from creditgrove.operators.groups import latest_per_key
 from creditgrove.operators.requests import has_request_id
-from creditgrove.schema import SENDING_ORDER
-from creditgrove.sources.tables import read_table, replace_partitions
+from creditgrove.schema import POSITION, SENDING_ORDER
+from creditgrove.sources.tables import read_table, replace_partitions, require_plain_parquet
 from creditgrove.sources.versioned import KeyedTable
+from creditgrove.streaming.scoring import score_messages
+
+
+def show_table(spark: SparkSession, table: str, rows: int = 20, table_format: str = "parquet") -> DataFrame:
+    """Print what ``inspect_table`` returns, and return the whole snapshot with any ML vectors as plain lists."""
+    inspect_table(spark, table, rows, table_format).show(rows, truncate=False)
+    snapshot = read_table(spark, table, table_format)
+    vectors = [field.name for field in snapshot.schema if isinstance(field.dataType, VectorUDT)]
+    return snapshot.withColumns({name: vector_to_array(F.col(name)) for name in vectors})
 
 
 def inspect_table(spark: SparkSession, table: str, rows: int = 20, table_format: str = "parquet") -> DataFrame:
-    """The newest rows of the table's current snapshot, numbered from 1, each with the snapshot's row count."""
+    """The newest rows of the table's current snapshot, numbered from 1, each with the snapshot's row count.
+
+    A table of another layout, such as plain Spark ML predictions, has no order, and gives any rows as they are.
+    """
     snapshot = read_table(spark, table, table_format)
+    if not {*SENDING_ORDER, "request_id", *SCORE_COLUMNS} <= set(snapshot.columns):
+        return preview(snapshot, rows)
     newest = preview(snapshot, rows, [F.desc(name) for name in SENDING_ORDER])
     in_order = F.sort_array(F.collect_list(F.struct(*SENDING_ORDER, "request_id", *SCORE_COLUMNS)), asc=False)
     return newest.select(F.posexplode(in_order).alias("place", "row")).select(
@@ -37,10 +53,20 @@ def compact_table(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     The source is only read, so an interrupted rewrite leaves it as it was, and running again finishes the work.
     """
-    if source.rstrip("/") == target.rstrip("/"):
-        raise ValueError("a table cannot be compacted onto itself")
-    # Runs may have tagged their rows with different extra columns, all of which are kept.
-    return store_by_day(spark.read.parquet(source, mergeSchema=True), target)
+    return store_by_day(_to_rewrite(spark, source, target), target)
+
+
+def reconcile_table(messages: DataFrame, forest: Forest, source: str, target: str) -> DataFrame:
+    """Rewrite a Parquet prediction table with exactly one row per message of the topic, and return the new table.
+
+    Only messages without a row are scored. Of several rows one is kept, also where the message has left the topic.
+    ``rows_before`` tells how many the source had. The source is only read, so an interrupted repair does it no harm.
+    """
+    stored = _to_rewrite(messages.sparkSession, source, target).drop("rows_before")
+    kept = latest_per_key(stored, POSITION, SCORE_COLUMNS, F.count("*").alias("rows_before"))
+    skipped = messages.join(stored.select(*POSITION), list(POSITION), "left_anti")
+    added = score_messages(skipped, forest).withColumn("rows_before", F.lit(0).cast("bigint"))
+    return store_by_day(kept.unionByName(added, allowMissingColumns=True), target)
 
 
 def rescore_days(stored: DataFrame, table: str, forest: Forest, first: date, last: date) -> DataFrame:
@@ -76,3 +102,11 @@ class CurrentClasses:
         return before.join(self.table.read_version(version), "request_id", "full").select(
             "request_id", F.coalesce(new, old).alias("prediction"), old, action.otherwise("updated").alias("action")
         )
+
+
+def _to_rewrite(spark: SparkSession, source: str, target: str) -> DataFrame:
+    if source.rstrip("/") == target.rstrip("/"):
+        raise ValueError("a table cannot be rewritten onto itself")
+    require_plain_parquet(spark, source)
+    # Runs may have tagged their rows with different extra columns, all of which are kept.
+    return spark.read.parquet(source, mergeSchema=True)

@@ -5,13 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgrove.jobs.predictions import CurrentClasses, compact_table, inspect_table, rescore_days, store_by_day
+from creditgrove.jobs.predictions import (
+    CurrentClasses,
+    compact_table,
+    inspect_table,
+    rescore_days,
+    show_table,
+    store_by_day,
+)
 from creditgrove.jobs.serve import score_unread
 from creditgrove.operators.requests import zero_fill
 from creditgrove.plans.dataset import CANDIDATE, Dataset
 from creditgrove.schema import POSITION
 from creditgrove.sources.scratch import scratch_path
-from creditgrove.streaming.scoring import score_messages
+from creditgrove.streaming.runner import await_all
+from creditgrove.streaming.scoring import score_messages, start_plain_scoring
 
 BACKFILL_DAYS = (date(2025, 2, 8), date(2025, 2, 12))
 
@@ -21,6 +29,15 @@ def inspect_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_table(spark, streamed_table(Dataset(spark, data_dir), commits=3))
 
 
+def inspect_plain_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of a streamed table that has only the request fields and Spark ML's vectors, read by its location."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "plain")
+    await_all(start_plain_scoring(data.topic().stream(), data.forest(), f"{out}/predictions", f"{out}/checkpoint"))
+    snapshot = show_table(spark, f"{out}/predictions")
+    renamed = snapshot.withColumnsRenamed({"ID": "request_id", "rawPrediction": "raw_prediction"})
+    return renamed.select("request_id", "features", "raw_prediction", "probability", "prediction")
+
+
 def compact_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite a stream's many small files into few per day, and sum up the new table by day and class."""
     compacted = compact_table(spark, streamed_table(Dataset(spark, data_dir), commits=6), scratch_path(spark, "by_day"))

@@ -11,6 +11,13 @@ SELECT (row_number() OVER (ORDER BY sent_at DESC, partition_id DESC, msg_offset
 FROM scored QUALIFY row_no <= 20
 """
 
+INSPECT_PLAIN_PREDICTION_TABLE = f"""
+WITH RECURSIVE {scoring(SERVED_MESSAGES)}
+SELECT request_id, features, votes AS raw_prediction, [vote / trees FOR vote IN votes] AS probability,
+    prediction::DOUBLE AS prediction
+FROM scored
+"""
+
 COMPACT_PREDICTION_TABLE = f"""
 WITH RECURSIVE {scoring(SERVED_MESSAGES)}
 SELECT sent_at::DATE AS sent_date, prediction, count(*) AS message_count, count(DISTINCT request_id) AS distinct_ids,

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creditgrove.execution import local_frame, spread
+from creditgrove.functions.times import sent_date
 from creditgrove.jobs import predictions
 from creditgrove.jobs.deliveries import RecordStore, ingest_lines, prepare_deliveries
-from creditgrove.jobs.predictions import CurrentClasses, compact_table, inspect_table, rescore_days
+from creditgrove.jobs.predictions import CurrentClasses, compact_table, inspect_table, reconcile_table, rescore_days
 from creditgrove.jobs.serve import publish_request_file
 from creditgrove.operators.cleaning import clean_records
 from creditgrove.operators.requests import to_messages, zero_fill
@@ -24,7 +25,7 @@ from creditgrove.plans.prediction_tables import streamed_table
 from creditgrove.schema import LINE_TYPES, POSITION, WIRE_NAMES
 from creditgrove.session import temporary_defaults
 from creditgrove.sources import versioned
-from creditgrove.sources.csv_files import LOSSLESS, read_csv, read_csv_by_name, write_csv
+from creditgrove.sources.csv_files import LOSSLESS, STANDARD_CSV, read_csv, read_csv_by_name, write_csv
 from creditgrove.sources.scratch import materialize, scratch_path
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
@@ -54,6 +55,20 @@ def test_csv_columns_can_be_inferred_or_found_by_name(spark, out):
     ]
 
 
+@pytest.mark.parametrize("reading", [STANDARD_CSV, LOSSLESS], ids=["standard", "lossless"])
+def test_files_with_different_headers_are_refused(spark, out, reading):
+    def read():
+        return read_csv_by_name(spark, out, {"age": "int"}, reading).select("age", "income").collect()
+
+    Path(out, "one.csv").write_text(",Age,Income\n0,40,60000\n")
+    Path(out, "two.csv").write_text(",age,income\n0,40,60000\n")
+    assert read() == [(40, "60000")] * 2
+
+    Path(out, "three.csv").write_text(",income,age\n0,60000,40\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read()
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -211,6 +226,28 @@ def test_an_interrupted_compaction_leaves_the_old_table_and_can_be_repeated(spar
         compact_table(spark, streamed, f"{streamed}/")
 
 
+def test_table_maintenance_refuses_a_delta_table(spark, live, streamed, out):
+    Path(out, "_delta_log").mkdir()
+    with pytest.raises(ValueError, match="is a Delta table"):
+        compact_table(spark, out, f"{out}-compacted")
+    with pytest.raises(ValueError, match="is a Delta table"):
+        rescore_days(read_table(spark, streamed).select("*", sent_date()), out, live, date.min, date.max)
+
+
+def test_reconciling_scores_only_what_is_missing_and_can_be_repeated(spark, data, streamed, out):
+    stored, log = read_table(spark, streamed), data.scan("request_messages")
+    stored.where("partition_id != 90").union(stored.where("partition_id = 91")).write.parquet(f"{out}/faulty")
+    on_topic, candidate = log.where("partition_id != 95"), data.forest("candidate")
+
+    once = reconcile_table(on_topic, candidate, f"{out}/faulty", f"{out}/once")
+    twice = reconcile_table(on_topic, candidate, f"{out}/once", f"{out}/twice")
+
+    assert_same_rows(once.select(*POSITION), log.select(*POSITION))
+    odd_partitions = once.where("partition_id >= 90").select("partition_id", "model_name", "rows_before")
+    assert set(odd_partitions.collect()) == {(90, "candidate", 0), (91, "live", 2), (95, "live", 1)}
+    assert_same_rows(twice.drop("rows_before"), once.drop("rows_before"))
+
+
 def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, data, streamed, out):
     compact_table(spark, streamed, out)
     files, days = files_under(out), (date(2025, 2, 8), date(2025, 2, 9))
