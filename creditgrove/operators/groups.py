@@ -1,5 +1,6 @@
 """Per-key operations that stay fast when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,12 +47,20 @@ def heavy_keys(df: DataFrame, key: str) -> list:
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
 
 
-def salted_join(skewed: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """An inner join in which the rows of a heavy key of ``skewed`` are dealt out among many tasks.
+def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key that is heavy on either side is shared among many tasks.
 
-    Only the rows of ``other`` that have such a key are repeated, once for each of those tasks.
+    Those tasks form a grid. A left row picks one of its lines and is repeated along it, and a right row does the same
+    with its columns, so each pair meets once. For a key that is heavy on one side only, that side is never repeated.
     """
-    lanes = F.when(F.col(key).isin(heavy_keys(skewed, key)), LANES_PER_TASK * shuffle_width(skewed.sparkSession))
-    dealt = skewed.withColumn("_lane", F.pmod(F.xxhash64(*skewed.columns), lanes.otherwise(1)))
-    repeated = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes.otherwise(1) - 1)))
-    return dealt.join(repeated, [key, "_lane"]).drop("_lane")
+    lanes = LANES_PER_TASK * shuffle_width(left.sparkSession)
+    on_left, on_right = (F.col(key).isin(heavy_keys(side, key)) for side in (left, right))
+    on_both = F.when(on_left & on_right, math.isqrt(lanes))
+    lines, columns = (on_both.when(is_heavy, lanes).otherwise(1) for is_heavy in (on_left, on_right))
+
+    def placed(rows: DataFrame, picked: str, choices: Column, repeated: str, copies: Column) -> DataFrame:
+        dealt = rows.withColumn(picked, F.pmod(F.xxhash64(*rows.columns), choices).cast("int"))
+        return dealt.withColumn(repeated, F.explode(F.sequence(F.lit(0), copies - 1)))
+
+    sides = placed(left, "_line", lines, "_column", columns), placed(right, "_column", columns, "_line", lines)
+    return sides[0].join(sides[1], [key, "_line", "_column"]).drop("_line", "_column")

@@ -1,21 +1,26 @@
 """Bringing requests together with the true classes that are reported for them later."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditgrove.functions.categories import class_code
 from creditgrove.functions.numbers import all_finite
-from creditgrove.operators.groups import earliest_per_key, salted_join
+from creditgrove.operators.groups import earliest_per_key, heavy_keys, salted_join
 from creditgrove.operators.requests import decode_requests, has_request_id
-from creditgrove.schema import CLASS_CODES, FEATURES, LABEL, POSITION, SENDING_ORDER
+from creditgrove.schema import CLASS_CODES, FEATURES, LABEL, SENDING_ORDER
 
 REPORTING_DAYS = 30
 
 
+def is_valid_outcome() -> Column:
+    """Whether an outcome has an id, a time and a known class."""
+    return has_request_id() & F.col("reported_at").isNotNull() & F.col("credit_score").isin(*CLASS_CODES)
+
+
 def valid_outcomes(outcomes: DataFrame) -> DataFrame:
-    """The outcomes that have an id, a time and a known class, as ``request_id``, ``reported_at`` and ``label``."""
-    valid = has_request_id() & F.col("reported_at").isNotNull() & F.col("credit_score").isin(*CLASS_CODES)
-    return outcomes.where(valid).select("request_id", "reported_at", class_code(F.col("credit_score")).alias("label"))
+    """The valid outcomes as ``request_id``, ``reported_at`` and ``label``."""
+    label = class_code(F.col("credit_score")).alias("label")
+    return outcomes.where(is_valid_outcome()).select("request_id", "reported_at", label)
 
 
 def labelled_requests(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -35,10 +40,28 @@ def training_examples(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col(LABEL).isNotNull()).withColumns(finite)
 
 
+def reporting_deadline() -> Column:
+    """The last moment at which an outcome counts for a message."""
+    return F.col("sent_at") + F.make_dt_interval(F.lit(REPORTING_DAYS))
+
+
 def match_outcomes(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Pair each scored message with every valid outcome reported for its id within 30 days of its sending."""
-    deadline = F.col("sent_at") + F.make_dt_interval(F.lit(REPORTING_DAYS))
-    in_time = F.col("reported_at").between(F.col("sent_at"), deadline)
-    pairs = salted_join(predictions, outcomes, "request_id").where(in_time)
-    correct = (F.col("prediction") == F.col("label")).alias("correct")
-    return pairs.select(*POSITION, "request_id", "reported_at", "prediction", "label", correct)
+    """Pair each scored message with every valid outcome reported for its id within 30 days of its sending.
+
+    The pairs have the columns of both sides, and whether the prediction was ``correct``. Rows meet by id and period of
+    sending, and an outcome visits the periods that it can match. A period is 30 days, so that most outcomes visit two.
+    For an id that is busy on both sides it is one day, so that few rows are compared in vain.
+    """
+    busy = set(heavy_keys(predictions, "request_id")) & set(heavy_keys(outcomes, "request_id"))
+    period_days = F.when(F.col("request_id").isin(sorted(busy)), 1).otherwise(REPORTING_DAYS)
+
+    def period(time: str, days_before: int = 0) -> Column:
+        return F.floor((F.unix_date(F.col(time).cast("date")) - days_before) / period_days)
+
+    def keyed(rows: DataFrame, periods: Column) -> DataFrame:
+        return rows.withColumn("_meeting", periods).withColumn("_meeting", F.concat_ws(" ", "_meeting", "request_id"))
+
+    visited = F.explode(F.sequence(period("reported_at", REPORTING_DAYS), period("reported_at")))
+    pairs = salted_join(keyed(predictions, period("sent_at")), keyed(outcomes, visited).drop("request_id"), "_meeting")
+    in_time = F.col("reported_at").between(F.col("sent_at"), reporting_deadline())
+    return pairs.where(in_time).drop("_meeting").withColumn("correct", F.col("prediction") == F.col("label"))

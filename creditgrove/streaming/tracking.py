@@ -1,10 +1,14 @@
-"""Following request ids through the scored stream: their changes of class and their true outcomes."""
+"""Following request ids through the scored stream, however late a row comes: changes of class and true outcomes.
+
+``bounded`` does the same under a limit on lateness, which lets it forget.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditgrove.execution import cached
+from creditgrove.functions.times import sent_date
 from creditgrove.operators.groups import latest_per_key, salted_join
 from creditgrove.operators.ordering import with_neighbours
 from creditgrove.operators.outcomes import REPORTING_DAYS, match_outcomes, valid_outcomes
@@ -14,100 +18,113 @@ from creditgrove.sources.versioned import KeyedTable, VersionedTable
 from creditgrove.streaming.sinks import start_batches
 
 _MESSAGE = "partition_id bigint, msg_offset bigint, request_id string"
+_SCORED = (*SENDING_ORDER, "prediction")
 
 
 class ClassChanges:
     """The messages whose class differs from that of their id's previous message.
 
-    A late message can fall between any two others, so an id's whole past is needed. It is kept in a narrow table
-    and not in stream state, where a busy id would become one value without a bound.
+    A message that comes in order is compared with a table of each id's last message. Only a late one, which falls
+    between older ones, needs the history, and then only the days from its own on: every row there also names its
+    predecessor. The history is a table and not stream state, where a busy id would become one value without a bound.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         scored = f"{_MESSAGE}, sent_at timestamp_ntz, prediction int"
+        previous = "previous struct<sent_at: timestamp_ntz, partition_id: bigint, msg_offset: bigint, prediction: int>"
         compared = f"{scored}, previous_sent_at timestamp_ntz, previous_prediction int"
-        self._history = VersionedTable(spark, f"{path}/history", scored)
+        self._last = KeyedTable(spark, f"{path}/last", ["request_id"], scored)
+        self._history = VersionedTable(spark, f"{path}/history", f"{scored}, {previous}, sent_date date", "sent_date")
         self._comparisons = KeyedTable(spark, f"{path}/changes", POSITION, compared)
 
     def start(self, scored: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of scored messages."""
-        named = scored.where(has_request_id()).select("request_id", *SENDING_ORDER, "prediction")
-        return start_batches(named, self._store, checkpoint, every)
+        return start_batches(scored.where(has_request_id()).select("request_id", *_SCORED), self.add, checkpoint, every)
 
     def read(self) -> DataFrame:
         """The changes as they stand now, without those that a late message has undone."""
         return self._comparisons.read().where("prediction != previous_prediction")
 
-    def _store(self, batch: DataFrame, version: int) -> None:
-        self._history.write(batch, version)
-        rows = self._history.read_version(version).withColumn("is_new", F.lit(True))
-        if version > 0:
-            around = self._surroundings(rows, self._history.read(version - 1)).withColumn("is_new", F.lit(False))
-            rows = rows.unionByName(around)
-
-        with cached(rows):
-            previous = F.struct("sent_at", "prediction", "is_new")
-            compared = with_neighbours(rows, "request_id", SENDING_ORDER, {"previous": previous}).selectExpr(
+    def add(self, batch: DataFrame, version: int) -> None:
+        """Take in a batch of scored messages that have an id. Adding the newest batch again changes nothing."""
+        with cached(batch):
+            rows = batch.withColumn("is_new", F.lit(True))
+            if version > 0:
+                rows = rows.unionByName(self._surroundings(batch, version - 1).withColumn("is_new", F.lit(False)))
+            with cached(rows):
+                self._store_links(rows, version)
+                self._last.write(latest_per_key(rows, ["request_id"], SENDING_ORDER).where("is_new"), version)
+
+    def _store_links(self, rows: DataFrame, version: int) -> None:
+        before = {"previous": F.struct(*_SCORED), "follows_new": F.col("is_new")}
+        with cached(with_neighbours(rows, "request_id", SENDING_ORDER, before).where("is_new OR follows_new")) as links:
+            self._history.write(links.select("*", sent_date()), version)
+            # An old message with a new predecessor is written even if it is no change now, to replace its old row.
+            changed = links.where("NOT is_new OR prediction != previous.prediction").selectExpr(
                 "*", "previous.sent_at AS previous_sent_at", "previous.prediction AS previous_prediction"
             )
-            # An old message with a new predecessor is written even if it is no change now, to replace its old row.
-            affected = compared.where("IF(is_new, prediction != previous_prediction, previous.is_new)")
-            self._comparisons.write(affected, version)
+            self._comparisons.write(changed, version)
 
-    @staticmethod
-    def _surroundings(new: DataFrame, old: DataFrame) -> DataFrame:
-        """Of each id with new messages, the old ones after its earliest new one and the last one before that."""
+    def _surroundings(self, new: DataFrame, up_to: int) -> DataFrame:
+        """Old messages of the ids that have new ones, including every direct neighbour of a new one."""
         place = F.struct(*SENDING_ORDER)
-        related = salted_join(old, new.groupBy("request_id").agg(F.min(place).alias("earliest")), "request_id")
-        before = latest_per_key(related.where(place < F.col("earliest")), ["request_id"], SENDING_ORDER)
-        return related.where(place > F.col("earliest")).unionByName(before).drop("earliest")
+        earliest = new.groupBy("request_id").agg(F.min(place).alias("earliest"))
+        last = self._last.read(up_to).join(earliest, "request_id")
+        late = last.where(place > F.col("earliest"))
+        first_day, last_day = late.agg(F.min("earliest.sent_at").cast("date"), F.max(sent_date())).first()
+        if first_day is None:
+            return last.drop("earliest")
+        days = self._history.read(up_to).where(F.col("sent_date").between(first_day, last_day))
+        links = salted_join(days, late.select("request_id"), "request_id")
+        both_ends = links.select("request_id", F.inline(F.array_compact(F.array(F.struct(*_SCORED), "previous"))))
+        return both_ends.unionByName(last.drop("earliest")).distinct()
 
 
 class OutcomeMatches:
     """Pairs of a scored message and an outcome that was reported for its id within 30 days.
 
     Either side may be late without limit, so a stream-stream join could never free its state, and it would keep all
-    rows of a busy id in one task. Both streams are therefore logged to a table, and each batch is joined with the
-    days of that log which it can match. Those are batch joins, in which the ids that are busy now are salted.
+    rows of a busy id in one task. Both streams are therefore logged to a table by day, and each batch is joined with
+    just those days that one of its rows can match.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         event = f"{_MESSAGE}, sent_at timestamp_ntz, prediction int, reported_at timestamp_ntz, label int, day date"
         pair = f"{_MESSAGE}, reported_at timestamp_ntz, prediction int, label int, correct boolean"
-        self._log = VersionedTable(spark, f"{path}/log", event)
+        self._log = VersionedTable(spark, f"{path}/log", event, "day")
         self._pairs = VersionedTable(spark, f"{path}/pairs", pair)
 
     def start(
         self, scored: DataFrame, outcomes: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of scored messages and a stream of outcomes."""
-        predictions = scored.where(has_request_id()).select("request_id", *SENDING_ORDER, "prediction")
+        predictions = scored.where(has_request_id()).select("request_id", *_SCORED)
         events = predictions.unionByName(valid_outcomes(outcomes), allowMissingColumns=True)
-        dated = events.withColumn("day", F.coalesce("sent_at", "reported_at").cast("date"))
-        return start_batches(dated, self._store, checkpoint, every)
+        return start_batches(events, self.add, checkpoint, every)
 
     def read(self) -> DataFrame:
         """All pairs that have been found so far."""
         return self._pairs.read()
 
-    def _store(self, batch: DataFrame, version: int) -> None:
-        self._log.write(batch, version)
+    def add(self, events: DataFrame, version: int) -> None:
+        """Take in a batch of scored messages and valid outcomes. Adding the newest batch again changes nothing."""
+        self._log.write(events.withColumn("day", F.coalesce("sent_at", "reported_at").cast("date")), version)
         new = self._log.read_version(version)
         if version == 0:
             pairs = self._match(new, new)
         else:
-            old = self._within_reach(self._log.read(version - 1), new)
+            old = self.within_reach(new, version - 1)
             pairs = self._match(new, new.unionByName(old)).unionByName(self._match(old, new))
         self._pairs.write(pairs, version)
 
-    @staticmethod
-    def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
-        """The days of the log that the new events can match. File statistics let the scan skip the others."""
-        reach = F.date_sub(F.min("day"), REPORTING_DAYS), F.date_add(F.max("day"), REPORTING_DAYS)
-        return old.where(F.col("day").between(*new.agg(*reach).first()))
+    def within_reach(self, new: DataFrame, up_to: int) -> DataFrame:
+        """The logged events of the days that new ones can match: after a message's day, or before an outcome's."""
+        directions = new.select(F.unix_date("day"), F.when(F.isnull("sent_at"), -1).otherwise(1)).distinct().collect()
+        days = {day + direction * step for day, direction in directions for step in range(REPORTING_DAYS + 1)}
+        return self._log.read(up_to).where(F.unix_date("day").isin(sorted(days)))
 
     @staticmethod
     def _match(with_messages: DataFrame, with_outcomes: DataFrame) -> DataFrame:
-        predictions = with_messages.where("sent_at IS NOT NULL").select("request_id", *SENDING_ORDER, "prediction")
+        predictions = with_messages.where("sent_at IS NOT NULL").select("request_id", *_SCORED)
         outcomes = with_outcomes.where("reported_at IS NOT NULL").select("request_id", "reported_at", "label")
         return match_outcomes(predictions, outcomes)

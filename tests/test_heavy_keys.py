@@ -20,6 +20,7 @@ from creditgrove.operators.ordering import (
     with_neighbours,
     with_totals_before,
 )
+from creditgrove.operators.outcomes import match_outcomes
 from tests.support import column, physical_plan
 
 START = datetime(2025, 1, 1)
@@ -106,6 +107,23 @@ def test_a_salted_join_has_the_same_pairs_in_even_tasks(spark, rows):
     assert max(Counter(column(joined.select(F.spark_partition_id()))).values()) < joined.count() / 3
 
 
+def test_an_id_that_is_busy_on_both_sides_is_matched_in_even_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def events(key, time, days, value):
+        moment = f"timestamp_ntz'2025-02-10' + make_dt_interval(int({days})) AS {time}"
+        return session.range(600).selectExpr(f"id AS {key}", "'busy' AS request_id", moment, f"1 AS {value}")
+
+    days = [-1, 30, 30, 31]
+    outcomes = events("outcome", "reported_at", f"array{tuple(days)}[int(id % 4)]", "label")
+    pairs = match_outcomes(events("message", "sent_at", 0, "prediction"), outcomes)
+
+    assert dict(pairs.groupBy("outcome").count().collect()) == {n: 600 for n in range(600) if days[n % 4] == 30}
+    assert max(column(pairs.groupBy(F.spark_partition_id()).count(), "count")) < 300 * 600 / 3
+
+
 def test_first_and_last_rows_are_combined_before_the_shuffle(spark, rows):
     table = local_frame(spark, rows, SCHEMA)
     latest = latest_per_key(table, ["key"], ORDER, F.count("*").alias("n"))
