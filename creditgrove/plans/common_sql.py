@@ -115,12 +115,12 @@ def one_pass_filter(rows: str) -> str:
         survivors AS MATERIALIZED (FROM unfiltered WHERE {within("fences")})"""
 
 
-def sequential_filter(rows: str) -> str:
-    """Table expressions ``kept_0`` to ``kept_16``, ``fences`` and ``survivors`` for the column-by-column filter."""
+def sequential_filter(rows: str, names: Iterable[str] = MEASURES) -> str:
+    """Table expressions ``kept_0``, ``kept_1`` and so on, ``fences`` and ``survivors`` for the filter by columns."""
     steps = [
         f"""fence_{step} AS MATERIALIZED ({fence(f"kept_{step - 1}", name)}),
         kept_{step} AS MATERIALIZED (FROM kept_{step - 1} WHERE {within(f"fence_{step}", [name])})"""
-        for step, name in enumerate(MEASURES, start=1)
+        for step, name in enumerate(names, start=1)
     ]
     return f"""kept_0 AS MATERIALIZED (FROM {rows}), {", ".join(steps)},
         fences AS MATERIALIZED ({stacked("FROM fence_@", range(1, len(steps) + 1))}),
@@ -216,10 +216,11 @@ SERVED_REQUESTS = zero_filled(TYPED_REQUESTS)
 # DuckDB would respell a bare number such as 1.50, whose text is what counts.
 _NUMBERS_QUOTED = r"""regexp_replace(payload, '(\w": *)(-?[0-9][0-9.eE+-]*)', '\1"\2"', 'g')"""
 _FIELDS = ", ".join(f"object ->> '$.{field}' AS {name}" for name, field in WIRE_NAMES.items())
-PARSED_MESSAGES = f"""(SELECT partition_id, msg_offset, sent_at, payload, object IS NOT NULL AS sound, {_FIELDS}
+_PARSED = f"""(SELECT @, sent_at, payload, object IS NOT NULL AS sound, {_FIELDS}
     FROM (SELECT *, try(decode(msg_value)) AS payload,
-              CASE WHEN try(json_type(payload)) = 'OBJECT' THEN {_NUMBERS_QUOTED} END AS object
-          FROM request_messages))"""
+              CASE WHEN try(json_type(payload)) = 'OBJECT' THEN {_NUMBERS_QUOTED} END AS object"""
+PARSED_MESSAGES = f"{_PARSED.replace('@', 'partition_id, msg_offset')} FROM request_messages))"
+SERVED_FEED = zero_filled(without_nan(typed(f"{_PARSED.replace('@', 'message_id, arrived_at')} FROM message_feed))")))
 DECODED_MESSAGES = without_nan(typed(PARSED_MESSAGES))
 SERVED_MESSAGES = zero_filled(DECODED_MESSAGES)
 

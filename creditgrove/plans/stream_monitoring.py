@@ -1,5 +1,7 @@
 """Tables that streams keep current about the request topic, each returned once its stream has caught up."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditgrove.operators import offsets
@@ -7,6 +9,7 @@ from creditgrove.operators.requests import decode_messages
 from creditgrove.plans.dataset import Dataset
 from creditgrove.sources.scratch import scratch_path
 from creditgrove.streaming import monitors
+from creditgrove.streaming.bounded import LATENESS, SettledClassChanges, SettledOutcomeMatches
 from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import score_messages
 from creditgrove.streaming.tracking import ClassChanges, OutcomeMatches
@@ -51,6 +54,24 @@ def stream_join_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.read()
 
 
+def stream_class_changes_bounded(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
+    """Changes of class that become final once the allowed lateness is over, and the messages that were not timely."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "changes")
+    changes, forest = SettledClassChanges(spark, out, lateness), data.forest()
+    for (messages,) in data.arrivals("message_feed"):
+        await_all(changes.start(score_messages(messages, forest), f"{out}/checkpoint"))
+    return changes.read()
+
+
+def stream_join_outcomes_bounded(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
+    """Predictions matched with true classes under an allowed lateness, and the rows that were unmatched or untimely."""
+    data, out = Dataset(spark, data_dir), scratch_path(spark, "matches")
+    matches, forest = SettledOutcomeMatches(spark, out, lateness), data.forest()
+    for messages, outcomes in data.arrivals("message_feed", "outcome_feed"):
+        await_all(matches.start(score_messages(messages, forest), outcomes, f"{out}/checkpoint"))
+    return matches.read()
+
+
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that the scoring stream passes over in silence because the topic has lost them."""
     return offsets.lost_offset_ranges(Dataset(spark, data_dir).scan("request_messages"))

@@ -1,6 +1,14 @@
 """What the exact queries of ``stream_monitoring`` return, in DuckDB's SQL."""
 
-from creditgrove.plans.common_sql import DECODED_MESSAGES, MISSING_COUNT, SERVED_MESSAGES, VALID_OUTCOMES, scoring
+from creditgrove.plans.common_sql import (
+    CLASS_OF,
+    DECODED_MESSAGES,
+    MISSING_COUNT,
+    SERVED_FEED,
+    SERVED_MESSAGES,
+    VALID_OUTCOMES,
+    scoring,
+)
 
 MESSAGE_STREAM_SOURCE = """
 SELECT partition_id, count(*) AS message_count, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
@@ -45,6 +53,33 @@ SELECT partition_id, msg_offset, request_id, reported_at, prediction, label, pre
 FROM scored JOIN {VALID_OUTCOMES} USING (request_id) WHERE reported_at BETWEEN sent_at AND sent_at + INTERVAL 30 DAY
 """
 
+_TIMELY = "BETWEEN arrived_at - INTERVAL 24 HOUR AND arrived_at + INTERVAL 24 HOUR AS timely"
+_FEED = f"""{scoring(SERVED_FEED)},
+messages AS MATERIALIZED (
+    SELECT request_id, message_id, sent_at, prediction, sent_at {_TIMELY} FROM scored WHERE request_id <> '')"""
+
+STREAM_CLASS_CHANGES_BOUNDED = f"""
+WITH RECURSIVE {_FEED}
+SELECT message_id, 'changed' AS status, request_id, sent_at, prediction,
+    lag(sent_at) OVER history AS previous_sent_at, lag(prediction) OVER history AS previous_prediction
+FROM messages WHERE timely WINDOW history AS (PARTITION BY request_id ORDER BY sent_at, message_id)
+QUALIFY prediction <> previous_prediction
+UNION ALL SELECT message_id, 'untimely', request_id, sent_at, prediction, NULL, NULL FROM messages WHERE NOT timely
+"""
+
+STREAM_JOIN_OUTCOMES_BOUNDED = f"""
+WITH RECURSIVE {_FEED},
+outcomes AS (
+    SELECT request_id, outcome_id, reported_at, {CLASS_OF} AS label, reported_at {_TIMELY} FROM outcome_feed
+    WHERE request_id <> '' AND reported_at IS NOT NULL AND label > 0)
+SELECT CASE WHEN m.timely AND o.timely THEN 'matched' WHEN m.timely OR o.timely THEN 'unmatched' ELSE 'untimely' END
+        AS status,
+    coalesce(m.request_id, o.request_id) AS request_id, message_id, sent_at, prediction, outcome_id, reported_at, label,
+    prediction = label AS correct
+FROM messages m FULL JOIN outcomes o ON m.request_id = o.request_id AND m.timely AND o.timely
+    AND reported_at BETWEEN sent_at AND sent_at + INTERVAL 30 DAY
+"""
+
 LOST_OFFSET_RANGES = """
 SELECT partition_id, lag(msg_offset) OVER log + 1 AS first_lost, msg_offset - 1 AS last_lost,
     msg_offset - first_lost AS lost_count, lag(sent_at) OVER log AS sent_before, sent_at AS sent_after

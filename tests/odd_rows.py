@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,6 +73,7 @@ def _messages(model):
     whole = request("3")
     payloads = [None, b"", b" ", b"null", b"{'ID': 'a'}", b'{"ID": "\xff"}', b'{"ID": 7, "Age": [1], "id": "x"}']
     payloads += [b"[" + whole + b"]", whole + b" junk", whole + whole, whole[:-1], b" " + whole + b"\n"]
+    payloads += [b'{"ID":"a"}],"items":[{"ID":"b"}', b'{"ID":"a"},{"_seal":""}]}', b'{"ID": -0}']
     payloads += [request(4), request("3", "")]
     payloads += [request(text, "RQ-TEXT") for text in NUMBER_TEXTS]
     payloads += [request(str(3 ** (number % 8))) for number in range(150)]
@@ -95,6 +97,16 @@ def _outcomes(model):
     return [*rows, model | {"request_id": ""}, model | {"request_id": None}]
 
 
+def _arrivals(rows, own_time, key):
+    """The rows as a receiver logs them: at once, late, early, and just inside and outside the limit of one day."""
+    day, instant = timedelta(days=1), timedelta(microseconds=1)
+    delays = cycle([timedelta(0), day, day / 2, day + instant, -day, day / 24, -day - instant])
+    return [
+        row | {key: -number, "arrived_at": (row[own_time] or SECOND_WEEK) + next(delays)}
+        for number, row in enumerate(rows, start=1)
+    ]
+
+
 ODD_ROWS = {
     "credit_records": _records,
     "record_lines": _lines,
@@ -102,6 +114,8 @@ ODD_ROWS = {
     "score_requests": _requests,
     "request_messages": _messages,
     "request_outcomes": _outcomes,
+    "message_feed": lambda model: _arrivals(_messages(model), "sent_at", "message_id"),
+    "outcome_feed": lambda model: _arrivals(_outcomes(model), "reported_at", "outcome_id"),
     "forest_nodes": lambda model: [],
     "category_codes": lambda model: [],
 }

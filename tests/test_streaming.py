@@ -2,24 +2,32 @@
 
 import threading
 import time
+from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import IllegalArgumentException, StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from creditgrove.execution import local_frame
+from creditgrove.functions.times import wall_clock
 from creditgrove.jobs import serve
 from creditgrove.jobs.serve import daily_launch, run_scoring_service, score_unread
-from creditgrove.operators.requests import decode_messages
-from creditgrove.plans import common_sql, deliveries_sql, stream_monitoring_sql, stream_scoring_sql
+from creditgrove.models.node_forest import LEAF, Node, NodeForest
+from creditgrove.operators.requests import decode_messages, has_request_id
+from creditgrove.plans import common_sql, dataset, deliveries_sql, stream_monitoring_sql, stream_scoring_sql
 from creditgrove.plans.message_steps import stream_console_sink
-from creditgrove.plans.stream_scoring import stream_sink_lag_report
-from creditgrove.schema import FEATURES, LINE_TYPES, MESSAGE_TYPES, OUTCOME_TYPES, POSITION
+from creditgrove.plans.stream_scoring import fan_out, stream_sink_lag_report
+from creditgrove.schema import FEATURES, LINE_TYPES, MESSAGE_TYPES, OUTCOME_TYPES, POSITION, ddl
 from creditgrove.sources.csv_files import LOSSLESS
 from creditgrove.sources.tables import read_table, stream_table
 from creditgrove.sources.topics import FolderTopic
 from creditgrove.sources.versioned import VersionedTable
 from creditgrove.streaming import monitors
+from creditgrove.streaming.bounded import SettledClassChanges, SettledOutcomeMatches
+from creditgrove.streaming.progress import batch_report
 from creditgrove.streaming.runner import await_all
 from creditgrove.streaming.scoring import (
     score_messages,
@@ -28,9 +36,10 @@ from creditgrove.streaming.scoring import (
     start_scoring,
     start_screened_scoring,
 )
-from creditgrove.streaming.sinks import start_batches, start_table
+from creditgrove.streaming.sinks import State, start_batches, start_table
 from creditgrove.streaming.tracking import ClassChanges, OutcomeMatches
-from tests.support import assert_same_rows, column, rank_error, run_sql
+from tests.odd_rows import SECOND_WEEK
+from tests.support import assert_same_rows, column, physical_plan, rank_error, run_sql
 
 
 def part(rows, number):
@@ -101,6 +110,25 @@ def test_redeliveries_are_remembered(spark, live, topic, checkpoint, out, interr
     assert_equals_statement(read_table(spark, f"{out}/table"), stream_scoring_sql.STREAM_DROP_REDELIVERIES)
 
 
+def test_deduplication_keeps_one_entry_per_named_payload_in_the_stores_asked_for(spark, data, live, checkpoint, out):
+    query = start_deduplicated_scoring(data.topic().stream(), live, f"{out}/table", checkpoint, state_partitions=3)
+    await_all(query)
+    (state,) = query.lastProgress.stateOperators
+
+    assert (state.numRowsTotal, state.numShufflePartitions) == (read_table(spark, f"{out}/table").count(), 3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_large_state_never_gets_fewer_stores_than_spark_would_give_it(spark, checkpoint, monkeypatch):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(DataStreamWriter, "start", lambda _: int(session.conf.get("spark.sql.shuffle.partitions")))
+    rows = session.readStream.format("rate").load()
+
+    assert start_batches(rows, print, checkpoint, state=State(large=True)) == 200
+    assert start_batches(rows, print, checkpoint) == spark.sparkContext.defaultParallelism
+
+
 def test_dead_letters_keep_their_bytes(spark, live, log, topic, checkpoint, out, interrupted, assert_equals_statement):
     interrupted(lambda: start_screened_scoring(topic.stream(), live, f"{out}/table", f"{out}/dead", checkpoint))
     scored, dead = (VersionedTable(spark, f"{out}/{name}").read() for name in ("table", "dead"))
@@ -175,6 +203,85 @@ def test_either_side_of_a_match_may_come_first(
     assert_equals_statement(job.read(), stream_monitoring_sql.STREAM_JOIN_OUTCOMES)
 
 
+def arrived(feed, number):
+    """The rows of a feed that arrived before the second week, or from then on."""
+    return feed.where((F.col("arrived_at") >= wall_clock(SECOND_WEEK)) == bool(number))
+
+
+def test_settled_changes_are_final_and_only_the_last_day_waits(
+    spark, data, live, checkpoint, out, interrupted, assert_equals_statement
+):
+    job, feed = SettledClassChanges(spark, f"{out}/table"), data.scan("message_feed")
+    interrupted(
+        lambda: job.start(score_messages(stream_table(spark, f"{out}/feed", dict(feed.dtypes)), live), checkpoint),
+        lambda number: arrived(feed, number).write.parquet(f"{out}/feed", "append"),
+    )
+
+    assert_equals_statement(job.read(), stream_monitoring_sql.STREAM_CLASS_CHANGES_BOUNDED)
+    clock = decode_messages(feed).where(has_request_id()).agg(F.max("arrived_at")).first()[0]
+    assert all(sent_at >= clock - timedelta(days=1) for sent_at in column(job.waiting(), "sent_at"))
+
+
+def test_rows_are_released_once_no_timely_partner_can_come(spark, checkpoint, out, interrupted):
+    def at(hours):
+        return SECOND_WEEK + timedelta(hours=hours)
+
+    def feed(name, key, own_time, value):
+        types = {key: "bigint", "request_id": "string", own_time: "timestamp_ntz", "arrived_at": "timestamp_ntz"}
+        return f"{out}/{name}", types | value
+
+    feeds = [
+        feed("messages", "message_id", "sent_at", {"prediction": "int"}),
+        feed("outcomes", "outcome_id", "reported_at", {"credit_score": "string"}),
+    ]
+    first = [(1, "a", 0, 0, 1), (2, "b", 0, 0, 1), (3, "c", 0, 3, 1)], [(1, "a", 1, 1, "Good"), (2, "d", 2, 3, "Poor")]
+    second = [(4, "d", 1, 3, 1), (5, "e", 800, 800, 1)], [(3, "a", 720, 722, "Poor"), (4, "b", 799, 799, "Good")]
+
+    def deliver(number):
+        for (folder, types), rows in zip(feeds, (first, second)[number]):
+            timed = [(key, request_id, at(own), at(arrival), value) for key, request_id, own, arrival, value in rows]
+            local_frame(spark, timed, ddl(types)).write.parquet(folder, "append")
+
+    job = SettledOutcomeMatches(spark, f"{out}/table", lateness=timedelta(hours=2))
+    interrupted(lambda: job.start(*(stream_table(spark, *each) for each in feeds), checkpoint), deliver)
+
+    found = Counter(job.read().select("status", "message_id", "outcome_id").collect())
+    pairs = [("matched", 1, 1), ("matched", 1, 3), ("matched", 4, 2)]
+    singles = [("unmatched", 2, None), ("untimely", 3, None), ("unmatched", 5, None), ("unmatched", None, 4)]
+    assert found == Counter(pairs + singles)
+    assert set(job.waiting().select("message_id", "outcome_id").collect()) == {(5, None), (None, 4)}
+
+
+def test_messages_in_order_never_read_the_history(spark, out, monkeypatch):
+    job, read, tables_read = ClassChanges(spark, out), VersionedTable.read, []
+    monkeypatch.setattr(VersionedTable, "read", lambda self, up_to: tables_read.append(self.path) or read(self, up_to))
+
+    def add(version, day, prediction):
+        schema = "request_id string, sent_at timestamp_ntz, partition_id long, msg_offset long, prediction int"
+        job.add(local_frame(spark, [("a", SECOND_WEEK + timedelta(day), 0, version, prediction)], schema), version)
+
+    for version in range(20):
+        add(version, 2 * version, 1 + version // 10)
+    assert tables_read == []
+
+    add(20, 19, 2)
+    add(21, 19.5, 3)
+    assert tables_read == [f"{out}/history"] * 2
+    assert sorted(job.read().select("msg_offset", "previous_prediction").collect()) == [(10, 3), (20, 1), (21, 2)]
+
+
+def test_a_stray_date_does_not_widen_the_days_that_are_read(spark, out):
+    schema = "request_id string, partition_id long, msg_offset long, sent_at timestamp_ntz, prediction int"
+    messages = local_frame(spark, [("a", 0, day, SECOND_WEEK + timedelta(day), 1) for day in range(0, 200, 10)], schema)
+    job = OutcomeMatches(spark, out)
+    job.add(messages.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS reported_at", "int(NULL) AS label"), 0)
+
+    reported = [((SECOND_WEEK + timedelta(day)).date(), None) for day in (5, 150)]
+    reached = job.within_reach(local_frame(spark, reported, "day date, sent_at timestamp_ntz"), 0)
+    assert sorted(column(reached, "msg_offset")) == [0, 120, 130, 140, 150]
+    assert "PartitionFilters: [unix_date(day" in physical_plan(reached)
+
+
 def test_a_restarted_subscriber_skips_only_the_first_backlog(spark, live, log, topic, checkpoint, out):
     for arrivals in ("partition_id < 3", "partition_id >= 3"):
         topic.replay(log.where(arrivals))
@@ -252,6 +359,31 @@ def test_each_sink_works_off_the_whole_backlog(spark, odd_dir, log):
         assert waiting == 0
 
 
+def test_a_fan_out_counts_every_message_of_more_than_a_hundred_batches(spark, log, out):
+    log.limit(210).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(f"{out}/topic")
+    stump = NodeForest("stump", [Node(1, 1, -1, -1, LEAF, 0.0, [0.0, 1.0, 0.0, 0.0])])
+    report = fan_out(FolderTopic(spark, f"{out}/topic", bytes_per_batch=1), stump)
+
+    totals = report.groupBy("sink").agg(F.count("*"), F.sum("input_rows")).collect()
+    assert sorted(totals) == [("console", 105, 210), ("table", 105, 210)]
+
+
+def test_a_sink_that_is_behind_shows_its_backlog(data, live, log, topic, checkpoint, out, capsys):
+    topic.replay(part(log, 0))
+    run_scoring_service(topic, data.path("forest_nodes"), f"{out}/table", checkpoint, None, model_name="live")
+    topic.replay(part(log, 1))
+    score_unread(topic.stream(), live, f"{out}/table", checkpoint)
+
+    backlogs = batch_report(topic, checkpoint).groupBy("sink").agg(F.max_by("backlog_rows", "batch_id")).collect()
+    assert dict(backlogs) == {"console": part(log, 1).count(), "table": 0}
+    assert "|-- interest_rate: integer" in capsys.readouterr().out
+
+
+def test_batches_are_bounded_in_bytes_however_many_are_asked_for(data, monkeypatch):
+    monkeypatch.setattr(dataset, "BYTES_PER_BATCH", 1000)
+    assert [data.topic(batches).bytes_per_batch for batches in (1, 2)] == [1000, 1000]
+
+
 def test_the_console_prints_every_batch(spark, odd_dir, log, capsys):
     assert sum(column(stream_console_sink(spark, odd_dir), "input_rows")) == log.count()
     assert capsys.readouterr().out.count("sent_date") == 2
