@@ -1,6 +1,6 @@
 """Measures of model quality over scored rows that have a label. Each is computed per ``model_name``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +65,7 @@ def confusion_counts(scored: DataFrame, model_names: Sequence[str]) -> DataFrame
     return cells.join(counts, cell, "left").na.fill(0).withColumn("label_share", ratio("row_count", same_label))
 
 
-def per_class_metrics(scored: DataFrame) -> DataFrame:
+def per_class_metrics(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and the exact area under the ROC curve of each class against all others.
 
     Rows are counted per level of probability, and a running total over the levels tells how many negatives each
@@ -92,10 +92,13 @@ def per_class_metrics(scored: DataFrame) -> DataFrame:
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
         .selectExpr("*", f"level DIV {LEVELS_PER_BAND} AS band", "positives * (negatives / 2) AS wins")
     )
-    return combine(combine(levels, [*curve, "band"], "level"), curve, "band").select(
+    # A band without counts for every curve, so that it has its row even if nothing was scored.
+    curves = local_frame(scored.sparkSession, product(model_names, KNOWN_CLASSES), "model_name string, class_code int")
+    bands = combine(levels, [*curve, "band"], "level").unionByName(curves.coalesce(1), allowMissingColumns=True)
+    return combine(bands, curve, "band").select(
         *curve,
-        F.col("positives").alias("labelled_rows"),
-        F.col("predicted").alias("predicted_rows"),
+        F.zeroifnull("positives").alias("labelled_rows"),
+        F.zeroifnull("predicted").alias("predicted_rows"),
         ratio("hits", "predicted").alias("precision_score"),
         ratio("hits", "positives").alias("recall_score"),
         ratio(2 * F.col("hits"), F.col("predicted") + F.col("positives")).alias("f1_score"),
@@ -148,6 +151,41 @@ def decile_gains(scored: DataFrame, tie_breaker: str = "row_id") -> DataFrame:
     return tenths.withColumns({"poor_captured": captured(poor), "others_captured": captured(F.col("row_count") - poor)})
 
 
+def group_fairness(scored: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
+    """How often each group is called Poor, rightly or wrongly. ``groups`` gives each attribute's integer group code.
+
+    The ``pass_rate`` is the share not predicted Poor, and the ``impact_ratio`` compares it with that of all other rows.
+    """
+    codes = F.create_map(*(part for name, code in groups.items() for part in (F.lit(name), code.cast("int"))))
+    passed, poor = F.col("prediction") != POOR, F.col(LABEL) == POOR
+    counts = (
+        scored.select("model_name", "prediction", LABEL, F.explode(codes).alias("attribute", "group_code"))
+        .groupBy("model_name", "attribute", "group_code")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(passed).alias("passed"),
+            F.count_if(poor).alias("poor"),
+            F.count_if(~passed & ~poor).alias("false_poor"),
+            F.count_if(passed & poor).alias("missed_poor"),
+        )
+    )
+
+    def outside(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("model_name", "attribute")) - F.col(name)
+
+    pass_rate = ratio("passed", "row_count")
+    return counts.select(
+        "model_name",
+        "attribute",
+        "group_code",
+        "row_count",
+        pass_rate.alias("pass_rate"),
+        ratio(pass_rate, ratio(outside("passed"), outside("row_count"))).alias("impact_ratio"),
+        ratio("false_poor", F.col("row_count") - F.col("poor")).alias("false_poor_rate"),
+        ratio("missed_poor", "poor").alias("missed_poor_rate"),
+    )
+
+
 def prediction_shifts(rows: DataFrame, live: Forest, candidate: Forest) -> DataFrame:
     """Count the rows per pair of the two forests' predictions, with the gaps between their risks of being Poor."""
     before = live.score(rows).withColumnsRenamed({"prediction": "live_prediction", "probability_3": "live_risk"})

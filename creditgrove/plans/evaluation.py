@@ -1,14 +1,21 @@
 """Judging and explaining the saved forests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditgrove.functions.times import sent_date
-from creditgrove.models import explain, metrics, monitoring
+from creditgrove.models import dependence, explain, metrics, monitoring
 from creditgrove.operators.outcomes import labelled_requests
 from creditgrove.operators.requests import decode_requests, zero_fill
 from creditgrove.plans.dataset import CANDIDATE, LIVE, Dataset
+from creditgrove.schema import CLASSES, KNOWN_CLASSES
 from creditgrove.sources.scratch import scratch_path
 
+# The ages at which the bands after the first begin.
+AGE_BANDS = (25, 35, 45, 55, 65)
+
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes on the labelled rows, for both forests."""
@@ -17,7 +24,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and area under the ROC curve per class, for both forests."""
-    return metrics.per_class_metrics(_scored_by_both(Dataset(spark, data_dir)))
+    return metrics.per_class_metrics(_scored_by_both(Dataset(spark, data_dir)), [LIVE, CANDIDATE])
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,13 @@ def risk_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.decile_gains(data.forest().score(data.usable_training_rows())).drop("model_name")
 
 
+def group_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether either forest calls some age bands or occupations Poor more often, or wrongly more often, than others."""
+    age_band = sum((F.col("age") >= start).cast("int") for start in AGE_BANDS)
+    groups = {"age": age_band, "occupation": F.col("occupation_numeric")}
+    return metrics.group_fairness(_scored_by_both(Dataset(spark, data_dir), KNOWN_CLASSES), groups)
+
+
 def compare_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests would change class if the candidate forest replaced the live one."""
     data = Dataset(spark, data_dir)
@@ -58,6 +72,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shuffled_accuracy(data.usable_training_rows(), data.forest())
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the live forest's mean probabilities move as each feature goes through its deciles and the others stay."""
+    data = Dataset(spark, data_dir)
+    return dependence.partial_dependence(data.usable_training_rows(), data.forest())
+
+
 def refresh_forest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the live forest's nodes from the labelled rows, save that as a new model, and show how shares moved."""
     data = Dataset(spark, data_dir)
@@ -85,5 +105,5 @@ def zero_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.zero_against_median(data.usable_training_rows(), data.typed_requests(), data.forest())
 
 
-def _scored_by_both(data: Dataset) -> DataFrame:
-    return metrics.score_with_each(data.usable_training_rows(), map(data.forest, (LIVE, CANDIDATE)))
+def _scored_by_both(data: Dataset, classes: Sequence[int] = CLASSES) -> DataFrame:
+    return metrics.score_with_each(data.usable_training_rows(classes), map(data.forest, (LIVE, CANDIDATE)))

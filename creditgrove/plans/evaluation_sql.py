@@ -156,3 +156,35 @@ SELECT z.request_id, z.missing_count, z.prediction AS zero_prediction, z.probabi
     m.prediction AS median_prediction, m.probability_3 AS median_probability_3
 FROM scored z JOIN scored m USING (row_no) WHERE z.filling = 'zero' AND m.filling = 'median'
 """
+
+GROUP_FAIRNESS_AUDIT = f"""
+WITH RECURSIVE {scoring(USABLE_ROWS, BOTH_MODELS)},
+members AS MATERIALIZED (
+    SELECT model_name, (prediction <> 3)::INTEGER AS passed, credit_score_numeric = 3 AS poor,
+        unnest(['age', 'occupation']) AS attribute,
+        unnest([len([start FOR start IN [25, 35, 45, 55, 65] IF start <= age]), occupation_numeric]) AS group_code
+    FROM scored WHERE credit_score_numeric > 0),
+rates AS (
+    SELECT model_name, attribute, group_code, count(*) AS row_count, avg(passed) AS pass_rate,
+        avg(1 - passed) FILTER (NOT poor) AS false_poor_rate, avg(passed) FILTER (poor) AS missed_poor_rate
+    FROM members GROUP BY ALL)
+SELECT model_name, attribute, group_code::INTEGER AS group_code, row_count, pass_rate,
+    pass_rate / (
+        SELECT nullif(avg(passed), 0) FROM members m
+        WHERE m.model_name = r.model_name AND m.attribute = r.attribute AND m.group_code <> r.group_code
+    ) AS impact_ratio, false_poor_rate, missed_poor_rate
+FROM rates r
+"""
+
+_DECILES = ", ".join(ranked("feature_value", step, 10) for step in range(1, 10))
+_SET_TO_GRID = each("if(column_name = '@', grid_value, @) AS @", FEATURES)
+
+PARTIAL_DEPENDENCE = f"""
+WITH RECURSIVE grid AS MATERIALIZED (
+    SELECT DISTINCT column_name, unnest(deciles) AS grid_value
+    FROM (SELECT column_name, [{_DECILES}] AS deciles FROM (SELECT {_FEATURE_CELLS} FROM {USABLE_ROWS}) GROUP BY 1)),
+{scoring(f"(SELECT column_name, grid_value, {_SET_TO_GRID} FROM grid, {USABLE_ROWS})")}
+SELECT column_name, (rank() OVER (PARTITION BY column_name ORDER BY grid_value))::INTEGER AS point_no, grid_value,
+    {each("avg(probability_@) AS mean_probability_@", range(4))}
+FROM scored GROUP BY column_name, grid_value
+"""

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from creditgrove.models.metrics import score_with_each
+from creditgrove.models.metrics import per_class_metrics, score_with_each
 from creditgrove.operators.outliers import Fence, keep_within
 from creditgrove.operators.requests import decode_messages, has_request_id, triage
 from creditgrove.plans import customers, evaluation, profiling, stream_monitoring
+from creditgrove.plans.dataset import FittingData
 from creditgrove.schema import FEATURES, LABEL, MEASURES
 from creditgrove.streaming.scoring import score_messages
 from tests.support import physical_plan
@@ -49,3 +50,15 @@ def test_a_payload_is_parsed_once_whatever_is_filtered(data, live):
 def test_several_forests_share_one_scan(data, live):
     scored = score_with_each(data.usable_training_rows(), [live, data.forest("candidate")])
     assert physical_plan(scored).count("FileScan") == 1
+
+
+def test_rows_to_fit_keep_the_partitions_of_their_files(spark, odd_dir):
+    assert "Exchange" not in physical_plan(FittingData(spark, odd_dir).usable_training_rows())
+
+
+def test_class_metrics_have_all_their_rows_without_a_second_scan(data, live):
+    metrics = per_class_metrics(live.score(data.usable_training_rows().where("age > 1e9")), ["live", "other"])
+
+    assert physical_plan(metrics).count("FileScan") == 1
+    expected = [(name, code, 0, 0, None, None, None, None) for name in ("live", "other") for code in (1, 2, 3)]
+    assert sorted(metrics.collect()) == expected
