@@ -228,10 +228,11 @@ def test_an_interrupted_compaction_leaves_the_old_table_and_can_be_repeated(spar
 
 def test_table_maintenance_refuses_a_delta_table(spark, live, streamed, out):
     Path(out, "_delta_log").mkdir()
+    day = date(2025, 2, 10)
     with pytest.raises(ValueError, match="is a Delta table"):
         compact_table(spark, out, f"{out}-compacted")
     with pytest.raises(ValueError, match="is a Delta table"):
-        rescore_days(read_table(spark, streamed).select("*", sent_date()), out, live, date.min, date.max)
+        rescore_days(read_table(spark, streamed).select("*", sent_date()), out, live, day, day)
 
 
 def test_reconciling_scores_only_what_is_missing_and_can_be_repeated(spark, data, streamed, out):
