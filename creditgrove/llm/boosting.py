@@ -8,7 +8,7 @@ import numpy as np
 class Boosting(NamedTuple):
     """How the trees are grown."""
 
-    rounds: int = 60
+    trees: int = 60
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.2
@@ -44,20 +44,20 @@ class BoostedTrees(NamedTuple):
 def fit_boosted_trees(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosting()) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps. Without rows, every probability is one half."""
     inner_nodes = 2**settings.depth - 1
-    rounds = settings.rounds if len(labels) else 0
+    trees = settings.trees if len(labels) else 0
     model = BoostedTrees(
-        features=np.zeros((rounds, inner_nodes), np.intp),
-        thresholds=np.zeros((rounds, inner_nodes)),
-        leaf_values=np.zeros((rounds, inner_nodes + 1)),
+        features=np.zeros((trees, inner_nodes), np.intp),
+        thresholds=np.zeros((trees, inner_nodes)),
+        leaf_values=np.zeros((trees, inner_nodes + 1)),
         prior=float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))),
     )
-    if not rounds:
+    if not trees:
         return model
 
     edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
     binned = np.array([np.searchsorted(upper, column) for upper, column in zip(edges, rows.T)])
     margins = np.full(len(labels), model.prior)
-    for tree in range(rounds):
+    for tree in range(trees):
         probabilities = _sigmoid(margins)
         gradients, curvatures = probabilities - labels, probabilities * (1 - probabilities)
         node = np.zeros(len(labels), np.intp)

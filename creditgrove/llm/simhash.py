@@ -21,7 +21,7 @@ HASH_SEED = 42
 
 SHARD_POINTS = 1_000_000
 SAMPLES_PER_SHARD = 24
-MAX_SAMPLE = 1_000_000
+MAX_SAMPLE, MAX_SAMPLE_SHARE = 1_000_000, 0.25
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -118,7 +118,7 @@ def _sample(fingerprints: DataFrame) -> np.ndarray:
     """Enough fingerprints to cut shards of ``SHARD_POINTS``, or smaller ones if that would leave tasks idle."""
     total = max(fingerprints.count(), 1)
     shards = max(total // SHARD_POINTS, shuffle_width(fingerprints.sparkSession))
-    share = min(shards * SAMPLES_PER_SHARD, MAX_SAMPLE, total) / total
+    share = min(min(shards * SAMPLES_PER_SHARD, MAX_SAMPLE) / total, MAX_SAMPLE_SHARE)
     sample = fingerprints.select("fingerprint").sample(share, seed=0).toArrow()
     return sample["fingerprint"].to_numpy().view(np.uint64)
 

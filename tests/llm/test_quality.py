@@ -41,7 +41,7 @@ def test_statistics_do_not_depend_on_neighbouring_texts():
 def test_trees_learn_an_interaction_and_the_arrays_walk_like_trees():
     rows = np.random.default_rng(0).normal(size=(3000, 4)).astype(np.float32)
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 2] > -0.3)).astype(int)
-    model = fit_boosted_trees(rows[:2000], labels[:2000], Boosting(rounds=30, depth=3))
+    model = fit_boosted_trees(rows[:2000], labels[:2000], Boosting(trees=30, depth=3))
 
     def walk(row, tree, node=0):
         if node >= 7:
