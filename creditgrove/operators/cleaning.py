@@ -125,8 +125,8 @@ class CleaningRules:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CleaningRules":
-        """Read rules that ``save`` wrote."""
-        saved = json.loads(files.read_text(spark, path))
+        """Read rules that ``save`` wrote. Those that name no spec are for credit records."""
+        saved = {"spec": asdict(CREDIT_RECORDS), "columns": MODEL_COLUMNS} | json.loads(files.read_text(spark, path))
         spec = {name: tuple(value) if isinstance(value, list) else value for name, value in saved["spec"].items()}
         parts = {
             "spec": TableSpec(**spec),

@@ -3,7 +3,6 @@
 Both take binary ``key`` and ``value`` columns to publish, and deliver rows with the columns of ``MESSAGE_TYPES``.
 """
 
-import json
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
@@ -47,16 +46,12 @@ class KafkaTopic:
         """Subscribe without the backlog. The connector itself notes the starting point in the query's checkpoint."""
         return self._subscribe(self.reader_options(joined_at or "latest"))
 
-    def unread(self, rows_read: Column, end_offsets: Column) -> Column:
-        """How many of the offsets that the topic holds now lie beyond a reader's, given as the connector's JSON."""
-        reached = F.from_json(end_offsets, "map<string, map<string, bigint>>")[self.name]
-        held = self.read().groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset") + 1).collect()
-
-        def add(total: Column, partition: Column) -> Column:
-            first_unread = F.greatest(partition[1], reached[partition[0].cast("string")])
-            return total + F.greatest(partition[2] - first_unread, F.lit(0))
-
-        return F.aggregate(F.from_json(F.lit(json.dumps(held)), "array<array<bigint>>"), F.lit(0).cast("bigint"), add)
+    def unread(self, rows_read: Column, end_offsets: Column, latest_offsets: Column) -> Column:
+        """How far a reader's offsets were behind the broker's latest ones. Both are the connector's JSON."""
+        kind = "map<string, map<string, bigint>>"
+        reached, latest = (F.from_json(offsets, kind)[self.name] for offsets in (end_offsets, latest_offsets))
+        gaps = F.map_zip_with(latest, reached, lambda _, last, own: F.greatest(last - F.zeroifnull(own), F.lit(0)))
+        return F.aggregate(F.map_values(gaps), F.lit(0).cast("bigint"), lambda total, gap: total + gap)
 
     def reader_options(self, start: str | datetime = "earliest") -> dict[str, str]:
         """Connector options for reading from ``earliest``, from ``latest`` or from a time in UTC."""
@@ -136,7 +131,7 @@ class FolderTopic:
         unread = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
         return messages.join(starts, "partition_id", "left").where(unread).drop("start_offset")
 
-    def unread(self, rows_read: Column, end_offsets: Column) -> Column:
+    def unread(self, rows_read: Column, end_offsets: Column, latest_offsets: Column) -> Column:
         """How many messages the topic holds now beyond those that a reader has read. Nothing expires from a folder."""
         return self.read().count() - rows_read
 

@@ -19,7 +19,7 @@ from creditgrove.functions.numbers import ratio
 from creditgrove.sources import files
 from creditgrove.sources.topics import Topic
 
-_RECORD = "sink string, batch_id bigint, input_rows bigint, seconds double, end_offsets string"
+_RECORD = "sink string, batch_id bigint, input_rows bigint, seconds double, end_offsets string, latest_offsets string"
 _DELIVERY_SECONDS = 60
 
 
@@ -38,19 +38,20 @@ def recording_batches(spark: SparkSession, checkpoint: str) -> Iterator[None]:
 def batch_report(topic: Topic, checkpoint: str) -> DataFrame:
     """One row per sink and recorded batch: rows read, time taken, throughput and backlog.
 
-    The backlog is what the topic holds now that the sink had not read after that batch. In a sink's last row it tells
-    how far the sink is behind, and ``backlog_seconds`` how long it would need at the pace of that batch.
+    The backlog is what the sink had not read after that batch: of all that a folder holds now, or of what the broker
+    held at the time. In a sink's last row it tells how far the sink is behind, and ``backlog_seconds`` how long it
+    would need at the pace of that batch.
     """
     spark, folders = topic.spark, files.find(topic.spark, f"{checkpoint}/*/batches")
     records = spark.read.schema(_RECORD).json(folders) if folders else local_frame(spark, [], _RECORD)
     rows_read = F.sum("input_rows").over(Window.partitionBy("sink").orderBy("batch_id"))
-    backlog = topic.unread(rows_read, F.col("end_offsets"))
+    backlog = topic.unread(rows_read, F.col("end_offsets"), F.col("latest_offsets"))
     figures = {
         "rows_per_second": ratio("input_rows", "seconds"),
         "backlog_rows": backlog,
         "backlog_seconds": ratio(backlog * F.col("seconds"), "input_rows"),
     }
-    return records.withColumns(figures).drop("end_offsets")
+    return records.withColumns(figures).drop("end_offsets", "latest_offsets")
 
 
 class _Recorder(listener.StreamingQueryListener):
@@ -74,6 +75,7 @@ class _Recorder(listener.StreamingQueryListener):
                 "input_rows": progress.numInputRows,
                 "seconds": progress.durationMs["triggerExecution"] / 1000,
                 "end_offsets": progress.sources[0].endOffset,
+                "latest_offsets": progress.sources[0].latestOffset,
             }
             # A batch that is replayed after a crash replaces its own record.
             files.write_text(self._session, f"{folder}/batches/{progress.batchId}.json", json.dumps(record))

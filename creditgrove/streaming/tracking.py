@@ -75,7 +75,7 @@ class ClassChanges:
         if first_day is None:
             return last.drop("earliest")
         days = self._history.read(up_to).where(F.col("sent_date").between(first_day, last_day))
-        links = salted_join(days, late.select("request_id"), "request_id")
+        links = salted_join(days, late.select("request_id", "earliest"), "request_id").where(place > F.col("earliest"))
         both_ends = links.select("request_id", F.inline(F.array_compact(F.array(F.struct(*_SCORED), "previous"))))
         return both_ends.unionByName(last.drop("earliest")).distinct()
 

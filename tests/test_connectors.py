@@ -67,10 +67,12 @@ def test_subscribing_to_kafka(topic, reader):
         assert reader.settings == expected | {"startingOffsets": start, "load": ()}
 
 
-def test_a_kafka_backlog_is_measured_in_offsets_that_have_not_expired(spark, topic):
+def test_a_kafka_backlog_is_measured_in_offsets_without_reading_the_topic(spark, topic, reader):
     offsets = ['{"requests": {"0": 10, "1": 3}}', '{"requests": {"0": 8, "1": 3}}', '{"requests": {"0": 1}}']
-    readers = local_frame(spark, zip(offsets), "offsets string")
-    assert readers.select(topic.unread(F.lit(0), F.col("offsets"))).collect() == [(0,), (2,), (8,)]
+    backlog = topic.unread(F.lit(0), F.col("offsets"), F.lit(offsets[0]))
+
+    assert local_frame(spark, zip(offsets), "offsets string").select(backlog).collect() == [(0,), (2,), (12,)]
+    assert not reader.settings
 
 
 def test_appending_to_and_inspecting_a_delta_table(reader, writer):
