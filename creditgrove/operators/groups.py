@@ -36,12 +36,12 @@ def _one_per_key(
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
 
 
-def heavy_keys(df: DataFrame, key: str) -> list:
-    """The keys that would fill about half of a shuffle partition or more on their own. Null is never among them.
+def heavy_keys(df: DataFrame, key: str, fill: float = 0.5) -> list:
+    """The keys that would ``fill`` about that share of a shuffle partition, or more. Null is never among them.
 
     They are estimated from a sample of bounded size. Use them to choose how rows are processed, never which.
     """
-    sample_size = SIGHTINGS * min(2 * shuffle_width(df.sparkSession), MAX_HEAVY_KEYS)
+    sample_size = SIGHTINGS * min(shuffle_width(df.sparkSession) / fill, MAX_HEAVY_KEYS)
     sample = df.select(key).sample(min(sample_size / max(df.count(), 1), 1.0), seed=0).dropna()
     counts = sample.groupBy(key).count().where(F.col("count") >= SIGHTINGS)
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
