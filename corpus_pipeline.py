@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where the folder also holds the tab
 but the last return the columns that they were given. A table without rows gives one without rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from creditgrove.llm.queries import PIECE_MODEL, table
 from creditgrove.llm.simhash import drop_near_duplicates
 from creditgrove.llm.storage import store
 from creditgrove.llm.tokenizing import tokenizer_file
+from creditgrove.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.target)
