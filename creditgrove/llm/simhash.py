@@ -14,7 +14,7 @@ from creditgrove.llm.documents import KEY, NO_ID, document_key, portion_function
 from creditgrove.llm.skew import look_up, with_group_totals
 from creditgrove.llm.storage import store
 from creditgrove.llm.texts import Texts
-from creditgrove.llm.vantage_trees import ShardTree, slice_metrics, spanning_links
+from creditgrove.llm.vantage_trees import ShardTree, covering_metrics, spanning_links
 from creditgrove.session import shuffle_width
 
 HASH_SEED = 42
@@ -76,10 +76,11 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(node, other)`` that connect the same distinct fingerprints as all pairs within the distance would.
 
     The tops of the trees are fitted on at most ``MAX_SAMPLE`` fingerprints and deal all of them into overlapping
-    shards. Each shard continues its tree in a task. There are as many trees as keep the overlap to a single bit.
+    shards. Each shard continues its tree in a task. The sample affects balance, but no result.
     """
-    metrics = slice_metrics(max_distance, max_distance // 2 + 1)
-    sample = _sample(fingerprints)
+    total = max(fingerprints.count(), 1)
+    metrics = covering_metrics(max_distance, total)
+    sample = _sample(fingerprints, total, MAX_SAMPLE // len(metrics))
     tops = [ShardTree.fit(sample, metric, SAMPLES_PER_SHARD) for metric in metrics]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +115,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return look_up(rows, leaders.select("fingerprint", "leader"), "fingerprint")
 
 
-def _sample(fingerprints: DataFrame) -> np.ndarray:
+def _sample(fingerprints: DataFrame, total: int, limit: int) -> np.ndarray:
     """Enough fingerprints to cut shards of ``SHARD_POINTS``, or smaller ones if that would leave tasks idle."""
-    total = max(fingerprints.count(), 1)
     shards = max(total // SHARD_POINTS, shuffle_width(fingerprints.sparkSession))
-    share = min(min(shards * SAMPLES_PER_SHARD, MAX_SAMPLE) / total, MAX_SAMPLE_SHARE)
+    share = min(min(shards * SAMPLES_PER_SHARD, limit) / total, MAX_SAMPLE_SHARE)
     sample = fingerprints.select("fingerprint").sample(share, seed=0).toArrow()
     return sample["fingerprint"].to_numpy().view(np.uint64)
 

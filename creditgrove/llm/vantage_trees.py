@@ -7,6 +7,7 @@ sides never have to be compared with each other.
 """
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ LEAF_POINTS = 192
 VANTAGE_CANDIDATES = 4
 TILE_PAIRS = 2**20
 
+# Points that agree on all bits of a tree stay in one leaf. This many on average are cheaper than further trees.
+POINTS_PER_PATTERN = 128
+
 # A split has to leave less than this share of the pairs, or the points it copies cost more than it saves.
 WORTHWHILE = 0.9
 
@@ -69,14 +73,20 @@ class ShardTree(NamedTuple):
                 yield node, points
 
 
-def slice_metrics(max_distance: int, trees: int) -> list[Metric]:
-    """Divide the 64 bits among trees so that a close pair is within the radius of at least one of them.
+def covering_metrics(max_distance: int, points: int) -> list[Metric]:
+    """The metrics of a few trees such that every close pair is within the radius of at least one of them.
 
-    Distances over all bits crowd around 32, so a wide overlap would copy most points at every level. A pair cannot
-    have more than its share of differing bits in every slice, which lets each tree do with a narrow one.
+    Distances over all bits crowd around 32, so an overlap of several bits would copy most points at every level. Each
+    tree therefore measures only some bits, and needs an overlap of one. The fewest trees divide the bits among them: a
+    pair cannot differ by more than its share in all of them. Very many points need more bits to be told apart. Each
+    tree then leaves out another choice of blocks, one of which holds all but one of a pair's differing bits.
     """
-    bounds = [64 * tree // trees for tree in range(trees + 1)]
-    return [Metric(2**end - 2**start, max_distance // trees) for start, end in zip(bounds, bounds[1:])]
+    trees = max_distance // 2 + 1
+    metrics, blocks = [Metric(mask, max_distance // trees) for mask in _blocks(trees)], max_distance
+    while points > POINTS_PER_PATTERN << min(metric.mask.bit_count() for metric in metrics):
+        blocks += 1
+        metrics = [Metric(sum(kept), 1) for kept in combinations(_blocks(blocks), blocks - max_distance + 1)]
+    return metrics
 
 
 def best_split(points: np.ndarray, metric: Metric) -> Split | None:
@@ -106,6 +116,10 @@ def spanning_links(points: np.ndarray, metric: Metric, max_distance: int) -> tup
     return points[linked], points[_roots(parents, linked)]
 
 
+def _blocks(count: int) -> list[int]:
+    return [2**end - 2**start for start, end in pairwise(64 * block // count for block in range(count + 1))]
+
+
 def _leaves(points: np.ndarray, metric: Metric) -> Iterator[np.ndarray]:
     pending = [points]
     while pending:

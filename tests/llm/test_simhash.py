@@ -1,6 +1,7 @@
 """Fingerprints, the tree search and the components against brute force."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from creditgrove.execution import local_frame
 from creditgrove.llm.components import connected_components
 from creditgrove.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from creditgrove.llm.skew import look_up, with_group_totals
-from creditgrove.llm.vantage_trees import ShardTree, slice_metrics, spanning_links
+from creditgrove.llm.vantage_trees import ShardTree, covering_metrics, spanning_links
 from tests.llm.corpus import collected, documents, lower, odd_rows, prose, rank, runs, same_rows, words_of
 
 
@@ -53,10 +54,10 @@ def points():
     return np.array(sorted(found), np.uint64)
 
 
-@pytest.mark.parametrize(("max_distance", "trees"), [(4, 3), (4, 1), (3, 2), (0, 1), (7, 4)])
-def test_overlapping_shards_lose_no_link(points, max_distance, trees):
+@pytest.mark.parametrize(("max_distance", "corpus_size"), [(4, 1), (4, 10**9), (4, 10**11), (3, 1), (0, 1), (7, 1)])
+def test_overlapping_shards_lose_no_link(points, max_distance, corpus_size):
     links = []
-    for metric in slice_metrics(max_distance, trees):
+    for metric in covering_metrics(max_distance, corpus_size):
         for _, shard in ShardTree.fit(points[::9], metric, 100).route(points):
             nodes, roots = spanning_links(shard, metric, max_distance)
             assert len(nodes) < len(shard)
@@ -64,9 +65,16 @@ def test_overlapping_shards_lose_no_link(points, max_distance, trees):
     assert plain_roots(points.tolist(), links) == plain_roots(points.tolist(), all_close_pairs(points, max_distance))
 
 
+@pytest.mark.parametrize(("corpus_size", "trees"), [(10**8, 3), (10**9, 10), (10**11, 20)])
+def test_any_four_differing_bits_are_within_the_radius_of_some_tree(corpus_size, trees):
+    differences = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], 4)], np.uint64)
+    within = [metric.distances(differences, 0) <= metric.radius for metric in covering_metrics(4, corpus_size)]
+    assert len(within) == trees and np.any(within, axis=0).all()
+
+
 def test_triangle_bounds_prune_most_pairs():
     points = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
-    top = ShardTree.fit(points[:4000], slice_metrics(4, 3)[0], 24)
+    top = ShardTree.fit(points[:4000], covering_metrics(4, len(points))[0], 24)
     sizes = np.array([len(shard) for _, shard in top.route(points)])
     assert (sizes**2).sum() < 0.05 * len(points) ** 2
     assert sizes.sum() < 6 * len(points)
