@@ -31,8 +31,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The jobs are too short to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
