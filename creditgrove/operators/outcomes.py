@@ -52,7 +52,8 @@ def match_outcomes(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     sending, and an outcome visits the periods that it can match. A period is 30 days, so that most outcomes visit two.
     For an id that is busy on both sides it is one day, so that few rows are compared in vain.
     """
-    busy = set(heavy_keys(predictions, "request_id")) & set(heavy_keys(outcomes, "request_id"))
+    if busy := set(heavy_keys(outcomes, "request_id")):
+        busy &= set(heavy_keys(predictions, "request_id"))
     period_days = F.when(F.col("request_id").isin(sorted(busy)), 1).otherwise(REPORTING_DAYS)
 
     def period(time: str, days_before: int = 0) -> Column:

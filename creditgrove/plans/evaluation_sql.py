@@ -38,7 +38,8 @@ sums AS (
     SELECT model_name, class_code, count(*) FILTER (positive) AS labelled_rows,
         count(*) FILTER (predicted) AS predicted_rows, count(*) FILTER (positive AND predicted) AS hits,
         count(*) FILTER (NOT positive) AS negatives, sum(mid_rank) FILTER (positive) AS rank_sum
-    FROM ranks GROUP BY ALL)
+    FROM (FROM unnest([{BOTH_MODELS}]) m(model_name), unnest([1, 2, 3]) c(class_code))
+    LEFT JOIN ranks USING (model_name, class_code) GROUP BY ALL)
 SELECT model_name, class_code, labelled_rows, predicted_rows, hits / nullif(predicted_rows, 0) AS precision_score,
     hits / nullif(labelled_rows, 0) AS recall_score, 2 * hits / nullif(predicted_rows + labelled_rows, 0) AS f1_score,
     (rank_sum - labelled_rows * (labelled_rows + 1) / 2) / nullif(labelled_rows * negatives, 0) AS auc
