@@ -3,8 +3,8 @@
 A state is a history that occurs in training, and state 0 is the empty one. Its arcs are the tokens seen after it.
 For any other token its failure arc is followed, to the history without its oldest token.
 
-Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995). With ``h'`` for that shorter history and ``m`` for the
-strength of the prior, ``P(w | h) = (c(hw) + m P(w | h')) / (c(h) + m)``, so the failure arc weighs ``m / (c(h) + m)``.
+Each history has the distribution of that shorter one, ``h'``, as a Dirichlet prior (MacKay and Peto, 1995) of strength
+``m``: ``P(w | h) = (c(hw) + m P(w | h')) / (c(h) + m)``, so the failure arc weighs ``m / (c(h) + m)``.
 Single tokens get ``(c + k) / (N + k (V + 1))``, which leaves room for one unknown token.
 """
 
@@ -21,8 +21,18 @@ LANE_TOKENS = 128
 
 
 class Smoothing(NamedTuple):
+    """The ``k`` of single tokens, and how the strength of the prior grows with the count of a history.
+
+    New words keep turning up after a common history, so a constant strength would leave too little for them.
+    Witten-Bell smoothing takes the number of distinct successors; Heaps' law estimates that from the count alone.
+    """
+
     added_count: float = 0.1
-    prior_strength: float = 500.0
+    prior_scale: float = 10.0
+    prior_growth: float = 0.75
+
+    def prior_strengths(self, history_counts: np.ndarray) -> np.ndarray:
+        return self.prior_scale * np.maximum(history_counts, 1) ** self.prior_growth
 
 
 class Tokens(NamedTuple):
@@ -105,29 +115,32 @@ def reachable_automaton(tokens: Tokens, counts: Sequence[Totals], smoothing: Smo
     # Node 0 is the empty n-gram. The others follow by length and then by key, as their counts do.
     count = np.concatenate([[0], *(level.totals for level in counts)])
     keys, shorter, probability = np.zeros(len(count), np.uint64), np.zeros(len(count), np.int32), np.ones(len(count))
-    node_at, first, stop = np.zeros(len(tokens.hashes), np.int32), 1, 1
+    states = len(count) - len(counts[-1].totals)
+    strength = smoothing.prior_strengths(count[:states])
+    mass = count[:states] + strength
+
+    node_at, own = np.zeros(len(tokens.hashes), np.int32), slice(0, 1)
     for length, (ends, gram_keys) in enumerate(tokens.grams(len(counts)), 1):
         distinct, numbers = np.unique(gram_keys, return_inverse=True)
-        first, stop = stop, stop + len(distinct)
-        own, example = slice(first, stop), np.empty(len(distinct), np.int64)
+        own, example = slice(own.stop, own.stop + len(distinct)), np.empty(len(distinct), np.int64)
         example[numbers] = ends
         keys[own], shorter[own] = distinct, node_at[example]
         if length == 1:
             probability[own] = unigram_probabilities(count[own], counts[0], smoothing)
         else:
-            prior = smoothing.prior_strength * probability[shorter[own]]
-            probability[own] = (count[own] + prior) / (count[node_at[example - 1]] + smoothing.prior_strength)
+            history = node_at[example - 1]
+            probability[own] = (count[own] + strength[history] * probability[shorter[own]]) / mass[history]
         node_at[ends] = first + numbers
 
     # The longest n-grams are arcs only. They lead to the state of their last tokens.
     arcs = np.flatnonzero(count)
     arcs = arcs[np.argsort(keys[arcs], kind="stable")]
     return Automaton(
-        state_keys=keys[:first],
-        failure_targets=shorter[:first],
-        failure_weights=np.log10(smoothing.prior_strength / (count[:first] + smoothing.prior_strength)),
+        state_keys=keys[:states],
+        failure_targets=shorter[:states],
+        failure_weights=np.log10(strength / mass),
         arc_keys=keys[arcs],
-        arc_targets=np.where(arcs < first, arcs, shorter[arcs]),
+        arc_targets=np.where(arcs < states, arcs, shorter[arcs]),
         arc_weights=np.log10(probability[arcs]),
         unknown_weight=float(np.log10(unigram_probabilities(0, counts[0], smoothing))),
         order=len(counts),

@@ -15,7 +15,7 @@ from creditgrove.llm.language_model import score_language_model
 from tests.llm.corpus import documents, lower, odd_rows, runs, words_of
 from tests.support import assert_same_rows
 
-SMOOTHING = Smoothing(prior_strength=7.0)
+SMOOTHING = Smoothing(prior_scale=2.0, prior_growth=0.25)
 
 
 def plain_scores(rows, is_training, order):
@@ -28,7 +28,8 @@ def plain_scores(rows, is_training, order):
     def probability(gram):
         if len(gram) == 1:
             return (unigrams[gram[0]] + 0.1) / (total + 0.1 * (len(unigrams) + 1))
-        return (grams[gram] + 7 * probability(gram[1:])) / (histories[gram[:-1]] + 7)
+        strength = 2 * max(histories[gram[:-1]], 1) ** 0.25
+        return (grams[gram] + strength * probability(gram[1:])) / (histories[gram[:-1]] + strength)
 
     def log_probability(tokens, longest):
         ends = range(2, len(tokens) + 1)
