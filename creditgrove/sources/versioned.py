@@ -41,10 +41,10 @@ class VersionedTable:
         """
         if version is None:
             version = self.newest_version() + 1
-        if not is_marked(self.spark, self._folder(version)):
+        if not self._has(version):
             columns = StructType.fromDDL(self.schema).names if self.schema else rows.columns
             write_marked(rows.select(*columns), self._folder(version), self.partition_by)
-        elif is_marked(self.spark, self._folder(version + 1)):
+        elif self._has(version + 1):
             raise ValueError(f"{self.path} is already past version {version}; it belongs to another checkpoint")
         else:
             # A stateful stream only commits the state of a replayed batch if the batch is read to its end.
@@ -66,6 +66,9 @@ class VersionedTable:
     def _folder(self, number: int, kind: str = "version") -> str:
         return f"{self.path}/{kind}={number}"
 
+    def _has(self, number: int, kind: str = "version") -> bool:
+        return is_marked(self.spark, self._folder(number, kind))
+
     def _finished(self, kind: str, up_to: int | None = None) -> list[int]:
         marks = files.find(self.spark, f"{self.path}/{kind}=*/{SUCCESS_MARK}")
         numbers = (int(re.search(rf"=(\d+)/{SUCCESS_MARK}$", mark)[1]) for mark in marks)
@@ -100,13 +103,17 @@ class KeyedTable(VersionedTable):
 
     def snapshot(self, version: int) -> None:
         """Store the whole table as of a version. Current readers then no longer need the versions before it."""
-        if not is_marked(self.spark, self._folder(version, "snapshot")):
+        if not self._has(version, "snapshot"):
             write_marked(self.read(version), self._folder(version, "snapshot"))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """Each key's current row, or its row after version ``up_to``."""
-        versions = self._finished("version", up_to)
         snapshots = self._finished("snapshot", up_to)
+        if snapshots and up_to is not None:
+            # A stream reads this in every batch, and must not list all versions that it has ever written.
+            versions = [number for number in range(snapshots[-1], up_to + 1) if self._has(number)]
+        else:
+            versions = self._finished("version", up_to)
         start, kind = (snapshots[-1:], "snapshot") if snapshots else (versions[:1], "version")
         base = self._scan(start, kind).drop(kind)
         later = [version for version in versions if version > start[0]]
