@@ -130,7 +130,7 @@ def reachable_automaton(tokens: Tokens, counts: Sequence[Totals], smoothing: Smo
         else:
             history = node_at[example - 1]
             probability[own] = (count[own] + strength[history] * probability[shorter[own]]) / mass[history]
-        node_at[ends] = first + numbers
+        node_at[ends] = own.start + numbers
 
     # The longest n-grams are arcs only. They lead to the state of their last tokens.
     arcs = np.flatnonzero(count)
