@@ -32,7 +32,8 @@ def remove_repeated_chunks(docs: DataFrame, reach: int = 16, min_span_bytes: int
     share no whole chunk and stay; so the defaults catch passages from about 250 bytes or 45 words on.
 
     Every row is returned, with the columns of ``remove_spans``. Repeats within one document stay. A null text stays
-    null, and a text that is a copy throughout becomes empty.
+    null, and a text that is a copy throughout becomes empty, however long it is. Rows that share an id count as one
+    document, and null ids rank last. Other columns stay unless a result has their name. An empty table stays empty.
     """
     if reach < 1:
         raise ValueError("the reach must be at least one byte")

@@ -47,7 +47,8 @@ def mark_contamination(
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter item. The columns are
     ``n_words``, the places from 0 of the ``hit_words`` that lie in an occurrence of a window, and the sorted
     ``item_ids`` whose windows occur. Null texts have no words. An item without an id causes hits but is not listed,
-    and items that share an id are listed once.
+    and items that share an id are listed once. Every row is searched whole and on its own, so repeated rows agree and
+    ids may be null. Other columns stay unless a result has their name. Either table may be empty.
 
     Tasks are sent the benchmark in blocks of about ``block_bytes``. One block takes one pass over the documents and
     no shuffle. Each further block takes another pass, and their hits are joined on in a single shuffle.

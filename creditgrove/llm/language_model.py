@@ -42,7 +42,8 @@ def score_language_model(
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. They are told
     apart by 64-bit hashes. A null text is empty, and repeated rows count each time. Beside ``doc_id`` and ``training``
     a row has ``n_tokens``, of which ``n_known`` occur among the ``train_tokens``, and two log10 probabilities:
-    ``base_score`` under single tokens and ``score`` under the whole model. Without training rows both are 0.
+    ``base_score`` under single tokens and ``score`` under the whole model. Without training rows both are 0. Texts of
+    any length are scored whole, a null id is kept, a null ``training`` is false, and an empty table gives no rows.
     """
     if order < 1 or min(smoothing) <= 0 or fan_out < 2:
         raise ValueError("the order and the smoothing must be positive, and the fan-out at least 2")

@@ -46,7 +46,9 @@ def remove_template_lines(
 
     With ``keep_first`` the one with the smallest id keeps them, so a much-copied text does not vanish from the corpus.
     Every row is returned, with the numbers from 0 of its ``removed_lines``. Lines end at a line feed. Blank lines
-    always stay, a null text stays null, and a text that loses every line becomes empty.
+    always stay, a null text stays null, and a text that loses every line becomes empty. Lines and texts may have any
+    length. Rows that share an id count as one document, and null ids rank last. Other columns stay, except one named
+    ``removed_lines``. An empty table stays empty.
     """
     if min_documents < 2 or not 0 < tree.similarity <= 1:
         raise ValueError("a template recurs in two or more documents, and the similarity must be above 0 and at most 1")

@@ -100,7 +100,11 @@ class MinHash:
 
 
 def with_fingerprints(docs: DataFrame, shape: MinHash = MinHash()) -> DataFrame:
-    """Add the ``fingerprint`` of each row's ``text``. It depends on nothing else, so equal texts get equal ones."""
+    """Add the ``fingerprint`` of each row's whole ``text``, in place of any column of that name.
+
+    It depends on nothing else, so equal texts and repeated rows get equal ones. A null text counts as empty, and an
+    empty table stays empty.
+    """
     return docs.withColumn("fingerprint", shape.fingerprint(F.col("text")))
 
 

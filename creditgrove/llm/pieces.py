@@ -21,6 +21,8 @@ def encode_pieces(
     A row's ids depend only on its text, its ``key`` and the ``seed``, so a rerun or a retried task repeats them, and
     another seed gives another epoch. A null key is a key like any other. With ``alpha`` 0 all segmentations are equally
     likely; a large one gives the most probable. An empty text has no pieces. A null text has null ids and 0 pieces.
+    Repeated rows get equal ids, and long texts are encoded whole. Other columns stay, unless they have the name of a
+    result. An empty table stays empty.
     """
     if not 0 <= alpha < np.inf:
         raise ValueError("alpha must be a finite number that is not negative")

@@ -43,7 +43,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: BoostedTrees, threshold: float = ACCEPTED_FROM) -> DataFrame:
     """Add each row's ``score``, the probability of good quality, and ``predicted``: 1 from the threshold on, else 0.
 
-    A null text is scored as an empty one. Nothing is shuffled.
+    A score depends on the whole text and nothing else, so repeated rows agree; a null text is scored as an empty one.
+    Other columns stay, unless they have one of those two names. An empty table stays empty. Nothing is shuffled.
     """
     return with_fields(docs, _verdict(model, threshold))
 

@@ -38,6 +38,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, head_words: i
 
     Words are separated by ASCII white space, whose kind and amount do not matter; case does. Every row is returned,
     with the columns of ``remove_spans``. Repeats within one document stay, as do null texts and shorter texts.
+    Texts and matches may have any length. Rows that share an id count as one document, and null ids rank last. Other
+    columns stay unless a result has their name. An empty table stays empty.
     """
     if not 1 <= head_words <= min_words:
         raise ValueError("a head needs from one to min_words words")

@@ -36,7 +36,8 @@ def write_token_files(
     """Encode every row, append ``end_id``, and write the ids to a new folder in ascending order of ``doc_id``.
 
     A null text is empty, and so consists of ``end_id``. Repeated rows are all written. Null ids come last, and rows
-    with the same id are ordered by a hash of the text. ``word_by_word`` chooses the faster ``WordEncoder``.
+    with the same id are ordered by a hash of the text. A text of any length stays in one file. Other columns are not
+    read, and an empty table gives a manifest without files. ``word_by_word`` chooses the faster ``WordEncoder``.
 
     Every attempt of a task writes a file under a name of its own. The manifest is written last and lists the files
     of the attempts that Spark accepted, so what a lost executor leaves behind is never read.
