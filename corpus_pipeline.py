@@ -1,7 +1,9 @@
 """From raw documents to training pieces: quality filter, line dedup, near dedup, decontamination and encoding.
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder also holds the tables ``labels`` and ``benchmark``. All
-but the last return the columns that they were given. A table without rows gives one without rows.
+but the last return the columns that they were given. A table without rows gives one without rows. In every stage texts
+are processed whole, and further columns pass through whatever their names or nulls, except that the last stage replaces
+any that are named like its results. Repeated rows are treated alike until near dedup keeps one. Null ids rank last.
 """
 
 from argparse import ArgumentParser
