@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from creditgrove.operators.groups import heavy_keys
 
 
-def with_group_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Add to every row the aggregates over all rows with its key, which must not be null."""
-    is_heavy = F.col(key).isin(heavy_keys(rows, key))
+def with_group_totals(rows: DataFrame, key: str, heavy_fill: float = 0.5, /, **aggregates: Column) -> DataFrame:
+    """Add to every row the aggregates over all rows with its key, which must not be null.
+
+    A key is heavy if it would fill the share ``heavy_fill`` of a shuffle partition.
+    """
+    is_heavy = F.col(key).isin(heavy_keys(rows, key, heavy_fill))
     group = Window.partitionBy(key)
     light = rows.where(~is_heavy).withColumns({name: value.over(group) for name, value in aggregates.items()})
     heavy = rows.where(is_heavy)

@@ -30,6 +30,9 @@ from creditgrove.session import shuffle_width
 # A task compares the suffixes of a head in memory if they fill at most half a partition, within these bounds.
 SMALLEST_CROWD, LARGEST_CROWD = 100, 50_000
 
+# All windows of a much-copied text are equally common, and several meet in a task. Each may fill only this much of it.
+HEAVY_WINDOW_FILL = 0.125
+
 _SPANS = "doc long, variant int, start long, end long"
 
 
@@ -115,7 +118,8 @@ def _dense_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
     digests = F.transform(places, lambda place: F.xxhash64(F.slice("words", place, min_words)))
     windows = around.select(*KEY, "origin", F.posexplode(digests).alias("shift", "digest"))
     placed = store(windows.select(*KEY, "digest", (F.col("origin") + F.col("shift")).alias("start")), "windows")
-    repeats = with_group_totals(placed, "digest", first_doc=F.min("doc")).where(F.col("doc") > F.col("first_doc"))
+    ranked = with_group_totals(placed, "digest", HEAVY_WINDOW_FILL, first_doc=F.min("doc"))
+    repeats = ranked.where(F.col("doc") > F.col("first_doc"))
     return repeats.select(*KEY, "start", (F.col("start") + min_words).alias("end"))
 
 
