@@ -86,12 +86,12 @@ def _exchange(nodes: DataFrame, count: Callable[[dict], Counts], senders: int, p
     def answer_from_above(inbox: pa.Table, answers: pa.Table) -> pa.Table:
         return _answers(inbox, _add_up(inbox)[1], Totals.of(answers))
 
-    requests = nodes.mapInArrow(ask, _REQUESTS)
+    inboxes = nodes.mapInArrow(ask, _REQUESTS).groupBy(*_NODE)
     if groups == 1:
-        return requests.groupBy(*_NODE).applyInArrow(answer_from_sum, _ANSWERS)
-    inboxes = store(requests, "requests").groupBy(*_NODE)
+        return inboxes.applyInArrow(answer_from_sum, _ANSWERS)
+    # The requests are made again for the way back, so that only one level's are on disk at a time.
     sums = store(inboxes.applyInArrow(pass_on, "block long, part long, keys binary, counts binary"), "sums")
-    above = _exchange(sums, _unpacked, groups, parts * cuts, fan_out)
+    above = store(_exchange(sums, _unpacked, groups, parts * cuts, fan_out), "answers")
     return inboxes.cogroup(above.groupBy(*_NODE)).applyInArrow(answer_from_above, _ANSWERS)
 
 
