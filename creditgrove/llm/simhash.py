@@ -39,11 +39,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, one with its smallest id, with all its columns."""
-    name = unused_name(docs, "_key")
+    key = {unused_name(docs, f"_{part}"): value for part, value in document_key().items()}
     leaders = _with_leaders(docs, shingle_words, max_distance).where(F.col("leader") == F.struct(*KEY))
-    keyed = docs.withColumn(name, F.struct(*(value.alias(part) for part, value in document_key().items())))
-    kept = keyed.join(leaders.select(F.col("leader").alias(name)), name, "left_semi")
-    return kept.dropDuplicates([name]).drop(name)
+    kept = docs.withColumns(key).join(leaders.select(*KEY).distinct().toDF(*key), list(key))
+    return kept.dropDuplicates(list(key)).drop(*key)
 
 
 def simhashes(texts: Texts, shingle_words: int) -> np.ndarray:

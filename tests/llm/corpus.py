@@ -12,7 +12,7 @@ from creditgrove.llm.documents import NO_ID
 VOCABULARY = ["".join(parts) for parts in product(["ka", "Lo", "mi", "né", "ßu", "to", "vy", "語"], repeat=3)]
 
 # Names that the operators use for working columns or results, and one that is awkward to refer to.
-CLASHING = ("doc", "variant", "_fields", "_found", "_key", "_row", "start", "leaf", "head", "Leader", "a.b")
+CLASHING = ("doc", "variant", "_fields", "_found", "_doc", "_row", "start", "leaf", "head", "Leader", "a.b")
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -14,6 +14,7 @@ from creditgrove.llm.simhash import close_links, drop_near_duplicates, near_dupl
 from creditgrove.llm.skew import look_up, with_group_totals
 from creditgrove.llm.vantage_trees import ShardTree, covering_metrics, spanning_links
 from tests.llm.corpus import collected, documents, lower, odd_rows, prose, rank, runs, same_rows, words_of
+from tests.support import physical_plan
 
 
 def plain_simhash(text):
@@ -128,11 +129,14 @@ def test_groups_equal_brute_force(spark, rows, groups):
 
 
 def test_exactly_one_row_of_each_group_stays(spark, rows, groups):
-    docs = documents(spark, rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, rows)
     kept = drop_near_duplicates(docs)
     root_of = {value: root for _, value, root, _ in groups}
 
     assert kept.columns == docs.columns
+    assert "Exchange" not in physical_plan(kept).partition("Join")[0]
     same_rows(((root_of[plain_simhash(row.text)], row.doc_id) for row in collected(kept)), {row[2:] for row in groups})
 
 
