@@ -31,7 +31,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, directly or through others.
     Texts without words, null included, have the fingerprint 0 and so form one group. A group in which no row has an
-    id has a null ``component_id``. Other columns of the input are not read.
+    id has a null ``component_id``. Long texts are hashed whole, and repeated rows are all returned. Other columns of
+    the input are not read, and an empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.nullif(F.col("leader.doc"), F.lit(NO_ID)).alias("component_id"))
