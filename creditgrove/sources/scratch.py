@@ -18,11 +18,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     The copy is removed when the application ends.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    file_system, own_copy = files.locate(df.sparkSession, path)
-    file_system.deleteOnExit(own_copy)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Relay().materialize(df, name)
+
+
+class Relay:
+    """Scratch space for a series of tables of which each supersedes the one before it. At most two exist at once."""
+
+    def __init__(self) -> None:
+        self._previous_copy = None
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``. Once ``df`` is written, the copy that this relay made last is removed."""
+        path = scratch_path(df.sparkSession, name)
+        df.write.parquet(path)
+        file_system, own_copy = files.locate(df.sparkSession, path)
+        file_system.deleteOnExit(own_copy)
+        if self._previous_copy is not None:
+            file_system.delete(self._previous_copy, True)
+        self._previous_copy = own_copy
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -26,7 +26,8 @@ from creditgrove.schema import LINE_TYPES, POSITION, WIRE_NAMES
 from creditgrove.session import temporary_defaults
 from creditgrove.sources import versioned
 from creditgrove.sources.csv_files import LOSSLESS, STANDARD_CSV, read_csv, read_csv_by_name, write_csv
-from creditgrove.sources.scratch import materialize, scratch_path
+from creditgrove.sources.files import exists
+from creditgrove.sources.scratch import Relay, materialize, scratch_path
 from creditgrove.sources.tables import read_table
 from creditgrove.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
 from creditgrove.sources.versioned import KeyedTable, VersionedTable
@@ -81,6 +82,17 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert "Range" not in physical_plan(materialize(spark.range(3), "numbers"))
 
 
+def test_a_relay_frees_its_own_last_copy_once_the_next_is_written(spark):
+    relay, source = Relay(), materialize(spark.range(3), "source")
+    first = relay.materialize(source, "first")
+    with pytest.raises(Exception, match="on purpose"):
+        relay.materialize(first.where(F.raise_error("on purpose").isNull()), "failed")
+    second = relay.materialize(first.where("id > 0"), "second")
+
+    assert (source.count(), second.count()) == (3, 2)
+    assert not any(exists(spark, path) for path in first.inputFiles())
+
+
 def test_only_a_scan_with_too_few_splits_is_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
