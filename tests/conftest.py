@@ -26,10 +26,11 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     # The time zone has daylight saving time and a half-hour offset, so any result that depends on it will show.
+    # A task that fails gets a second attempt, as it does on a cluster.
     session = build_session(
         "creditgrove-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
