@@ -81,7 +81,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     total = max(fingerprints.count(), 1)
     metrics = covering_metrics(max_distance, total)
     sample = _sample(fingerprints, total, MAX_SAMPLE // len(metrics))
-    tops = [ShardTree.fit(sample, metric, SAMPLES_PER_SHARD) for metric in metrics]
+    tops = [ShardTree.fit(sample, metric, max_distance, SAMPLES_PER_SHARD) for metric in metrics]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _gathered(batches):
@@ -92,7 +92,8 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     def search(shard: pa.Table) -> pa.Table:
         points = np.sort(shard["points"].combine_chunks().flatten().to_numpy().view(np.uint64))
-        nodes, roots = spanning_links(points, metrics[shard["tree"][0].as_py()], max_distance)
+        metric = tops[shard["tree"][0].as_py()].metrics[shard["shard"][0].as_py()]
+        nodes, roots = spanning_links(points, metric, max_distance)
         return pa.table({"node": nodes.view(np.int64), "other": roots.view(np.int64)})
 
     dealt = fingerprints.select("fingerprint").mapInArrow(deal, "tree long, shard long, points array<long>")

@@ -4,6 +4,9 @@ A node sorts points by their distance to a vantage point: up to a threshold they
 inequality, points within ``radius`` of each other differ by at most ``radius`` in that distance. So if the outside
 also gets the points within ``radius`` of the boundary, every close pair is together on at least one side, and the two
 sides never have to be compared with each other.
+
+A tree measures only some of the bits. A crowd of points that those bits cannot tell apart, such as a large group of
+near copies, forks into subtrees that measure the bits in which it does vary.
 """
 
 from collections.abc import Iterator
@@ -22,6 +25,10 @@ POINTS_PER_PATTERN = 128
 # A split has to leave less than this share of the pairs, or the points it copies cost more than it saves.
 WORTHWHILE = 0.9
 
+# A fork copies all its points, so it needs enough of them for this many leaves, and has to leave a smaller share.
+CROWD_LEAVES = 16
+WORTH_A_FORK = 0.25
+
 
 class Metric(NamedTuple):
     """Hamming distance on the bits of a mask, and the distance up to which points have to stay together."""
@@ -38,28 +45,42 @@ class Split(NamedTuple):
     vantage: np.uint64
     threshold: int
 
+    @property
+    def metrics(self) -> tuple[Metric, Metric]:
+        return self.metric, self.metric
+
     def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The points inside, and those outside or near the boundary."""
         distances = self.metric.distances(points, self.vantage)
         return points[distances <= self.threshold], points[distances > self.threshold - self.metric.radius]
 
 
+class Fork(NamedTuple):
+    """Each subtree gets all points. Every close pair is within the radius of at least one of their metrics."""
+
+    metrics: list[Metric]
+
+    def sides(self, points: np.ndarray) -> list[np.ndarray]:
+        return [points] * len(self.metrics)
+
+
 class ShardTree(NamedTuple):
     """The top of a tree, whose leaves are shards. Node 0 is the root, and siblings are numbered in a row."""
 
-    branches: dict[int, tuple[Split, int]]
+    branches: dict[int, tuple[Split | Fork, int]]
+    metrics: list[Metric]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, metric: Metric, samples_per_shard: int) -> "ShardTree":
-        """Split until each shard holds few points of the sample. The sample affects balance, but no result."""
-        branches, pending = {}, [(0, sample)]
+    def fit(cls, sample: np.ndarray, metric: Metric, max_distance: int, samples_per_shard: int) -> "ShardTree":
+        """Branch until each shard holds few points of the sample. The sample affects balance, but no result."""
+        branches, metrics, pending = {}, [metric], [(0, sample)]
         while pending:
             node, points = pending.pop()
-            if len(points) > samples_per_shard and (split := best_split(points, metric)):
-                first_child = 2 * len(branches) + 1
-                branches[node] = split, first_child
-                pending.extend(enumerate(split.sides(points), first_child))
-        return cls(branches)
+            if branch := _branch(points, metrics[node], max_distance, samples_per_shard):
+                branches[node] = branch, len(metrics)
+                pending.extend(enumerate(branch.sides(points), len(metrics)))
+                metrics.extend(branch.metrics)
+        return cls(branches, metrics)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets some of the points, with those points."""
@@ -101,6 +122,22 @@ def best_split(points: np.ndarray, metric: Metric) -> Split | None:
     return Split(metric, vantages[best], threshold) if pairs[best, threshold] < WORTHWHILE else None
 
 
+def best_fork(points: np.ndarray, max_distance: int, leaf_points: int) -> Fork | None:
+    """Deal the bits out to subtrees, beginning with those that vary most; None if their splits would gain little."""
+    imbalance = [abs(2 * np.count_nonzero(points & np.uint64(1 << bit)) - len(points)) for bit in range(64)]
+    bits, trees = np.argsort(imbalance, kind="stable").tolist(), max_distance // 2 + 1
+    fork = Fork([Metric(sum(1 << bit for bit in bits[tree::trees]), max_distance // trees) for tree in range(trees)])
+
+    pairs_allowed, pending = WORTH_A_FORK * len(points) ** 2, list(zip(fork.sides(points), fork.metrics))
+    while pending and pairs_allowed > 0:
+        part, metric = pending.pop()
+        if len(part) > leaf_points and (split := best_split(part, metric)):
+            pending.extend(zip(split.sides(part), split.metrics))
+        else:
+            pairs_allowed -= len(part) ** 2
+    return fork if pairs_allowed > 0 else None
+
+
 def spanning_links(points: np.ndarray, metric: Metric, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Link each of the sorted, distinct points to the smallest one that a chain of close pairs connects it with.
 
@@ -108,10 +145,8 @@ def spanning_links(points: np.ndarray, metric: Metric, max_distance: int) -> tup
     There are fewer links than points, however many pairs are close.
     """
     parents = np.arange(len(points))
-    for leaf in _leaves(points, metric):
-        for left, right in _close_pairs(leaf, max_distance):
-            places = np.searchsorted(points, leaf)
-            _unite(parents, places[left], places[right])
+    for leaf in _leaves(points, metric, max_distance):
+        _link_leaf(parents, points, leaf, max_distance)
     linked = np.flatnonzero(parents != np.arange(len(points)))
     return points[linked], points[_roots(parents, linked)]
 
@@ -120,24 +155,50 @@ def _blocks(count: int) -> list[int]:
     return [2**end - 2**start for start, end in pairwise(64 * block // count for block in range(count + 1))]
 
 
-def _leaves(points: np.ndarray, metric: Metric) -> Iterator[np.ndarray]:
-    pending = [points]
+def _branch(points: np.ndarray, metric: Metric, max_distance: int, leaf_points: int) -> Split | Fork | None:
+    """How a node divides its points, or None for a leaf."""
+    if len(points) > leaf_points and (split := best_split(points, metric)):
+        return split
+    return best_fork(points, max_distance, leaf_points) if len(points) > CROWD_LEAVES * leaf_points else None
+
+
+def _leaves(points: np.ndarray, metric: Metric, max_distance: int) -> Iterator[np.ndarray]:
+    pending = [(points, metric)]
     while pending:
-        points = pending.pop()
-        if len(points) > LEAF_POINTS and (split := best_split(points, metric)):
-            pending.extend(split.sides(points))
+        points, metric = pending.pop()
+        if branch := _branch(points, metric, max_distance, LEAF_POINTS):
+            pending.extend(zip(branch.sides(points), branch.metrics))
         else:
             yield points
 
 
-def _close_pairs(points: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of the close pairs in a leaf, from tiles of bounded size."""
-    height = max(TILE_PAIRS // max(len(points), 1), 1)
-    for top in range(0, len(points), height):
-        close = np.bitwise_count(points[top : top + height, None] ^ points[top:]) <= max_distance
-        if np.count_nonzero(close) > len(close):
-            rows, columns = np.divmod(np.flatnonzero(close), close.shape[1])
-            yield rows + top, columns + top
+def _link_leaf(parents: np.ndarray, points: np.ndarray, leaf: np.ndarray, max_distance: int) -> None:
+    """Unite the close pairs of a leaf. Each round compares some points with all, and then takes them out.
+
+    A leaf is large only if its points are dense, and then most are soon in one set. Those need no turn of their own.
+    """
+    turns = LEAF_POINTS
+    while len(leaf) > LEAF_POINTS:
+        roots = _roots(parents, np.searchsorted(points, leaf))
+        sets, sizes = np.unique(roots, return_counts=True)
+        outside = np.flatnonzero(roots != sets[sizes.argmax()])
+        chosen = outside[:: len(outside) // turns + 1]
+        _link_close(parents, points, leaf[chosen], leaf, max_distance)
+        if len(chosen) == len(outside):
+            return
+        leaf, turns = np.delete(leaf, chosen), 2 * turns
+    _link_close(parents, points, leaf, leaf, max_distance)
+
+
+def _link_close(parents: np.ndarray, points: np.ndarray, some: np.ndarray, leaf: np.ndarray, max_distance: int) -> None:
+    """Unite some points of a leaf with those close to them, in tiles of bounded size."""
+    height = max(TILE_PAIRS // max(len(leaf), 1), 1)
+    for top in range(0, len(some), height):
+        tile = some[top : top + height]
+        close = np.bitwise_count(tile[:, None] ^ leaf) <= max_distance
+        if np.count_nonzero(close) > len(tile):
+            rows, columns = np.divmod(np.flatnonzero(close), len(leaf))
+            _unite(parents, np.searchsorted(points, tile)[rows], np.searchsorted(points, leaf)[columns])
 
 
 def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -9,10 +9,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from creditgrove.execution import local_frame
+from creditgrove.llm import vantage_trees
 from creditgrove.llm.components import connected_components
 from creditgrove.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from creditgrove.llm.skew import look_up, with_group_totals
-from creditgrove.llm.vantage_trees import ShardTree, covering_metrics, spanning_links
+from creditgrove.llm.vantage_trees import Fork, Metric, ShardTree, covering_metrics, spanning_links
 from tests.llm.corpus import collected, documents, lower, odd_rows, prose, rank, runs, same_rows, words_of
 from tests.support import physical_plan
 
@@ -59,8 +60,9 @@ def points():
 def test_overlapping_shards_lose_no_link(points, max_distance, corpus_size):
     links = []
     for metric in covering_metrics(max_distance, corpus_size):
-        for _, shard in ShardTree.fit(points[::9], metric, 100).route(points):
-            nodes, roots = spanning_links(shard, metric, max_distance)
+        top = ShardTree.fit(points[::9], metric, max_distance, 100)
+        for number, shard in top.route(points):
+            nodes, roots = spanning_links(shard, top.metrics[number], max_distance)
             assert len(nodes) < len(shard)
             links += zip(nodes.tolist(), roots.tolist())
     assert plain_roots(points.tolist(), links) == plain_roots(points.tolist(), all_close_pairs(points, max_distance))
@@ -75,13 +77,48 @@ def test_any_four_differing_bits_are_within_the_radius_of_some_tree(corpus_size,
 
 def test_triangle_bounds_prune_most_pairs():
     points = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
-    top = ShardTree.fit(points[:4000], covering_metrics(4, len(points))[0], 24)
+    top = ShardTree.fit(points[:4000], covering_metrics(4, len(points))[0], 4, 24)
     sizes = np.array([len(shard) for _, shard in top.route(points)])
     assert (sizes**2).sum() < 0.05 * len(points) ** 2
     assert sizes.sum() < 6 * len(points)
 
 
-def test_the_distributed_search_connects_what_all_pairs_do(spark, points):
+@pytest.fixture(scope="module")
+def crowd(points):
+    """Points that agree on all bits of the first tree."""
+    return np.unique(points & ~np.uint64(covering_metrics(4, 1)[0].mask))
+
+
+def test_a_crowd_that_agrees_on_the_bits_of_a_tree_is_shared_among_many_shards():
+    points = np.random.default_rng(0).integers(0, 2**42, 50_000, np.uint64) << np.uint64(22)
+    top = ShardTree.fit(points[:3000], covering_metrics(4, len(points))[0], 4, 24)
+    assert isinstance(top.branches[0][0], Fork)
+    assert max(len(shard) for _, shard in top.route(points)) < len(points) / 20
+
+
+def test_forks_within_a_shard_lose_no_link(crowd, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "LEAF_POINTS", 24)
+    assert vantage_trees.best_fork(crowd, 4, 24)
+    links = zip(*(ends.tolist() for ends in spanning_links(crowd, covering_metrics(4, 1)[0], 4)))
+    assert plain_roots(crowd.tolist(), links) == plain_roots(crowd.tolist(), all_close_pairs(crowd))
+
+
+@pytest.mark.parametrize("noise", [0.15, 0.3, 0.6])
+def test_a_leaf_that_cannot_be_divided_loses_no_link(noise, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "LEAF_POINTS", 16)
+    monkeypatch.setattr(vantage_trees, "WORTH_A_FORK", 0)
+    generator = np.random.default_rng(1)
+    # The votes for the bits of two texts, each with a thousand near copies.
+    votes = generator.normal(size=(2, 1, 64)) + noise * generator.normal(size=(2, 1000, 64))
+    cloud = np.unique(np.packbits(votes > 0).view(np.uint64))
+
+    links = zip(*(ends.tolist() for ends in spanning_links(cloud, Metric(mask=0, radius=0), 4)))
+    assert plain_roots(cloud.tolist(), links) == plain_roots(cloud.tolist(), all_close_pairs(cloud))
+
+
+@pytest.mark.parametrize("name", ["points", "crowd"])
+def test_the_distributed_search_connects_what_all_pairs_do(spark, request, name):
+    points = request.getfixturevalue(name)
     table = local_frame(spark, zip(points.view(np.int64).tolist()), "fingerprint long").repartition(3)
     links = [(node % 2**64, other % 2**64) for node, other in close_links(table, 4).collect()]
     assert plain_roots(points.tolist(), links) == plain_roots(points.tolist(), all_close_pairs(points))
