@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from creditgrove.llm.arrays import mix, offsets_of
 from creditgrove.llm.storage import store
 from creditgrove.session import shuffle_width
+from creditgrove.sources.scratch import Relay
 
 FAN_OUT = 512
 
@@ -90,8 +91,9 @@ def _exchange(nodes: DataFrame, count: Callable[[dict], Counts], senders: int, p
     if groups == 1:
         return inboxes.applyInArrow(answer_from_sum, _ANSWERS)
     # The requests are made again for the way back, so that only one level's are on disk at a time.
-    sums = store(inboxes.applyInArrow(pass_on, "block long, part long, keys binary, counts binary"), "sums")
-    above = store(_exchange(sums, _unpacked, groups, parts * cuts, fan_out), "answers")
+    relay = Relay()
+    sums = store(inboxes.applyInArrow(pass_on, "block long, part long, keys binary, counts binary"), "sums", relay)
+    above = store(_exchange(sums, _unpacked, groups, parts * cuts, fan_out), "answers", relay)
     return inboxes.cogroup(above.groupBy(*_NODE)).applyInArrow(answer_from_above, _ANSWERS)
 
 

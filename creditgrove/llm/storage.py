@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 
 from creditgrove.session import temporary_defaults
-from creditgrove.sources.scratch import materialize
+from creditgrove.sources.scratch import Relay
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, relay: Relay | None = None) -> DataFrame:
     """Write a table to the shared folder and read it back, so that it is computed once and outlives any executor.
 
     Nothing needs the shuffle files behind it any more, so Spark frees them at once rather than at some later time.
+    With a ``relay``, the table that was last stored through it is freed too.
     """
     with temporary_defaults(df.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(df, name)
+        return (relay or Relay()).materialize(df, name)
