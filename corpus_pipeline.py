@@ -21,6 +21,7 @@ from creditgrove.llm.simhash import drop_near_duplicates
 from creditgrove.llm.storage import store
 from creditgrove.llm.tokenizing import tokenizer_file
 from creditgrove.session import build_session
+from creditgrove.sources.scratch import Relay
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +68,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = table(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    A stage's result is freed when the next one is written, so the folder never holds more than two of them.
+    """
+    docs, relay = table(spark, sf_dir), Relay()
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store(stage(spark, docs, sf_dir), name, relay)
     return docs
 
 
