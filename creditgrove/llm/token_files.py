@@ -24,6 +24,9 @@ TEXT_BYTES_PER_FILE = 2**26
 TEXT_BYTES_AT_ONCE = 2**22
 IDS_AT_ONCE = 2**19
 
+# The stores that Hadoop and PyArrow know under different schemes.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_token_files(
     docs: DataFrame,
@@ -90,6 +93,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The URI under which PyArrow finds what Hadoop finds under the given one."""
+    scheme, rest = hadoop_uri.split(":", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _documents(file: TokenFile, first_token: int) -> Iterator[pa.RecordBatch]:
     for rows in portions(file.offsets, IDS_AT_ONCE):
         offsets = file.offsets[rows.start : rows.stop + 1]
@@ -101,4 +110,4 @@ def _documents(file: TokenFile, first_token: int) -> Iterator[pa.RecordBatch]:
 def _address(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, so that tasks find it on the same file system as Spark does."""
     file_system, location = files.locate(spark, folder)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return arrow_uri(file_system.makeQualified(location).toUri().toASCIIString())

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from creditgrove.llm import tokenizing
 from creditgrove.llm.simple8b import pack, unpack
-from creditgrove.llm.token_files import read_token_files, write_token_files
+from creditgrove.llm.token_files import arrow_uri, read_token_files, write_token_files
 from creditgrove.llm.token_format import TokenFile, write_documents
 from creditgrove.llm.tokenizing import WordEncoder
 from tests.llm.corpus import documents, odd_rows, prose, rank, same_rows, tokenizer_path
@@ -100,3 +100,10 @@ def test_no_documents_and_no_overwriting(spark, out):
     assert read_token_files(spark, out).collect() == []
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, [(1, "text")]), out, tokenizer_path(WORD_BPE), 2)
+
+
+def test_hadoop_schemes_are_given_their_arrow_names():
+    # These hosts and buckets are made up for the test.
+    assert arrow_uri("s3a://corpus/s3a:tokens%20new") == "s3://corpus/s3a:tokens%20new"
+    for uri in ("file:/data/tokens", "hdfs://names:8020/tokens", "gs://corpus/tokens"):
+        assert arrow_uri(uri) == uri
