@@ -8,18 +8,34 @@ from pyspark.sql import functions as F
 
 from creditgrove.llm import token_files
 from creditgrove.llm.chunk_dedup import remove_repeated_chunks
+from creditgrove.llm.decontamination import mark_contamination
 from creditgrove.llm.language_model import score_language_model
+from creditgrove.llm.line_templates import remove_template_lines
+from creditgrove.llm.minhash import with_fingerprints
 from creditgrove.llm.pieces import encode_pieces
+from creditgrove.llm.quality import fit_quality_model, score_quality
 from creditgrove.llm.simhash import near_duplicate_groups
+from creditgrove.llm.suffix_dedup import remove_repeated_passages
 from creditgrove.llm.token_files import read_token_files, write_token_files
 from creditgrove.llm.token_format import write_documents
 from tests.llm.corpus import documents, prose, same_rows, tokenizer_path
 
 ROWS = [(number, prose(number % 40, 80)) for number in range(60)]
 
+
+def judged_by_own_labels(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    return score_quality(docs, fit_quality_model(docs, labels))
+
+
 OPERATORS = {
     "near copies": near_duplicate_groups,
+    "quality": judged_by_own_labels,
+    "lines": lambda docs: remove_template_lines(docs, min_documents=2),
     "chunks": remove_repeated_chunks,
+    "passages": remove_repeated_passages,
+    "leaks": lambda docs: mark_contamination(docs, docs.where("doc_id < 5").toDF("item_id", "text")),
+    "fingerprints": with_fingerprints,
     "language model": lambda docs: score_language_model(docs, F.lit(True), order=2, block_bytes=5000),
     "pieces": lambda docs: encode_pieces(docs, tokenizer_path("piece_bpe_32k.model")),
 }
