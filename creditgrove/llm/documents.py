@@ -27,9 +27,9 @@ def document_key() -> dict[str, Column]:
     return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "variant": F.hash("text")}
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only the key and the text, so that no other column can clash with a working column."""
-    return docs.select(*(value.alias(name) for name, value in document_key().items()), "text")
+def keyed_texts(docs: DataFrame, *further: str) -> DataFrame:
+    """Only the key, the text and the named columns, so that no other column can clash with a working column."""
+    return docs.select(*(value.alias(name) for name, value in document_key().items()), "text", *further)
 
 
 def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
@@ -63,6 +63,16 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     return with_fields(joined, derive(F.col(name))).drop(name)
 
 
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of the documents for each of the distinct keys in ``wanted``, with the further columns of that table.
+
+    Every task thins out its repeated rows before the only shuffle, so the copies of a row never meet in one task.
+    """
+    key = {unused_name(docs, f"_{part}"): value for part, value in document_key().items()}
+    distinct = docs.withColumns(key).dropDuplicates(list(key))
+    return distinct.join(wanted.withColumnsRenamed(dict(zip(KEY, key))), list(key)).drop(*key)
+
+
 def text_portions(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows in order, in batches with a bounded amount of ``text``. None of these is empty."""
     for batch in batches:
