@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditgrove.llm.arrays import as_lists, offsets_of, owners, ranges
 from creditgrove.llm.components import connected_components
-from creditgrove.llm.documents import KEY, NO_ID, document_key, portion_function, unused_name
+from creditgrove.llm.documents import KEY, NO_ID, document_key, one_row_each, portion_function
 from creditgrove.llm.skew import look_up, with_group_totals
 from creditgrove.llm.storage import store
 from creditgrove.llm.texts import Texts
@@ -40,10 +40,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, one with its smallest id, with all its columns."""
-    key = {unused_name(docs, f"_{part}"): value for part, value in document_key().items()}
     leaders = _with_leaders(docs, shingle_words, max_distance).where(F.col("leader") == F.struct(*KEY))
-    kept = docs.withColumns(key).join(leaders.select(*KEY).distinct().toDF(*key), list(key))
-    return kept.dropDuplicates(list(key)).drop(*key)
+    return one_row_each(docs, leaders.select(*KEY).distinct())
 
 
 def simhashes(texts: Texts, shingle_words: int) -> np.ndarray:
