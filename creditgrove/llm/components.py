@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from creditgrove.llm.skew import with_group_totals
 from creditgrove.llm.storage import store
+from creditgrove.sources.scratch import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links ``(node, other)``, every linked ``node`` with the smallest node that it can reach, its ``root``.
 
     A root has no row of its own. Steps repeat until every component is a star, which takes a number of them that
-    grows with the logarithm of the longest chain. Each step is stored in the shared folder, and none adds links.
+    grows with the logarithm of the longest chain. No step adds links, and each takes the place of the one before it in
+    the shared folder.
     """
-    links = _stored(links)
+    relay = Relay()
+    links = _stored(links, relay)
     while not _are_stars(links):
-        links = _stored(_large_star(links))
+        links = _stored(_large_star(links), relay)
         if _are_stars(links):
             break
-        links = _stored(_small_star(links))
+        links = _stored(_small_star(links), relay)
     return links.withColumnRenamed("other", "root")
 
 
@@ -46,7 +49,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 
 
-def _stored(links: DataFrame) -> DataFrame:
+def _stored(links: DataFrame, relay: Relay) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    return store(downward.where(F.col("node") != F.col("other")).distinct(), "links")
+    return store(downward.where(F.col("node") != F.col("other")).distinct(), "links", relay)
