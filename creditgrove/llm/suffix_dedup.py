@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditgrove.llm.arrays import from_lists, owner_at, slices
-from creditgrove.llm.documents import KEY, NO_ID, Columns, keyed_texts, keys_at, map_portions
+from creditgrove.llm.documents import KEY, NO_ID, Columns, keyed_texts, keys_at, map_portions, one_row_each
 from creditgrove.llm.minimisers import winnow
 from creditgrove.llm.skew import with_group_totals
 from creditgrove.llm.spans import remove_spans
@@ -93,9 +93,10 @@ def _with_words(docs: DataFrame, anchors: DataFrame) -> DataFrame:
         }
 
     anchor = F.struct("head", "crowded", "position", "left", "right")
-    wanted = keyed_texts(docs).join(anchors.groupBy(*KEY).agg(F.collect_set(anchor).alias("anchors")), list(KEY))
+    wanted = anchors.groupBy(*KEY).agg(F.collect_set(anchor).alias("anchors"))
+    texts = keyed_texts(one_row_each(docs.select("doc_id", "text"), wanted), "anchors")
     schema = "head long, crowded boolean, doc long, variant int, position long, before array<int>, suffix array<int>"
-    return map_portions(wanted, fetch, schema)
+    return map_portions(texts, fetch, schema)
 
 
 def _sparse_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
