@@ -4,11 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from creditgrove.schema import ddl
 
-# A file with line breaks inside cells cannot be split, so this bounds the work of the task that reads it.
+# A file with line breaks inside cells cannot be split, so these bound the work of the task that reads it.
 ROWS_PER_FILE = 2_000_000
+BYTES_PER_FILE = 2**25
+
+# The allowance for a cell that is not text.
+_NUMBER_BYTES = 12
 
 # The reader only tells a quoted empty cell from an absent one if null has a spelling of its own. This is a
 # Unicode noncharacter, which is reserved for such internal use.
@@ -68,12 +73,25 @@ def read_csv_by_name(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of standard CSV files, each with a header. Padding around text is kept."""
-    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    """Write a folder of standard CSV files, each with a header. Padding around text is kept.
+
+    Text may hold line breaks, so a table with text is measured first and cut into files of about ``BYTES_PER_FILE``.
+    """
+    df.write.option("maxRecordsPerFile", _rows_per_file(df)).csv(
         path, mode=mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+def _rows_per_file(df: DataFrame) -> int:
+    cells = df.toDF(*(f"_{place}" for place in range(len(df.columns))))
+    texts = [name for name, kind in cells.dtypes if kind == "string"]
+    if not texts:
+        return ROWS_PER_FILE
+    text_bytes = sum(cells.agg(*(F.zeroifnull(F.avg(F.zeroifnull(F.octet_length(name)))) for name in texts)).first())
+    row_bytes = text_bytes + _NUMBER_BYTES * (len(df.columns) - len(texts)) + len(df.columns)
+    return min(max(int(BYTES_PER_FILE / row_bytes), 1), ROWS_PER_FILE)
+
+
 def _reader(spark: SparkSession, reading: CsvReading) -> DataFrameReader:
     reader = spark.read.options(header=True, multiLine=reading.multi_line, escape=reading.escape)
     return reader.option("nullValue", _NULL_MARK) if reading.keep_empty_text else reader

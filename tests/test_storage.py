@@ -24,7 +24,7 @@ from creditgrove.operators.requests import to_messages, zero_fill
 from creditgrove.plans.prediction_tables import streamed_table
 from creditgrove.schema import LINE_TYPES, POSITION, WIRE_NAMES
 from creditgrove.session import temporary_defaults
-from creditgrove.sources import versioned
+from creditgrove.sources import csv_files, versioned
 from creditgrove.sources.csv_files import LOSSLESS, STANDARD_CSV, read_csv, read_csv_by_name, write_csv
 from creditgrove.sources.files import exists
 from creditgrove.sources.scratch import Relay, materialize, scratch_path
@@ -46,6 +46,25 @@ def test_any_text_survives_a_csv_file(spark, rows):
     assert Counter(read_csv(spark, path, {"a": "string", "b": "string"}, LOSSLESS).collect()) == Counter(rows)
 
 
+@pytest.mark.parametrize(("count", "lines"), [(2000, 20), (8000, 20), (500, 400)])
+def test_csv_files_stay_small_however_many_or_wide_the_rows(spark, out, monkeypatch, count, lines):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 50_000, raising=False)
+    rows = spark.range(count, numPartitions=1).withColumn("a.note", F.lit("café\n" * lines))
+    write_csv(rows, out)
+
+    assert 25_000 < max(file.stat().st_size for file in Path(out).glob("*.csv")) <= 50_000
+    assert sorted(read_csv(spark, out, dict(rows.dtypes), LOSSLESS).collect()) == rows.collect()
+
+
+def test_a_csv_file_takes_no_rows_or_one_beyond_its_size(spark, out, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 10, raising=False)
+    for count in (0, 3):
+        write_csv(spark.range(count, numPartitions=1).select(F.lit("x" * 50).alias("note")), out)
+
+        assert len(list(Path(out).glob("*.csv"))) == max(count, 1)
+        assert read_csv(spark, out, {"note": "string"}, LOSSLESS).collect() == [("x" * 50,)] * count
+
+
 def test_csv_columns_can_be_inferred_or_found_by_name(spark, out):
     Path(out, "file.csv").write_text('Note,Age,Rate\n"say ""hi""",28_,1.5\n,30,\n')
 
