@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -11,11 +12,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditgrove.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+# Spark's smallest split. A table with more than this for each core keeps most cores busy without a shuffle.
+SPREAD_BYTES_PER_CORE = 2**22
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
@@ -48,11 +54,16 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small file scan before costly row-wise work.
 
-    Rows are only shuffled if their scan has fewer splits than there are cores, so never at scale. A stream has no
-    splits to count, so it needs a batch ``scan`` of the same files.
+    Rows are only shuffled if their scan has fewer splits than there are cores and its files are small, since large
+    files too can be packed into a split or two less. A stream has no splits to count, so it needs a batch ``scan`` of
+    the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if (scan or rows).rdd.getNumPartitions() < cores else rows
+    spark, scan = rows.sparkSession, scan or rows
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return rows
+    size = sum(files.size(spark, unquote(uri)) for uri in scan.inputFiles())
+    return rows.repartition(cores) if size <= cores * SPREAD_BYTES_PER_CORE else rows
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -120,6 +120,17 @@ def test_only_a_scan_with_too_few_splits_is_shuffled(spark):
     assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
+@pytest.mark.parametrize(("count", "is_shuffled"), [(100, True), (1_500_000, False)])
+def test_large_files_are_not_shuffled_for_want_of_splits(spark, out, count, is_shuffled):
+    session, path = spark.newSession(), f"{out}/100% of the rows"
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.range(count, numPartitions=1).select(F.xxhash64("id").alias("value")).write.parquet(path)
+    scan = read_table(session, path)
+
+    assert scan.rdd.getNumPartitions() == 1
+    assert ("Exchange" in physical_plan(spread(scan))) == is_shuffled
+
+
 def test_defaults_never_override_the_session(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with temporary_defaults(spark, {own: "99", unset: "5"}):
