@@ -68,6 +68,16 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of every window of ``width`` consecutive values, in their own type, found by doubling the windows."""
+    if width == 1:
+        return values
+    half = width // 2
+    halves = window_sums(values, half)
+    sums = halves[:-half] + halves[half:]
+    return sums[:-1] + values[width - 1 :] if width % 2 else sums
+
+
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive symbols."""
     count = max(len(symbols) - length + 1, 0)

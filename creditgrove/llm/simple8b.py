@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from creditgrove.llm.arrays import ranges
+from creditgrove.llm.arrays import ranges, window_sums
 
 # For each selector, the number of slots and their width. Slots without bits stand for zeros.
 SLOTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -70,11 +70,9 @@ def _cheapest_selectors(ids: np.ndarray, room: np.ndarray) -> np.ndarray:
     """For a word that starts at each id, the selector with the fewest bits per id, escapes included."""
     # A cost and its selector share 16 bits, so that one minimum keeps track of both.
     best = np.full(len(ids), _IMPOSSIBLE)
-    padded = np.pad(ids, (1, SLOTS.max()))
+    padded = np.pad(ids, (0, SLOTS.max()))
     for selector, (slots, mask) in enumerate(zip(SLOTS.tolist(), _MASKS.tolist())):
-        # The running count wraps around, but its differences over at most 240 ids are right.
-        running = np.cumsum(padded >= max(mask, 1), dtype=np.uint8)
-        misfits = running[slots : slots + len(ids)] - running[: len(ids)]
+        misfits = window_sums((padded >= max(mask, 1)).view(np.uint8), slots)[: len(ids)]
         per_word, per_escape = (_COST_UNITS_PER_BIT * bits // slots << 4 for bits in (WORD_BITS, ESCAPE_BITS))
         cost = misfits * np.uint16(per_escape) + np.uint16(per_word + selector)
         unusable = room < slots if mask else (room < slots) | (misfits > 0)

@@ -3,19 +3,25 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from creditgrove.llm.arrays import as_lists
+from creditgrove.llm.arrays import as_lists, from_lists, offsets_of
+from creditgrove.llm.letter_runs import respelled, takes_letter_runs
 from creditgrove.llm.texts import Texts
 
 MAX_REMEMBERED_WORDS = 1_000_000
 TEXTS_PER_CALL = 2048
+WORDS_PER_LINE = 64
 
 _IDS = pa.list_(pa.uint32())
 _PROBE = " It's  two\twords,\n\nor 3\r\f\v. "
 
+# Rare characters. The first that has a single id divides the words of a line.
+_DIVIDERS = "\x01`~"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -48,26 +54,71 @@ class Encoder:
 class WordEncoder(Encoder):
     """Gives the same ids several times faster, for a tokenizer that splits at white space and discards it.
 
-    The ids of a text are then those of its words, so each distinct word is encoded once and remembered.
+    The ids of a text are then those of its words, so each distinct word is encoded once and remembered. The library
+    has a fixed cost for each text, so it gets the new words in lines, with a divider after each word. Where the
+    rules of ``letter_runs`` hold, spellings share an encoding and the library's model gets plain words directly.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self._by_letter_runs = takes_letter_runs(definition)
+        encoded = zip(_DIVIDERS, super().encode(pa.array(list(_DIVIDERS))).to_pylist())
+        self._divider = next(((f" {mark} ", ids[0]) for mark, ids in encoded if len(ids) == 1), None)
         if self.encode(pa.array([_PROBE])) != super().encode(pa.array([_PROBE])):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = Texts.of(texts).words()
+        batch = Texts.of(texts)
+        words = (respelled(batch) if self._by_letter_runs else batch).words()
         numbers, vocabulary = words.numbered()
         per_word = self._ids_of(vocabulary).take(numbers)
         return as_lists(per_word.values, per_word.offsets.to_numpy()[words.offsets])
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
-        wanted = pc.is_in(self._words, vocabulary)
-        known, known_ids = self._words.filter(wanted), self._ids.filter(wanted)
-        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known)))
-        new_ids = super().encode(new)
+        places = pc.index_in(self._words, vocabulary)
+        known, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        order = np.full(len(vocabulary), -1)
+        order[known] = np.arange(len(known))
+        unknown = np.flatnonzero(order < 0)
+        order[unknown] = np.arange(len(known), len(vocabulary))
+        new = vocabulary.take(unknown)
+        new_ids = self._encode_words(new.cast(pa.large_string()))
         if len(self._words) < MAX_REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
-        return pa.concat_arrays([known_ids, new_ids]).take(pc.index_in(vocabulary, pa.concat_arrays([known, new])))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._by_letter_runs:
+            return self._encode_in_lines(words)
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        plain, others = self._encode_plain(words.filter(is_plain)), self._encode_in_lines(words.filter(~is_plain))
+        order = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(order)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        return as_lists(pa.array(ids, pa.uint32()), np.array(offsets))
+
+    def _encode_in_lines(self, words: pa.Array) -> pa.ListArray:
+        if self._divider is None:
+            return super().encode(words)
+        divider, divider_id = self._divider
+        strings = words.to_numpy(zero_copy_only=False)
+        values, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), WORDS_PER_LINE):
+            line = strings[start : start + WORDS_PER_LINE].tolist()
+            [encoding] = self._tokenizer.encode_batch_fast([divider.join(line) + divider], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(ids == divider_id)
+            if len(ends) == len(line):
+                ids, offsets = ids[ids != divider_id], np.append(0, ends - np.arange(len(ends)))
+            else:
+                # Some word has the divider's id among its own.
+                ids, offsets = from_lists(super().encode(pa.array(line)))
+            values.append(ids)
+            lengths.append(np.diff(offsets))
+        return as_lists(np.concatenate(values), offsets_of(np.concatenate(lengths)))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditgrove.llm.arrays import gram_hashes, offsets_of, portions, subdivide, window_minima
+from creditgrove.llm.arrays import gram_hashes, offsets_of, portions, subdivide, window_minima, window_sums
 from creditgrove.llm.minimisers import winnow
 from creditgrove.llm.texts import Texts
 from tests.llm.corpus import lower, words_of
@@ -29,6 +29,13 @@ def test_window_minima(values, width):
     assert window_minima(np.array(values), width).tolist() == expected
 
 
+@many
+@given(st.lists(st.integers(0, 9)), st.integers(1, 16))
+def test_window_sums(values, width):
+    expected = [sum(values[start : start + width]) for start in range(len(values) - width + 1)]
+    assert window_sums(np.array(values), width).tolist() == expected
+
+
 def test_portions_are_bounded_unless_one_sequence_is_longer():
     assert list(portions(offsets_of([2, 2, 0, 9, 1, 4]), 4)) == [slice(0, 3), slice(3, 4), slice(4, 5), slice(5, 6)]
     assert subdivide(np.array([0, 0, 7, 9]), 3).tolist() == [0, 3, 6, 7, 9]

@@ -1,15 +1,17 @@
 """Simple-8b, the file format, and the round trip of a corpus through files."""
 
 import io
-from itertools import accumulate
+import string
+from itertools import accumulate, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from creditgrove.llm import tokenizing
 from creditgrove.llm.simple8b import pack, unpack
@@ -77,6 +79,61 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch):
         WordEncoder(Path(tokenizer_path(BYTE_BPE)).read_text())
 
 
+def test_new_words_reach_the_library_once_and_in_few_texts(monkeypatch):
+    library = Tokenizer.from_file(tokenizer_path(WORD_BPE))
+    encoder, watched = WordEncoder(library.to_str()), Mock(wraps=library)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    words = [f"word{number}" for number in range(3000)]
+    for text in (" ".join(words[:2000]), " ".join(reversed(words))):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+    given_texts = [text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert sum(text.count("word") for text in given_texts) == len(words)
+    assert len(given_texts) < len(words) / 20
+
+
+def test_the_spellings_of_a_word_share_one_encoding(monkeypatch):
+    library = Tokenizer.from_file(tokenizer_path(WORD_BPE))
+    encoder, watched = WordEncoder(library.to_str()), Mock(wraps=library)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    text = "grove Grove, grove. Grove?! grove"
+
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert str(watched.mock_calls).lower().count("grove") == 1
+
+
+@pytest.mark.parametrize("change", [None, "keeps case", "keeps words whole", "has an added word"])
+def test_capitals_and_punctuation_get_the_ids_of_the_library(change):
+    library = Tokenizer.from_file(tokenizer_path(WORD_BPE))
+    if change == "keeps case":
+        library.normalizer = normalizers.NFC()
+    elif change == "keeps words whole":
+        library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    elif change == "has an added word":
+        library.add_tokens(["s.s"])
+    # These jumbled texts are made up for the test.
+    parts = ["", *" JIsé'.=7Σ\u030c\u0307\u0338", "<|", "|>", "endoftext", "Endoftext", "endofText"]
+    pairs = product(" ", string.ascii_letters, string.punctuation, ["", "s"])
+    texts = list(map("".join, [*product(parts, repeat=3), *pairs]))
+
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert WordEncoder(library.to_str()).encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("vocabulary", [None, {"a": 0, "7": 1}], ids=["with a divider", "without one"])
+def test_words_like_a_divider_or_without_ids_shift_no_neighbour(vocabulary):
+    library = Tokenizer.from_file(tokenizer_path(WORD_BPE))
+    if vocabulary:
+        library = Tokenizer(models.BPE(vocabulary, []))
+        library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    # These damaged words are made up for the test.
+    odd = ["\x01", "a\x01", "\x01\x01a\x01", "`", "~", "\xa0", "\u2003\x85", "\u0301a", "a\xa0a", "<|endoftext|>", "'"]
+    texts = [text for place, word in enumerate(odd) for text in (word, *(f"a{place}-{n}" for n in range(100)))]
+
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert WordEncoder(library.to_str()).encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize(("name", "word_by_word"), [(WORD_BPE, True), (BYTE_BPE, False)])
 def test_a_corpus_reads_back_in_order_of_ids(spark, out, name, word_by_word):
     rows, folder = [*((number, prose(number, number)) for number in range(200)), *odd_rows()], f"{out}/token files"
